@@ -1,0 +1,61 @@
+"""The loop of `tallyrank.operators.rules.simplify_rules`, for a training set that a task already holds."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tallyrank.functions.subtrees import feature_rows
+
+_WORDS_PER_PASS = 1 << 15
+
+
+def _near_misses(failing: np.ndarray, masks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rule and pattern where the pattern fails at most one test.
+
+    ``failing[feature, bit]`` is the bit set of the patterns that fail the test ``feature = bit``.
+    """
+    once, twice = np.zeros((2, len(masks), failing.shape[2]), np.uint64)
+    untested = masks.copy()
+    while untested.any():
+        test = untested & -untested
+        untested ^= test
+        fails = failing[np.where(test, np.bitwise_count(test - 1), len(failing) - 1), (values & test != 0).astype(int)]
+        twice |= once & fails
+        once |= fails
+    near = ~(twice | failing[-1, 1]).view(np.uint8)
+    octets = np.flatnonzero(near != 0)
+    bits = np.flatnonzero(np.unpackbits(near.ravel()[octets]).view(bool))
+    rule, octet = np.divmod(octets, near.shape[1])
+    return rule[bits >> 3], (8 * octet)[bits >> 3] + (bits & 7)
+
+
+def drop_needless_tests(rules: np.ndarray, patterns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Simplify rows of ``(mask, value, label)``; return the distinct results and the class weights they cover."""
+    features = feature_rows(patterns, int(patterns.max()).bit_length() // 8 + 1)
+    n_slots, n_words = len(features) + 1, -(-len(patterns) // 64)
+    # The extra slot stands for "no test"; its second row marks the padding after the last pattern.
+    failing = np.zeros((n_slots, 2, 64 * n_words), np.uint8)
+    failing[:-1, 0, : len(patterns)], failing[:-1, 1, : len(patterns)] = features, 1 - features
+    failing[-1, 1, len(patterns) :] = 1
+    failing = np.packbits(failing, axis=2).view(np.uint64)
+    class_weights = np.ascontiguousarray(weights.T)
+
+    rules, covered = rules.copy(), np.zeros((len(rules), 2))
+    pending, batch_size = np.argsort(np.bitwise_count(rules[:, 0])), max(16, _WORDS_PER_PASS // n_words)
+    while len(pending):
+        batch = pending[:batch_size]
+        masks, values, labels = rules[batch].T
+        rule, pattern = _near_misses(failing, masks, values)
+        failed = (patterns[pattern] ^ values[rule]) & masks[rule]
+        slot = rule * n_slots + np.minimum(np.bitwise_count((failed - 1).view(np.uint64)), n_slots - 1)
+        added = np.stack([np.bincount(slot, w[pattern], len(batch) * n_slots) for w in class_weights])
+        added = added.reshape(2, len(batch), n_slots)
+        covered[batch] = added[:, :, -1].T
+        added[:, :, :-1] += added[:, :, -1:]
+        confidence = (added[labels, np.arange(len(batch))] + 1) / (added.sum(axis=0) + 2)
+        without = np.where(masks[:, None] >> np.arange(n_slots - 1) & 1, confidence[:, :-1], -1)
+        drops = without.max(axis=1) >= confidence[:, -1]
+        rules[batch[drops], :2] &= ~(1 << without.argmax(axis=1)[drops, None])
+        pending = np.concatenate([pending[batch_size:], batch[drops]])
+    distinct, first = np.unique(rules, axis=0, return_index=True)
+    return distinct, covered[first]
