@@ -31,8 +31,8 @@ def _near_misses(failing: np.ndarray, masks: np.ndarray, values: np.ndarray) ->
 
 def drop_needless_tests(rules: np.ndarray, patterns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simplify rows of ``(mask, value, label)``; return the distinct results and the class weights they cover."""
-    features = feature_rows(patterns, int(patterns.max()).bit_length() // 8 + 1)
-    n_slots, n_words = len(features) + 1, -(-len(patterns) // 64)
+    features = feature_rows(patterns, int(patterns.max(initial=0)).bit_length() // 8 + 1)
+    n_slots, n_words = len(features) + 1, len(patterns) // 64 + 1
     # The extra slot stands for "no test"; its second row marks the padding after the last pattern.
     failing = np.zeros((n_slots, 2, 64 * n_words), np.uint8)
     failing[:-1, 0, : len(patterns)], failing[:-1, 1, : len(patterns)] = features, 1 - features

@@ -30,7 +30,8 @@ def leaf_costs(weights: np.ndarray, options: TreeOptions) -> np.ndarray:
     """Pessimistic error counts of leaves with these class weights: the upper binomial confidence limit."""
     if options.confidence is None:
         return np.zeros(len(weights))
-    return weights.sum(axis=1) * beta_quantile(1 - options.confidence, weights.min(axis=1) + 1, weights.max(axis=1))
+    wrong, right = weights.min(axis=1), weights.max(axis=1)
+    return (wrong + right) * beta_quantile(1 - options.confidence, wrong + 1, np.where(right > 0, right, 1))
 
 
 def survives_pruning(as_leaf: np.ndarray, as_subtree: np.ndarray, options: TreeOptions) -> np.ndarray:
@@ -46,7 +47,8 @@ def majority(weights: np.ndarray) -> np.ndarray:
 def feature_rows(patterns: np.ndarray, n_bytes: int) -> np.ndarray:
     """One row of zeros and ones for each bit in the first ``n_bytes`` of the patterns."""
     octets = patterns.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :n_bytes].T
-    return ((np.ascontiguousarray(octets)[:, None] >> np.arange(8, dtype=np.uint8)[:, None]) & 1).reshape(8 * n_bytes, -1)
+    bits = np.ascontiguousarray(octets)[:, None] >> np.arange(8, dtype=np.uint8)[:, None] & 1
+    return bits.reshape(8 * n_bytes, len(patterns))
 
 
 def _weights_of_ones(slots: np.ndarray, patterns: np.ndarray, weights: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
@@ -96,7 +98,7 @@ def _grow(
     node, pattern, weight = roots[case], patterns[case], class_weights[case, label]
     n_features = 8 * max(1, -(-int(patterns.max()).bit_length() // 8))
     ones = _weights_of_ones(2 * node + label, pattern, weight, (len(depths), 2, n_features))
-    level_totals, level_splits, leaves, n_above = [], [], np.empty(len(patterns), np.int64), 0
+    level_totals, level_splits, leaves, n_above = [], [], roots.copy(), 0
     while True:
         totals = np.bincount(2 * node + label, weight, 2 * len(depths)).reshape(-1, 2)
         splits = _best_splits(totals, ones, (totals.min(axis=1) > 0) & (depths < options.max_depth), options.min_cases)

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.graph import CitationGraph
+from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, iterate, placed
 from tallyrank.operators.joins import Lookup
 from tallyrank.scratch import checkpoint, measure, write_table
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store the distinct undirected edges between different vertices, and count them."""
-    simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, seen = measure(simple, write_table, n_edges="count(*)")
-    return stored, seen["n_edges"]
+def _choose_leaders(edges: DataFrame, largest_degree: int, seed: int) -> Lookup:
+    """For each ``vertex``, the ``leader`` with the smallest hash within a few links of it."""
+    links = edges.selectExpr("stack(2, a, b, b, a) AS (source, target)")
+    offer = f"IF(xxhash64({seed}, leader) < xxhash64({seed}, target), leader, target)"
+    best = F.expr(f"min_by({offer}, xxhash64({seed}, {offer})) AS leader")
+    with placed(links, largest_degree) as both_ways:
 
+        def spread(leaders: DataFrame) -> DataFrame:
+            return both_ways.join(leaders).groupBy(F.expr("target AS vertex")).agg(best)
 
-def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each ``vertex``, the ``leader`` with the smallest hash among itself and its neighbours."""
-    near = edges.selectExpr(f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS near", "stack(2, a, b) AS vertex")
-    return Lookup.of(near.groupBy("vertex").agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS leader")))
+        themselves = both_ways.sources().selectExpr("vertex", "vertex AS leader")
+        return Lookup.of(iterate(spread, themselves, STEPS_PER_CHECKPOINT))
 
 
 def _follow(leaders: Lookup, df: DataFrame, column: str) -> DataFrame:
@@ -32,22 +34,26 @@ def _follow(leaders: Lookup, df: DataFrame, column: str) -> DataFrame:
 def connected_components(graph: CitationGraph) -> DataFrame:
     """Each paper's ``component_id``, the smallest id linked to it by any chain, and ``component_size``.
 
-    Every pass merges each vertex into its leader under a fresh random order. That removes a constant
-    share of the vertices whatever the graph's shape, so even a long chain takes logarithmically many
-    passes, each on a smaller table (Boegeholz et al. 2020).
+    Every pass merges each vertex into a nearby leader under a fresh random order. That removes a
+    constant share of the vertices whatever the graph's shape, so even a long chain takes
+    logarithmically many passes, each on a smaller table (Boegeholz et al. 2020).
     """
-    ends = graph.attach(graph.attach(graph.pairs, "citing_id", "vertex AS a"), "cited_id", "vertex AS b")
-    edges, n_edges = _store_edges(ends)
+    edges = graph.attach(graph.attach(graph.pairs, "citing_id", "vertex AS a"), "cited_id", "vertex AS b")
+    edges, largest_degree = checkpoint(edges.select("a", "b")), graph.max_in_degree + graph.max_out_degree
     merges: list[Lookup] = []
-    while n_edges:
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges, n_edges = _store_edges(_follow(merges[-1], _follow(merges[-1], edges, "a"), "b"))
+    while largest_degree:
+        leaders = _choose_leaders(edges, largest_degree, seed=len(merges))
+        merges.append(leaders)
+        between = _follow(leaders, _follow(leaders, edges, "a"), "b").where("a <> b")
+        distinct = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, seen = measure(distinct, write_table, n_edges="count(*)")
+        largest_degree = seen["n_edges"]
 
     papers = graph.papers.rows.selectExpr(*graph.by, "paper_id", "vertex AS root")
     if merges:
         roots = merges.pop()
         for earlier in reversed(merges):
-            roots = Lookup.of(_follow(roots, earlier.rows, "leader"))
+            roots = earlier.bounding(_follow(roots, earlier.rows, "leader"))
         papers = checkpoint(_follow(roots, papers, "root"))
-    components = papers.groupBy("root").agg(F.expr("min(paper_id) AS component_id"), F.expr("count(*) AS component_size"))
-    return graph.papers.bounding(components).join_to(papers, ["root"]).drop("root")
+    sizes = papers.groupBy("root").agg(F.expr("min(paper_id) AS component_id"), F.expr("count(*) AS component_size"))
+    return graph.papers.bounding(sizes).join_to(papers, ["root"]).drop("root")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions.votes import (
@@ -33,6 +33,17 @@ def _field_regex(values: Sequence[str]) -> str:
 _VALID_LINE = r"\A" + ",".join(_field_regex(values) for values in VOTE_FILE_FIELDS.values()) + r"\r?\z"
 
 
+def has_text() -> Column:
+    """Whether ``line_text`` holds more than a line ending."""
+    return ~F.col("line_text").isin("", "\r")
+
+
+def line_fields() -> Column:
+    """``line_text`` cut at every comma, without a final carriage return or the quotes that enclose a field."""
+    pieces = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",")
+    return F.transform(pieces, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The valid lines, with ``line_text`` replaced by the party and vote columns.
 
@@ -47,9 +58,7 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty nor valid, each with its first ``fault`` and where it lies."""
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    fields = F.transform(F.split(text, ","), lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
-    faulty = lines.where((text != "") & ~F.col("line_text").rlike(_VALID_LINE)).withColumn("fields", fields)
+    faulty = lines.where(has_text() & ~F.col("line_text").rlike(_VALID_LINE)).withColumn("fields", line_fields())
     verdicts = F.transform(
         "fields", lambda field, i: F.when(i == 0, field.isin(*PARTIES)).otherwise(field.isin(*VOTE_LEVELS))
     )
@@ -83,13 +92,18 @@ def factor_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def encode_factors(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by ``<column>_code`` from a `factor_levels` table. Unknown values give null."""
-    lookup = Lookup.of(levels)
-    kept = [name for name in df.columns if name not in columns]
+    """Replace each column by ``<column>_code`` from a `factor_levels` table. Unknown values give null.
+
+    The rows are shuffled only for a column whose own levels are too many to broadcast.
+    """
+    all_levels, coded = Lookup.of(levels), df
     for name in columns:
-        codes = lookup.rows.where(f"column = '{name}'").selectExpr(f"level AS `{name}`", f"code AS `{name}_code`")
-        df = lookup.bounding(codes).join_to(df, [name], "left")
-    return df.select(*kept, *(f"{name}_code" for name in columns))
+        codes = all_levels.rows.where(f"column = '{name}'").selectExpr(f"level AS `{name}`", f"code AS `{name}_code`")
+        if all_levels.is_small:
+            coded = all_levels.bounding(codes).join_to(coded, [name], "left")
+        else:
+            coded = Lookup.of(codes).join_to(coded, [name], "left", key_counts=df.groupBy(name).count())
+    return coded.select(*(name for name in df.columns if name not in columns), *(f"{name}_code" for name in columns))
 
 
 def usable_records(records: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from tallyrank.scratch import checkpoint
 
 IS_LINK = "citing_id <> '' AND cited_id <> ''"
 
+_DEGREE_AT = {"cited_id": "in_degree", "citing_id": "out_degree"}
+
 
 def valid_links(notices: DataFrame) -> DataFrame:
     """The rows whose two ids are neither null nor empty."""
@@ -64,14 +66,16 @@ def hash_vertex_ids(links: DataFrame) -> DataFrame:
 class CitationGraph:
     """The stored tables that the graph algorithms share; one graph per value of ``by``.
 
-    ``pairs`` holds each distinct link with its ``n_links``. ``papers`` holds each ``paper_id`` with
+    A row of ``pairs`` stands for ``n_links`` equal links. ``papers`` holds each ``paper_id`` with
     its degrees and a ``vertex`` number. Iterations shuffle those numbers instead of text; unlike
     hashes they cannot collide, but they mean nothing outside this object.
     """
 
     pairs: DataFrame
     papers: Lookup
-    by: tuple[str, ...] = ()
+    by: tuple[str, ...]
+    max_in_degree: int
+    max_out_degree: int
 
     @classmethod
     def from_links(cls, links: DataFrame, by: Sequence[str] = ()) -> CitationGraph:
@@ -80,24 +84,30 @@ class CitationGraph:
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, by: Sequence[str] = ()) -> CitationGraph:
-        """Build the graph of links that `count_pairs` has counted."""
+        """Build the graph of rows that each stand for ``n_links`` links."""
         pairs = checkpoint(pairs)
         papers = degrees(pairs, by, "n_links").withColumn("vertex", F.monotonically_increasing_id())
-        return cls(pairs, Lookup.of(papers, max_out_degree="coalesce(max(out_degree), 0)"), tuple(by))
+        papers = Lookup.of(papers, **{f"max_{name}": f"coalesce(max({name}), 0)" for name in _DEGREE_AT.values()})
+        return cls(pairs, papers, tuple(by), **papers.measured)
 
     def attach(self, links: DataFrame, end: str, *columns: str) -> DataFrame:
-        """Add SQL ``columns`` of the paper at one ``end`` (``citing_id`` or ``cited_id``) of each row."""
-        papers = self.papers.rows.selectExpr(*self.by, f"paper_id AS {end}", *columns)
-        return self.papers.bounding(papers).join_to(links, [*self.by, end])
+        """Add SQL ``columns`` of the paper at one ``end`` (``citing_id`` or ``cited_id``) of each link."""
+        return self.join_at(links, end, self.papers.rows.selectExpr(*self.by, f"paper_id AS {end}", *columns))
+
+    def join_at(self, links: DataFrame, end: str, per_paper: DataFrame) -> DataFrame:
+        """Join links with a few numbers per paper, keyed by ``end``. The degrees tell which keys are hot."""
+        counts = self.papers.rows.selectExpr(*self.by, f"paper_id AS {end}", f"{_DEGREE_AT[end]} AS count")
+        return self.papers.bounding(per_paper).join_to(links, [*self.by, end], key_counts=counts)
 
 
-def attach_target_degrees(graph: CitationGraph, links: DataFrame | None = None) -> DataFrame:
-    """The *kept* links, whose cited paper cites something itself, with both degrees of that paper.
+def attach_target_degrees(graph: CitationGraph, keep_dead_ends: bool = False) -> DataFrame:
+    """The graph's pairs with the cited paper's vertex ``target`` and both its degrees.
 
-    ``links`` are rows of the graph's links in any form, by default its distinct pairs.
+    Unless dead ends are wanted, only the *kept* links remain: those whose cited paper cites something itself.
     """
-    columns = ("vertex AS target", "in_degree AS cited_in", "out_degree AS cited_out")
-    return graph.attach(graph.pairs if links is None else links, "cited_id", *columns).where("cited_out > 0")
+    columns = "vertex AS target", "in_degree AS cited_in", "out_degree AS cited_out"
+    attached = graph.attach(graph.pairs, "cited_id", *columns)
+    return attached if keep_dead_ends else attached.where("cited_out > 0")
 
 
 def target_degree_totals(kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -109,20 +119,20 @@ def target_degree_totals(kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def edge_weights(graph: CitationGraph, links: DataFrame | None = None) -> DataFrame:
-    """The rows of `attach_target_degrees` with the ``weight`` of one such link (Xing and Ghorbani 2004).
+def edge_weights(graph: CitationGraph, keep_dead_ends: bool = False) -> DataFrame:
+    """The rows of `attach_target_degrees` with their vertex ``source`` and the ``weight`` of one such link.
 
-    It is the cited paper's share of the in-degrees times its share of the out-degrees, among the
-    targets of the citing paper's kept links. ``source`` and ``target`` are the two vertex numbers.
+    The weight is the cited paper's share of the in-degrees times its share of the out-degrees,
+    among the targets of the citing paper's remaining links (Xing and Ghorbani 2004).
     """
-    kept = attach_target_degrees(graph)
+    kept = attach_target_degrees(graph, keep_dead_ends)
+    if not graph.papers.is_small:
+        kept = checkpoint(kept)
     # A much-repeated link to a much-cited paper would overflow an integer sum.
-    totals = target_degree_totals(kept.withColumn("n_links", F.expr("double(n_links)")), graph.by)
-    keys = [*graph.by, "citing_id"]
+    totals = target_degree_totals(kept.withColumn("n_links", F.expr("double(n_links)")), graph.by).drop("n_kept")
     sources = graph.papers.rows.selectExpr(*graph.by, "paper_id AS citing_id", "vertex AS source")
-    per_source = graph.papers.bounding(totals.drop("n_kept").join(sources, keys))
-    totalled = per_source.join_to(kept if links is None else attach_target_degrees(graph, links), keys)
-    weight = F.expr("(cited_in / sum_in) * (cited_out / sum_out)")
+    totalled = graph.join_at(kept, "citing_id", totals.join(sources, [*graph.by, "citing_id"]))
+    weight = F.expr("(cited_in / sum_in) * (cited_out / greatest(sum_out, 1))")
     return totalled.withColumn("weight", weight).drop("sum_in", "sum_out")
 
 

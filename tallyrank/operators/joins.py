@@ -39,10 +39,10 @@ class Salting:
         return list(self.on) if self.hot_keys is None else [*self.on, "_salt"]
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Give each row one slice of its key. It follows from the row's values, so retried tasks agree."""
+        """Give each row one slice of its key, by its values and its partition so that a repeated task agrees."""
         if self.hot_keys is None:
             return facts
-        salt = F.pmod(F.xxhash64(*facts.columns), "_slices")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_slices")
         return self._with_slices(facts).select(*facts.columns, salt.alias("_salt"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -56,12 +56,6 @@ class Salting:
         return keyed.join(F.broadcast(self.hot_keys), "_key", "left").fillna({"_slices": 1})
 
 
-def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left shuffle join that first counts the keys of ``facts`` and slices the hot ones."""
-    salting = Salting.from_counts(facts.groupBy(*on).count(), on)
-    return salting.scatter(facts).join(salting.replicate(table).hint("merge"), salting.keys, how).drop("_salt")
-
-
 def _size_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that ``value`` takes in a row."""
     if isinstance(data_type, StructType):
@@ -102,8 +96,15 @@ class Lookup:
         """A lookup of other ``rows`` that cannot be larger than these, such as a filter or projection of them."""
         return replace(self, rows=rows)
 
-    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(rows, on, how)``, for ``how`` inner or left."""
+    def join_to(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+    ) -> DataFrame:
+        """``facts.join(rows, on, how)``, for ``how`` inner or left.
+
+        To find the hot keys, a shuffle join first counts those of ``facts``, unless ``key_counts``
+        already has the ``on`` columns with an upper bound of each key's ``count``.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(facts, self.rows, on, how)
+        salting = Salting.from_counts(facts.groupBy(*on).count() if key_counts is None else key_counts, on)
+        return salting.scatter(facts).join(salting.replicate(self.rows).hint("merge"), salting.keys, how).drop("_salt")

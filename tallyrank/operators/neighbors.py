@@ -2,6 +2,10 @@
 
 On 0/1 features the squared Euclidean distance is the number of differing bits. Every training row
 as near as the k-th nearest is a neighbour, votes are unweighted, and the negative class wins a tie.
+
+A search returns *balls*: per query, one row for each ``radius`` at which training rows lie, with
+the ``negative_votes`` and ``positive_votes`` within it. `vote` picks the ball that a given ``k``
+needs, so one search serves every ``k`` up to its own.
 """
 
 from __future__ import annotations
@@ -21,7 +25,30 @@ from tallyrank.settings import shuffle_partitions
 
 NEIGHBORS = 10
 
-_DISTANCE = "bit_count(pattern ^ value) AS dist2"
+# Resamples share the search for this many times k rows, which leaves nearly all of them k to train on.
+_SHARED_MARGIN = 4
+
+
+def _balls(pairs: DataFrame, query: Sequence[str], k: int) -> DataFrame:
+    """Sum up a query's near patterns by distance. ``n_nearer`` is the size of the next smaller ball, if any."""
+    shells = pairs.groupBy(*query, "dist2").agg(F.expr("sum(negatives) AS no"), F.expr("sum(positives) AS yes"))
+    outwards = f"PARTITION BY {', '.join(query)} ORDER BY dist2 ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    balls = shells.selectExpr(
+        *query,
+        "dist2 AS radius",
+        f"sum(no) OVER ({outwards} CURRENT ROW) AS negative_votes",
+        f"sum(yes) OVER ({outwards} CURRENT ROW) AS positive_votes",
+        f"sum(no + yes) OVER ({outwards} 1 PRECEDING) AS n_nearer",
+        f"sum(no + yes) OVER ({outwards} UNBOUNDED FOLLOWING) AS n_found",
+    )
+    return balls.where(f"coalesce(n_nearer, 0) < {k}")
+
+
+def vote(balls: DataFrame) -> DataFrame:
+    """Keep the smallest ball with as many rows as the column ``k`` asks for, and add what it ``predicted``."""
+    needed = "least(k, n_found)"
+    deciding = balls.where(f"coalesce(n_nearer, -1) < {needed} AND {needed} <= negative_votes + positive_votes")
+    return deciding.drop("n_nearer", "n_found").selectExpr("*", "int(positive_votes > negative_votes) AS predicted")
 
 
 @dataclass(frozen=True)
@@ -29,27 +56,30 @@ class NeighborSearch:
     """Indexed training patterns, which are all that a nearest-neighbour model consists of."""
 
     index: PatternIndex
-    rows_per_pattern: float
+    n_patterns: int
+    n_rows: int
 
     @classmethod
     def over(cls, training: DataFrame, by: Sequence[str] = ()) -> NeighborSearch:
         """Prepare to search pattern counts, each group of ``by`` on its own."""
-        training, seen = measure(training, rows_per_pattern="coalesce(avg(negatives + positives), 0D)")
-        return cls(PatternIndex.build(training, by), seen["rows_per_pattern"])
+        training, seen = measure(training, n_patterns="count(*)", n_rows="coalesce(sum(negatives + positives), 0)")
+        return cls(PatternIndex.build(training, by), **seen)
 
     def _radii(self, k: int) -> list[int]:
         """Growing search radii. The more the training patterns repeat, the nearer the neighbours are."""
-        first = 0 if self.rows_per_pattern >= k else 2 if self.rows_per_pattern >= k / 3 else 4
+        repeats = self.n_rows / max(self.n_patterns, 1)
+        first = 0 if repeats >= 10 * k else 2 if repeats >= 3 else 4
         return [radius for radius in (0, 2, 4, 8, MAX_FEATURES) if radius >= first]
 
-    def _near(self, queries: DataFrame, radius: int | str) -> DataFrame:
-        by = self.index.by
-        probes = queries.selectExpr(*by, "pattern AS value", f"{radius} AS radius")
-        spread = probes.repartition(shuffle_partitions(queries.sparkSession), *by, "value")
-        return self.index.near(spread.selectExpr("*", f"{ALL_FEATURES}L AS mask"))
+    def _pairs(self, queries: DataFrame) -> DataFrame:
+        """Each query with every ``neighbor_pattern`` within its ``radius``, their ``dist2`` and its other columns."""
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), *self.index.by, "pattern")
+        probes = spread.withColumnRenamed("pattern", "value").selectExpr("*", f"{ALL_FEATURES}L AS mask")
+        pairs = self.index.near(probes).selectExpr("*", "bit_count(pattern ^ value) AS dist2").drop("mask", "radius")
+        return pairs.withColumnRenamed("pattern", "neighbor_pattern").withColumnRenamed("value", "pattern")
 
-    def shells(self, queries: DataFrame, k: int) -> DataFrame:
-        """Add to each distinct query pattern its ``shells``: the training rows per distance, nearest first.
+    def balls(self, queries: DataFrame, k: int) -> DataFrame:
+        """The balls of distinct query patterns, out to ``k`` rows. Without training rows a query has one empty ball.
 
         The radius grows only for queries that have not found ``k`` rows yet, so no query looks much
         farther than its own neighbours lie.
@@ -57,29 +87,25 @@ class NeighborSearch:
         keys = [*self.index.by, "pattern"]
         pending, finished = queries, []
         for radius in self._radii(k):
-            near = self._near(pending, radius).groupBy(*self.index.by, "value", F.expr(_DISTANCE))
-            per_distance = near.agg(F.expr("sum(negatives) AS negatives"), F.expr("sum(positives) AS positives"))
-            found = per_distance.groupBy(*self.index.by, F.expr("value AS pattern")).agg(
-                F.expr("sort_array(collect_list(struct(dist2, negatives, positives))) AS shells"),
-                F.expr("sum(negatives + positives) AS n_found"),
-            )
-            is_short = f"coalesce(n_found, 0) < {k} AND {radius} < {MAX_FEATURES}"
-            searched, seen = measure(pending.join(found.hint("merge"), keys, "left"), n_short=f"count_if({is_short})")
+            found = _balls(self._pairs(pending.selectExpr(*keys, f"{radius} AS radius")), keys, k)
+            searched = pending.join(found.hint("merge"), keys, "left")
+            searched = searched.fillna(0, ["negative_votes", "positive_votes", "n_found"])
+            is_short = f"n_found < {k} AND {radius} < {MAX_FEATURES}"
+            searched, seen = measure(searched, n_short=f"count_if({is_short})")
             finished.append(searched.where(f"NOT ({is_short})"))
             if not seen["n_short"]:
                 break
-            pending = searched.where(is_short).drop("shells", "n_found")
-        return reduce(DataFrame.union, finished).selectExpr(*queries.columns, "coalesce(shells, array()) AS shells")
+            pending = searched.where(f"{is_short} AND n_nearer IS NULL").select(*queries.columns)
+        return reduce(DataFrame.union, finished)
 
     def classify(self, queries: DataFrame, ks: Sequence[int] = (NEIGHBORS,)) -> DataFrame:
-        """Each distinct query pattern once per ``k``, with the columns of `vote`. One search serves every ``k``."""
-        return vote(self.shells(queries, max(ks)).withColumn("k", F.explode(F.lit(list(ks)))))
+        """Each distinct query pattern once per ``k``, with the columns of `vote`."""
+        return vote(self.balls(queries, max(ks)).withColumn("k", F.explode(F.lit(list(ks)))))
 
     def neighbors(self, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-        """One row per query ``pattern`` and neighbouring training pattern, with ``dist2`` and its other columns."""
+        """Each distinct query pattern with every ``neighbor_pattern``, their ``dist2`` and its other columns."""
         radii = self.classify(queries, [k]).where("radius IS NOT NULL")
-        pairs = self._near(radii, "radius").selectExpr("*", _DISTANCE).drop("mask", "radius")
-        return pairs.withColumnRenamed("pattern", "neighbor_pattern").withColumnRenamed("value", "pattern")
+        return self._pairs(radii.select(*queries.columns, "radius"))
 
     def leave_one_out(self, counts: DataFrame, ks: Sequence[int]) -> DataFrame:
         """Predict training rows, given as pattern ``counts``, from all the other training rows.
@@ -87,26 +113,56 @@ class NeighborSearch:
         One row per pattern, class and ``k``; ``test_negatives`` or ``test_positives`` counts its rows.
         """
         classes = "stack(2, negatives, 0L, 0L, positives) AS (test_negatives, test_positives)"
-        held_out = self.shells(counts, max(ks) + 1).selectExpr(*self.index.by, "pattern", "shells", classes)
-        others = F.expr(
-            """transform(shells, s -> struct(s.dist2 AS dist2,
-                   s.negatives - int(s.dist2 = 0 AND test_negatives > 0) AS negatives,
-                   s.positives - int(s.dist2 = 0 AND test_positives > 0) AS positives))"""
+        balls = self.balls(counts, max(ks) + 1).selectExpr("*", classes).where("test_negatives + test_positives > 0")
+        without_self = balls.withColumns(
+            {
+                "negative_votes": F.expr("negative_votes - int(test_negatives > 0)"),
+                "positive_votes": F.expr("positive_votes - int(test_positives > 0)"),
+                "n_nearer": F.expr("n_nearer - 1"),
+                "n_found": F.expr("n_found - 1"),
+            }
         )
-        without_self = held_out.where("test_negatives + test_positives > 0").withColumn("shells", others)
         return vote(without_self.withColumn("k", F.explode(F.lit(list(ks)))))
 
 
-def vote(searched: DataFrame) -> DataFrame:
-    """Let whole ``shells`` vote until ``k`` rows have: ``negative_votes``, ``positive_votes``, ``radius``, ``predicted``."""
-    tally = F.expr(
-        """aggregate(shells, struct(0L AS negative_votes, 0L AS positive_votes, int(NULL) AS radius),
-               (t, s) -> IF(t.negative_votes + t.positive_votes >= k, t, struct(
-                   t.negative_votes + s.negatives AS negative_votes,
-                   t.positive_votes + s.positives AS positive_votes, s.dist2 AS radius)))"""
+def resampled_balls(counts: DataFrame, resample: Sequence[str], k: int) -> DataFrame:
+    """The balls of every tested pattern in split ``counts``, which hold all patterns for each ``resample``.
+
+    Resamples only reweight the same rows, so the neighbours are searched once, among all rows and
+    with a margin, and then counted under each resample's weights. Wherever that leaves fewer than
+    ``k``, the search is repeated with a wider margin; the result is exact.
+    """
+    entry = F.struct(*resample, "negatives", "positives", "test_negatives", "test_positives")
+    per_pattern = counts.groupBy("pattern").agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("avg(negatives + positives) AS mean_weight")
+    )
+    test_columns = [*resample, "test_negatives", "test_positives"]
+    tests = f"transform(entries, (e, slot) -> struct(slot AS slot, {', '.join(f'e.{c} AS {c}' for c in test_columns)}))"
+    table = Lookup.of(
+        per_pattern.selectExpr(
+            "pattern",
+            "mean_weight",
+            "entries.negatives AS all_negatives",
+            "entries.positives AS all_positives",
+            f"filter({tests}, t -> t.test_negatives + t.test_positives > 0) AS tests",
+        )
     )
-    tallied = searched.select("*", F.inline(F.array(tally))).drop("shells")
-    return tallied.selectExpr("*", "int(positive_votes > negative_votes) AS predicted")
+    weights = table.bounding(table.rows.selectExpr("pattern AS neighbor_pattern", "all_negatives", "all_positives"))
+    typical = "greatest(bigint(round(mean_weight)), 1)"
+    search = NeighborSearch.over(table.rows.selectExpr("pattern", f"{typical} AS negatives", "0L AS positives"))
+
+    pending, wanted, finished = table.rows.where("size(tests) > 0").select("pattern", "tests"), k, []
+    while True:
+        wanted *= _SHARED_MARGIN
+        pairs = weights.join_to(search.neighbors(pending, wanted), ["neighbor_pattern"]).selectExpr("*", "inline(tests)")
+        pairs = pairs.withColumns({name: F.expr(f"all_{name}[slot]") for name in ("negatives", "positives")})
+        is_short = f"n_found < {k} AND {wanted} < {search.n_rows}"
+        balls, seen = measure(_balls(pairs, ["pattern", "slot", *test_columns], k), n_short=f"count_if({is_short})")
+        finished.append(balls.where(f"NOT ({is_short})").drop("slot"))
+        if not seen["n_short"]:
+            return reduce(DataFrame.union, finished)
+        short = balls.where(f"{is_short} AND n_nearer IS NULL").groupBy("pattern")
+        pending = short.agg(F.collect_list(F.struct("slot", *test_columns)).alias("tests"))
 
 
 def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:

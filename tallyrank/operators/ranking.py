@@ -9,69 +9,38 @@ The loops work on ``rank``, which is the PageRank times the number of papers ``N
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions.ordering import highest_first
 from tallyrank.operators.graph import CitationGraph, attach_target_degrees, edge_weights
-from tallyrank.operators.joins import Salting
+from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, PlacedLinks, iterate, placed
 from tallyrank.operators.numbering import top_rows
 from tallyrank.scratch import checkpoint, measure
-from tallyrank.settings import HOT_KEY_ROWS
 from tallyrank.sources.versioned import VersionedTable
 
 STEPS = 10
 DAMPING = 0.85
 SAVED_RANKS_SCHEMA = "step_no int, paper_id string, page_rank double"
 
-_STEPS_PER_CHECKPOINT = 5
+_TOTAL_WEIGHT = "weight * n_links AS weight"
 
 
 class NotConvergedError(RuntimeError):
     """The ranks were still moving when the allowed steps ran out."""
 
 
-@dataclass(frozen=True)
-class PlacedLinks:
-    """Links ``(source, target, weight)`` that stay where they are while ranks travel to them."""
-
-    links: DataFrame
-    salting: Salting
-
-    def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Attach to each link the row of ``values`` whose ``vertex`` is its source."""
-        sources = self.salting.replicate(values.withColumnRenamed("vertex", "source"))
-        return self.links.join(sources.hint("merge"), self.salting.keys, how)
-
-
-@contextmanager
-def placed(graph: CitationGraph, links: DataFrame) -> Iterator[PlacedLinks]:
-    """Shuffle, sort and cache ``links`` once for a whole loop, slicing papers that cite very many others."""
-    salting = Salting(("source",))
-    if graph.papers.measured["max_out_degree"] > HOT_KEY_ROWS.of(links.sparkSession):
-        counts = graph.papers.rows.selectExpr("vertex AS source", "out_degree AS count")
-        salting = Salting.from_counts(counts, ["source"])
-    cached = salting.scatter(links).repartition(*salting.keys).sortWithinPartitions(*salting.keys).persist()
-    try:
-        # The planner sees a cache's partitioning only once the cache is filled.
-        cached.count()
-        yield PlacedLinks(cached, salting)
-    finally:
-        cached.unpersist()
-
-
-def weighted_links(graph: CitationGraph) -> DataFrame:
-    """The kept links between vertex numbers, with the weights of repeated links added up."""
-    return edge_weights(graph).selectExpr("source", "target", "weight * n_links AS weight")
+def weighted_links(graph: CitationGraph, keep_dead_ends: bool = False) -> DataFrame:
+    """The `edge_weights` above zero between vertex numbers, with those of repeated links added up."""
+    weights = edge_weights(graph, keep_dead_ends).where("cited_out > 0")
+    return weights.selectExpr("source", "target", _TOTAL_WEIGHT)
 
 
 def initial_ranks(links: PlacedLinks, columns: Sequence[str] = ("rank",)) -> DataFrame:
     """The start: every source of a link has the PageRank ``1/N``, and no other paper is ranked."""
-    return links.links.select("source").distinct().selectExpr("source AS vertex", *(f"1D AS {c}" for c in columns))
+    return links.sources().selectExpr("vertex", *(f"1D AS {column}" for column in columns))
 
 
 def rank_contributions(links: PlacedLinks, ranks: DataFrame) -> DataFrame:
@@ -85,15 +54,9 @@ def pagerank_step(links: PlacedLinks, ranks: DataFrame, dampings: Mapping[str, f
     return links.join(ranks).groupBy(F.expr("target AS vertex")).agg(*updated)
 
 
-def _iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, steps: int) -> DataFrame:
-    """Apply ``step`` repeatedly. The result is stored, and so is every fifth state before it."""
-    for done in range(steps):
-        state = step(checkpoint(state) if done and done % _STEPS_PER_CHECKPOINT == 0 else state)
-    return checkpoint(state)
-
-
 def _run_steps(links: PlacedLinks, dampings: Mapping[str, float], steps: int) -> DataFrame:
-    return _iterate(lambda ranks: pagerank_step(links, ranks, dampings), initial_ranks(links, list(dampings)), steps)
+    start = initial_ranks(links, list(dampings))
+    return checkpoint(iterate(lambda ranks: pagerank_step(links, ranks, dampings), start, steps))
 
 
 def _as_page_ranks(graph: CitationGraph, ranks: DataFrame) -> DataFrame:
@@ -110,13 +73,13 @@ def _as_page_ranks(graph: CitationGraph, ranks: DataFrame) -> DataFrame:
 
 def weighted_pagerank(graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The papers still ranked after ``steps`` steps, with ``page_rank`` and both degrees."""
-    with placed(graph, weighted_links(graph)) as links:
+    with placed(weighted_links(graph), graph.max_out_degree) as links:
         return _as_page_ranks(graph, _run_steps(links, {"rank": damping}, steps))
 
 
 def damping_sweep(graph: CitationGraph, percents: Sequence[int], steps: int = STEPS) -> DataFrame:
     """`weighted_pagerank` for each ``damping_pct``. All factors share the same joins, as columns."""
-    with placed(graph, weighted_links(graph)) as links:
+    with placed(weighted_links(graph), graph.max_out_degree) as links:
         wide = _run_steps(links, {f"rank_{percent}": percent / 100 for percent in percents}, steps)
     pairs = ", ".join(f"{percent}, rank_{percent}" for percent in percents)
     return _as_page_ranks(graph, wide.selectExpr("vertex", f"stack({len(percents)}, {pairs}) AS (damping_pct, rank)"))
@@ -131,7 +94,7 @@ def last_step_contributions(
     graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING
 ) -> tuple[DataFrame, DataFrame]:
     """The final ranks, and the ``contribution`` of each ``citing_id`` to each ``paper_id`` in the last step."""
-    with placed(graph, weighted_links(graph)) as links:
+    with placed(weighted_links(graph), graph.max_out_degree) as links:
         before = _run_steps(links, {"rank": damping}, steps - 1)
         ranks = checkpoint(pagerank_step(links, before, {"rank": damping}))
         flows = checkpoint(rank_contributions(links, before))
@@ -144,19 +107,21 @@ def last_step_contributions(
 
 
 def save_rank_steps(graph: CitationGraph, saved: VersionedTable, steps: int = STEPS, damping: float = DAMPING) -> None:
-    """Store each step's ranks as that version of ``saved``, going on from the last finished one."""
-    first = saved.next_version()
-    if first > steps:
-        return
-    with placed(graph, weighted_links(graph)) as links:
-        for step_no in range(first, steps + 1):
+    """Store each step's ranks as that version of ``saved``, going on from the last finished one.
+
+    The steps run on paper ids, because vertex numbers differ from one run to the next.
+    """
+    n_papers = graph.papers.n_rows
+    by_id = edge_weights(graph).selectExpr("citing_id AS source", "cited_id AS target", _TOTAL_WEIGHT)
+    with placed(by_id, graph.max_out_degree) as links:
+        for step_no in range(saved.next_version(), steps + 1):
             if step_no == 0:
                 ranks = initial_ranks(links)
             else:
-                previous = saved.read().join(graph.papers.rows, "paper_id")
-                previous = previous.selectExpr("vertex", f"page_rank * {graph.papers.n_rows} AS rank")
+                previous = saved.read().selectExpr("paper_id AS vertex", f"page_rank * {n_papers} AS rank")
                 ranks = pagerank_step(links, previous, {"rank": damping})
-            saved.write(_as_page_ranks(graph, ranks).withColumn("step_no", F.lit(step_no)), step_no)
+            columns = f"{step_no} AS step_no", "vertex AS paper_id", f"rank / {n_papers} AS page_rank"
+            saved.write(ranks.selectExpr(*columns), step_no)
 
 
 def rank_dropouts(graph: CitationGraph, steps: int = STEPS) -> DataFrame:
@@ -165,15 +130,15 @@ def rank_dropouts(graph: CitationGraph, steps: int = STEPS) -> DataFrame:
     A paper is ranked at step ``t`` exactly if a walk of ``t`` kept links ends there, so it is
     enough to find each paper's longest walk.
     """
-    kept = graph.attach(attach_target_degrees(graph), "citing_id", "vertex AS source").select("source", "target")
-    with placed(graph, kept) as links:
+    kept = graph.attach(attach_target_degrees(graph), "citing_id", "vertex AS source")
+    with placed(kept.select("source", "target"), graph.max_out_degree) as links:
 
         def extend(walks: DataFrame) -> DataFrame:
             longest = F.expr("max(coalesce(walk, 0)) + 1 AS walk")
             return links.join(walks, "left").groupBy(F.expr("target AS vertex")).agg(longest)
 
         starts = checkpoint(initial_ranks(links).selectExpr("vertex", "0 AS walk"))
-        walks = _iterate(extend, starts, steps)
+        walks = checkpoint(iterate(extend, starts, steps))
     last = walks.union(starts).groupBy("vertex").agg(F.expr("max(walk) AS last_step"))
     outcome = f"""CASE WHEN last_step = {steps} THEN 'ranked' WHEN out_degree = 0 THEN 'cites_nothing'
                        WHEN in_degree = 0 THEN 'uncited' ELSE 'dropped' END AS outcome"""
@@ -188,7 +153,7 @@ def _with_placeholders(graph: CitationGraph, links: DataFrame) -> DataFrame:
 def converged_pagerank(
     graph: CitationGraph, damping: float = DAMPING, tolerance: float = 1e-4, max_steps: int = 400
 ) -> DataFrame:
-    """The fixed point of the weighted ranking with no paper dropped, each rank within ``tolerance`` of itself.
+    """The fixed point of the weighted ranking with no paper or link dropped, to a relative ``tolerance``.
 
     The fixed point is the base rank ``1 - damping`` pushed along all walks, and the remaining error
     is the last change pushed along them. So once no change exceeds ``tolerance`` times the base
@@ -198,10 +163,11 @@ def converged_pagerank(
     previous = F.expr("max(IF(source = target, rank, NULL)) AS previous")
     # The second term allows for floating-point noise in the sums of very highly ranked papers.
     moving = f"count_if(abs(rank - previous) > {0.99 * tolerance * (1 - damping)}D + 1e-12 * rank)"
-    with placed(graph, _with_placeholders(graph, weighted_links(graph))) as links:
+    weights = weighted_links(graph, keep_dead_ends=True)
+    with placed(_with_placeholders(graph, weights), graph.max_out_degree) as links:
         ranks = initial_ranks(links)
-        for done in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-            for _ in range(min(_STEPS_PER_CHECKPOINT, max_steps - done)):
+        for done in range(0, max_steps, STEPS_PER_CHECKPOINT):
+            for _ in range(min(STEPS_PER_CHECKPOINT, max_steps - done)):
                 ranks = links.join(ranks).groupBy(F.expr("target AS vertex")).agg(updated, previous)
             ranks, seen = measure(ranks, n_moving=moving)
             if not seen["n_moving"]:
@@ -216,7 +182,7 @@ def plain_pagerank(graph: CitationGraph, steps: int = STEPS, damping: float = DA
     pairs = graph.attach(graph.pairs, "cited_id", "vertex AS target")
     pairs = graph.attach(pairs, "citing_id", "vertex AS source", "out_degree")
     shares = pairs.selectExpr("source", "target", "n_links / out_degree AS weight")
-    with placed(graph, _with_placeholders(graph, shares)) as links:
+    with placed(_with_placeholders(graph, shares), graph.max_out_degree) as links:
         ranks = initial_ranks(links)
         for _ in range(steps):
             flow = F.expr(f"{damping}D * sum(weight * rank) AS received")

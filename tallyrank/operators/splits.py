@@ -14,6 +14,12 @@ def _x_log_x(*terms: str) -> str:
     return "(" + " + ".join(f"IF({x} > 0, ({x}) * log2({x}), 0D)" for x in terms) + ")"
 
 
+def never_empty(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pattern counts that, when ungrouped, describe one training set even if it has no rows."""
+    columns = counts.select(*by, "pattern", "negatives", "positives")
+    return columns if by else columns.union(counts.sparkSession.sql("SELECT 0L, 0L, 0L"))
+
+
 def _feature_counts(counts: DataFrame, n_features: int, by: Sequence[str]) -> DataFrame:
     """Per group and ``feature``: the class weights and patterns in all, and those with the feature on.
 
@@ -39,7 +45,7 @@ def split_scores(
     A candidate has positive gain and ``min_cases`` on both sides. Among the candidates of at least
     average gain, the highest ratio is chosen, and then the earliest feature.
     """
-    sized = _feature_counts(counts, n_features, by).selectExpr(
+    sized = _feature_counts(never_empty(counts, by), n_features, by).selectExpr(
         "*", "negatives + positives AS n", "on_negatives + on_positives AS n_on"
     )
     split_information = f"({_x_log_x('n')} - {_x_log_x('n_on', 'n - n_on')})"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.subtrees import TreeOptions, grow_subtrees, leaf_costs, majority, survives_pruning
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
-from tallyrank.operators.splits import split_scores
+from tallyrank.operators.splits import never_empty, split_scores
 from tallyrank.scratch import checkpoint
 from tallyrank.settings import TASK_PATTERNS, task_count
 
@@ -49,9 +49,9 @@ class TrainingSets:
         trial_no: int = 1,
         store: Callable[[DataFrame], DataFrame] = checkpoint,
     ) -> TrainingSets:
-        """One set per group of ``counts``, which hold each pattern once and with positive weight."""
+        """One set per group of ``counts``, which hold each pattern once. Patterns without weight play no part."""
         weights = ("double(negatives) AS negatives", "double(positives) AS positives")
-        cases = store(counts.selectExpr(*by, f"{trial_no} AS trial_no", "pattern", *weights))
+        cases = store(never_empty(counts, by).selectExpr(*by, f"{trial_no} AS trial_no", "pattern", *weights))
         sizes = cases.groupBy(*by, "trial_no").agg(F.expr("count(*) AS patterns"), F.expr("max(pattern) AS highest"))
         totals = {"total": "sum(patterns)", "largest": "max(patterns)", "highest": "max(highest)"}
         return cls(cases, Lookup.of(sizes, **{name: f"coalesce({sql}, 0)" for name, sql in totals.items()}), tuple(by))

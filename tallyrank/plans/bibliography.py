@@ -9,29 +9,18 @@ from tallyrank.operators import papers as parsing
 from tallyrank.operators.graph import CitationGraph, degrees
 from tallyrank.operators.graph_statistics import in_degree_distribution
 from tallyrank.operators.ranking import top_k_ranks, weighted_pagerank
+from tallyrank.plans.inputs import dump_files, dump_papers
 from tallyrank.scratch import checkpoint, new_folder, write_table
 from tallyrank.sources import reports
-from tallyrank.sources.dump_files import read_records, write_dump
+from tallyrank.sources.dump_files import read_records
 from tallyrank.sources.tables import BIB_DUMP
 
 
-def dump_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the dump table, parsed."""
-    return parsing.parse_papers(parsing.split_entries(BIB_DUMP.read(spark, data_dir)))
-
-
 def read_papers(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the dump files under ``path``, parsed."""
     return parsing.parse_papers(parsing.drop_empty_records(read_records(spark, path))).drop("record")
 
 
-def _dump_files(spark: SparkSession, data_dir: str) -> str:
-    """Export the dump table for the jobs that start from files."""
-    path = new_folder(spark, "dump")
-    write_dump(BIB_DUMP.read(spark, data_dir), path)
-    return path
-
-
 def rank_papers(papers: DataFrame, graph: CitationGraph, k: int = 10) -> DataFrame:
     """The ``k`` most influential papers of ``graph``, once for each of their records in ``papers``."""
     top = checkpoint(top_k_ranks(weighted_pagerank(graph), k))
@@ -52,7 +41,7 @@ def analyze_dump(spark: SparkSession, input_path: str, out_dir: str) -> DataFram
 
 def citation_network_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """`analyze_dump` on the dump table."""
-    return analyze_dump(spark, _dump_files(spark, data_dir), out_dir or new_folder(spark, "citation-network"))
+    return analyze_dump(spark, dump_files(spark, data_dir), out_dir or new_folder(spark, "citation-network"))
 
 
 def top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +52,7 @@ def top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of every record, as the file reader cuts the dump."""
-    return parsing.drop_empty_records(read_records(spark, _dump_files(spark, data_dir)))
+    return parsing.drop_empty_records(read_records(spark, dump_files(spark, data_dir)))
 
 
 def dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +63,13 @@ def dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_link_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dump's links as a tab-separated list, and return them as read back."""
     out_dir = out_dir or new_folder(spark, "link-export")
-    reports.write_edge_list(parsing.citation_edges(read_papers(spark, _dump_files(spark, data_dir))), out_dir)
+    reports.write_edge_list(parsing.citation_edges(read_papers(spark, dump_files(spark, data_dir))), out_dir)
     return reports.read_edge_list(spark, out_dir)
 
 
 def in_degree_distribution_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the share of the dump's papers that has each number of citations."""
-    links = parsing.citation_edges(read_papers(spark, _dump_files(spark, data_dir)))
+    links = parsing.citation_edges(read_papers(spark, dump_files(spark, data_dir)))
     distribution = checkpoint(in_degree_distribution(degrees(links)))
     reports.write_degree_distribution(distribution, out_dir or new_folder(spark, "degree-export"))
     return distribution

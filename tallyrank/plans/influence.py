@@ -9,7 +9,7 @@ from tallyrank.functions.ordering import highest_first
 from tallyrank.operators import ranking
 from tallyrank.operators.graph import CitationGraph, count_pairs
 from tallyrank.operators.numbering import top_rows
-from tallyrank.plans.link_feed import feed_graph, feed_links
+from tallyrank.plans.inputs import feed_graph, feed_links
 from tallyrank.scratch import new_folder
 from tallyrank.sources.versioned import VersionedTable
 

@@ -10,7 +10,7 @@ from tallyrank.operators import graph_statistics as statistics
 from tallyrank.operators.components import connected_components
 from tallyrank.operators.numbering import top_rows
 from tallyrank.operators.papers import last_per_paper
-from tallyrank.plans.bibliography import dump_papers
+from tallyrank.plans.inputs import dump_papers, feed_graph, feed_links
 from tallyrank.scratch import checkpoint
 from tallyrank.sources.tables import CITATION_LINKS
 
@@ -18,16 +18,6 @@ POWER_LAW_CUTOFFS = (1, 2, 5, 10, 20, 50, 100)
 QUANTILES_PER_MILLE = (500, 900, 990, 999)
 
 
-def feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's rows that name both papers."""
-    return graphs.valid_links(CITATION_LINKS.read(spark, data_dir))
-
-
-def feed_graph(spark: SparkSession, data_dir: str) -> graphs.CitationGraph:
-    """The graph of `feed_links`."""
-    return graphs.CitationGraph.from_links(feed_links(spark, data_dir))
-
-
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of the feed's papers, links, repeats and self-citations, and of the links that ranking keeps."""
     return statistics.summarize_graph(CITATION_LINKS.read(spark, data_dir))
@@ -91,7 +81,8 @@ def target_degree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept link, repeats included, with its weight."""
-    weights = graphs.edge_weights(feed_graph(spark, data_dir), feed_links(spark, data_dir))
+    links = feed_links(spark, data_dir).selectExpr("citing_id", "cited_id", "1L AS n_links")
+    weights = graphs.edge_weights(graphs.CitationGraph.from_pairs(links))
     return weights.select("citing_id", "cited_id", "cited_in", "cited_out", "weight")
 
 

@@ -21,7 +21,7 @@ from tallyrank.operators.metrics import outcome_cells, pattern_outcomes
 from tallyrank.operators.neighbors import NeighborSearch, nearest_rows
 from tallyrank.operators.resampling import held_out_side, training_side
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
-from tallyrank.plans.vote_data import chamber_rows, labelled_rows
+from tallyrank.plans.inputs import chamber_rows, labelled_rows
 from tallyrank.scratch import checkpoint, measure
 
 DEFAULT_GRID = (NeighborSetting(5), NeighborSetting(7), NeighborSetting(9))

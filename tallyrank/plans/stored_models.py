@@ -10,7 +10,7 @@ from tallyrank.functions.votes import FEATURES, PARTIES
 from tallyrank.operators.encoding import pattern_counts, sheet_patterns
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.stored_models import prefix_hits, rule_predictions, tree_predictions
-from tallyrank.plans.vote_data import labelled_rows
+from tallyrank.plans.inputs import labelled_rows
 from tallyrank.scratch import checkpoint, measure
 from tallyrank.sources.tables import MODEL_RULES, NEW_VOTES, TREE_NODES
 

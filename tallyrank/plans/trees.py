@@ -20,10 +20,10 @@ from tallyrank.operators import boosting, resampling, splits, winnowing
 from tallyrank.operators.encoding import pattern_counts, sheet_patterns
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
-from tallyrank.operators.resampling import held_out_side, training_side
+from tallyrank.operators.resampling import held_out_side
 from tallyrank.operators.rules import confidence_sql, simplify_rules
 from tallyrank.operators.trees import fit_trees, reach_leaves
-from tallyrank.plans.vote_data import chamber_rows, labelled_rows
+from tallyrank.plans.inputs import chamber_rows, labelled_rows
 from tallyrank.scratch import checkpoint, measure, new_folder, write_table
 from tallyrank.sources.models import load_model, save_model
 from tallyrank.sources.tables import NEW_VOTES
@@ -63,7 +63,7 @@ def tree_holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str |
     path = f"{out_dir or new_folder(spark, 'holdout-tree')}/model"
     rows = resampling.mark_holdout(labelled_rows(spark, data_dir))
     counts = checkpoint(resampling.split_counts(rows, "NOT is_test", "is_test"))
-    save_model(fit_trees(training_side(counts)), path)
+    save_model(fit_trees(counts), path)
     return _predict_rows(load_model(spark, path), counts, rows.where("is_test"))
 
 
@@ -71,7 +71,7 @@ def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's prediction by a tree that was fitted on the other nine folds."""
     folds = checkpoint(resampling.stratified_folds(labelled_rows(spark, data_dir)))
     counts = checkpoint(resampling.fold_counts(folds))
-    return _predict_rows(fit_trees(training_side(counts, ["fold"]), ["fold"]), counts, folds, ["fold"])
+    return _predict_rows(fit_trees(counts, ["fold"]), counts, folds, ["fold"])
 
 
 def trees_by_chamber(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

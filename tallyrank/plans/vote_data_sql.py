@@ -5,10 +5,12 @@ from tallyrank.plans.shared_sql import HOLDOUT, USABLE, VOTE_FIELDS
 
 _COLUMNS = ("party", *VOTES)
 
-ACCEPTED_VOTE_LINES = f"""WITH {VOTE_FIELDS}
+_NUMBERED_FIELDS = f"""WITH {VOTE_FIELDS}
     SELECT row_number() OVER (ORDER BY line_no) AS row_id,
-           {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(_COLUMNS, 1))}
-    FROM accepted"""
+           {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(_COLUMNS, 1))}"""
+
+ACCEPTED_VOTE_LINES = f"{_NUMBERED_FIELDS} FROM accepted"
+RAW_VOTE_ROWS = f"{_NUMBERED_FIELDS} FROM checked WHERE len(fields) = 17"
 
 FAULTY_VOTE_LINES = f"""WITH {VOTE_FIELDS}
     SELECT line_no, len(fields)::INT AS n_fields,

@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Quoting under which titles with tabs, quotes and line breaks read back unchanged.
-_TITLE_SAFE_TSV = {
-    "sep": "\t",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# What would not read back from a tab-separated file unless it is in quotes.
+_NEEDS_QUOTES = r'[\t\r\n"\uFEFF]'
 
 
 def write_edge_list(links: DataFrame, out_dir: str) -> None:
@@ -38,11 +31,13 @@ def read_degree_distribution(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def write_top_papers(report: DataFrame, out_dir: str) -> None:
     """Folder ``topten``: title, in-degree and rank, tab-separated, in one file so that it reads in rank order."""
+    quoted = F.format_string('"%s"', F.replace("title", F.lit('"'), F.lit('""')))
+    title = F.when(F.col("title").rlike(_NEEDS_QUOTES), quoted).otherwise(F.col("title"))
     ordered = report.repartition(1).sortWithinPartitions("place", "title")
-    ordered.select("title", "in_degree", "page_rank").write.options(**_TITLE_SAFE_TSV).csv(f"{out_dir}/topten")
+    ordered.select(F.concat_ws("\t", title, "in_degree", "page_rank")).write.text(f"{out_dir}/topten")
 
 
 def read_top_papers(spark: SparkSession, out_dir: str) -> DataFrame:
     """The report that `write_top_papers` wrote."""
-    reader = spark.read.schema("title string, in_degree bigint, page_rank double").options(**_TITLE_SAFE_TSV)
-    return reader.csv(f"{out_dir}/topten").fillna({"title": ""})
+    reader = spark.read.schema("title string, in_degree bigint, page_rank double")
+    return reader.csv(f"{out_dir}/topten", sep="\t", escape='"', lineSep="\n", multiLine=True).fillna({"title": ""})

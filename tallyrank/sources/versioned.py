@@ -6,6 +6,7 @@ Nothing is renamed, overwritten or removed, so this is safe on object stores as
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -16,6 +17,11 @@ from pyspark.sql.types import StructType
 _MARKER = "_FINISHED"
 
 
+def _literally(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class VersionedFolder:
     """Numbered versions of any output, each in a subfolder of ``path``."""
 
@@ -27,7 +33,7 @@ class VersionedFolder:
 
     def versions(self, up_to: int | None = None) -> dict[int, str]:
         """The folder of every finished version, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/{_MARKER}")) or []
+        markers = self._files.globStatus(self._hadoop_path(f"{_literally(self.path)}/*/{_MARKER}")) or []
         folders = sorted(marker.getPath().getParent().toString() for marker in markers)
         numbered = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
         return {number: folder for number, folder in numbered.items() if up_to is None or number <= up_to}
@@ -67,7 +73,7 @@ class VersionedTable(VersionedFolder):
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows of the given version folders."""
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(_literally, folders))
 
 
 class KeyedTable:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyrank.scratch import checkpoint
 from tallyrank.sources.tables import Table
 from tallyrank.sources.versioned import VersionedFolder
 
@@ -67,8 +69,8 @@ class StreamJob(ABC):
         """Copy ``rows`` to files in the job's ``inbox``, unless an earlier run has, and catch up on those."""
 
         def write(folder: str) -> None:
-            per_file = max(1, -(-rows.count() // BACKFILL_BATCHES))
-            rows.write.save(folder, file_format, maxRecordsPerFile=per_file, **options)
+            files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / BACKFILL_BATCHES)
+            rows.repartition(files_per_batch * BACKFILL_BATCHES).write.save(folder, file_format, **options)
 
         inbox = VersionedFolder(self.spark, f"{self.out_dir}/inbox").commit(0, write)
         self._catch_up_in_batches(inbox, rows.schema, file_format, **options)
@@ -78,12 +80,8 @@ class StreamJob(ABC):
         self.catch_up(read_arrivals(self.spark, path, schema, file_format, maxFilesPerTrigger=per_batch, **options))
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
-        # State advances only when the batch is computed, which must also happen if its output is stored already.
-        batch.persist().count()
-        try:
-            self.store(batch, batch_no)
-        finally:
-            batch.unpersist()
+        # Computing a batch advances the state. That must happen once, however many outputs read it or exist already.
+        self.store(checkpoint(batch), batch_no)
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str | int) -> DataFrame:

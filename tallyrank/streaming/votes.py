@@ -12,8 +12,8 @@ from tallyrank.operators.joins import Lookup
 from tallyrank.operators.metrics import binary_outcomes
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.plans.evaluation import IS_SCORED, MODEL, POSITIVE
+from tallyrank.plans.inputs import labelled_rows
 from tallyrank.plans.neighbors import party_votes
-from tallyrank.plans.vote_data import labelled_rows
 from tallyrank.scratch import new_folder
 from tallyrank.sources.tables import NEW_VOTES, PREDICTION_LOG, VOTE_LINES
 from tallyrank.sources.versioned import KeyedTable, VersionedTable
