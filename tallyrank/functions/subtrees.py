@@ -1,12 +1,15 @@
 """The last stretch of tree growing, for nodes that Spark has already cut down to the size of a task.
 
-A batch of nodes is grown together, one level at a time. The criteria are those of
-`tallyrank.operators.splits` and of Quinlan's C4.5 (1993).
+All the nodes of an Arrow batch are grown together, one level at a time. The split criterion is that
+of `tallyrank.operators.splits`, and the pruning is the pessimistic kind of C4.5 (Quinlan 1993).
+Class weights are arrays with one column for the negative and one for the positive class.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,8 @@ from tallyrank.functions.beta import beta_quantile
 # Gains, ratios, costs and weights that differ by less than this count as equal.
 TOLERANCE = 1e-9
 
+_NO_SPLIT = -1
+
 
 @dataclass(frozen=True)
 class TreeOptions:
@@ -26,6 +31,28 @@ class TreeOptions:
     max_depth: int = 63
 
 
+class Cases(NamedTuple):
+    """Patterns with their class weights, each below one of a batch's roots."""
+
+    roots: np.ndarray
+    patterns: np.ndarray
+    weights: np.ndarray
+
+    def where(self, selected: np.ndarray) -> Cases:
+        """The selected cases."""
+        return Cases(*(column[selected] for column in self))
+
+
+@dataclass
+class _Level:
+    """The nodes at one depth. The children of its ``i``-th splitting node are nodes ``2i`` and ``2i + 1`` below."""
+
+    weights: np.ndarray
+    split: np.ndarray
+    cost: np.ndarray | None = None
+    keeps_split: np.ndarray | None = None
+
+
 def leaf_costs(weights: np.ndarray, options: TreeOptions) -> np.ndarray:
     """Pessimistic error counts of leaves with these class weights: the upper binomial confidence limit."""
     if options.confidence is None:
@@ -35,7 +62,7 @@ def leaf_costs(weights: np.ndarray, options: TreeOptions) -> np.ndarray:
 
 
 def survives_pruning(as_leaf: np.ndarray, as_subtree: np.ndarray, options: TreeOptions) -> np.ndarray:
-    """Whether a split is cheaper than the leaf that would replace it."""
+    """Whether a split costs less than the leaf that would replace it."""
     return (as_leaf - as_subtree >= TOLERANCE) | (options.confidence is None)
 
 
@@ -44,120 +71,149 @@ def majority(weights: np.ndarray) -> np.ndarray:
     return (weights[:, 1] - weights[:, 0] >= TOLERANCE).astype(np.int32)
 
 
-def feature_rows(patterns: np.ndarray, n_bytes: int) -> np.ndarray:
-    """One row of zeros and ones for each bit in the first ``n_bytes`` of the patterns."""
-    octets = patterns.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :n_bytes].T
-    bits = np.ascontiguousarray(octets)[:, None] >> np.arange(8, dtype=np.uint8)[:, None] & 1
-    return bits.reshape(8 * n_bytes, len(patterns))
+def feature_count(patterns: np.ndarray) -> int:
+    """The number of bits in the bytes that the patterns occupy."""
+    return 8 * max(1, (int(patterns.max(initial=0)).bit_length() + 7) // 8)
+
+
+def feature_rows(patterns: np.ndarray, n_features: int) -> np.ndarray:
+    """One row per feature, with its 0 or 1 for each pattern."""
+    octets = np.ascontiguousarray(patterns.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : n_features // 8].T)
+    bits = (octets[:, None] >> np.arange(8, dtype=np.uint8)[:, None]) & 1
+    return bits.reshape(n_features, len(patterns))
 
 
-def _weights_of_ones(slots: np.ndarray, patterns: np.ndarray, weights: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """The weight that has each feature set, per node and class; ``slots`` is ``2 * node + class``."""
-    order = np.argsort(slots.astype(np.min_scalar_type(2 * shape[0])), kind="stable")
-    starts = np.flatnonzero(np.diff(slots[order], prepend=-1))
-    ones = np.zeros((2 * shape[0], shape[2]))
-    weighted = feature_rows(patterns[order], shape[2] // 8) * weights[order]
-    ones[slots[order[starts]]] = np.add.reduceat(weighted, starts, axis=1).T
-    return ones.reshape(shape)
+def _feature_weights(
+    node: np.ndarray, label: np.ndarray, pattern: np.ndarray, weight: np.ndarray, n_nodes: int, n_features: int
+) -> np.ndarray:
+    """The weight for which a feature is on, indexed by node, class and feature."""
+    slot = 2 * node + label
+    order = np.argsort(slot.astype(np.min_scalar_type(2 * n_nodes)), kind="stable")
+    starts = np.flatnonzero(np.diff(slot[order], prepend=-1))
+    weighted = feature_rows(pattern[order], n_features) * weight[order]
+    sums = np.zeros((2 * n_nodes, n_features))
+    sums[slot[order[starts]]] = np.add.reduceat(weighted, starts, axis=1).T
+    return sums.reshape(n_nodes, 2, n_features)
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log2(np.maximum(x, 1e-300))
 
 
-def _best_splits(totals: np.ndarray, ones: np.ndarray, may_split: np.ndarray, min_cases: float) -> np.ndarray:
-    """Each node's split feature, or -1: the best gain ratio among the splits of at least average gain."""
-    size, on = totals.sum(axis=1), ones[:, 0] + ones[:, 1]
+def _best_splits(totals: np.ndarray, on: np.ndarray, may_split: np.ndarray, min_cases: float) -> np.ndarray:
+    """Each node's split feature: the best gain ratio among its splits of at least average gain."""
+    n_nodes, size, size_on = len(totals), totals.sum(axis=1), on[:, 0] + on[:, 1]
     least = max(min_cases - TOLERANCE, TOLERANCE)
-    node, feature = np.nonzero((on > least) & (on < np.where(may_split, size - least, 0)[:, None]))
-    on_negative, on_positive, on, n = ones[node, 0, feature], ones[node, 1, feature], on[node, feature], size[node]
-    split_information = _x_log_x(size)[node] - _x_log_x(on) - _x_log_x(n - on)
-    cells = (on_negative, on_positive, totals[node, 0] - on_negative, totals[node, 1] - on_positive)
-    gain = (split_information - _x_log_x(totals).sum(axis=1)[node] + sum(map(_x_log_x, cells))) / n
+    node, feature = np.nonzero((size_on > least) & (size_on < np.where(may_split, size - least, 0)[:, None]))
+
+    n, n_on = size[node], size_on[node, feature]
+    split_information = _x_log_x(size)[node] - _x_log_x(n_on) - _x_log_x(n - n_on)
+    information = split_information - _x_log_x(totals).sum(axis=1)[node]
+    for label in (0, 1):
+        cell = on[node, label, feature]
+        information += _x_log_x(cell) + _x_log_x(totals[node, label] - cell)
+    gain = information / n
 
     useful = gain >= TOLERANCE
-    mean_gain = np.bincount(node, gain * useful, len(size)) / np.maximum(np.bincount(node, useful, len(size)), 1)
-    ratio = np.where(useful & (gain > mean_gain[node] - TOLERANCE), gain * n / split_information, -1)
-    best = np.zeros(len(size))
-    np.maximum.at(best, node, ratio)
-    tied = ratio > best[node] - TOLERANCE
-    winners, first = np.unique(node[tied], return_index=True)
-    splits = np.full(len(size), -1)
-    splits[winners] = feature[tied][first]
-    return splits
-
-
-def _grow(
-    roots: np.ndarray, patterns: np.ndarray, class_weights: np.ndarray, depths: np.ndarray, options: TreeOptions
-) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Each level's class weights and splits, and each pattern's leaf as a position in all levels together.
-
-    The children of a level's ``i``-th splitting node are the nodes ``2i`` and ``2i + 1`` of the next.
-    """
-    case, label = np.nonzero(class_weights)
-    node, pattern, weight = roots[case], patterns[case], class_weights[case, label]
-    n_features = 8 * max(1, -(-int(patterns.max()).bit_length() // 8))
-    ones = _weights_of_ones(2 * node + label, pattern, weight, (len(depths), 2, n_features))
-    level_totals, level_splits, leaves, n_above = [], [], roots.copy(), 0
+    mean_gain = np.bincount(node, gain * useful, n_nodes) / np.maximum(np.bincount(node, useful, n_nodes), 1)
+    ratio = np.where(useful & (gain > mean_gain[node] - TOLERANCE), information / split_information, -1)
+    best_ratio = np.zeros(n_nodes)
+    np.maximum.at(best_ratio, node, ratio)
+    is_best = ratio > best_ratio[node] - TOLERANCE
+    splitting, earliest = np.unique(node[is_best], return_index=True)
+    split = np.full(n_nodes, _NO_SPLIT)
+    split[splitting] = feature[is_best][earliest]
+    return split
+
+
+def _grow(cases: Cases, depth: np.ndarray, options: TreeOptions) -> tuple[list[_Level], np.ndarray]:
+    """The unpruned levels, and each case's leaf as a position among the nodes of all levels."""
+    n_features = feature_count(cases.patterns)
+    case, label = np.nonzero(cases.weights)
+    node, pattern, weight = cases.roots[case], cases.patterns[case], cases.weights[case, label]
+    on = _feature_weights(node, label, pattern, weight, len(depth), n_features)
+    levels, leaf_of_case = [], cases.roots.copy()
     while True:
-        totals = np.bincount(2 * node + label, weight, 2 * len(depths)).reshape(-1, 2)
-        splits = _best_splits(totals, ones, (totals.min(axis=1) > 0) & (depths < options.max_depth), options.min_cases)
-        level_totals.append(totals)
-        level_splits.append(splits)
-        leaves[case] = n_above + node
-        n_above += len(depths)
-        parents = splits >= 0
-        if not parents.any():
-            return level_totals, level_splits, leaves
-
-        stay = np.flatnonzero(parents[node])
-        case, label, node, pattern, weight = (column[stay] for column in (case, label, node, pattern, weight))
-        node = 2 * (np.cumsum(parents) - 1)[node] + (pattern >> splits[node] & 1)
-        depths = np.repeat(depths[parents] + 1, 2)
-        # Only the smaller child is counted; its sibling is what remains of the parent.
-        above = ones[parents]
-        smaller = 2 * np.arange(len(above)) + np.bincount(node, minlength=len(depths)).reshape(-1, 2).argmin(axis=1)
-        counted = np.flatnonzero(smaller[node >> 1] == node)
-        part = _weights_of_ones((node[counted] & ~1) + label[counted], pattern[counted], weight[counted], above.shape)
-        ones = np.empty((len(depths), 2, n_features))
-        ones[smaller], ones[smaller ^ 1] = part, above - part
-
-
-def grow_subtrees(
-    roots: np.ndarray, patterns: np.ndarray, weights: np.ndarray, depths: np.ndarray, options: TreeOptions
-) -> tuple[pa.Table, np.ndarray]:
-    """Grow and prune a subtree below each root; return the remaining nodes and each pattern's prediction.
-
-    ``roots`` says which root each pattern belongs to, as a position in ``depths``. A node's ``mask``,
-    ``value`` and ``path`` hold only the tests below its root.
-    """
-    root, dense_roots = np.unique(roots, return_inverse=True)
-    totals, splits, leaves = _grow(dense_roots, patterns, weights, depths[root], options)
-
-    costs = np.split(leaf_costs(np.concatenate(totals), options), np.cumsum([len(level) for level in splits])[:-1])
-    keeps_split = [level >= 0 for level in splits]
-    for level in reversed(range(len(splits) - 1)):
-        parents, below = np.flatnonzero(keeps_split[level]), costs[level + 1].reshape(-1, 2).sum(axis=1)
-        survives = survives_pruning(costs[level][parents], below, options)
-        keeps_split[level][parents] = survives
-        costs[level][parents[survives]] = below[survives]
+        leaf_of_case[case] = sum(len(level.split) for level in levels) + node
+        totals = np.bincount(2 * node + label, weight, 2 * len(depth)).astype(float).reshape(-1, 2)
+        may_split = (totals.min(axis=1) > 0) & (depth < options.max_depth)
+        split = _best_splits(totals, on, may_split, options.min_cases)
+        levels.append(_Level(totals, split))
+        is_parent = split != _NO_SPLIT
+        if not is_parent.any():
+            return levels, leaf_of_case
+
+        going_on = np.flatnonzero(is_parent[node])
+        case, label, node, pattern, weight = (column[going_on] for column in (case, label, node, pattern, weight))
+        parent = (np.cumsum(is_parent) - 1)[node]
+        node = 2 * parent + ((pattern >> split[node]) & 1)
+        depth = np.repeat(depth[is_parent] + 1, 2)
 
+        # Only the smaller child is counted; its sibling is what remains of the parent.
+        on_parent = on[is_parent]
+        sizes = np.bincount(node, minlength=len(depth)).reshape(-1, 2)
+        smaller = 2 * np.arange(len(sizes)) + sizes.argmin(axis=1)
+        counted = np.flatnonzero(smaller[parent] == node)
+        on_smaller = _feature_weights(*(c[counted] for c in (parent, label, pattern, weight)), len(sizes), n_features)
+        on = np.empty((len(depth), 2, n_features))
+        on[smaller], on[smaller ^ 1] = on_smaller, on_parent - on_smaller
+
+
+def _prune(levels: list[_Level], options: TreeOptions) -> None:
+    """Fill in, from the bottom up, which nodes keep their split and what each node's subtree costs."""
+    costs = leaf_costs(np.concatenate([level.weights for level in levels]), options)
+    for level in levels:
+        level.cost, costs = np.split(costs, [len(level.split)])
+        level.keeps_split = level.split != _NO_SPLIT
+    for children, level in pairwise(reversed(levels)):
+        parents = np.flatnonzero(level.keeps_split)
+        as_subtree = children.cost.reshape(-1, 2).sum(axis=1)
+        survives = survives_pruning(level.cost[parents], as_subtree, options)
+        level.keeps_split[parents] = survives
+        level.cost[parents[survives]] = as_subtree[survives]
+
+
+def _remaining_nodes(levels: list[_Level], root: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The nodes that pruning left, and for every grown node the label of the nearest of them at or above it."""
     mask, value, path = np.zeros_like(root), np.zeros_like(root), np.zeros((len(root), 0), np.int32)
     remains, label = np.ones(len(root), bool), np.zeros(len(root), np.int32)
-    rows, paths, labels = [], [], []
-    for total, split, cost, keeps in zip(totals, splits, costs, keeps_split, strict=True):
-        label = np.where(remains, majority(total), label)
+    parts, labels = [], []
+    for level in levels:
+        label = np.where(remains, majority(level.weights), label)
         labels.append(label)
-        rows.append([column[remains] for column in (root, mask, value, np.where(keeps, split, -1), *total.T, label, cost)])
-        paths.append(path[remains].ravel())
-        parent = np.repeat(np.flatnonzero(split >= 0), 2)
-        root, label, remains = root[parent], label[parent], (remains & keeps)[parent]
-        mask, value = mask[parent] | 1 << split[parent], value[parent] | np.arange(len(parent)) % 2 << split[parent]
-        path = np.column_stack([path[parent], split[parent].astype(np.int32)])
-
-    names = ("root", "mask", "value", "split", "negatives", "positives", "label", "cost")
-    nodes = dict(zip(names, map(np.concatenate, zip(*rows, strict=True)), strict=True))
-    offsets = np.concatenate([[0], np.cumsum(np.bitwise_count(nodes["mask"]), dtype=np.int64)])
-    nodes["path"] = pa.ListArray.from_arrays(offsets, np.concatenate(paths))
-    nodes["split"] = pa.array(nodes["split"], pa.int32(), mask=nodes["split"] < 0)
-    return pa.table(nodes), np.concatenate(labels)[leaves]
+        parts.append(
+            {
+                "root": root[remains],
+                "mask": mask[remains],
+                "value": value[remains],
+                "path": path[remains].ravel(),
+                "split": np.where(level.keeps_split, level.split, _NO_SPLIT)[remains],
+                "negatives": level.weights[remains, 0],
+                "positives": level.weights[remains, 1],
+                "label": label[remains],
+                "cost": level.cost[remains],
+            }
+        )
+        parent = np.repeat(np.flatnonzero(level.split != _NO_SPLIT), 2)
+        feature, side = level.split[parent], np.arange(len(parent)) % 2
+        root, label, remains = root[parent], label[parent], (remains & level.keeps_split)[parent]
+        mask, value = mask[parent] | (1 << feature), value[parent] | (side << feature)
+        path = np.column_stack([path[parent], feature.astype(np.int32)])
+
+    nodes = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    path_ends = np.cumsum(np.bitwise_count(nodes["mask"]), dtype=np.int64)
+    nodes["path"] = pa.ListArray.from_arrays(np.concatenate([[0], path_ends]), nodes["path"])
+    nodes["split"] = pa.array(nodes["split"], pa.int32(), mask=nodes["split"] == _NO_SPLIT)
+    return pa.table(nodes), np.concatenate(labels)
+
+
+def grow_subtrees(cases: Cases, root_depths: np.ndarray, options: TreeOptions) -> tuple[pa.Table, np.ndarray]:
+    """Grow and prune a subtree below each root that has cases; return the nodes and each case's prediction.
+
+    The nodes come level by level. Their ``mask``, ``value`` and ``path`` hold only the tests below their ``root``.
+    """
+    roots, positions = np.unique(cases.roots, return_inverse=True)
+    levels, leaf_of_case = _grow(cases._replace(roots=positions), root_depths[roots], options)
+    _prune(levels, options)
+    nodes, labels = _remaining_nodes(levels, roots)
+    return nodes, labels[leaf_of_case]

@@ -92,6 +92,11 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small; for joins in which no key can be hot."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def bounding(self, rows: DataFrame) -> Lookup:
         """A lookup of other ``rows`` that cannot be larger than these, such as a filter or projection of them."""
         return replace(self, rows=rows)
@@ -105,6 +110,6 @@ class Lookup:
         already has the ``on`` columns with an upper bound of each key's ``count``.
         """
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), list(on), how)
+            return facts.join(self.join_side, list(on), how)
         salting = Salting.from_counts(facts.groupBy(*on).count() if key_counts is None else key_counts, on)
         return salting.scatter(facts).join(salting.replicate(self.rows).hint("merge"), salting.keys, how).drop("_salt")

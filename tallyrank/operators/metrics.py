@@ -67,13 +67,18 @@ def binary_outcomes(scored: DataFrame, positive: str, by: Sequence[Column | str]
     )
 
 
-def pattern_outcomes(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`binary_outcomes` of patterns with a 0/1 ``predicted``, ``test_negatives`` and ``test_positives``."""
+def pattern_outcomes(predictions: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
+    """`binary_outcomes` of patterns with a 0/1 ``predicted``, ``test_negatives`` and ``test_positives``.
+
+    The values of ``by`` that ``groups`` lists get a row even if they have no predictions.
+    """
+    if groups is not None:
+        predictions = predictions.unionByName(groups, allowMissingColumns=True)
     return predictions.groupBy(*by).agg(
-        F.expr("sum(predicted * test_positives) AS tp"),
-        F.expr("sum(predicted * test_negatives) AS fp"),
-        F.expr("sum((1 - predicted) * test_positives) AS fn"),
-        F.expr("sum((1 - predicted) * test_negatives) AS tn"),
+        F.expr("sum(IF(predicted = 1, test_positives, 0)) AS tp"),
+        F.expr("sum(IF(predicted = 1, test_negatives, 0)) AS fp"),
+        F.expr("sum(IF(predicted = 0, test_positives, 0)) AS fn"),
+        F.expr("sum(IF(predicted = 0, test_negatives, 0)) AS tn"),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.joins import Lookup
 from tallyrank.scratch import checkpoint
 from tallyrank.settings import shuffle_partitions
 
@@ -30,7 +31,7 @@ def number_chunked_rows(df: DataFrame, order: Sequence[Column | str], by: Sequen
     """
     rows = checkpoint(df.withColumn("_serial", F.monotonically_increasing_id()))
     sizes = rows.groupBy(*by, "_chunk").agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
-    placed = rows.join(checkpoint(chunk_offsets(sizes, order, by)), [*by, "_chunk"])
+    placed = rows.join(Lookup.of(chunk_offsets(sizes, order, by)).join_side, [*by, "_chunk"])
     columns = [name for name in df.columns if name != "_chunk"]
     return placed.select(*columns, F.expr("_before + _serial - _first + 1 AS row_no"), "n_rows")
 

@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions.subtrees import TOLERANCE, TreeOptions
+from tallyrank.operators.training_sets import never_empty
 
 
 def _x_log_x(*terms: str) -> str:
     return "(" + " + ".join(f"IF({x} > 0, ({x}) * log2({x}), 0D)" for x in terms) + ")"
 
 
-def never_empty(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pattern counts that, when ungrouped, describe one training set even if it has no rows."""
-    columns = counts.select(*by, "pattern", "negatives", "positives")
-    return columns if by else columns.union(counts.sparkSession.sql("SELECT 0L, 0L, 0L"))
-
-
 def _feature_counts(counts: DataFrame, n_features: int, by: Sequence[str]) -> DataFrame:
     """Per group and ``feature``: the class weights and patterns in all, and those with the feature on.
 
@@ -29,7 +24,10 @@ def _feature_counts(counts: DataFrame, n_features: int, by: Sequence[str]) -> Da
     per_octet = octets.groupBy(*by, "first_bit", F.expr("shiftright(pattern, first_bit) & 255 AS octet")).agg(
         F.expr("sum(negatives) AS negatives"), F.expr("sum(positives) AS positives"), F.expr("count(*) AS patterns")
     )
-    features = per_octet.selectExpr("*", f"explode(sequence(first_bit, least(first_bit + 7, {n_features - 1}))) AS feature")
+    # At most 256 rows per byte are left of each group, so all further steps can share this one shuffle.
+    features = (per_octet.repartition(*by) if by else per_octet).selectExpr(
+        "*", f"explode(sequence(first_bit, least(first_bit + 7, {n_features - 1}))) AS feature"
+    )
     measures = ("negatives", "positives", "patterns")
     return features.groupBy(*by, "feature").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in measures),

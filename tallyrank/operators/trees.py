@@ -4,12 +4,14 @@ The work is divided as in PLANET (Panda et al. 2009). Spark splits the large nod
 with one aggregation per level. Each node that has become small enough is a *piece*: it is shuffled
 to a task, which grows and prunes the subtree below it. The crown is then pruned from the pieces' costs.
 
-A node is named by its tests: the patterns with ``pattern & mask = value`` reach it.
+A node is named by its tests: the patterns with ``pattern & mask = value`` reach it. Its ``path``
+lists the tested features from the root down, ``split`` is the feature that it tests next (null at
+a leaf), ``negatives`` and ``positives`` are its training weights, and ``label`` is their majority.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,81 +24,22 @@ from pyspark.sql import functions as F
 from tallyrank.functions.subtrees import TreeOptions, grow_subtrees, leaf_costs, majority, survives_pruning
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
-from tallyrank.operators.splits import never_empty, split_scores
-from tallyrank.scratch import checkpoint
-from tallyrank.settings import TASK_PATTERNS, task_count
+from tallyrank.operators.splits import split_scores
+from tallyrank.operators.training_sets import TrainingSets, unpack
+from tallyrank.scratch import checkpoint, write_table
 
-NODE_SCHEMA = "mask bigint, value bigint, path array<int>, split int, negatives double, positives double, label int"
-NODE_COLUMNS = ("mask", "value", "path", "split", "negatives", "positives", "label")
+_NODE_SCHEMA = "mask bigint, value bigint, path array<int>, split int, negatives double, positives double, label int"
+_NODE_COLUMNS = ("mask", "value", "path", "split", "negatives", "positives", "label")
+_CASE_SCHEMA = "pattern bigint, negatives double, positives double, predicted int"
+_CASE_COLUMNS = ("pattern", "negatives", "positives", "predicted")
 
+# A node of at most this many patterns is never worth another pass of the cluster.
 _SMALLEST_PIECE_LIMIT = 8192
-_PATTERNS_PER_CALL = 32_768
-
-
-@dataclass(frozen=True)
-class TrainingSets:
-    """Stored pattern counts and their measured sizes. A set is keyed by ``by`` and the boosting ``trial_no``."""
-
-    cases: DataFrame
-    sizes: Lookup
-    by: tuple[str, ...]
-
-    @classmethod
-    def of(
-        cls,
-        counts: DataFrame,
-        by: Sequence[str] = (),
-        trial_no: int = 1,
-        store: Callable[[DataFrame], DataFrame] = checkpoint,
-    ) -> TrainingSets:
-        """One set per group of ``counts``, which hold each pattern once. Patterns without weight play no part."""
-        weights = ("double(negatives) AS negatives", "double(positives) AS positives")
-        cases = store(never_empty(counts, by).selectExpr(*by, f"{trial_no} AS trial_no", "pattern", *weights))
-        sizes = cases.groupBy(*by, "trial_no").agg(F.expr("count(*) AS patterns"), F.expr("max(pattern) AS highest"))
-        totals = {"total": "sum(patterns)", "largest": "max(patterns)", "highest": "max(highest)"}
-        return cls(cases, Lookup.of(sizes, **{name: f"coalesce({sql}, 0)" for name, sql in totals.items()}), tuple(by))
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that name one tree."""
-        return [*self.by, "trial_no"]
-
-    def task_limit(self, at_least: int) -> int:
-        """The most patterns that one task may take: its fair share of the job, within a fixed memory bound."""
-        spark = self.cases.sparkSession
-        fair_share = self.sizes.measured["total"] // spark.sparkContext.defaultParallelism
-        return min(TASK_PATTERNS.of(spark), max(fair_share, at_least))
-
-    def pack(self, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row of ``cases`` per group, dealt out evenly. The caller has checked the groups against `task_limit`."""
-        spark = cases.sparkSession
-        packed = cases.groupBy(*keys).agg(F.expr("collect_list(struct(pattern, negatives, positives)) AS cases"))
-        return packed.repartition(task_count(spark, self.sizes.measured["total"], TASK_PATTERNS.default))
-
-
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of packed rows, each with its cases as arrays of row position, pattern and class weights.
-
-    The cases are sorted, so that sums come out the same however the shuffle delivered them.
-    """
-    for batch in batches:
-        sizes = batch["cases"].value_lengths().to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PATTERNS_PER_CALL, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
-            rows = batch.slice(start, end - start)
-            patterns, *weights = (field.to_numpy() for field in rows["cases"].flatten().flatten())
-            roots = np.repeat(np.arange(len(rows)), sizes[start:end])
-            order = np.lexsort((patterns, roots))
-            yield rows.drop_columns("cases"), roots, patterns[order], np.column_stack(weights)[order]
 
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """The ``nodes`` of pruned trees, and their training ``cases`` with what the tree ``predicted`` for each.
-
-    ``path`` lists a node's tested features from the root down, ``split`` is null at a leaf, and
-    ``label`` is the majority class.
-    """
+    """The ``nodes`` of pruned trees, and their training ``cases`` with what the tree ``predicted`` for each."""
 
     nodes: DataFrame
     cases: DataFrame
@@ -104,7 +47,8 @@ class FittedTrees:
 
 def fit_trees(counts: DataFrame, by: Sequence[str] = (), options: TreeOptions = TreeOptions()) -> DataFrame:
     """The node table of one pruned tree per group of pattern counts."""
-    return grow_trees(TrainingSets.of(counts, by), options).nodes.drop("trial_no")
+    sets = TrainingSets.of(counts, by)
+    return grow_trees(sets, options, sets.task_limit(_SMALLEST_PIECE_LIMIT)).nodes.drop("trial_no")
 
 
 def reach_leaves(nodes: DataFrame, patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -113,117 +57,133 @@ def reach_leaves(nodes: DataFrame, patterns: DataFrame, by: Sequence[str] = ())
     return PatternIndex.build(patterns, by).matches(leaves)
 
 
-def grow_trees(sets: TrainingSets, options: TreeOptions, piece_limit: int | None = None) -> FittedTrees:
-    """Fit one tree per training set, with at most ``piece_limit`` patterns in any task's subtree."""
-    node = [*sets.keys, "mask", "value"]
-    crown_levels, routed = _split_large_nodes(sets, options, piece_limit or sets.task_limit(_SMALLEST_PIECE_LIMIT))
-    pieces = checkpoint(_grow_pieces(sets.pack(routed, node), options))
-    if not crown_levels:
-        return FittedTrees(pieces.selectExpr(*sets.keys, "inline(nodes)"), pieces.selectExpr(*sets.keys, "inline(cases)"))
-
-    stubs = pieces.selectExpr(
-        *node, "-1 AS split", "false AS is_chosen", "nodes[0].negatives", "nodes[0].positives", "cost"
-    )
-    splits = reduce(DataFrame.union, crown_levels).selectExpr(*node, "split", "is_chosen", "negatives", "positives", "0D AS cost")
-    crown = Lookup.of(_prune_crowns(splits.union(stubs), sets.keys, options))
-    verdicts = crown.rows.selectExpr(*node, "path AS prefix", "IF(remains, NULL, label) AS pruned_to")
-    placed = crown.bounding(verdicts).join_to(pieces, node, "left")
-    lower = placed.where("pruned_to IS NULL").selectExpr(
-        *sets.keys, "mask AS root_mask", "value AS root_value", "coalesce(prefix, array()) AS prefix", "inline(nodes)"
-    )
-    lower = lower.selectExpr(
-        *sets.keys, "root_mask | mask AS mask", "root_value | value AS value", "prefix || path AS path", *NODE_COLUMNS[3:]
-    )
-    upper = crown.rows.where("remains AND NOT is_piece").select(*sets.keys, *NODE_COLUMNS)
-    cases = placed.selectExpr(*sets.keys, "pruned_to", "inline(cases)")
-    return FittedTrees(upper.union(lower), cases.withColumn("predicted", F.coalesce("pruned_to", "predicted")).drop("pruned_to"))
-
-
-def _split_large_nodes(sets: TrainingSets, options: TreeOptions, limit: int) -> tuple[list[DataFrame], DataFrame]:
-    """The crown's splits level by level, and every case with the piece that it falls into.
-
-    A large node without a valid split is still cut along its most even feature, so that no task
-    gets all of it. That cut is not ``is_chosen``, and pruning always takes it back.
-    """
+def grow_trees(sets: TrainingSets, options: TreeOptions, piece_limit: int) -> FittedTrees:
+    """Fit one tree per training set, with at most ``piece_limit`` patterns in any piece."""
     node = [*sets.keys, "mask", "value"]
     cases = sets.cases.selectExpr(*sets.keys, "0L AS mask", "0L AS value", "pattern", "negatives", "positives")
-    columns, largest = cases.columns, sets.sizes.measured["largest"]
-    if largest <= limit:
-        return [], cases
-
-    n_features = sets.sizes.measured["highest"].bit_length()
-    choice = F.expr(
-        """max_by(struct(feature AS split, is_chosen, negatives, positives, on_patterns, patterns - on_patterns AS off_patterns),
-                  struct(is_chosen, least(on_patterns, patterns - on_patterns), -feature)) AS choice"""
-    )
-    levels, small = [], []
+    if sets.largest_set <= piece_limit:
+        pieces = _grow_pieces(sets.pack(cases, node), options)
+        return FittedTrees(*(pieces.selectExpr(*sets.keys, f"inline({part})") for part in ("nodes", "cases")))
+
+    splits, cases = _split_large_nodes(sets, cases, options, piece_limit)
+    pieces = _grow_pieces(sets.pack(cases, node), options)
+    weights = "nodes[0].negatives AS negatives", "nodes[0].positives AS positives"
+    stubs = pieces.where("mask <> 0").selectExpr(*node, *weights, "cost")
+    crown = _prune_crowns(splits.unionByName(stubs, allowMissingColumns=True), sets.keys, options)
+    return _attach_pieces(Lookup.of(crown), pieces, sets.keys)
+
+
+def _split_large_nodes(
+    sets: TrainingSets, cases: DataFrame, options: TreeOptions, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The crown's nodes with their splits, and every case with the piece that it falls into."""
+    node, columns = [*sets.keys, "mask", "value"], cases.columns
+    descend = {
+        "mask": F.expr("mask | shiftleft(1L, split)"),
+        "value": F.expr("value | (pattern & shiftleft(1L, split))"),
+        "patterns": F.expr("IF(getbit(pattern, split) = 1, on_patterns, off_patterns)"),
+    }
+    levels, settled = [], []
     cases = sets.sizes.join_to(cases, sets.keys)
-    while largest > limit:
-        cases = checkpoint(cases) if levels else cases
-        small.append(cases.where(f"patterns <= {limit}").select(*columns))
+    while True:
+        settled.append(cases.where(f"patterns <= {limit}").select(*columns))
         large = cases.where(f"patterns > {limit}").select(*columns)
-        splits = split_scores(large, n_features, node, options.min_cases).groupBy(*node).agg(choice)
-        splits = Lookup.of(splits.select(*node, "choice.*"), largest="max(greatest(on_patterns, off_patterns))")
-        levels.append(splits.rows)
-        largest = splits.measured["largest"]
-        cases = splits.bounding(splits.rows.drop("negatives", "positives")).join_to(large, node)
-        cases = cases.withColumns(
-            {
-                "mask": F.expr("mask | shiftleft(1L, split)"),
-                "value": F.expr("value | pattern & shiftleft(1L, split)"),
-                "patterns": F.expr("IF(getbit(pattern, split) = 1, on_patterns, off_patterns)"),
-            }
-        ).select(*columns, "patterns")
-    return levels, reduce(DataFrame.union, small, cases.select(*columns))
+        splits = _choose_splits(large, node, sets.n_features, options)
+        splits = Lookup.of(splits, largest_child="max(greatest(on_patterns, off_patterns))")
+        levels.append(splits.rows.drop("on_patterns", "off_patterns"))
+        routes = splits.bounding(splits.rows.select(*node, "split", "on_patterns", "off_patterns"))
+        cases = routes.join_to(large, node).withColumns(descend).select(*columns, "patterns")
+        if splits.measured["largest_child"] <= limit:
+            return reduce(DataFrame.union, levels), reduce(DataFrame.union, settled, cases.select(*columns))
+        cases = write_table(cases)
+
+
+def _choose_splits(cases: DataFrame, node: Sequence[str], n_features: int, options: TreeOptions) -> DataFrame:
+    """Each node's split, with its class weights and the patterns on either side.
+
+    A large node without a valid split is still cut, along its most even feature, so that no task
+    gets all of it. Such a cut is not ``is_chosen``, and pruning always takes it back.
+    """
+    scores = split_scores(cases, n_features, node, options.min_cases)
+    scores = scores.selectExpr("*", "feature AS split", "patterns - on_patterns AS off_patterns")
+    details = F.struct("split", "is_chosen", "negatives", "positives", "on_patterns", "off_patterns")
+    preference = F.expr("struct(is_chosen, least(on_patterns, off_patterns), -feature)")
+    return scores.groupBy(*node).agg(F.max_by(details, preference).alias("best")).select(*node, "best.*")
+
+
+def _lists_by_root(table: pa.Table, n_roots: int) -> pa.ListArray:
+    """The rows of a table that is sorted by ``root``, as one list of structs per root."""
+    offsets = np.searchsorted(table["root"].to_numpy(), np.arange(n_roots + 1))
+    return pa.ListArray.from_arrays(offsets, table.drop_columns("root").to_struct_array().combine_chunks())
 
 
 def _grow_pieces(packed: DataFrame, options: TreeOptions) -> DataFrame:
-    """Add each piece's pruned ``nodes``, root first, their total ``cost``, and the prediction of each case."""
+    """Store each piece with its pruned ``nodes`` (root first), their ``cost``, and its ``cases`` as predicted."""
 
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, roots, patterns, weights in unpack(batches):
-            depths = np.bitwise_count(rows["mask"].to_numpy())
-            nodes, predicted = grow_subtrees(roots, patterns, weights, depths, options)
-            cases = pa.table([roots, patterns, *weights.T, predicted], ["root", "pattern", "negatives", "positives", "predicted"])
-            rows = rows.append_column("cost", nodes["cost"].combine_chunks()[: len(rows)])
-            for name, table in (("nodes", nodes.select(["root", *NODE_COLUMNS]).sort_by("root")), ("cases", cases)):
-                offsets = np.searchsorted(table["root"].to_numpy(), np.arange(len(rows) + 1))
-                members = table.drop_columns("root").to_struct_array().combine_chunks()
-                rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, members))
-            yield rows
-
-    cases_type = "array<struct<pattern bigint, negatives double, positives double, predicted int>>"
-    keys = packed.drop("cases").schema.toDDL()
-    return packed.mapInArrow(grow, f"{keys}, cost double, nodes array<struct<{NODE_SCHEMA}>>, cases {cases_type}")
+        for pieces, cases in unpack(batches):
+            nodes, predicted = grow_subtrees(cases, np.bitwise_count(pieces["mask"].to_numpy()), options)
+            scored = pa.table([cases.roots, cases.patterns, *cases.weights.T, predicted], ["root", *_CASE_COLUMNS])
+            by_piece = nodes.select(["root", *_NODE_COLUMNS]).sort_by("root")
+            yield (
+                pieces.append_column("cost", nodes["cost"][: len(pieces)].combine_chunks())
+                .append_column("nodes", _lists_by_root(by_piece, len(pieces)))
+                .append_column("cases", _lists_by_root(scored, len(pieces)))
+            )
+
+    grown = f"cost double, nodes array<struct<{_NODE_SCHEMA}>>, cases array<struct<{_CASE_SCHEMA}>>"
+    return checkpoint(packed.mapInArrow(grow, f"{packed.drop('cases').schema.toDDL()}, {grown}"))
 
 
 def _prune_crowns(crowns: DataFrame, keys: Sequence[str], options: TreeOptions) -> DataFrame:
-    """Decide which crown nodes and pieces ``remain``; the others take the ``label`` of the leaf above them.
+    """Decide for each crown node and piece whether it ``remains``; if not, it has the ``label`` of the leaf above it.
 
-    A crown has two rows per piece, so even that of a huge tree is a small group.
+    Pieces are the rows without a ``split``. A crown has two rows per piece, so it is a small group.
     """
 
     def prune(crown: pd.DataFrame) -> pd.DataFrame:
         crown = crown.sort_values("mask", key=np.bitwise_count, ignore_index=True)
+        inner = crown.dropna(subset="split").astype({"split": int})
         position = {tests: i for i, tests in enumerate(zip(crown["mask"], crown["value"], strict=True))}
         children = {
-            i: [position[mask | 1 << split, value | side << split] for side in (0, 1)]
-            for i, mask, value, split in crown[["mask", "value", "split"]].itertuples()
-            if split >= 0
+            i: [position[mask | (1 << split), value | (side << split)] for side in (0, 1)]
+            for i, mask, value, split in inner[["mask", "value", "split"]].itertuples()
         }
+
         weights = crown[["negatives", "positives"]].to_numpy()
-        as_leaf, cost, label = leaf_costs(weights, options), crown["cost"].to_numpy(copy=True), majority(weights)
-        keeps = crown["is_chosen"].to_numpy() & (np.bitwise_count(crown["mask"].to_numpy()) < options.max_depth)
+        as_leaf, cost = leaf_costs(weights, options), crown["cost"].to_numpy(copy=True)
+        keeps_split = np.array(crown["is_chosen"].eq(True) & (np.bitwise_count(crown["mask"]) < options.max_depth))
         for i, below in reversed(children.items()):
-            keeps[i] &= survives_pruning(as_leaf[i], cost[below].sum(), options)
-            cost[i] = cost[below].sum() if keeps[i] else as_leaf[i]
-        remains, paths = np.ones(len(crown), bool), [[] for _ in position]
+            keeps_split[i] &= survives_pruning(as_leaf[i], cost[below].sum(), options)
+            cost[i] = cost[below].sum() if keeps_split[i] else as_leaf[i]
+
+        remains, label, path = np.ones(len(crown), bool), majority(weights), [[] for _ in position]
         for i, below in children.items():
-            remains[below] = remains[i] and keeps[i]
-            label[below] = np.where(remains[below], label[below], label[i])
-            paths[below[0]] = paths[below[1]] = [*paths[i], int(crown["split"][i])]
-        split = crown["split"].astype("Int32").where(keeps)
-        return crown.assign(is_piece=crown["split"] < 0, split=split, path=paths, label=label, remains=remains)
+            for child in below:
+                remains[child] = remains[i] and keeps_split[i]
+                label[child] = label[child if remains[child] else i]
+                path[child] = [*path[i], int(inner["split"][i])]
+        split = crown["split"].astype("Int32").where(keeps_split)
+        return crown.assign(is_piece=crown["split"].isna(), split=split, path=path, label=label, remains=remains)
 
     schema = f"{crowns.schema.toNullable().toDDL()}, is_piece boolean, path array<int>, label int, remains boolean"
     return crowns.groupBy(*keys).applyInPandas(prune, schema)
+
+
+def _attach_pieces(crown: Lookup, pieces: DataFrame, keys: Sequence[str]) -> FittedTrees:
+    """Hang the remaining pieces into their pruned crowns. A piece without a crown is a whole tree."""
+    node = [*keys, "mask", "value"]
+    verdicts = crown.rows.selectExpr(*node, "path AS root_path", "IF(remains, NULL, label) AS pruned_to")
+    pieces = pieces.join(crown.bounding(verdicts).join_side, node, "left")
+    pieces = pieces.withColumnsRenamed({"mask": "root_mask", "value": "root_value"})
+
+    from_the_top = {
+        "mask": F.expr("root_mask | mask"),
+        "value": F.expr("root_value | value"),
+        "path": F.expr("concat(coalesce(root_path, array()), path)"),
+    }
+    lower = pieces.where("pruned_to IS NULL").selectExpr("*", "inline(nodes)").withColumns(from_the_top)
+    upper = crown.rows.where("remains AND NOT is_piece")
+    cases = pieces.selectExpr("*", "inline(cases)").withColumn("predicted", F.coalesce("pruned_to", "predicted"))
+    nodes = upper.select(*keys, *_NODE_COLUMNS).union(lower.select(*keys, *_NODE_COLUMNS))
+    return FittedTrees(nodes, cases.select(*keys, *_CASE_COLUMNS))

@@ -11,6 +11,7 @@ from tallyrank.operators.graph import CitationGraph, count_pairs
 from tallyrank.operators.numbering import top_rows
 from tallyrank.plans.inputs import feed_graph, feed_links
 from tallyrank.scratch import new_folder
+from tallyrank.sources.grids import grid
 from tallyrank.sources.versioned import VersionedTable
 
 DAMPING_PERCENTS = (50, 70, 85, 95)
@@ -53,7 +54,7 @@ def resumable_rank_steps(
     saved = VersionedTable(spark, f"{out_dir or new_folder(spark, 'rank-steps')}/ranks", ranking.SAVED_RANKS_SCHEMA)
     if saved.next_version() <= steps:
         ranking.save_rank_steps(feed_graph(spark, data_dir), saved, steps)
-    every_step = spark.range(0, steps + 1, 1, 1).selectExpr("int(id) AS step_no")
+    every_step = grid(spark, step_no=range(steps + 1))
     ranks = saved.scan(saved.versions(steps).values()).unionByName(every_step, allowMissingColumns=True)
     return ranks.groupBy("step_no").agg(
         F.expr("count(page_rank) AS n_ranked"),

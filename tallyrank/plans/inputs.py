@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.operators.encoding import labelled_patterns
 from tallyrank.operators.graph import CitationGraph, valid_links
 from tallyrank.operators.papers import parse_papers, split_entries
-from tallyrank.scratch import new_folder
+from tallyrank.operators.resampling import mark_holdout
+from tallyrank.scratch import new_folder, write_table
 from tallyrank.sources.dump_files import write_dump
 from tallyrank.sources.tables import BIB_DUMP, CITATION_LINKS, VOTE_LINES, VOTE_RECORDS
 from tallyrank.sources.vote_files import write_vote_file
@@ -40,6 +41,11 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_patterns(VOTE_RECORDS.read(spark, data_dir))
 
 
+def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`labelled_rows` with the holdout's ``is_test``. Finding the cut takes a few scans, so they are stored first."""
+    return mark_holdout(write_table(labelled_rows(spark, data_dir)))
+
+
 def chamber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`labelled_rows` with their ``chamber``, where it is known."""
     return labelled_patterns(VOTE_RECORDS.read(spark, data_dir).where("chamber IS NOT NULL"), ["chamber"])

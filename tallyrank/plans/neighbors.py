@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from tallyrank.functions.rates import rates
 from tallyrank.functions.votes import PARTIES, party_name
 from tallyrank.operators import resampling
-from tallyrank.operators.encoding import pattern_counts
+from tallyrank.operators.encoding import pattern_counts, sheet_patterns
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.metrics import outcome_cells, pattern_outcomes
 from tallyrank.operators.neighbors import NeighborSearch, nearest_rows
 from tallyrank.operators.resampling import held_out_side, training_side
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
-from tallyrank.plans.inputs import chamber_rows, labelled_rows
+from tallyrank.plans.inputs import chamber_rows, holdout_rows, labelled_rows
 from tallyrank.scratch import checkpoint, measure
+from tallyrank.sources.grids import grid
+from tallyrank.sources.tables import NEW_VOTES
 
 DEFAULT_GRID = (NeighborSetting(5), NeighborSetting(7), NeighborSetting(9))
 
@@ -32,12 +34,18 @@ _ESTIMATE_RISK = 1e-6
 _ESTIMATE_SEED = 12
 
 
-def party_votes() -> list[Column]:
+def _party_votes() -> list[Column]:
     """The outcome of a neighbour vote in terms of the parties."""
-    counts = (F.col(f"{side}_votes").alias(f"n_{party}") for side, party in zip(("negative", "positive"), PARTIES))
+    counts = F.expr("negative_votes AS n_democrat"), F.expr("positive_votes AS n_republican")
     return [party_name("predicted").alias("predicted"), *counts]
 
 
+def classify_sheets(search: NeighborSearch, sheets: DataFrame) -> DataFrame:
+    """The party that the ten nearest training records give each row of ``sheet_id`` and ``pattern``."""
+    votes = search.classify(sheets.select("pattern").distinct()).select("pattern", *_party_votes())
+    return Lookup.of(votes).join_to(sheets, ["pattern"]).drop("pattern")
+
+
 def _classify_held_out(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten-neighbour vote for every tested pattern of stored split counts."""
     return NeighborSearch.over(training_side(counts, by), by).classify(held_out_side(counts, by))
@@ -45,7 +53,7 @@ def _classify_held_out(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout record's ten nearest training records and all ties, one row per pattern among them."""
-    rows = resampling.mark_holdout(labelled_rows(spark, data_dir))
+    rows = holdout_rows(spark, data_dir)
     tests = rows.where("is_test")
     training = rows.where("NOT is_test").groupBy("pattern")
     training = training.agg(F.expr("count(*) AS negatives"), F.expr("0L AS positives"), F.expr("min(row_id) AS neighbor_id"))
@@ -56,16 +64,22 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just ten near training records for each holdout record, where listing every tie would cost too much."""
-    rows = resampling.mark_holdout(labelled_rows(spark, data_dir))
+    rows = holdout_rows(spark, data_dir)
     return nearest_rows(rows.where("NOT is_test"), rows.where("is_test")).select("row_id", "neighbor_id", "dist2")
 
 
 def knn_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party that the ten nearest training records give each holdout record, and how they voted."""
-    rows = resampling.mark_holdout(labelled_rows(spark, data_dir))
+    rows = holdout_rows(spark, data_dir)
     votes = _classify_held_out(checkpoint(resampling.split_counts(rows, "NOT is_test", "is_test")))
     scored = Lookup.of(votes).join_to(rows.where("is_test"), ["pattern"])
-    return scored.select("row_id", party_name("label").alias("actual"), *party_votes(), "radius")
+    return scored.select("row_id", party_name("label").alias("actual"), *_party_votes(), "radius")
+
+
+def knn_sheet_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every valid vote sheet by its ten nearest labelled records."""
+    search = NeighborSearch.over(pattern_counts(labelled_rows(spark, data_dir)))
+    return classify_sheets(search, checkpoint(sheet_patterns(NEW_VOTES.read(spark, data_dir))))
 
 
 def cross_validate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +87,7 @@ def cross_validate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = checkpoint(resampling.stratified_folds(labelled_rows(spark, data_dir)))
     votes = _classify_held_out(checkpoint(resampling.fold_counts(folds)), ["fold"])
     scored = Lookup.of(votes).join_to(folds, ["fold", "pattern"])
-    return scored.select("row_id", "fold", party_name("label").alias("actual"), *party_votes())
+    return scored.select("row_id", "fold", party_name("label").alias("actual"), *_party_votes())
 
 
 def knn_holdout_by_chamber(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +102,8 @@ def knn_holdout_by_chamber(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _leave_one_out_outcomes(training: DataFrame, tested: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """One row of outcomes for each ``k``, even when there are no rows to test."""
-    blanks = training.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(ks))).alias("k"))
-    blanks = blanks.selectExpr("k", "0 AS predicted", "0L AS test_negatives", "0L AS test_positives")
     predictions = NeighborSearch.over(training).leave_one_out(tested, ks)
-    return pattern_outcomes(predictions.select(*blanks.columns).union(blanks), ["k"])
+    return pattern_outcomes(predictions, ["k"], grid(training.sparkSession, k=ks))
 
 
 def knn_leave_one_out_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = range(1, 21)) -> DataFrame:

@@ -1,7 +1,15 @@
 """The results of `tallyrank.plans.neighbors`, stated by brute force in DuckDB SQL. Meant for small tables."""
 
 from tallyrank.functions.votes import VOTES
-from tallyrank.plans.shared_sql import ACCURACY_AND_KAPPA, HOLDOUT, NEIGHBOR_VOTE, OUTCOMES, USABLE, neighbor_pairs
+from tallyrank.plans.shared_sql import (
+    ACCURACY_AND_KAPPA,
+    HOLDOUT,
+    NEIGHBOR_VOTE,
+    OUTCOMES,
+    SHEETS,
+    USABLE,
+    neighbor_pairs,
+)
 
 _HOLDOUT_PAIRS = f"""WITH {USABLE}, {HOLDOUT},
     {neighbor_pairs("holdout", "holdout", "row_id", "a.is_test AND NOT b.is_test")}"""
@@ -26,6 +34,10 @@ HOLDOUT_PREDICTIONS = f"""{_HOLDOUT_PAIRS}
     SELECT row_id, party AS actual, {NEIGHBOR_VOTE}, max(dist2) AS radius
     FROM holdout LEFT JOIN pairs ON test_id = row_id AND nearness <= 10 WHERE is_test GROUP BY row_id, party"""
 
+SHEET_PREDICTIONS = f"""WITH {USABLE}, {SHEETS}, {neighbor_pairs("sheets", "usable", "sheet_id")}
+    SELECT sheet_id, {NEIGHBOR_VOTE}
+    FROM sheets LEFT JOIN pairs ON test_id = sheet_id AND nearness <= 10 GROUP BY sheet_id"""
+
 LEAVE_ONE_OUT_SCORES = f"""WITH {USABLE}, {neighbor_pairs("usable", "usable", "row_id", "a.row_id <> b.row_id")}
     SELECT *, {ACCURACY_AND_KAPPA} FROM (SELECT k, {OUTCOMES} FROM ({_predictions_per_k("range(1, 21)")}) GROUP BY k)"""
 

@@ -23,7 +23,7 @@ from tallyrank.operators.pattern_index import PatternIndex
 from tallyrank.operators.resampling import held_out_side
 from tallyrank.operators.rules import confidence_sql, simplify_rules
 from tallyrank.operators.trees import fit_trees, reach_leaves
-from tallyrank.plans.inputs import chamber_rows, labelled_rows
+from tallyrank.plans.inputs import chamber_rows, holdout_rows, labelled_rows
 from tallyrank.scratch import checkpoint, measure, new_folder, write_table
 from tallyrank.sources.models import load_model, save_model
 from tallyrank.sources.tables import NEW_VOTES
@@ -61,7 +61,7 @@ def fit_pruned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a tree on the training records, store it as ``model``, and predict the holdout with the stored tree."""
     path = f"{out_dir or new_folder(spark, 'holdout-tree')}/model"
-    rows = resampling.mark_holdout(labelled_rows(spark, data_dir))
+    rows = holdout_rows(spark, data_dir)
     counts = checkpoint(resampling.split_counts(rows, "NOT is_test", "is_test"))
     save_model(fit_trees(counts), path)
     return _predict_rows(load_model(spark, path), counts, rows.where("is_test"))

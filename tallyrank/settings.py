@@ -26,17 +26,12 @@ BROADCAST_BYTES = Setting("spark.tallyrank.broadcastBytes", 32 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.tallyrank.hotKeyRows", 500_000)
 
 # The most distinct feature patterns that one task may grow a subtree from.
-TASK_PATTERNS = Setting("spark.tallyrank.taskPatterns", 500_000)
+TASK_PATTERNS = Setting("spark.tallyrank.taskPatterns", 250_000)
 
 # The most distinct feature patterns in one block of a pattern index.
 BLOCK_PATTERNS = Setting("spark.tallyrank.blockPatterns", 8192)
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Enough tasks to use every core, and more if each would otherwise get too many rows."""
-    return max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_task))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width. Naming it keeps a stage wide whose work is far larger than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

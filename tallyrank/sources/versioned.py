@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrank.operators.joins import Lookup
+
 _MARKER = "_FINISHED"
 
 
@@ -106,8 +108,8 @@ class KeyedTable:
         later = [folder for version, folder in self.changes.versions(as_of).items() if version > base]
         folders = list(snapshots.values())[-1:] + later
         rows = self.changes.scan(folders)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
+        if folders and matching is not None:
+            rows = rows.join(Lookup.of(matching.select(*self.keys)).join_side, self.keys, "left_semi")
         if len(folders) > 1:
             values = F.struct(*(name for name in rows.columns if name not in self.keys))
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("latest"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions import bibliography
@@ -44,14 +44,20 @@ class PaperVersions(StreamJob):
         self.papers = KeyedTable(spark, f"{out_dir}/papers", schema, ["paper_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        ids = F.transform(bibliography.records("raw_text"), lambda record: bibliography.paper_id(record))
-        deliveries = source.dropDuplicates(["update_id"]).withColumn("ids", ids)
-        records = parse_papers(split_entries(deliveries)).where("paper_id IS NOT NULL")
-        latest = records.groupBy("paper_id").agg(
-            F.expr("max(struct(issued_at, update_id, record_no, withdrawn, title, size(refs) AS n_references)) AS latest"),
-            # A delivery may hold several records of one paper; only the first of them counts it.
-            F.expr("count_if(array_position(ids, paper_id) = record_no) AS n_updates"),
+        def version(record: Column, position: Column) -> Column:
+            title, n_references = bibliography.title(record), F.size(bibliography.references(record))
+            details = position.alias("record_no"), "withdrawn", title.alias("title"), n_references.alias("n_references")
+            return F.struct("issued_at", "update_id", *details)
+
+        # Each delivery gives a row per record, and after those one row without a version per distinct paper.
+        # Counting the latter counts the delivery once, however many records of the paper it holds.
+        deliveries = source.dropDuplicates(["update_id"]).withColumn("records", bibliography.records("raw_text"))
+        lists = deliveries.select(
+            F.transform("records", bibliography.paper_id).alias("ids"), F.transform("records", version).alias("versions")
         )
+        rows = lists.selectExpr("inline(arrays_zip(concat(ids, array_distinct(ids)), versions)) AS (paper_id, version)")
+        papers = rows.where("paper_id IS NOT NULL").groupBy("paper_id")
+        latest = papers.agg(F.expr("max(version) AS latest"), F.expr("count_if(version IS NULL) AS n_updates"))
         return latest.select("paper_id", "latest.*", "n_updates")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +17,13 @@ from tallyrank.sources.versioned import VersionedFolder
 
 BACKFILL_BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the ids seen, so it lives on disk and each batch uploads only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -41,17 +48,11 @@ class StreamJob(ABC):
         """Write one batch of the plan's output."""
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow ``source`` under a `DataStreamWriter.trigger`. State goes to RocksDB unless the session names a store."""
+        """Follow ``source``; ``trigger`` is passed on to `DataStreamWriter.trigger`."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.out_dir}/progress")
-        session_has_store = self.spark.conf.get(_STATE_STORE, None) is not None
-        if not session_has_store:
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with _session_defaults(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            if not session_has_store:
-                self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that ``source`` holds now, and stop."""
@@ -84,6 +85,21 @@ class StreamJob(ABC):
         self.store(checkpoint(batch), batch_no)
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str | int) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str | int
+) -> DataFrame:
     """The files that arrive under ``path``, as a stream with a declared schema."""
     return spark.readStream.load(path, file_format, schema, **options)
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the options that the session leaves unset, for as long as it takes a query to copy them."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tallyrank.functions.rates import rates
 from tallyrank.functions.votes import FEATURES, VOTES, has_valid_votes, vote_pattern
 from tallyrank.operators.encoding import accepted_lines, dummy_code, pattern_counts, rejected_lines, vote_tallies
-from tallyrank.operators.joins import Lookup
 from tallyrank.operators.metrics import binary_outcomes
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.plans.evaluation import IS_SCORED, MODEL, POSITIVE
 from tallyrank.plans.inputs import labelled_rows
-from tallyrank.plans.neighbors import party_votes
+from tallyrank.plans.neighbors import classify_sheets
 from tallyrank.scratch import new_folder
 from tallyrank.sources.tables import NEW_VOTES, PREDICTION_LOG, VOTE_LINES
 from tallyrank.sources.versioned import KeyedTable, VersionedTable
@@ -63,8 +62,7 @@ class SheetScoring(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.quarantine.write(batch.where(~has_valid_votes()), batch_no)
         sheets = batch.where(has_valid_votes()).select("sheet_id", vote_pattern().alias("pattern"))
-        votes = self._search.classify(sheets.select("pattern").distinct()).select("pattern", *party_votes())
-        self.predictions.write(Lookup.of(votes).join_to(sheets, ["pattern"]), batch_no)
+        self.predictions.write(classify_sheets(self._search, sheets), batch_no)
 
 
 class ModelQuality(StreamJob):

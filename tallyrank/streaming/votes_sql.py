@@ -1,16 +1,10 @@
 """What the streams of `tallyrank.streaming.votes` hold at the end, as batch statements in DuckDB SQL."""
 
 from tallyrank.functions.votes import VOTES
-from tallyrank.plans.shared_sql import (
-    ACCURACY_AND_KAPPA,
-    NEIGHBOR_VOTE,
-    OUTCOMES,
-    SCORES,
-    SHEETS,
-    USABLE,
-    VOTE_FIELDS,
-    neighbor_pairs,
-)
+from tallyrank.plans import neighbors_sql
+from tallyrank.plans.shared_sql import ACCURACY_AND_KAPPA, OUTCOMES, SCORES, VOTE_FIELDS
+
+SHEET_PREDICTIONS = neighbors_sql.SHEET_PREDICTIONS
 
 VOTE_TALLIES = f"""WITH {VOTE_FIELDS}
     SELECT party, vote_name, count(*) FILTER (vote = 'y') AS n_yes, count(*) FILTER (vote = 'n') AS n_no,
@@ -18,10 +12,6 @@ VOTE_TALLIES = f"""WITH {VOTE_FIELDS}
     FROM (SELECT fields[1] AS party, unnest({list(VOTES)}) AS vote_name, unnest(fields[2:]) AS vote FROM accepted)
     GROUP BY party, vote_name"""
 
-SHEET_PREDICTIONS = f"""WITH {USABLE}, {SHEETS}, {neighbor_pairs("sheets", "usable", "sheet_id")}
-    SELECT sheet_id, {NEIGHBOR_VOTE}
-    FROM sheets LEFT JOIN pairs ON test_id = sheet_id AND nearness <= 10 GROUP BY sheet_id"""
-
 DAILY_MODEL_QUALITY = f"""WITH {SCORES}
     SELECT *, {ACCURACY_AND_KAPPA}
     FROM (SELECT study_id, learner, setting, scored_at::DATE AS score_day, {OUTCOMES} FROM scores GROUP BY ALL)"""

@@ -162,7 +162,7 @@ def test_boosting_gives_the_same_trees_and_rules_however_it_is_distributed(spark
     within_a_task = boosting.fit_ensembles(counts, trials=3, with_rules=True)
     with configured(spark, {TASK_PATTERNS.key: 80}):
         across_tasks = boosting.fit_ensembles(counts, trials=3, with_rules=True)
-    assert_same_rows(across_tasks.collect(), within_a_task.collect())
+    assert sorted(map(repr, across_tasks.collect())) == sorted(map(repr, within_a_task.collect()))
 
 
 def test_sheets_are_scored_by_the_stored_ensemble(spark, odd_dir, trials):
