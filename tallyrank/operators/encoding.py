@@ -23,6 +23,7 @@ from tallyrank.operators.numbering import number_rows
 
 # The fields of a line of the vote file, in order, and the values that each may have.
 VOTE_FILE_FIELDS = {"party": PARTIES, **{vote: VOTE_LEVELS for vote in VOTES}}
+TALLIES = dict(zip(("n_yes", "n_no", "n_unknown"), VOTE_LEVELS, strict=True))
 
 
 def _field_regex(values: Sequence[str]) -> str:
@@ -122,17 +123,18 @@ def sheet_patterns(sheets: DataFrame) -> DataFrame:
     return sheets.where(has_valid_votes()).select("sheet_id", vote_pattern().alias("pattern")).distinct()
 
 
-def pattern_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce labelled rows to the ``negatives`` and ``positives`` of each distinct pattern.
+def pattern_counts(rows: DataFrame, by: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """Reduce labelled rows to each distinct pattern's ``negatives``, ``positives`` and further SQL aggregates.
 
     These counts are all that the learners need. Sixteen votes have at most 3^16 patterns, so the
     cost of learning stops growing with the number of records.
     """
-    return rows.groupBy(*by, "pattern").agg(F.expr("sum(1 - label) AS negatives"), F.expr("sum(label) AS positives"))
+    aggregates = {"negatives": "sum(1 - label)", "positives": "sum(label)", **aggregates}
+    return rows.groupBy(*by, "pattern").agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
 def vote_tallies(records: DataFrame) -> DataFrame:
     """Per party and ``vote_name``, how many records voted yes, voted no, or took no position."""
     votes = records.unpivot("party", list(VOTES), "vote_name", "level")
-    counts = zip(VOTE_LEVELS, ("n_yes", "n_no", "n_unknown"), strict=True)
-    return votes.groupBy("party", "vote_name").agg(*(F.expr(f"count_if(level = '{v}') AS {name}") for v, name in counts))
+    counts = (F.expr(f"count_if(level = '{level}') AS {name}") for name, level in TALLIES.items())
+    return votes.groupBy("party", "vote_name").agg(*counts)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.graph import IS_LINK, count_pairs
+from tallyrank.scratch import measure
 
 # 2^14 registers give a standard error under 1%.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 1024
 
 
 def summarize_graph(notices: DataFrame) -> DataFrame:
@@ -113,14 +115,22 @@ def power_law_fits(papers: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     return fitted.groupBy("cutoff", "n_tail", "exponent").agg(F.expr(f"max({gap}) AS max_gap"))
 
 
+def _sketch_group() -> Column:
+    """A key that spreads the merging of the tasks' sketches, which is too much for one task on a huge input."""
+    return F.expr(f"pmod(spark_partition_id(), {_SKETCH_GROUPS}) AS sketch_group")
+
+
 def monthly_growth(links: DataFrame) -> DataFrame:
     """Distinct papers and pairs per month and up to each month. Only HyperLogLog sketches are shuffled."""
-    dated = links.where("reported_at IS NOT NULL")
-    months = dated.groupBy(F.expr("trunc(date(reported_at), 'month') AS month_start")).agg(
+    dated = links.where("reported_at IS NOT NULL").select("*", _sketch_group())
+    sketches = dated.groupBy(F.expr("trunc(date(reported_at), 'month') AS month_start"), "sketch_group").agg(
         F.expr("count(*) AS n_links"),
         F.hll_union(*(F.hll_sketch_agg(end, _SKETCH_BITS) for end in ("citing_id", "cited_id"))).alias("papers"),
         F.hll_sketch_agg(F.xxhash64("citing_id", "cited_id"), _SKETCH_BITS).alias("pairs"),
     )
+    months = sketches.groupBy("month_start").agg(
+        F.expr("sum(n_links) AS n_links"), *(F.hll_union_agg(name).alias(name) for name in ("papers", "pairs"))
+    )
     return months.selectExpr(
         "month_start",
         "n_links",
@@ -132,13 +142,15 @@ def monthly_growth(links: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(links: DataFrame, one_in: int) -> DataFrame:
-    """The papers that receive at least one in ``one_in`` of all links, without shuffling every paper's count.
+    """Every paper that receives one in ``one_in`` of all links, and none with under half of that, in one scan.
 
-    A frequent-items sketch names at most ``2 * one_in`` candidates and misses no such paper. A
-    second pass counts the candidates, and all other links as one remainder.
+    Frequent-items sketches of ``21 * one_in`` entries count each paper to within a quarter of that
+    share (Anderson et al. 2017), and so does their sum. Only the sketches are shuffled.
     """
-    sketch = links.stat.freqItems(["cited_id"], 0.5 / one_in)
-    candidates = sketch.selectExpr("explode(cited_id_freqItems) AS candidate")
-    counts = links.join(F.broadcast(candidates), F.expr("cited_id = candidate"), "left").groupBy("candidate").count()
-    totalled = counts.selectExpr("candidate AS cited_id", "count AS approx_in_degree", "sum(count) OVER () AS n_links")
-    return totalled.where(f"cited_id IS NOT NULL AND approx_in_degree * {one_in} >= n_links")
+    size = 21 * one_in
+    sketch = F.expr(f"approx_top_k(cited_id, {size}, {size}) AS frequent")
+    sketches = links.select("cited_id", _sketch_group()).groupBy("sketch_group").agg(sketch, F.expr("count(*) AS n"))
+    sketches, seen = measure(sketches, n_links="coalesce(sum(n), 0)")
+    estimates = sketches.selectExpr("inline(frequent) AS (cited_id, estimate)").groupBy("cited_id")
+    totals = estimates.agg(F.expr("sum(estimate) AS approx_in_degree"), F.expr(f"{seen['n_links']}L AS n_links"))
+    return totals.where(f"approx_in_degree * {one_in} >= 0.75D * n_links")

@@ -26,8 +26,8 @@ def dump_versions(entries: DataFrame) -> DataFrame:
 
 def delivered_versions(updates: DataFrame) -> DataFrame:
     """Each paper's last record among the deliveries, in the columns of `dump_versions`."""
-    records = parse_papers(split_entries(updates))
-    return last_per_paper(records, ["issued_at", "update_id", "record_no"], ["withdrawn", "title", "refs"]).drop("record_no")
+    records, order = parse_papers(split_entries(updates)), ["issued_at", "update_id", "record_no"]
+    return last_per_paper(records, order, ["withdrawn", "title", "refs"]).drop("record_no")
 
 
 def _merge_newer(table: KeyedTable, versions: DataFrame) -> None:
@@ -86,8 +86,8 @@ class CitationStore:
 
         added = self.link_lists.changes.read(version)
         replaced = self.link_lists.read(version - 1, matching=added)
-        changes = citations(added, 1).union(citations(replaced, -1)).groupBy("paper_id").agg(F.expr("sum(change) AS change"))
-        changes = checkpoint(changes.where("change <> 0"))
+        changes = citations(added, 1).union(citations(replaced, -1)).groupBy("paper_id")
+        changes = checkpoint(changes.agg(F.expr("sum(change) AS change")).where("change <> 0"))
         counts = changes.join(self.in_degrees.read(version - 1, matching=changes), "paper_id", "left")
         return counts.selectExpr("paper_id", "coalesce(in_degree, 0) + change AS in_degree")
 

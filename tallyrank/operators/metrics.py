@@ -108,11 +108,11 @@ def _exact_tests(n: pd.Series, n_correct: pd.Series, guess_rate: pd.Series, mcne
     )
 
 
-def accuracy_significance(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def accuracy_significance(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The exact accuracy interval, the test against always guessing the larger class, and McNemar's test."""
     counts = outcomes.selectExpr("*", "tp + fp + fn + tn AS n").where("n > 0")
     counts = counts.selectExpr(
-        *by,
+        *keep,
         "n",
         "tp + tn AS n_correct",
         "greatest(tp + fn, fp + tn) / n AS no_information_rate",
@@ -120,7 +120,7 @@ def accuracy_significance(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
     tests = F.pandas_udf(_exact_tests, "low double, high double, accuracy_p double, mcnemar_p double")
     return counts.withColumn("test", tests("n", "n_correct", "no_information_rate", "mcnemar")).selectExpr(
-        *by,
+        *keep,
         "n",
         "n_correct",
         "test.low AS accuracy_low",
@@ -133,12 +133,14 @@ def accuracy_significance(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
 
 
 def cohen_kappa(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, ``accuracy`` and unweighted ``kappa`` for any number of classes; kappa is null if chance agreement is 1."""
+    """``n``, ``accuracy`` and unweighted ``kappa`` for any number of classes. Kappa is null if only one occurs."""
     sides = scored.selectExpr(
-        *by, "stack(2, actual, 1, 0, int(actual = predicted), predicted, 0, 1, 0) AS (class, is_actual, is_predicted, agrees)"
+        *by, "actual = predicted AS agrees", "stack(2, actual, true, predicted, false) AS (class, is_actual)"
     )
     classes = sides.groupBy(*by, "class").agg(
-        F.expr("sum(is_actual) AS n_actual"), F.expr("sum(is_predicted) AS n_predicted"), F.expr("sum(agrees) AS n_agreed")
+        F.expr("count_if(is_actual) AS n_actual"),
+        F.expr("count_if(NOT is_actual) AS n_predicted"),
+        F.expr("count_if(is_actual AND agrees) AS n_agreed"),
     )
     totals = classes.groupBy(*by).agg(
         F.expr("sum(n_actual) AS n"),
@@ -166,7 +168,9 @@ def mark_best(summary: DataFrame, score: str, simplest_first: Sequence[str], by:
     return summary.withColumn("is_best", F.row_number().over(candidates) == 1)
 
 
-def paired_outcomes(verdicts: DataFrame, model: Sequence[str], case: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def paired_outcomes(
+    verdicts: DataFrame, model: Sequence[str], case: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Compare every two models on the cases that both scored. ``verdicts`` has one ``is_right`` per model and case.
 
     Cases on which all models fared alike are counted together first. Pairs of models, which are the

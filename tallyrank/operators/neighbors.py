@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.encoding import pattern_counts
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
 from tallyrank.operators.pattern_index import ALL_FEATURES, MAX_FEATURES, PatternIndex
@@ -25,9 +26,6 @@ from tallyrank.settings import shuffle_partitions
 
 NEIGHBORS = 10
 
-# Resamples share the search for this many times k rows, which leaves nearly all of them k to train on.
-_SHARED_MARGIN = 4
-
 
 def _balls(pairs: DataFrame, query: Sequence[str], k: int) -> DataFrame:
     """Sum up a query's near patterns by distance. ``n_nearer`` is the size of the next smaller ball, if any."""
@@ -125,44 +123,46 @@ class NeighborSearch:
         return vote(without_self.withColumn("k", F.explode(F.lit(list(ks)))))
 
 
-def resampled_balls(counts: DataFrame, resample: Sequence[str], k: int) -> DataFrame:
-    """The balls of every tested pattern in split ``counts``, which hold all patterns for each ``resample``.
-
-    Resamples only reweight the same rows, so the neighbours are searched once, among all rows and
-    with a margin, and then counted under each resample's weights. Wherever that leaves fewer than
-    ``k``, the search is repeated with a wider margin; the result is exact.
-    """
+def _by_pattern(counts: DataFrame, resample: Sequence[str], test_columns: Sequence[str]) -> DataFrame:
+    """Split counts as one row per pattern: its weights in all resamples, and its ``tests`` by ``slot`` there."""
     entry = F.struct(*resample, "negatives", "positives", "test_negatives", "test_positives")
-    per_pattern = counts.groupBy("pattern").agg(
+    entries = counts.groupBy("pattern").agg(
         F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("avg(negatives + positives) AS mean_weight")
     )
-    test_columns = [*resample, "test_negatives", "test_positives"]
-    tests = f"transform(entries, (e, slot) -> struct(slot AS slot, {', '.join(f'e.{c} AS {c}' for c in test_columns)}))"
-    table = Lookup.of(
-        per_pattern.selectExpr(
-            "pattern",
-            "mean_weight",
-            "entries.negatives AS all_negatives",
-            "entries.positives AS all_positives",
-            f"filter({tests}, t -> t.test_negatives + t.test_positives > 0) AS tests",
-        )
+    test = f"struct(slot AS slot, {', '.join(f'entry.{name} AS {name}' for name in test_columns)})"
+    return entries.selectExpr(
+        "pattern",
+        "greatest(bigint(rint(mean_weight)), 1) AS typical_weight",
+        "entries.negatives AS all_negatives",
+        "entries.positives AS all_positives",
+        f"filter(transform(entries, (entry, slot) -> {test}), t -> t.test_negatives + t.test_positives > 0) AS tests",
     )
+
+
+def resampled_balls(counts: DataFrame, resample: Sequence[str], k: int, margin: int = 4) -> DataFrame:
+    """The balls of every tested pattern in split ``counts``, which hold all patterns for each ``resample``.
+
+    Resamples only reweight the same rows. So the neighbours are searched once, for ``margin`` times
+    ``k`` rows, and then counted under each resample's weights. Wherever that leaves fewer than
+    ``k``, the search is repeated more widely; the result is exact.
+    """
+    test_columns = [*resample, "test_negatives", "test_positives"]
+    table = Lookup.of(_by_pattern(counts, resample, test_columns))
     weights = table.bounding(table.rows.selectExpr("pattern AS neighbor_pattern", "all_negatives", "all_positives"))
-    typical = "greatest(bigint(round(mean_weight)), 1)"
-    search = NeighborSearch.over(table.rows.selectExpr("pattern", f"{typical} AS negatives", "0L AS positives"))
+    search = NeighborSearch.over(table.rows.selectExpr("pattern", "typical_weight AS negatives", "0L AS positives"))
+    own_weights = {name: F.expr(f"all_{name}[slot]") for name in ("negatives", "positives")}
 
-    pending, wanted, finished = table.rows.where("size(tests) > 0").select("pattern", "tests"), k, []
+    pending, wanted, finished = table.rows.where("size(tests) > 0").select("pattern", "tests"), margin * k, []
     while True:
-        wanted *= _SHARED_MARGIN
-        pairs = weights.join_to(search.neighbors(pending, wanted), ["neighbor_pattern"]).selectExpr("*", "inline(tests)")
-        pairs = pairs.withColumns({name: F.expr(f"all_{name}[slot]") for name in ("negatives", "positives")})
+        pairs = weights.join_to(search.neighbors(pending, wanted), ["neighbor_pattern"])
+        pairs = pairs.selectExpr("*", "inline(tests)").withColumns(own_weights)
         is_short = f"n_found < {k} AND {wanted} < {search.n_rows}"
         balls, seen = measure(_balls(pairs, ["pattern", "slot", *test_columns], k), n_short=f"count_if({is_short})")
         finished.append(balls.where(f"NOT ({is_short})").drop("slot"))
         if not seen["n_short"]:
             return reduce(DataFrame.union, finished)
         short = balls.where(f"{is_short} AND n_nearer IS NULL").groupBy("pattern")
-        pending = short.agg(F.collect_list(F.struct("slot", *test_columns)).alias("tests"))
+        pending, wanted = short.agg(F.collect_list(F.struct("slot", *test_columns)).alias("tests")), 4 * wanted
 
 
 def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -171,12 +171,8 @@ def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS) ->
     A pattern can supply at most ``k`` neighbours, so only its first ``k`` rows go past the scan,
     and the result has a fixed size per query however many rows tie.
     """
-    representatives = top_rows(training.select("pattern", "row_id"), ["row_id"], k, ["pattern"]).groupBy("pattern")
-    search = NeighborSearch.over(
-        representatives.agg(
-            F.expr("count(*) AS negatives"), F.expr("0L AS positives"), F.expr("collect_list(row_id) AS row_ids")
-        )
-    )
+    representatives = top_rows(training, ["row_id"], k, ["pattern"])
+    search = NeighborSearch.over(pattern_counts(representatives, row_ids="collect_list(row_id)"))
     candidates = search.neighbors(queries.select("pattern").distinct(), k)
     candidates = candidates.selectExpr("pattern", "dist2", "explode(row_ids) AS neighbor_id")
     chosen = top_rows(candidates, ["dist2", "neighbor_id"], k, ["pattern"]).drop("place")

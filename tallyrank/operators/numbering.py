@@ -11,8 +11,7 @@ from tallyrank.operators.joins import Lookup
 from tallyrank.scratch import checkpoint
 from tallyrank.settings import shuffle_partitions
 
-_SKETCH_ACCURACY = 10_000
-_FINAL_CANDIDATES = 1000
+_HISTOGRAM_BITS = 16
 
 
 def chunk_offsets(sizes: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -50,31 +49,29 @@ def shuffle_rows(df: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
 
     The order is that of a hash. Its leading bits give even chunks, so no sampling pass is needed.
     """
-    chunk_bits = (4 * shuffle_partitions(df.sparkSession)).bit_length()
+    n_tasks = shuffle_partitions(df.sparkSession)
+    chunk_bits = (4 * n_tasks).bit_length()
     keyed = df.withColumn("_draw", F.xxhash64(F.lit(seed), *by, "row_id"))
     keyed = keyed.withColumn("_chunk", F.shiftright("_draw", 64 - chunk_bits))
     offsets = chunk_offsets(keyed.groupBy(*by, "_chunk").agg(F.expr("count(*) AS _size")), ["_chunk"], by)
     in_chunk = F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy("_draw", "row_id"))
-    placed = keyed.withColumn("_serial", in_chunk).join(offsets, [*by, "_chunk"])
+    placed = keyed.repartition(n_tasks, *by, "_chunk").withColumn("_serial", in_chunk).join(offsets, [*by, "_chunk"])
     return placed.select(*df.columns, F.expr("_before + _serial AS row_no"), "n_rows")
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, n_rows: int) -> int:
-    """The exact ``k``-th smallest of the ``n_rows`` unique integers in ``column``, without a sort.
+def kth_smallest(df: DataFrame, column: str, k: int, low: int, high: int) -> int:
+    """The exact ``k``-th smallest integer in ``column``, whose values lie from ``low`` to ``high``, without a sort.
 
-    A quantile sketch has a guaranteed rank error, so each pass narrows the range that holds the
-    answer about a thousandfold. The last few candidates are compared directly.
+    Each pass counts the values in at most 65,537 ranges and goes on in the one that holds the answer.
     """
-    values, below, n_candidates = df.select(F.col(column).alias("value")), 0, n_rows
-    while n_candidates > _FINAL_CANDIDATES:
-        share, margin = (k - below) / n_candidates, 2 / _SKETCH_ACCURACY + 2 / n_candidates
-        shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
-        low, high = values.agg(F.percentile_approx("value", shares, _SKETCH_ACCURACY)).first()[0]
-        skipped, n_candidates = values.selectExpr(
-            f"count_if(value < {low})", f"count_if(value BETWEEN {low} AND {high})"
-        ).first()
-        values, below = values.where(f"value BETWEEN {low} AND {high}"), below + skipped
-    return values.orderBy("value").take(k - below)[-1][0]
+    while low < high:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        ranges = df.where(f"{column} BETWEEN {low} AND {high}").groupBy(F.shiftright(column, shift))
+        sizes = ranges.agg(F.expr("count(*) AS _size"), F.min(column).alias("low"), F.max(column).alias("high"))
+        last_started = F.expr("max(struct(_before, low, high))")
+        before, low, high = chunk_offsets(sizes, ["low"]).where(f"_before < {k}").agg(last_started).first()[0]
+        k -= before
+    return low
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:

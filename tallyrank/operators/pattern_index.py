@@ -70,7 +70,8 @@ class PatternIndex:
             keys.append("_block")
         blocks = self.blocks.join_to(routed, keys).where(reached)
         boxes = blocks.selectExpr(*probes.columns, "inline(_boxes)").where(reached)
-        return boxes.selectExpr(*probes.columns, "inline(_members)").where("bit_count((pattern ^ value) & mask) <= radius")
+        members = boxes.selectExpr(*probes.columns, "inline(_members)")
+        return members.where("bit_count((pattern ^ value) & mask) <= radius")
 
     def matches(self, conditions: DataFrame) -> DataFrame:
         """Join ``conditions`` (``mask``, ``value``) with the rows of their group that pass all their tests."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.numbering import kth_smallest, number_rows, shuffle_rows
+from tallyrank.settings import shuffle_partitions
 
 # The study's design: 335 of every 435 records train, and each scheme has its own seed.
 TRAIN_SHARE = Fraction(335, 435)
@@ -36,9 +37,9 @@ def holdout_split(rows: DataFrame, train_share: Fraction = TRAIN_SHARE, by: Sequ
 
 def mark_holdout(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Add the ``is_test`` of `holdout_split` without a shuffle, by finding the last training ``row_id``."""
-    n_rows = rows.count()
+    n_rows, low, high = rows.selectExpr("count(*)", "min(row_id)", "max(row_id)").first()
     n_train = int(n_rows * train_share)
-    is_test = f"row_id > {kth_smallest(rows, 'row_id', n_train, n_rows)}" if n_train else "true"
+    is_test = f"row_id > {kth_smallest(rows, 'row_id', n_train, low, high)}" if n_train else "true"
     return rows.withColumn("is_test", F.expr(is_test))
 
 
@@ -68,9 +69,10 @@ def bootstrap_splits(rows: DataFrame, times: int = BOOTSTRAPS, seed: int = BOOTS
     hits = draws.selectExpr("resample_no", f"pmod(xxhash64({seed}, resample_no, id), {max(n_rows, 1)}) + 1 AS row_no")
     # One array per row keeps the join at the size of the table instead of ``times`` copies of it.
     tally = ", ".join(f"int(count_if(resample_no = {number}))" for number in range(1, times + 1))
-    drawn = hits.repartition("row_no").groupBy("row_no").agg(F.expr(f"array({tally}) AS tally"))
+    drawn = hits.repartition(shuffle_partitions(rows.sparkSession), "row_no").groupBy("row_no")
+    drawn = drawn.agg(F.expr(f"array({tally}) AS tally"))
     copies = shuffle_rows(rows, seed).join(drawn, "row_no", "left").selectExpr("*", resamples)
-    counted = copies.selectExpr("resample_no", *rows.columns, "coalesce(try_element_at(tally, resample_no), 0) AS n_draws")
+    counted = copies.selectExpr("resample_no", *rows.columns, "coalesce(get(tally, resample_no - 1), 0) AS n_draws")
     return counted.withColumn("is_test", F.expr("n_draws = 0"))
 
 
@@ -116,4 +118,5 @@ def training_side(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def held_out_side(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The patterns with test rows in a table of split counts."""
-    return counts.where("test_negatives + test_positives > 0").select(*by, "pattern", "test_negatives", "test_positives")
+    tested = counts.where("test_negatives + test_positives > 0")
+    return tested.select(*by, "pattern", "test_negatives", "test_positives")

@@ -36,11 +36,15 @@ def voting_nodes(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     In each pass a node takes over the tests and the ancestor of its current ancestor. That doubles
     the length of path covered, so the number of passes is the logarithm of the depth.
     """
-    own_test = (f"IF(parent_id IS NULL, 0L, {_required_bits(features, '', b)}) AS {n}" for b, n in enumerate(("zeros", "ones")))
+    own_test = (
+        f"IF(parent_id IS NULL, 0L, {_required_bits(features, '', bit)}) AS {name}"
+        for bit, name in enumerate(("zeros", "ones"))
+    )
     details = ("node_id", "model_name", "trial_no", "trial_weight", "leaf_party")
     paths, n_open = nodes.selectExpr(*details, "parent_id AS ancestor", *own_test), None
     while True:
-        above = paths.selectExpr("node_id AS ancestor", "ancestor AS next", "zeros AS zeros_above", "ones AS ones_above")
+        above = paths.select("node_id", "ancestor", "zeros", "ones")
+        above = above.toDF("ancestor", "next", "zeros_above", "ones_above")
         climbed = paths.join(above, "ancestor").selectExpr(
             *details, "next AS ancestor", "zeros | zeros_above AS zeros", "ones | ones_above AS ones"
         )
@@ -49,8 +53,8 @@ def voting_nodes(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
         if seen["n_open"] in (0, n_open):
             break
         n_open = seen["n_open"]
-    voting = paths.where("ancestor IS NULL AND leaf_party IS NOT NULL")
-    return _as_conditions(voting.selectExpr("model_name", "trial_no", "trial_weight", "leaf_party AS party", "zeros", "ones"))
+    voting = paths.where("ancestor IS NULL AND leaf_party IS NOT NULL").drop("node_id", "ancestor")
+    return _as_conditions(voting.withColumnRenamed("leaf_party", "party"))
 
 
 def _elect(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -103,11 +107,12 @@ def prefix_hits(nodes: DataFrame, counts: DataFrame, features: Sequence[str], cl
     reached = PatternIndex.build(counts).matches(parties.join_to(voters, ["model_name"]))
     case = ["model_name", "pattern", "negatives", "positives"]
     ballots = reached.selectExpr(*case, "trial_no", "trial_weight", "party AS choice", "explode(parties) AS party")
-    running = f"sum(IF(party = choice, trial_weight, NULL)) OVER (PARTITION BY {', '.join(case)}, party ORDER BY trial_no)"
+    per_case = f"PARTITION BY {', '.join(case)}"
+    running = f"sum(IF(party = choice, trial_weight, NULL)) OVER ({per_case}, party ORDER BY trial_no)"
     totals = ballots.repartition(*case).selectExpr(*case, "trial_no", "party", f"{running} AS total", "1 AS n_votes")
 
     hits = f"CASE predicted WHEN '{classes[0]}' THEN negatives WHEN '{classes[1]}' THEN positives ELSE 0 END"
-    change = f"{hits} - lag({hits}, 1, 0) OVER (PARTITION BY {', '.join(case)} ORDER BY trial_no) AS change"
+    change = f"{hits} - lag({hits}, 1, 0) OVER ({per_case} ORDER BY trial_no) AS change"
     changes = _elect(totals, [*case, "trial_no"]).selectExpr("model_name", "trial_no", change)
     per_trial = changes.union(nodes.selectExpr("model_name", "trial_no", "0L")).groupBy("model_name", "trial_no")
     so_far = "sum(change) OVER (PARTITION BY model_name ORDER BY trial_no) AS n_correct"

@@ -40,7 +40,7 @@ def analyze_dump(spark: SparkSession, input_path: str, out_dir: str) -> DataFram
 
 
 def citation_network_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """`analyze_dump` on the dump table."""
+    """The whole citation job, from dump files to its three reports, on the dump table."""
     return analyze_dump(spark, dump_files(spark, data_dir), out_dir or new_folder(spark, "citation-network"))
 
 
@@ -77,9 +77,8 @@ def in_degree_distribution_export(spark: SparkSession, data_dir: str, out_dir: s
 
 def paper_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the parsed dump as the table ``papers``, and register the SQL views ``papers`` and ``citing_papers``."""
-    typed = dump_papers(spark, data_dir).selectExpr(
-        "entry_no", "record_no", "paper_id", "title", "array_join(refs, ',') AS paper_references", "size(refs) AS n_references"
-    )
+    cited = "array_join(refs, ',') AS paper_references", "size(refs) AS n_references"
+    typed = dump_papers(spark, data_dir).selectExpr("entry_no", "record_no", "paper_id", "title", *cited)
     papers = write_table(typed, f"{out_dir or new_folder(spark, 'paper-table')}/papers")
     papers.createOrReplaceTempView("papers")
     papers.where("n_references > 0").createOrReplaceTempView("citing_papers")

@@ -36,7 +36,8 @@ DUMP_QUALITY = f"""{_DUMP}
     FROM papers"""
 
 DUPLICATE_PAPER_IDS = f"""{_DUMP}
-    SELECT paper_id, count(*) AS n_records, count(DISTINCT title) AS n_titles, count(DISTINCT refs) AS n_reference_lists,
+    SELECT paper_id, count(*) AS n_records, count(DISTINCT title) AS n_titles,
+           count(DISTINCT refs) AS n_reference_lists,
            sum(len(refs))::BIGINT AS n_links, min(entry_no) AS first_entry_no
     FROM papers WHERE paper_id IS NOT NULL GROUP BY paper_id HAVING count(*) > 1"""
 

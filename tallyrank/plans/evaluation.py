@@ -36,7 +36,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each model beats guessing the larger class, whether its errors are lopsided, and its accuracy interval."""
+    """Each model's accuracy interval, whether it beats guessing, and whether its errors are lopsided."""
     return metrics.accuracy_significance(metrics.binary_outcomes(_scores(spark, data_dir), POSITIVE, MODEL), MODEL)
 
 
@@ -57,7 +57,7 @@ def resample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two models of a study compared on the cases that they share. A case scored again counts by its last score."""
+    """Every two models of a study compared on their shared cases, each case by its last score."""
     scored = PREDICTION_LOG.read(spark, data_dir).where(IS_SCORED)
     last_verdict = F.expr("max_by(actual = predicted, struct(scored_at, score_id)) AS is_right")
     verdicts = scored.groupBy(*MODEL, "resample_no", "case_id").agg(last_verdict)

@@ -9,7 +9,8 @@ def _kappa_by(keys: str) -> str:
     return f"""WITH {SCORES},
         chance AS (SELECT {keys}, sum(a.n * p.n) AS pairs
                    FROM (SELECT {keys}, actual AS class, count(*) AS n FROM scores GROUP BY ALL) a
-                   JOIN (SELECT {keys}, predicted AS class, count(*) AS n FROM scores GROUP BY ALL) p USING ({keys}, class)
+                   JOIN (SELECT {keys}, predicted AS class, count(*) AS n FROM scores GROUP BY ALL) p
+                   USING ({keys}, class)
                    GROUP BY ALL),
         observed AS (SELECT {keys}, count(*) AS n, avg((actual = predicted)::INT) AS accuracy FROM scores GROUP BY ALL)
         SELECT {keys}, n, accuracy, (accuracy - pe) / nullif(1 - pe, 0) AS kappa
@@ -46,7 +47,8 @@ POOLED_KAPPA = _kappa_by(_MODEL)
 RESAMPLE_KAPPA = _kappa_by(f"{_MODEL}, resample_no")
 
 RESAMPLE_SUMMARY = f"""
-    SELECT *, row_number() OVER (PARTITION BY study_id, learner ORDER BY round(mean_kappa, 9) DESC NULLS LAST, setting) = 1 AS is_best
+    SELECT *, row_number() OVER (PARTITION BY study_id, learner
+                                 ORDER BY round(mean_kappa, 9) DESC NULLS LAST, setting) = 1 AS is_best
     FROM (SELECT {_MODEL}, count(*)::INT AS n_resamples, count(kappa)::INT AS n_kappas,
                  avg(accuracy) AS mean_accuracy, stddev_samp(accuracy) AS sd_accuracy,
                  avg(kappa) AS mean_kappa, stddev_samp(kappa) AS sd_kappa
@@ -54,9 +56,11 @@ RESAMPLE_SUMMARY = f"""
 
 PAIRED_MODEL_COMPARISON = f"""WITH {SCORES},
     verdicts AS (SELECT *, actual = predicted AS is_right FROM scores
-                 QUALIFY row_number() OVER (PARTITION BY {_MODEL}, resample_no, case_id ORDER BY scored_at DESC, score_id DESC) = 1)
+                 QUALIFY row_number() OVER (PARTITION BY {_MODEL}, resample_no, case_id
+                                            ORDER BY scored_at DESC, score_id DESC) = 1)
     SELECT *, (only_a_right - only_b_right) / (both_right + only_a_right + only_b_right + both_wrong) AS accuracy_gap
-    FROM (SELECT study_id, a.learner AS learner_a, a.setting AS setting_a, b.learner AS learner_b, b.setting AS setting_b,
+    FROM (SELECT study_id, a.learner AS learner_a, a.setting AS setting_a,
+                 b.learner AS learner_b, b.setting AS setting_b,
                  count(*) FILTER (a.is_right AND b.is_right) AS both_right,
                  count(*) FILTER (a.is_right AND NOT b.is_right) AS only_a_right,
                  count(*) FILTER (NOT a.is_right AND b.is_right) AS only_b_right,

@@ -55,7 +55,7 @@ def resumable_rank_steps(
     if saved.next_version() <= steps:
         ranking.save_rank_steps(feed_graph(spark, data_dir), saved, steps)
     every_step = grid(spark, step_no=range(steps + 1))
-    ranks = saved.scan(saved.versions(steps).values()).unionByName(every_step, allowMissingColumns=True)
+    ranks = saved.read_all().where(f"step_no <= {steps}").unionByName(every_step, allowMissingColumns=True)
     return ranks.groupBy("step_no").agg(
         F.expr("count(page_rank) AS n_ranked"),
         F.expr("coalesce(sum(page_rank), 0D) AS total_rank"),
@@ -77,9 +77,8 @@ def top_paper_contributors(spark: SparkSession, data_dir: str, k: int = 10, cont
     """The citing papers that give each of the ``k`` highest-ranked papers most of its rank."""
     ranks, flows = ranking.last_step_contributions(feed_graph(spark, data_dir))
     top = ranking.top_k_ranks(ranks, k).selectExpr("paper_id", "place AS paper_place")
-    largest = top_rows(
-        flows.join(F.broadcast(top), "paper_id"), [highest_first("contribution"), "citing_id"], contributors, ["paper_id"]
-    )
+    into_top = flows.join(F.broadcast(top), "paper_id")
+    largest = top_rows(into_top, [highest_first("contribution"), "citing_id"], contributors, ["paper_id"])
     return largest.selectExpr("paper_place AS place", "paper_id", "place AS citing_place", "citing_id", "contribution")
 
 
@@ -122,5 +121,6 @@ def quarterly_top_papers(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     dated = dated.selectExpr("citing_id", "cited_id", "unix_date(trunc(date(reported_at), 'quarter')) AS reported")
     quarters = dated.agg(F.collect_set("reported")).first()[0]
     snapshots = dated.withColumn("quarter", F.explode(F.lit(quarters).cast("array<int>"))).where("reported <= quarter")
-    top = ranking.top_k_ranks(ranking.weighted_pagerank(CitationGraph.from_links(snapshots, ["quarter"])), k, ["quarter"])
+    ranks = ranking.weighted_pagerank(CitationGraph.from_links(snapshots, ["quarter"]))
+    top = ranking.top_k_ranks(ranks, k, ["quarter"])
     return top.selectExpr("date_from_unix_date(quarter) AS quarter_start", "place", "paper_id", "page_rank")

@@ -32,7 +32,8 @@ TOP_PAPER_CONTRIBUTORS = f"""{_RANKS}, {_FLOWS},
     FROM top JOIN flows USING (paper_id) QUALIFY citing_place <= 5"""
 
 RANK_VERSUS_CITATIONS = f"""{_RANKS},
-    placed AS (SELECT *, {place_by("page_rank")} AS by_rank, row_number() OVER (ORDER BY in_degree DESC, paper_id)::INT AS by_count
+    placed AS (SELECT *, {place_by("page_rank")} AS by_rank,
+                      row_number() OVER (ORDER BY in_degree DESC, paper_id)::INT AS by_count
                FROM links_degrees LEFT JOIN ranks10 USING (paper_id))
     SELECT paper_id, page_rank, in_degree,
            CASE WHEN by_rank <= 100 AND page_rank IS NOT NULL THEN by_rank END AS rank_place,
@@ -45,7 +46,8 @@ _PLAIN_STEPS = ",\n".join(
                0.15 / n + 0.85 * ((SELECT coalesce(sum(page_rank), 0) FROM plain{step} WHERE out_degree = 0) / n
                                   + coalesce(received, 0)) AS page_rank
         FROM plain{step} LEFT JOIN (SELECT cited_id, sum(page_rank / out_degree) AS received
-                                    FROM links JOIN plain{step} ON citing_id = paper_id GROUP BY 1) ON cited_id = paper_id)"""
+                                    FROM links JOIN plain{step} ON citing_id = paper_id GROUP BY 1)
+             ON cited_id = paper_id)"""
     for step in range(10)
 )
 
@@ -84,7 +86,8 @@ QUARTERLY_TOP_PAPERS = f"""WITH {LINKS},
     weights AS MATERIALIZED (
         SELECT quarter_start, citing_id, cited_id, n, i / sum(i) OVER source * (o / sum(o) OVER source) AS weight
         FROM snapshots JOIN sizes USING (quarter_start)
-        JOIN (SELECT quarter_start, cited_id, count(*) AS i FROM snapshots GROUP BY 1, 2) USING (quarter_start, cited_id)
+        JOIN (SELECT quarter_start, cited_id, count(*) AS i FROM snapshots GROUP BY 1, 2)
+             USING (quarter_start, cited_id)
         JOIN (SELECT quarter_start, citing_id AS cited_id, count(*) AS o FROM snapshots GROUP BY 1, 2)
              USING (quarter_start, cited_id)
         WINDOW source AS (PARTITION BY quarter_start, citing_id)),

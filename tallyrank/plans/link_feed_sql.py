@@ -62,10 +62,6 @@ IN_DEGREE_POWER_LAW = f"""{_GRAPH},
            max(abs(share - pow((x - 0.5) / (cutoff - 0.5), 1 - tails.exponent))) AS max_gap
     FROM tails GROUP BY cutoff"""
 
-HEAVY_HITTERS = f"""{_GRAPH}
-    SELECT paper_id AS cited_id, in_degree AS approx_in_degree, (SELECT count(*) FROM links) AS n_links
-    FROM links_degrees WHERE 1000 * in_degree >= (SELECT count(*) FROM links)"""
-
 MOST_CITED_PAPERS = f"""{_GRAPH}, {parsed("papers", "bib_dump")},
     titles AS (SELECT paper_id, title FROM papers
                QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY entry_no DESC, record_no DESC) = 1)

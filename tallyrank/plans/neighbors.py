@@ -26,7 +26,7 @@ from tallyrank.scratch import checkpoint, measure
 from tallyrank.sources.grids import grid
 from tallyrank.sources.tables import NEW_VOTES
 
-DEFAULT_GRID = (NeighborSetting(5), NeighborSetting(7), NeighborSetting(9))
+DEFAULT_KS = (5, 7, 9)
 
 # The quick accuracy estimate misses the truth by more than this margin with at most this probability.
 _ESTIMATE_MARGIN = 0.02
@@ -55,8 +55,7 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout record's ten nearest training records and all ties, one row per pattern among them."""
     rows = holdout_rows(spark, data_dir)
     tests = rows.where("is_test")
-    training = rows.where("NOT is_test").groupBy("pattern")
-    training = training.agg(F.expr("count(*) AS negatives"), F.expr("0L AS positives"), F.expr("min(row_id) AS neighbor_id"))
+    training = pattern_counts(rows.where("NOT is_test"), neighbor_id="min(row_id)")
     pairs = NeighborSearch.over(training).neighbors(tests.select("pattern").distinct())
     pairs = pairs.selectExpr("pattern", "neighbor_id", "negatives + positives AS n_neighbors", "dist2")
     return Lookup.of(pairs).join_to(tests, ["pattern"]).select("row_id", "neighbor_id", "n_neighbors", "dist2")
@@ -128,7 +127,7 @@ def approx_knn_accuracy(spark: SparkSession, data_dir: str, ks: Sequence[int] =
 
 def knn_refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose ``k`` on the holdout, refit on all records, and count the final model's hits and misses on them."""
-    grids = dict.fromkeys((Scheme.HOLDOUT, Scheme.ALL_ROWS), DEFAULT_GRID)
-    search = search_neighbors(Resamples.draw(labelled_rows(spark, data_dir), grids), grids)
+    candidates = dict.fromkeys((Scheme.HOLDOUT, Scheme.ALL_ROWS), [NeighborSetting(k) for k in DEFAULT_KS])
+    search = search_neighbors(Resamples.draw(holdout_rows(spark, data_dir), candidates), candidates)
     _, outcomes = search.refit_best(search.summary(Scheme.HOLDOUT, "accuracy"))
     return outcome_cells(outcomes, PARTIES, ["k"]).withColumnRenamed("n", "n_rows")

@@ -46,7 +46,8 @@ REFITTED_CONFUSION_COUNTS = f"""WITH
              SELECT k FROM ({_predictions_per_k("[5, 7, 9]")})
              GROUP BY k ORDER BY count(*) FILTER (actual = predicted) DESC, k LIMIT 1),
     refitted AS (WITH {USABLE}, {neighbor_pairs("usable", "usable", "row_id")} {_predictions_per_k("[5, 7, 9]")}),
-    cells AS (SELECT * FROM best, unnest(['democrat', 'republican']) a(actual), unnest(['democrat', 'republican']) p(predicted))
+    cells AS (SELECT * FROM best, unnest(['democrat', 'republican']) a(actual),
+                                  unnest(['democrat', 'republican']) p(predicted))
     SELECT k, actual, predicted, count(refitted.k) AS n_rows
     FROM cells LEFT JOIN refitted USING (k, actual, predicted) GROUP BY ALL"""
 

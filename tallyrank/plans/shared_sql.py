@@ -10,7 +10,8 @@ IN_DEGREE_SHARES = """
 
 VALID_VOTES = " AND ".join(f"{vote} IN ('y', 'n', '?')" for vote in VOTES)
 
-USABLE = f"usable AS MATERIALIZED (SELECT * FROM vote_records WHERE party IN ('democrat', 'republican') AND {VALID_VOTES})"
+USABLE = f"""usable AS MATERIALIZED (
+    SELECT * FROM vote_records WHERE party IN ('democrat', 'republican') AND {VALID_VOTES})"""
 
 SHEETS = f"sheets AS MATERIALIZED (SELECT DISTINCT * FROM new_votes WHERE {VALID_VOTES})"
 
@@ -40,6 +41,10 @@ OUTCOMES = """count(*) FILTER (actual = 'republican' AND predicted = 'republican
 ACCURACY_AND_KAPPA = """(tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
     2 * (tp * tn - fp * fn) / nullif((tp + fp) * (fp + tn) + (tp + fn) * (fn + tn), 0) AS kappa"""
 
+NEIGHBOR_VOTE = """
+    CASE WHEN 2 * count(*) FILTER (vote = 'republican') > count(*) THEN 'republican' ELSE 'democrat' END AS predicted,
+    count(*) FILTER (vote = 'democrat') AS n_democrat, count(*) FILTER (vote = 'republican') AS n_republican"""
+
 
 def parsed(name: str, entries: str) -> str:
     """The table ``name``: each record of the ``raw_text`` of ``entries``, with its id, title and references."""
@@ -54,7 +59,8 @@ def parsed(name: str, entries: str) -> str:
 
 def links_of(name: str, papers: str) -> str:
     """The table ``name``: one link per reference of each of ``papers`` that has an id."""
-    return f"{name} AS (SELECT paper_id AS citing_id, unnest(refs) AS cited_id FROM {papers} WHERE paper_id IS NOT NULL)"
+    return f"""{name} AS (
+        SELECT paper_id AS citing_id, unnest(refs) AS cited_id FROM {papers} WHERE paper_id IS NOT NULL)"""
 
 
 def graph_tables(links: str = "links") -> str:
@@ -92,14 +98,11 @@ def place_by(value: str, tie_break: str = "paper_id", within: str = "") -> str:
 def neighbor_pairs(tests: str, training: str, test_id: str, condition: str = "true") -> str:
     """The table ``pairs``: every test row with every training row, their distance and the latter's ``nearness``."""
     distance = " + ".join(
-        f"CASE WHEN a.{vote} = b.{vote} THEN 0 WHEN a.{vote} = '?' OR b.{vote} = '?' THEN 1 ELSE 2 END" for vote in VOTES
+        f"CASE WHEN a.{vote} = b.{vote} THEN 0 WHEN a.{vote} = '?' OR b.{vote} = '?' THEN 1 ELSE 2 END"
+        for vote in VOTES
     )
     return f"""pairs AS MATERIALIZED (
         SELECT *, rank() OVER (PARTITION BY test_id ORDER BY dist2) AS nearness
         FROM (SELECT a.{test_id} AS test_id, b.row_id AS neighbor_id, b.party AS vote, {distance} AS dist2
               FROM {tests} a JOIN {training} b ON {condition})
         QUALIFY nearness <= 20)"""
-
-
-NEIGHBOR_VOTE = """CASE WHEN 2 * count(*) FILTER (vote = 'republican') > count(*) THEN 'republican' ELSE 'democrat' END AS predicted,
-    count(*) FILTER (vote = 'democrat') AS n_democrat, count(*) FILTER (vote = 'republican') AS n_republican"""

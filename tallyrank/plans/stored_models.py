@@ -39,6 +39,5 @@ def ensemble_prefix_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored ensemble's accuracy on the labelled records changes as its trees are added."""
     counts, seen = measure(pattern_counts(labelled_rows(spark, data_dir)), n="coalesce(sum(negatives + positives), 0)")
     hits = prefix_hits(TREE_NODES.read(spark, data_dir), counts, FEATURES, PARTIES)
-    return hits.selectExpr(
-        "model_name", "trial_no", f"{seen['n']}L AS n_rows", "n_correct", f"try_divide(n_correct, {seen['n']}) AS accuracy"
-    )
+    scores = hits.selectExpr("model_name", "trial_no", f"{seen['n']}L AS n_rows", "n_correct")
+    return scores.selectExpr("*", "try_divide(n_correct, n_rows) AS accuracy")

@@ -38,7 +38,8 @@ STORED_RULE_PREDICTIONS = f"""WITH {SHEETS}, {_facts("sheets", "sheet_id")},
               FROM (SELECT DISTINCT sheet_id AS id, model_name FROM sheets, model_rules)
               LEFT JOIN matched USING (id, model_name) GROUP BY id, model_name),
     votes AS (SELECT * FROM matched UNION ALL
-              SELECT id, model_rules.* FROM cases JOIN model_rules USING (model_name) WHERE n_matched = 0 AND len(conditions) = 0),
+              SELECT id, model_rules.* FROM cases JOIN model_rules USING (model_name)
+              WHERE n_matched = 0 AND len(conditions) = 0),
     leaders AS (SELECT id, model_name, party, sum(confidence) AS total FROM votes GROUP BY id, model_name, party
                 QUALIFY max(total) OVER (PARTITION BY id, model_name) - total <= 1e-9)
     SELECT id AS sheet_id, model_name, min(party) AS predicted, arg_min(total, party) AS winning_weight, n_matched
@@ -48,7 +49,8 @@ ENSEMBLE_PREFIX_SCORES = f"""WITH RECURSIVE {USABLE}, {_facts("usable", "row_id"
     prefixes AS (SELECT DISTINCT model_name, trial_no FROM tree_nodes),
     leaders AS (SELECT id, p.model_name, p.trial_no, leaf_party, sum(trial_weight) AS total
                 FROM prefixes p JOIN votes v ON v.model_name = p.model_name AND v.trial_no <= p.trial_no
-                GROUP BY 1, 2, 3, 4 QUALIFY max(total) OVER (PARTITION BY id, p.model_name, p.trial_no) - total <= 1e-9),
+                GROUP BY 1, 2, 3, 4
+                QUALIFY max(total) OVER (PARTITION BY id, p.model_name, p.trial_no) - total <= 1e-9),
     hits AS (SELECT id, model_name, trial_no FROM leaders JOIN usable ON id = row_id
              GROUP BY id, model_name, trial_no, party HAVING min(leaf_party) = party)
     SELECT model_name, trial_no, (SELECT count(*) FROM usable) AS n_rows, count(id) AS n_correct,

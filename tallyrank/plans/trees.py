@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tallyrank.sources.tables import NEW_VOTES
 
 
 def _party_counts() -> list[Column]:
-    return [F.expr(f"bigint({name}) AS n_{party}") for name, party in zip(("negatives", "positives"), PARTIES)]
+    return [F.expr("bigint(negatives) AS n_democrat"), F.expr("bigint(positives) AS n_republican")]
 
 
 def _readable_nodes(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +103,8 @@ def score_sheets(ensemble: DataFrame, sheets: DataFrame, trials: int = boosting.
     """Classify each vote sheet once with an ensemble. An invalid sheet is marked and gets no prediction."""
     valid = checkpoint(sheet_patterns(sheets))
     scores = boosting.predict(ensemble, valid.select("pattern").distinct(), [trials])
-    scores = scores.select("pattern", party_name("predicted").alias("predicted"), F.expr("positive_share AS republican_share"))
+    share = F.expr("positive_share AS republican_share")
+    scores = scores.select("pattern", party_name("predicted").alias("predicted"), share)
     scored = Lookup.of(scores).join_to(valid.selectExpr("*", "true AS is_valid"), ["pattern"], "left").drop("pattern")
     invalid = sheets.where(~has_valid_votes()).select("sheet_id").distinct().selectExpr("*", "false AS is_valid")
     return scored.unionByName(invalid, allowMissingColumns=True)
@@ -118,7 +120,8 @@ def boosted_new_vote_scoring(spark: SparkSession, data_dir: str, out_dir: str |
 
 def fit_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned tree's leaves as simplified if-then rules, with their coverage and confidence."""
-    counts, seen = measure(pattern_counts(labelled_rows(spark, data_dir)), lead="coalesce(sum(positives - negatives), 0)")
+    counts = pattern_counts(labelled_rows(spark, data_dir))
+    counts, seen = measure(counts, majority="int(coalesce(sum(positives - negatives), 0) > 0)")
     rules = simplify_rules(fit_trees(counts).where("split IS NULL"), counts)
     return rules.select(
         condition_text().alias("conditions"),
@@ -126,7 +129,7 @@ def fit_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("negatives + positives AS n_covered"),
         F.expr("IF(label = 1, positives, negatives) AS n_correct"),
         F.expr(f"{confidence_sql()} AS confidence"),
-        F.lit(PARTIES[seen["lead"] > 0]).alias("default_party"),
+        F.lit(PARTIES[seen["majority"]]).alias("default_party"),
     )
 
 
@@ -154,13 +157,15 @@ def fit_boosted_rule_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def winnow_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which features help a tree on unseen records. The table ``halves`` says which records fitted and checked it."""
-    path = f"{out_dir or new_folder(spark, 'winnowing')}/halves"
-    rows, seen = measure(
-        resampling.random_halves(labelled_rows(spark, data_dir)),
-        lambda halves: write_table(halves, path),
-        n_rows="count(*)",
-        n_check="count_if(is_check)",
+    store = partial(write_table, path=f"{out_dir or new_folder(spark, 'winnowing')}/halves")
+    rows = resampling.random_halves(labelled_rows(spark, data_dir))
+    rows, sizes = measure(rows, store, n_rows="count(*)", n_check="count_if(is_check)")
+    halves = checkpoint(resampling.split_counts(rows, "NOT is_check", "is_check"))
+    return winnowing.winnow_features(halves, len(FEATURES)).select(
+        feature_name("feature").alias("feature"),
+        *(F.expr(f"{sizes[name]}L AS {name}") for name in ("n_rows", "n_check")),
+        "is_used",
+        "errors_with",
+        "errors_without",
+        "kept",
     )
-    checked = winnowing.winnow_features(checkpoint(resampling.split_counts(rows, "NOT is_check", "is_check")), len(FEATURES))
-    sizes = (F.expr(f"{seen[name]}L AS {name}") for name in ("n_rows", "n_check"))
-    return checked.select(feature_name("feature").alias("feature"), *sizes, "is_used", "errors_with", "errors_without", "kept")

@@ -8,7 +8,8 @@ _VERSIONS = f"""WITH {parsed("dumped", "bib_dump")}, {parsed("delivered", "bib_u
     new_papers AS (
         SELECT * FROM (SELECT *, false AS withdrawn FROM old_papers UNION ALL BY NAME SELECT * FROM delivered)
         WHERE paper_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY issued_at DESC NULLS LAST, update_id DESC, record_no DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY paper_id
+                                   ORDER BY issued_at DESC NULLS LAST, update_id DESC, record_no DESC) = 1
                 AND NOT withdrawn),
     {links_of("before", "old_papers")}, {graph_tables("before")},
     {links_of("after", "new_papers")}, {graph_tables("after")}"""
@@ -24,4 +25,5 @@ TOP_PAPERS_AFTER_UPDATES = f"""{_VERSIONS}, {rank_tables("old_ranks", "before")}
     old_places AS (SELECT paper_id, page_rank AS old_rank, {place_by("page_rank")} AS earlier FROM old_ranks10),
     top AS (SELECT *, {place_by("page_rank")} AS place FROM new_ranks10 QUALIFY place <= 10)
     SELECT place, paper_id, title, in_degree, page_rank, CASE WHEN earlier <= 10 THEN earlier END AS old_place, old_rank
-    FROM top JOIN new_papers USING (paper_id) JOIN after_degrees USING (paper_id) LEFT JOIN old_places USING (paper_id)"""
+    FROM top JOIN new_papers USING (paper_id) JOIN after_degrees USING (paper_id)
+    LEFT JOIN old_places USING (paper_id)"""

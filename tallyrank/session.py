@@ -1,9 +1,12 @@
-"""A Spark session with defaults that suit these jobs. The library works in any other session too."""
+"""Sessions with defaults that suit these jobs. The library works in any other session too."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -11,12 +14,15 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Many stages multiply their rows by resamples or trials, so a small input is no reason for few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs plan the same steps many times; these two keep planning cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_THROUGHPUT_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def build_session(app_name: str = "tallyrank", options: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,8 +35,15 @@ def local_session(cores: int, memory: str = "12g", options: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(options={**local, **(options or {})})
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that the small stages of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

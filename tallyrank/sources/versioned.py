@@ -25,7 +25,7 @@ def _literally(path: str) -> str:
 
 
 class VersionedFolder:
-    """Numbered versions of any output, each in a subfolder of ``path``."""
+    """Versions of any output, numbered from 0, each in a subfolder of ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,12 +33,19 @@ class VersionedFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def versions(self, up_to: int | None = None) -> dict[int, str]:
-        """The folder of every finished version, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{_literally(self.path)}/*/{_MARKER}")) or []
+    def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of every finished version, oldest first; with ``among``, only of those that it names."""
+        prefix = "" if among is None else "{" + ",".join(f"{version:010d}" for version in among) + "}-"
+        markers = self._files.globStatus(self._hadoop_path(f"{_literally(self.path)}/{prefix}*/{_MARKER}")) or []
         folders = sorted(marker.getPath().getParent().toString() for marker in markers)
-        numbered = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
-        return {number: folder for number, folder in numbered.items() if up_to is None or number <= up_to}
+        return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+
+    def latest(self, as_of: int | None = None) -> dict[int, str]:
+        """Like `versions`, with just the last version up to ``as_of``, if there is one."""
+        if as_of is not None and (exact := self.versions([as_of])):
+            return exact
+        earlier = [entry for entry in self.versions().items() if as_of is None or entry[0] <= as_of]
+        return dict(earlier[-1:])
 
     def next_version(self) -> int:
         """The number after the last finished version; 0 at first."""
@@ -46,7 +53,7 @@ class VersionedFolder:
 
     def commit(self, version: int, write: Callable[[str], None]) -> str:
         """Let ``write`` fill the folder of ``version``, unless that version is finished already."""
-        folder = self.versions().get(version)
+        folder = self.versions([version]).get(version)
         if folder is None:
             folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
             write(folder)
@@ -67,7 +74,7 @@ class VersionedTable(VersionedFolder):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The last finished version up to ``as_of``; no rows if there is none."""
-        return self.scan(list(self.versions(as_of).values())[-1:])
+        return self.scan(self.latest(as_of).values())
 
     def read_all(self) -> DataFrame:
         """The rows of all finished versions."""
@@ -103,10 +110,10 @@ class KeyedTable:
         return self._latest_rows(as_of, matching).drop("_version")
 
     def _latest_rows(self, as_of: int | None, matching: DataFrame | None) -> DataFrame:
-        snapshots = self._snapshots.versions(as_of)
-        base = max(snapshots, default=-1)
-        later = [folder for version, folder in self.changes.versions(as_of).items() if version > base]
-        folders = list(snapshots.values())[-1:] + later
+        last = max(self.changes.latest(as_of), default=-1)
+        snapshot = self._snapshots.latest(last - (last + 1) % self._snapshot_every)
+        later = self.changes.versions(range(max(snapshot, default=-1) + 1, last + 1))
+        folders = [*snapshot.values(), *later.values()]
         rows = self.changes.scan(folders)
         if folders and matching is not None:
             rows = rows.join(Lookup.of(matching.select(*self.keys)).join_side, self.keys, "left_semi")

@@ -21,8 +21,10 @@ class LinkLog(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.links = VersionedTable(spark, f"{out_dir}/links", "update_id bigint, citing_id string, cited_id string")
-        self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine", "update_id bigint, record_no int, record string")
+        links = "update_id bigint, citing_id string, cited_id string"
+        records = "update_id bigint, record_no int, record string"
+        self.links = VersionedTable(spark, f"{out_dir}/links", links)
+        self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine", records)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where("NOT withdrawn").select("update_id", "raw_text").dropDuplicates(["update_id"])
@@ -40,7 +42,9 @@ class PaperVersions(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        schema = "paper_id string, update_id bigint, withdrawn boolean, title string, n_references int, n_updates bigint"
+        schema = (
+            "paper_id string, update_id bigint, withdrawn boolean, title string, n_references int, n_updates bigint"
+        )
         self.papers = KeyedTable(spark, f"{out_dir}/papers", schema, ["paper_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ class PaperVersions(StreamJob):
         # Counting the latter counts the delivery once, however many records of the paper it holds.
         deliveries = source.dropDuplicates(["update_id"]).withColumn("records", bibliography.records("raw_text"))
         lists = deliveries.select(
-            F.transform("records", bibliography.paper_id).alias("ids"), F.transform("records", version).alias("versions")
+            F.transform("records", bibliography.paper_id).alias("ids"),
+            F.transform("records", version).alias("versions"),
         )
         rows = lists.selectExpr("inline(arrays_zip(concat(ids, array_distinct(ids)), versions)) AS (paper_id, version)")
         papers = rows.where("paper_id IS NOT NULL").groupBy("paper_id")
@@ -101,8 +106,9 @@ class DailyTopCited(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         dated = valid_links(source).where("reported_at IS NOT NULL")
-        notices = dated.selectExpr("notice_id", "date(reported_at) AS report_day", "cited_id").dropDuplicates(["notice_id"])
-        return notices.groupBy("report_day", "cited_id").agg(F.expr("count(*) AS n_citations"))
+        notices = dated.selectExpr("notice_id", "date(reported_at) AS report_day", "cited_id")
+        per_day = notices.dropDuplicates(["notice_id"]).groupBy("report_day", "cited_id")
+        return per_day.agg(F.expr("count(*) AS n_citations"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # Counts only grow, so a paper can be in a new list only if it was in the old one or has just changed.
@@ -110,7 +116,8 @@ class DailyTopCited(StreamJob):
         contenders = listed.selectExpr("report_day", "inline(top)").drop("place").unionByName(batch)
         counts = contenders.groupBy("report_day", "cited_id").agg(F.expr("max(n_citations) AS n_citations"))
         top = top_rows(counts, [F.desc("n_citations"), "cited_id"], self.k, ["report_day"]).groupBy("report_day")
-        self.days.upsert(top.agg(F.expr("sort_array(collect_list(struct(place, cited_id, n_citations))) AS top")), batch_no)
+        lists = top.agg(F.expr("sort_array(collect_list(struct(place, cited_id, n_citations))) AS top"))
+        self.days.upsert(lists, batch_no)
 
     def lists(self) -> DataFrame:
         """One row per day and listed paper."""

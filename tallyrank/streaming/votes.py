@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.rates import rates
 from tallyrank.functions.votes import FEATURES, VOTES, has_valid_votes, vote_pattern
-from tallyrank.operators.encoding import accepted_lines, dummy_code, pattern_counts, rejected_lines, vote_tallies
+from tallyrank.operators.encoding import (
+    TALLIES,
+    accepted_lines,
+    dummy_code,
+    pattern_counts,
+    rejected_lines,
+    vote_tallies,
+)
 from tallyrank.operators.metrics import binary_outcomes
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.plans.evaluation import IS_SCORED, MODEL, POSITIVE
@@ -19,8 +26,6 @@ from tallyrank.sources.versioned import KeyedTable, VersionedTable
 from tallyrank.sources.vote_files import LINE_END, as_file_lines
 from tallyrank.streaming.runner import StreamJob
 
-_TALLIES = ("n_yes", "n_no", "n_unknown")
-
 
 class VoteIntake(StreamJob):
     """Sorts the lines of arriving text files into ``features`` and ``quarantine``, and keeps running ``tallies``."""
@@ -29,7 +34,7 @@ class VoteIntake(StreamJob):
         super().__init__(spark, out_dir)
         features = ", ".join(["party string", *(f"{name} int" for name in FEATURES)])
         faults = "line_text string, n_fields int, fault string, field_no int, bad_value string"
-        tallies = ", ".join(["party string, vote_name string", *(f"{name} bigint" for name in _TALLIES)])
+        tallies = ", ".join(["party string, vote_name string", *(f"{name} bigint" for name in TALLIES)])
         self.features = VersionedTable(spark, f"{out_dir}/features", features)
         self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine", faults)
         self.tallies = VersionedTable(spark, f"{out_dir}/tallies", tallies)
@@ -42,11 +47,11 @@ class VoteIntake(StreamJob):
         self.quarantine.write(rejected_lines(batch), batch_no)
         self.features.write(dummy_code(records, VOTES), batch_no)
         tallies = self.tallies.read(batch_no - 1).unionByName(vote_tallies(records)).groupBy("party", "vote_name")
-        self.tallies.write(tallies.agg(*(F.sum(name).alias(name) for name in _TALLIES)), batch_no)
+        self.tallies.write(tallies.agg(*(F.sum(name).alias(name) for name in TALLIES)), batch_no)
 
 
 class SheetScoring(StreamJob):
-    """Appends each valid sheet's nearest-neighbour vote to ``predictions``, and each invalid sheet to ``quarantine``."""
+    """Appends each valid sheet's neighbour vote to ``predictions``, and each invalid sheet to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, training: DataFrame):
         """``training`` holds the pattern counts of the labelled records. They are indexed once for all batches."""
@@ -79,7 +84,8 @@ class ModelQuality(StreamJob):
         self.days = KeyedTable(spark, f"{out_dir}/daily_quality", schema, [*MODEL, "score_day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        scores = source.where(IS_SCORED).selectExpr("score_id", *MODEL, "date(scored_at) AS score_day", "actual", "predicted")
+        scores = source.where(IS_SCORED).withColumn("score_day", F.to_date("scored_at"))
+        scores = scores.select("score_id", *self.days.keys, "actual", "predicted")
         return binary_outcomes(scores.dropDuplicates(["score_id"]), POSITIVE, self.days.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

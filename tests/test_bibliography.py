@@ -45,14 +45,16 @@ def test_the_citation_job_writes_its_three_reports(spark, tmp_path):
 
     ranks = {"Gamma": 0.076292407029, "Alpha": 0.044550809005, "Beta": 0.044111687551}
     assert {row.title: row.page_rank for row in top.collect()} == pytest.approx(ranks, rel=1e-10)
-    assert [line.split("\t")[:2] for line in _lines(tmp_path / "out/topten")] == [["Gamma", "3"], ["Alpha", "3"], ["Beta", "2"]]
-    assert sorted(_lines(tmp_path / "out/links")) == ["\t".join(link) for link in "ab ac bc bd ca cb cx ea ea ec".split()]
+    report, links = _lines(tmp_path / "out/topten"), _lines(tmp_path / "out/links")
+    assert [line.split("\t")[:2] for line in report] == [["Gamma", "3"], ["Alpha", "3"], ["Beta", "2"]]
+    assert sorted(links) == ["\t".join(link) for link in "ab ac bc bd ca cb cx ea ea ec".split()]
     distribution = reports.read_degree_distribution(spark, str(tmp_path / "out"))
     assert_same_rows(distribution.collect(), [(1, 2 / 6), (2, 1 / 6), (3, 2 / 6)])
 
 
 def test_any_title_reads_back_unchanged_and_in_order(spark, tmp_path):
-    titles = ["\N{BYTE ORDER MARK}first", "tab\there", '"quoted"', 'a "b', "two\nlines", "cr\rlf\r\nend", "back\\slash\\"]
+    titles = ["\N{BYTE ORDER MARK}first", "tab\there", '"quoted"', 'a "b', "two\nlines", "cr\rlf\r\nend"]
+    titles += ["back\\slash\\"]
     titles += ["", '""', "\N{NO-BREAK SPACE}padded\N{NO-BREAK SPACE}", "a,b", "null", "nul\x00byte", 'x\\"y']
     rows = [(place, title, 7, 1 / place) for place, title in enumerate(titles, 1)]
     report = spark.createDataFrame(rows[::-1], "place int, title string, in_degree bigint, page_rank double")

@@ -11,6 +11,7 @@ from tallyrank.operators.joins import Lookup, Salting
 from tallyrank.operators.numbering import kth_smallest, number_rows
 from tallyrank.plans import inputs, link_feed
 from tallyrank.sources.vote_files import read_categorical_csv
+from tests.comparison import assert_same_rows
 from tests.sessions import configured
 
 
@@ -41,8 +42,8 @@ def test_hot_keys_are_cut_into_even_slices(spark, skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, as_if_huge, how):
     table = spark.range(200).selectExpr("id DIV 2 AS key", "id AS payload")
-    assert set(Lookup.of(table).join_to(skewed, ["key"], how).collect()) == set(skewed.join(table, "key", how).collect())
-    assert Lookup.of(table).join_to(skewed, ["key"], how).count() == skewed.join(table, "key", how).count()
+    salted = Lookup.of(table).join_to(skewed, ["key"], how)
+    assert_same_rows(salted.collect(), skewed.join(table, "key", how).collect())
 
 
 def test_groups_are_numbered_across_chunks(spark, as_if_huge):
@@ -53,10 +54,10 @@ def test_groups_are_numbered_across_chunks(spark, as_if_huge):
     assert sorted(number_rows(rows, ["key"], ["name"]).collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("k", [1, 2_345_678, 3_000_000])
+@pytest.mark.parametrize("k", [1, 234_567, 300_000])
 def test_order_statistics_are_exact(spark, k):
-    values = spark.range(3_000_000).selectExpr("9000000000000000000 - id * id AS key")
-    assert kth_smallest(values, "key", k, 3_000_000) == 9 * 10**18 - (3_000_000 - k) ** 2
+    values = spark.range(300_000).selectExpr("9000000000000000000 - id * id AS key")
+    assert kth_smallest(values, "key", k, -(2**63), 2**63 - 1) == 9 * 10**18 - (300_000 - k) ** 2
 
 
 def test_file_order_survives_splits_and_numbered_file_names(spark, tmp_path):

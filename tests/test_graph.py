@@ -117,8 +117,16 @@ def test_growth_estimates_are_close(spark, sample_dir):
 
 
 def test_heavy_hitters_are_found_among_more_papers_than_the_sketch_holds(spark, tmp_path):
-    cited = ["just enough"] * 20 + ["one short"] * 19 + ["hub"] * 6661 + [f"rare{i}" for i in range(13_300)]
+    cited = ["just enough"] * 200 + ["too few"] * 99 + ["hub"] * 66_701 + [f"rare{i}" for i in range(133_000)]
     random.Random(0).shuffle(cited)
     data_dir = write_tables(tmp_path, citation_links=[(i, "source", paper, None) for i, paper in enumerate(cited)])
-    expected = [("hub", 6661, 20_000), ("just enough", 20, 20_000)]
-    assert_same_rows(link_feed.approx_most_cited(spark, data_dir).collect(), expected)
+    found = link_feed.approx_most_cited(spark, data_dir).collect()
+    assert {row.n_links for row in found} == {200_000}
+    assert dict(row[:2] for row in found) == pytest.approx({"hub": 66_701, "just enough": 200}, abs=50)
+
+
+def test_heavy_hitters_of_a_small_feed_are_all_cited_papers(spark, odd_dir, empty_dir):
+    for data_dir in (odd_dir, empty_dir):
+        cited = Counter(target for _, target in _links(data_dir))
+        expected = [(paper, count, cited.total()) for paper, count in cited.items()]
+        assert_same_rows(link_feed.approx_most_cited(spark, data_dir).collect(), expected)

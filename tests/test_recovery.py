@@ -71,7 +71,8 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, odd_dir, tmp_path):
 def test_counts_catch_up_with_links_after_a_stop(spark, odd_dir, tmp_path):
     with stopped_while_writing("in_degrees", 1):
         updates.in_degree_refresh(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(updates.in_degree_refresh(spark, odd_dir, str(tmp_path)), updates_sql.CHANGED_IN_DEGREES, odd_dir)
+    changed = updates.in_degree_refresh(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(changed, updates_sql.CHANGED_IN_DEGREES, odd_dir)
     store = CitationStore(spark, str(tmp_path))
     assert_same_rows(store.in_degrees.read().where("in_degree > 0").collect(), in_degrees(store.links()).collect())
 

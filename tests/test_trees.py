@@ -153,7 +153,8 @@ def test_boosting_reweights_the_misclassified_rows(trials, members):
 def test_boosting_stops_at_a_perfect_or_useless_tree(spark, either_size):
     perfect = [("perfect", pattern, pattern & 1, 1 - pattern & 1) for pattern in range(64)]
     counts = spark.createDataFrame([*perfect, ("coin", 0, 3, 3), ("stuck", 0, 3, 1)], f"name string, {COUNTS}")
-    fitted = boosting.fit_ensembles(counts, ["name"]).selectExpr("name", "trial_no", "weighted_error", "trial_weight > 0")
+    fitted = boosting.fit_ensembles(counts, ["name"])
+    fitted = fitted.selectExpr("name", "trial_no", "weighted_error", "trial_weight > 0")
     assert set(fitted.collect()) == {("perfect", 1, 0.0, True), ("coin", 1, 0.5, True), ("stuck", 1, 0.25, True)}
 
 
