@@ -53,6 +53,7 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -84,8 +84,8 @@ class Lookup:
     def of(cls, df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str) -> Lookup:
         """Store and measure ``df``. Further SQL ``aggregates`` end up in ``measured``."""
         size = f"coalesce(sum({_size_sql('', df.schema)}), 0)"
-        rows, seen = measure(df, store, n_rows="count(*)", n_bytes=size, **aggregates)
-        return cls(rows, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
+        rows, seen = measure(df, store, _rows="count(*)", _bytes=size, **aggregates)
+        return cls(rows, seen.pop("_rows"), seen.pop("_bytes"), seen)
 
     @property
     def is_small(self) -> bool:

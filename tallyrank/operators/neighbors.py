@@ -60,8 +60,8 @@ class NeighborSearch:
     @classmethod
     def over(cls, training: DataFrame, by: Sequence[str] = ()) -> NeighborSearch:
         """Prepare to search pattern counts, each group of ``by`` on its own."""
-        training, seen = measure(training, n_patterns="count(*)", n_rows="coalesce(sum(negatives + positives), 0)")
-        return cls(PatternIndex.build(training, by), **seen)
+        index = PatternIndex.build(training, by, n_patterns="1", n_rows="negatives + positives")
+        return cls(index, **index.blocks.measured)
 
     def _radii(self, k: int) -> list[int]:
         """Growing search radii. The more the training patterns repeat, the nearer the neighbours are."""

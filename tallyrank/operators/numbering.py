@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.joins import Lookup
-from tallyrank.scratch import checkpoint
+from tallyrank.scratch import write_table
 from tallyrank.settings import shuffle_partitions
 
 _HISTOGRAM_BITS = 16
+# With this many hash chunks per group, the chunks' sizes can be broadcast for a few dozen groups.
+_MAX_CHUNK_BITS = 14
 
 
 def chunk_offsets(sizes: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Turn one row per chunk with its ``_size`` into the rows ``_before`` it and the ``n_rows`` of its group."""
+    """Add to one row per chunk with its ``_size`` the rows ``_before`` it and the ``n_rows`` of its group."""
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return sizes.withColumns({"_before": so_far - F.col("_size"), "n_rows": total}).drop("_size")
+    return sizes.withColumns({"_before": so_far - F.col("_size"), "n_rows": total})
 
 
 def number_chunked_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +30,7 @@ def number_chunked_rows(df: DataFrame, order: Sequence[Column | str], by: Sequen
     A chunk must be an unbroken run of one partition, and ``order`` sorts the chunks. Only one row
     per chunk is sorted here.
     """
-    rows = checkpoint(df.withColumn("_serial", F.monotonically_increasing_id()))
+    rows = write_table(df.withColumn("_serial", F.monotonically_increasing_id()))
     sizes = rows.groupBy(*by, "_chunk").agg(F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first"))
     placed = rows.join(Lookup.of(chunk_offsets(sizes, order, by)).join_side, [*by, "_chunk"])
     columns = [name for name in df.columns if name != "_chunk"]
@@ -44,19 +46,38 @@ def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     return number_chunked_rows(ordered.withColumn("_chunk", F.spark_partition_id()), ["_chunk"], by)
 
 
-def shuffle_rows(df: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
-    """Like `number_rows`, in a random order that depends only on ``seed``, ``by`` and ``row_id``.
-
-    The order is that of a hash. Its leading bits give even chunks, so no sampling pass is needed.
-    """
-    n_tasks = shuffle_partitions(df.sparkSession)
-    chunk_bits = (4 * n_tasks).bit_length()
+def _in_random_chunks(df: DataFrame, seed: int, by: Sequence[str]) -> DataFrame:
+    """Add a random ``_draw`` and the `chunk_offsets` of its leading bits, which cut each group into even chunks."""
+    chunk_bits = min((16 * shuffle_partitions(df.sparkSession)).bit_length(), _MAX_CHUNK_BITS)
     keyed = df.withColumn("_draw", F.xxhash64(F.lit(seed), *by, "row_id"))
     keyed = keyed.withColumn("_chunk", F.shiftright("_draw", 64 - chunk_bits))
-    offsets = chunk_offsets(keyed.groupBy(*by, "_chunk").agg(F.expr("count(*) AS _size")), ["_chunk"], by)
-    in_chunk = F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy("_draw", "row_id"))
-    placed = keyed.repartition(n_tasks, *by, "_chunk").withColumn("_serial", in_chunk).join(offsets, [*by, "_chunk"])
-    return placed.select(*df.columns, F.expr("_before + _serial AS row_no"), "n_rows")
+    sizes = keyed.groupBy(*by, "_chunk").agg(F.expr("count(*) AS _size"))
+    return keyed.join(Lookup.of(chunk_offsets(sizes, ["_chunk"], by)).join_side, [*by, "_chunk"])
+
+
+def _random_position(by: Sequence[str]) -> Column:
+    return F.col("_before") + F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy("_draw", "row_id")) - 1
+
+
+def shuffle_rows(df: DataFrame, seed: int) -> DataFrame:
+    """Add each row's ``position``, from 0, in a random order that depends only on ``seed`` and ``row_id``."""
+    return _in_random_chunks(df, seed, ()).select(*df.columns, _random_position(()).alias("position"))
+
+
+def random_parts(df: DataFrame, n_parts: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """Cut each group, in random order, into parts that differ by at most one row; add ``part``, from 0.
+
+    Nearly all chunks lie within one part. Only the few that a cut falls into are shuffled and sorted.
+    """
+
+    def part_at(position: str) -> str:
+        return f"int(({position}) * {n_parts} DIV n_rows)"
+
+    chunked = _in_random_chunks(df, seed, by)
+    is_cut = f"{part_at('_before')} < {part_at('_before + _size - 1')}"
+    whole = chunked.where(f"NOT ({is_cut})").withColumn("_position", F.col("_before"))
+    cut = chunked.where(is_cut).withColumn("_position", _random_position(by))
+    return whole.union(cut).selectExpr(*df.columns, f"{part_at('_position')} AS part")
 
 
 def kth_smallest(df: DataFrame, column: str, k: int, low: int, high: int) -> int:

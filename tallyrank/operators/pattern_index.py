@@ -39,8 +39,11 @@ class PatternIndex:
     by: tuple[str, ...]
 
     @classmethod
-    def build(cls, rows: DataFrame, by: Sequence[str] = ()) -> PatternIndex:
-        """Index ``rows``, which hold each pattern at most once per group. Their other columns come along."""
+    def build(cls, rows: DataFrame, by: Sequence[str] = (), **totals: str) -> PatternIndex:
+        """Index ``rows``, which hold each pattern at most once per group. Their other columns come along.
+
+        The named SQL values in ``totals`` are summed over the rows on the way, into ``blocks.measured``.
+        """
         spark = rows.sparkSession
         member = ", ".join(["pattern", *(name for name in rows.columns if name not in (*by, "pattern"))])
         order = [*by, "_section", "pattern"]
@@ -51,12 +54,15 @@ class PatternIndex:
             F.expr("bit_and(pattern) AS _all"),
             F.expr("bit_or(pattern) AS _any"),
             F.expr(f"collect_list(struct({member})) AS members"),
+            *(F.expr(f"sum({sql}) AS _{name}") for name, sql in totals.items()),
         )
         runs = f"transform(sequence(1, size(members), {_BOX_PATTERNS}), i -> slice(members, i, {_BOX_PATTERNS}))"
         box = """struct(aggregate(run, -1L, (bits, m) -> bits & m.pattern) AS _all,
                         aggregate(run, 0L, (bits, m) -> bits | m.pattern) AS _any, run AS _members)"""
-        blocks = Lookup.of(packed.withColumn("_boxes", F.expr(f"transform({runs}, run -> {box})")).drop("members"))
-        return cls(blocks, None if blocks.is_small else Lookup.of(blocks.rows.drop("_boxes")), tuple(by))
+        boxed = packed.withColumn("_boxes", F.expr(f"transform({runs}, run -> {box})")).drop("members")
+        blocks = Lookup.of(boxed, **{name: f"coalesce(sum(_{name}), 0)" for name in totals})
+        bounds = blocks.rows.select(*by, "_section", "_block", "_all", "_any")
+        return cls(blocks, None if blocks.is_small else Lookup.of(bounds), tuple(by))
 
     def near(self, probes: DataFrame) -> DataFrame:
         """Join ``probes`` (``mask``, ``value``, ``radius``) with the near rows of their own group."""

@@ -9,14 +9,17 @@ training rows ``negatives`` and ``positives`` and the test rows ``test_negatives
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.numbering import kth_smallest, number_rows, shuffle_rows
-from tallyrank.settings import shuffle_partitions
+from tallyrank.operators.joins import Lookup
+from tallyrank.operators.numbering import kth_smallest, number_rows, random_parts, shuffle_rows
+from tallyrank.scratch import measure
 
 # The study's design: 335 of every 435 records train, and each scheme has its own seed.
 TRAIN_SHARE = Fraction(335, 435)
@@ -28,6 +31,9 @@ BOOTSTRAPS = 25
 BOOTSTRAP_SEED = 299
 HALVES_SEED = 12
 
+# A higher count is rarer than a double can express.
+_MOST_POISSON_DRAWS = 19
+
 
 def holdout_split(rows: DataFrame, train_share: Fraction = TRAIN_SHARE, by: Sequence[str] = ()) -> DataFrame:
     """Add each group's ``row_no`` in ``row_id`` order, and ``is_test`` for the rows after the training share."""
@@ -44,9 +50,8 @@ def mark_holdout(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFr
 
 
 def stratified_folds(rows: DataFrame, k: int = FOLDS, seed: int = FOLD_SEED, by: Sequence[str] = ()) -> DataFrame:
-    """Add a ``fold`` from 1 to ``k``. Each label is shuffled and dealt, so its folds differ by at most one row."""
-    shuffled = shuffle_rows(rows, seed, [*by, "label"])
-    return shuffled.selectExpr(*rows.columns, f"int(pmod(IF(label = 0, row_no - 1, -row_no), {k})) + 1 AS fold")
+    """Add a random ``fold`` from 1 to ``k``, such that each label's folds differ by at most one row."""
+    return random_parts(rows, k, seed, [*by, "label"]).selectExpr(*rows.columns, "part + 1 AS fold")
 
 
 def repeated_folds(rows: DataFrame, k: int = FOLDS, repeats: int = REPEATS, seed: int = REPEAT_SEED) -> DataFrame:
@@ -61,24 +66,42 @@ def fold_splits(folds: DataFrame, k: int = FOLDS) -> DataFrame:
     return copies.withColumn("is_test", F.expr("fold = own_fold")).drop("own_fold")
 
 
+def _poisson_draws(rows: DataFrame, times: int, rate: float, seed: int) -> DataFrame:
+    """Each row once per ``resample_no``, with independent Poisson counts ``n_draws`` of a rate up to 1."""
+    at_most = accumulate(math.exp(-rate) * rate**n / math.factorial(n) for n in range(_MOST_POISSON_DRAWS))
+    steps = " ".join(f"WHEN uniform < {share}D THEN {n}" for n, share in enumerate(at_most))
+    copies = rows.selectExpr(f"explode(sequence(1, {times})) AS resample_no", "*")
+    drawn = copies.selectExpr("*", f"(xxhash64({seed}, resample_no, row_id) >>> 11) / {2**53}D AS uniform")
+    return drawn.selectExpr(*copies.columns, f"CASE {steps} ELSE {_MOST_POISSON_DRAWS} END AS n_draws")
+
+
 def bootstrap_splits(rows: DataFrame, times: int = BOOTSTRAPS, seed: int = BOOTSTRAP_SEED) -> DataFrame:
-    """Each row once per ``resample_no``, with its ``n_draws`` out of exactly ``n``. Undrawn rows are the test set."""
-    n_rows = rows.count()
-    resamples = f"explode(sequence(1, {times})) AS resample_no"
-    draws = rows.sparkSession.range(n_rows).selectExpr("id", resamples)
-    hits = draws.selectExpr("resample_no", f"pmod(xxhash64({seed}, resample_no, id), {max(n_rows, 1)}) + 1 AS row_no")
-    # One array per row keeps the join at the size of the table instead of ``times`` copies of it.
-    tally = ", ".join(f"int(count_if(resample_no = {number}))" for number in range(1, times + 1))
-    drawn = hits.repartition(shuffle_partitions(rows.sparkSession), "row_no").groupBy("row_no")
-    drawn = drawn.agg(F.expr(f"array({tally}) AS tally"))
-    copies = shuffle_rows(rows, seed).join(drawn, "row_no", "left").selectExpr("*", resamples)
-    counted = copies.selectExpr("resample_no", *rows.columns, "coalesce(get(tally, resample_no - 1), 0) AS n_draws")
+    """Each row once per ``resample_no``, with its ``n_draws`` out of exactly ``n``. Undrawn rows are the test set.
+
+    Poisson counts are uniform draws with replacement, only of a random total, and they need no
+    shuffle. So they make all but a few times ``sqrt(n)`` of the draws, and just the missing ones
+    are drawn by row position.
+    """
+    n_rows = max(rows.count(), 1)
+    for deviations in count(6):
+        rate = max(1 - deviations / math.sqrt(n_rows), 0.0)
+        totals = _poisson_draws(rows, times, rate, seed).groupBy("resample_no")
+        missing, seen = measure(totals.agg(F.expr(f"{n_rows} - sum(n_draws) AS n")), n_overdrawn="count_if(n < 0)")
+        if not seen["n_overdrawn"]:
+            break
+
+    draws = missing.where("n > 0").repartition(times).selectExpr("resample_no", "explode(sequence(1, n)) AS draw_no")
+    position = F.expr(f"pmod(xxhash64({seed}, 'position', resample_no, draw_no), {n_rows}) AS position")
+    drawn_again = Lookup.of(draws.groupBy(position).agg(F.expr("collect_list(resample_no) AS again")))
+    placed = shuffle_rows(rows, seed).join(drawn_again.join_side, "position", "left")
+    n_draws = "n_draws + coalesce(array_size(again) - array_size(array_remove(again, resample_no)), 0) AS n_draws"
+    counted = _poisson_draws(placed, times, rate, seed).selectExpr("resample_no", *rows.columns, n_draws)
     return counted.withColumn("is_test", F.expr("n_draws = 0"))
 
 
 def random_halves(rows: DataFrame, seed: int = HALVES_SEED) -> DataFrame:
     """Add ``is_check``, which is false for a random ``floor(n / 2)`` of the rows."""
-    return shuffle_rows(rows, seed).selectExpr(*rows.columns, "row_no > n_rows DIV 2 AS is_check")
+    return random_parts(rows, 2, seed).selectExpr(*rows.columns, "part = 0 AS is_check")
 
 
 def split_counts(rows: DataFrame, train: str, test: str, by: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 
-from tallyrank.operators.neighbors import NeighborSearch
+from tallyrank.operators import resampling
+from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.pattern_index import PatternIndex
-from tallyrank.plans import neighbors, vote_data
+from tallyrank.plans import inputs, neighbors, vote_data
+from tallyrank.scratch import checkpoint
 from tests import brute_force as slow
 from tests.comparison import assert_same_rows
 from tests.handmade import write_tables
@@ -42,6 +44,24 @@ def test_ties_at_the_kth_distance_vote_and_the_negative_class_wins_a_draw(spark)
     assert_same_rows(voted.collect(), [("y?n", 3, 0, 2, 0), ("???", 3, 3, 3, 0), ("nn?", 1, 3, 3, 1)])
 
 
+def test_the_radius_grows_from_zero_where_patterns_repeat_a_lot(spark):
+    training = [(0b0, 10**12, 5), (0b1, 1, 2), (0b1111_1111_1111, 0, 4)]
+    search = NeighborSearch.over(spark.createDataFrame(training, "pattern bigint, negatives bigint, positives bigint"))
+    voted = search.classify(spark.createDataFrame([row[:1] for row in training], "pattern bigint"))
+    expected = [(0b0, 0, 10**12, 5), (0b1, 1, 10**12 + 1, 7), (0b1111_1111_1111, 12, 10**12 + 1, 11)]
+    assert_same_rows(voted.select("pattern", "radius", "negative_votes", "positive_votes").collect(), expected)
+
+
+def test_a_shared_search_without_margin_widens_until_it_is_exact(spark, odd_dir):
+    by = ["resample_no"]
+    draws = resampling.bootstrap_splits(inputs.labelled_rows(spark, odd_dir), times=4)
+    counts = checkpoint(resampling.split_counts(draws, "n_draws", "is_test", by))
+    separate = NeighborSearch.over(resampling.training_side(counts, by), by)
+    expected = separate.classify(resampling.held_out_side(counts, by), [5])
+    shared = vote(resampled_balls(counts, by, 5, margin=1).selectExpr("*", "5 AS k"))
+    assert_same_rows(shared.select(*expected.columns).collect(), expected.collect())
+
+
 def test_a_lone_record_has_no_neighbors(spark, tmp_path):
     data_dir = write_tables(tmp_path, vote_records=[(5, "upper", "republican", *"y" * 16)])
     predictions = neighbors.knn_holdout_predictions(spark, data_dir)
@@ -56,8 +76,8 @@ def test_out_of_fold_predictions(spark, odd_dir):
     expected = []
     for member in members:
         voters = slow.neighbors(member, [other for other in members if folds[other.row_id] != folds[member.row_id]])
-        vote = slow.majority(voters), *slow.party_counts(voters)
-        expected.append((member.row_id, folds[member.row_id], member.party, *vote))
+        outcome = slow.majority(voters), *slow.party_counts(voters)
+        expected.append((member.row_id, folds[member.row_id], member.party, *outcome))
     assert_same_rows(neighbors.cross_validate_knn(spark, odd_dir).collect(), expected)
 
 

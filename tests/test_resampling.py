@@ -54,15 +54,24 @@ def test_a_bootstrap_makes_exactly_n_independent_draws(rows):
     assert table.shape == (N, 25)
     assert (table.sum() == N).all()
     assert (table == 0).mean().tolist() == pytest.approx([math.exp(-1)] * 25, abs=SLACK)
+    shares = draws.n_draws.value_counts(normalize=True)
+    assert [shares[k] for k in range(5)] == pytest.approx([1 / math.e / math.factorial(k) for k in range(5)], abs=0.005)
     for a, b in combinations(table, 2):
         assert (table[a] + table[b] == 0).mean() == pytest.approx(math.exp(-2), abs=SLACK)
 
 
+@pytest.mark.parametrize("n", [0, 1, 40])
+def test_a_bootstrap_of_very_few_rows(spark, n):
+    draws = resampling.bootstrap_splits(spark.range(n).toDF("row_id"), times=3)
+    totals = draws.groupBy("resample_no").sum("n_draws").collect()
+    assert dict(totals) == (dict.fromkeys((1, 2, 3), n) if n else {})
+
+
 @pytest.mark.parametrize("draw", [resampling.stratified_folds, resampling.bootstrap_splits, resampling.random_halves])
 def test_draws_do_not_depend_on_partitioning(spark, rows, draw):
     rows = rows.where("row_id < 90000")
     expected = draw(rows).collect()
-    with configured(spark, {"spark.sql.shuffle.partitions": 11}):
+    with configured(spark, {"spark.sql.shuffle.partitions": 17}):
         assert sorted(draw(rows.repartition(3, "pattern")).collect()) == sorted(expected)
 
 

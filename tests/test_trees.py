@@ -14,6 +14,7 @@ from tallyrank.plans import inputs, trees, vote_data
 from tallyrank.settings import TASK_PATTERNS
 from tests import brute_force as slow
 from tests.comparison import assert_same_rows
+from tests.handmade import write_tables
 from tests.sessions import configured
 
 COUNTS = "pattern bigint, negatives bigint, positives bigint"
@@ -87,6 +88,13 @@ def test_holdout_predictions_of_the_stored_tree(spark, odd_dir, members):
     assert_same_rows(trees.tree_holdout_predictions(spark, odd_dir).collect(), expected)
 
 
+def test_a_tree_without_training_rows_is_one_democrat_leaf(spark, tmp_path):
+    data_dir = write_tables(tmp_path, vote_records=[(5, "upper", "republican", *"y" * 16)])
+    assert_same_rows(trees.tree_holdout_predictions(spark, data_dir).collect(), [(5, "republican", "democrat", "")])
+    unused = [(feature, 1, 1, False, 1, 1, False) for feature in FEATURES]
+    assert_same_rows(trees.winnow_features(spark, data_dir).collect(), unused)
+
+
 def test_out_of_fold_predictions(spark, odd_dir, members):
     folds = {row.row_id: row.fold for row in vote_data.stratified_folds(spark, odd_dir).collect()}
     fitted = {fold: slow.fit_tree([m for m in members if folds[m.row_id] != fold]) for fold in range(1, 11)}
