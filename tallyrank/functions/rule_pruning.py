@@ -7,69 +7,73 @@ import numpy as np
 from tallyrank.functions.subtrees import feature_count, feature_rows
 
 # Rules are rated in batches whose bit sets fit the processor's cache.
-_WORDS_PER_BATCH = 1 << 15
+_WORDS_PER_BATCH = 1 << 16
+# Test 2f + b is "feature f is b". Two more stand for a test that all patterns pass and one that all fail.
+_PASSED, _FAILED = -2, -1
 
 
-class _Coverage:
-    """Weighted patterns as one bit set per test, which rates 64 patterns per operation."""
+class _Patterns:
+    """Weighted patterns with the bit set of those ``failing`` each test, which rates 64 patterns per operation."""
 
     def __init__(self, patterns: np.ndarray, weights: np.ndarray):
         self.patterns, self.class_weights = patterns, np.ascontiguousarray(weights.T)
         self.n_features, self.n_words = feature_count(patterns), len(patterns) // 64 + 1
-        on = self._bit_sets(feature_rows(patterns, self.n_features))
-        self.everything = self._bit_sets(np.ones((1, len(patterns)), np.uint8))
-        # Row 2f + b holds the patterns that fail the test "feature f is b". The last row is for no test.
-        self.failing = np.zeros((2 * self.n_features + 1, self.n_words), np.uint64)
-        self.failing[:-1:2], self.failing[1::2] = on, ~on
+        on = feature_rows(patterns, self.n_features)
+        failing = np.zeros((2 * self.n_features + 2, 64 * self.n_words), np.uint8)
+        used = failing[:, : len(patterns)]
+        used[0:_PASSED:2], used[1:_PASSED:2], used[_FAILED] = on, 1 - on, 1
+        self.failing = np.packbits(failing, axis=1).view(np.uint64)
 
-    def _bit_sets(self, rows: np.ndarray) -> np.ndarray:
-        padded = np.pad(rows, ((0, 0), (0, 64 * self.n_words - rows.shape[1])))
-        return np.ascontiguousarray(np.packbits(padded, axis=1)).view(np.uint64)
+    def near_misses(self, masks: np.ndarray, values: np.ndarray, dropped: np.ndarray) -> np.ndarray:
+        """The weight that fails a rule's ``dropped`` test and at most one of its remaining ones.
 
-    def _near_misses(self, masks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of each rule and pattern where the pattern fails at most one of the rule's tests."""
+        It is indexed by class, rule and failed feature, with a last column for failing none.
+        """
+        features = np.arange(self.n_features)
+        tests = np.where((masks[:, None] >> features) & 1, 2 * features + ((values[:, None] >> features) & 1), _PASSED)
         once, twice = np.zeros((2, len(masks), self.n_words), np.uint64)
-        untested = masks.copy()
-        while untested.any():
-            test = untested & -untested
-            untested ^= test
-            feature = np.bitwise_count(test - 1).astype(int)
-            fails = self.failing.take(np.where(test, 2 * feature + (values & test != 0), -1), axis=0)
+        for test in np.sort(tests).T[::-1][: np.bitwise_count(masks).max()]:
+            fails = self.failing.take(test, axis=0)
             twice |= once & fails
             once |= fails
-        near = (self.everything & ~twice).view(np.uint8)
-        octets = np.flatnonzero(near != 0)
-        bits = np.flatnonzero(np.unpackbits(near.ravel()[octets]).view(bool))
-        rule, octet = np.divmod(octets, near.shape[1])
-        return rule[bits >> 3], (8 * octet)[bits >> 3] + (bits & 7)
+        rule, pattern = _members(self.failing.take(dropped, axis=0) & ~twice)
 
-    def of(self, masks: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The weight covered, by class, rule and dropped feature. The last column is for dropping none."""
         n_columns = self.n_features + 1
-        rule, pattern = self._near_misses(masks, values)
         failed = (self.patterns[pattern] ^ values[rule]) & masks[rule]
         slot = rule * n_columns + np.minimum(np.bitwise_count((failed - 1).view(np.uint64)), self.n_features)
         sums = [np.bincount(slot, weights[pattern], len(masks) * n_columns) for weights in self.class_weights]
-        covered = np.reshape(sums, (2, len(masks), n_columns))
-        covered[:, :, :-1] += covered[:, :, -1:]
-        return covered
+        return np.reshape(sums, (2, len(masks), n_columns))
+
+
+def _members(bit_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the position of every set bit. Most bytes are zero, and only the others are unpacked."""
+    octets = bit_sets.view(np.uint8)
+    occupied = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets.ravel()[occupied]).view(bool))
+    row, column = np.divmod(occupied, octets.shape[1])
+    return row[bits >> 3], (8 * column)[bits >> 3] + (bits & 7)
 
 
 def drop_needless_tests(rules: np.ndarray, patterns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simplify rows of ``(mask, value, label)``; return the distinct results and the class weights they cover."""
-    coverage = _Coverage(patterns, weights)
-    batch_size = max(16, _WORDS_PER_BATCH // coverage.n_words)
-    rules, rule_weights = rules.copy(), np.zeros((len(rules), 2))
+    cases, rules = _Patterns(patterns, weights), rules.copy()
+    batch_size = max(16, _WORDS_PER_BATCH // cases.n_words)
+    # A dropped test brings only patterns that failed it within reach, so no pattern is counted twice.
+    misses, dropped = np.zeros((2, len(rules), cases.n_features + 1)), np.full(len(rules), _FAILED)
     pending = np.argsort(np.bitwise_count(rules[:, 0]))
     while len(pending):
         batch, pending = np.split(pending, [batch_size])
         masks, values, labels = rules[batch].T
-        covered = coverage.of(masks, values)
-        rule_weights[batch] = covered[:, :, -1].T
+        misses[:, batch] += cases.near_misses(masks, values, dropped[batch])
+
+        covered = misses[:, batch]
+        covered[:, :, :-1] += covered[:, :, -1:]
         confidence = (covered[labels, np.arange(len(batch))] + 1) / (covered.sum(axis=0) + 2)
-        without = np.where((masks[:, None] >> np.arange(coverage.n_features)) & 1, confidence[:, :-1], -1)
+        without = np.where((masks[:, None] >> np.arange(cases.n_features)) & 1, confidence[:, :-1], -1)
         shrinks = without.max(axis=1) >= confidence[:, -1]
-        rules[batch[shrinks], :2] &= ~(1 << without.argmax(axis=1)[shrinks, None])
-        pending = np.concatenate([pending, batch[shrinks]])
+        batch, feature = batch[shrinks], without.argmax(axis=1)[shrinks]
+        dropped[batch] = 2 * feature + ((values[shrinks] >> feature) & 1)
+        rules[batch, :2] &= ~(1 << feature[:, None])
+        pending = np.concatenate([pending, batch])
     distinct, first = np.unique(rules, axis=0, return_index=True)
-    return distinct, rule_weights[first]
+    return distinct, misses[:, first, -1].T

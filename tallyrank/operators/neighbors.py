@@ -71,8 +71,8 @@ class NeighborSearch:
 
     def _pairs(self, queries: DataFrame) -> DataFrame:
         """Each query with every ``neighbor_pattern`` within its ``radius``, their ``dist2`` and its other columns."""
-        spread = queries.repartition(shuffle_partitions(queries.sparkSession), *self.index.by, "pattern")
-        probes = spread.withColumnRenamed("pattern", "value").selectExpr("*", f"{ALL_FEATURES}L AS mask")
+        probes = queries.selectExpr("*", f"{ALL_FEATURES}L AS mask", "pattern & mask AS value").drop("pattern")
+        probes = probes.repartition(shuffle_partitions(queries.sparkSession), *self.index.by, "value")
         pairs = self.index.near(probes).selectExpr("*", "bit_count(pattern ^ value) AS dist2").drop("mask", "radius")
         return pairs.withColumnRenamed("pattern", "neighbor_pattern").withColumnRenamed("value", "pattern")
 

@@ -48,8 +48,9 @@ def citing_papers(papers: DataFrame) -> DataFrame:
 
 def citation_edges(papers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(citing_id, cited_id)`` row per reference. A record without an id makes no links."""
-    identified = papers.where("paper_id IS NOT NULL")
-    return identified.selectExpr(*keep, "paper_id AS citing_id", "explode(refs) AS cited_id")
+    # A filter before the explode would be pushed below the parsing, and every record would be parsed twice.
+    cited = "explode_outer(IF(paper_id IS NULL, NULL, refs)) AS cited_id"
+    return papers.selectExpr(*keep, "paper_id AS citing_id", cited).where("cited_id IS NOT NULL")
 
 
 def last_per_paper(papers: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:

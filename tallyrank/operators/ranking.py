@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.ordering import highest_first
 from tallyrank.operators.graph import CitationGraph, attach_target_degrees, edge_weights
 from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, PlacedLinks, iterate, placed
+from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
 from tallyrank.scratch import checkpoint, measure
 from tallyrank.sources.versioned import VersionedTable
@@ -71,6 +72,11 @@ def _as_page_ranks(graph: CitationGraph, ranks: DataFrame) -> DataFrame:
     return named.withColumn("page_rank", F.expr("rank / n_papers")).drop("vertex", "rank", "n_papers")
 
 
+def _require_single(graph: CitationGraph) -> None:
+    if graph.by:
+        raise ValueError(f"expected a single graph, not one per {', '.join(graph.by)}")
+
+
 def weighted_pagerank(graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The papers still ranked after ``steps`` steps, with ``page_rank`` and both degrees."""
     with placed(weighted_links(graph), graph.max_out_degree) as links:
@@ -91,19 +97,25 @@ def top_k_ranks(ranks: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFr
 
 
 def last_step_contributions(
-    graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING
-) -> tuple[DataFrame, DataFrame]:
-    """The final ranks, and the ``contribution`` of each ``citing_id`` to each ``paper_id`` in the last step."""
+    graph: CitationGraph, top: int | None = None, steps: int = STEPS, damping: float = DAMPING
+) -> DataFrame:
+    """The ``contribution`` of each ``citing_id`` to each ``paper_id`` in the last step of `weighted_pagerank`.
+
+    With ``top``, only the contributions to that many highest-ranked papers, along with their ``place``.
+    """
+    _require_single(graph)
+    papers = graph.papers
     with placed(weighted_links(graph), graph.max_out_degree) as links:
         before = _run_steps(links, {"rank": damping}, steps - 1)
-        ranks = checkpoint(pagerank_step(links, before, {"rank": damping}))
-        flows = checkpoint(rank_contributions(links, before))
-    papers = graph.papers
-    for end, name in (("target", "paper_id"), ("source", "citing_id")):
-        ids = papers.rows.selectExpr(f"vertex AS {end}", f"paper_id AS {name}")
-        flows = papers.bounding(ids).join_to(flows, [end])
-    scaled = flows.selectExpr("paper_id", "citing_id", f"contribution / {max(papers.n_rows, 1)} AS contribution")
-    return _as_page_ranks(graph, ranks), scaled
+        if top is None:
+            targets = papers.bounding(papers.rows.selectExpr("vertex AS target", "paper_id"))
+        else:
+            ranks = pagerank_step(links, before, {"rank": damping}).selectExpr("*", "vertex AS target")
+            targets = Lookup.of(top_k_ranks(_as_page_ranks(graph, ranks), top).select("target", "paper_id", "place"))
+        flows = checkpoint(targets.join_to(rank_contributions(links, before), ["target"]))
+    sources = papers.bounding(papers.rows.selectExpr("vertex AS source", "paper_id AS citing_id"))
+    named = sources.join_to(flows, ["source"]).drop("source", "target")
+    return named.withColumn("contribution", F.col("contribution") / papers.n_rows)
 
 
 def save_rank_steps(graph: CitationGraph, saved: VersionedTable, steps: int = STEPS, damping: float = DAMPING) -> None:
@@ -177,8 +189,7 @@ def converged_pagerank(
 
 def plain_pagerank(graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Textbook PageRank of one graph: equal link weights, and papers that cite nothing give to all."""
-    if graph.by:
-        raise ValueError("plain PageRank ranks one graph at a time")
+    _require_single(graph)
     pairs = graph.attach(graph.pairs, "cited_id", "vertex AS target")
     pairs = graph.attach(pairs, "citing_id", "vertex AS source", "out_degree")
     shares = pairs.selectExpr("source", "target", "n_links / out_degree AS weight")

@@ -70,7 +70,9 @@ class TrainingSets:
 
     def pack(self, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row of ``cases`` per group, dealt out evenly. The caller has checked the groups against `task_limit`."""
-        n_tasks = max(cases.sparkSession.sparkContext.defaultParallelism, self.n_patterns // TASK_PATTERNS.default)
+        spark = cases.sparkSession
+        per_task = max(min(self.largest_set, TASK_PATTERNS.of(spark)), _PATTERNS_PER_CALL)
+        n_tasks = max(spark.sparkContext.defaultParallelism, self.n_patterns // per_task)
         packed = cases.groupBy(*keys).agg(F.expr("collect_list(struct(pattern, negatives, positives)) AS cases"))
         return packed.repartition(n_tasks)
 

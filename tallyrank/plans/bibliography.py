@@ -34,9 +34,9 @@ def analyze_dump(spark: SparkSession, input_path: str, out_dir: str) -> DataFram
     reports.write_edge_list(links, out_dir)
     graph = CitationGraph.from_links(links)
     reports.write_degree_distribution(in_degree_distribution(graph.papers.rows), out_dir)
-    top = rank_papers(papers, graph)
+    top = checkpoint(rank_papers(papers, graph))
     reports.write_top_papers(top, out_dir)
-    return top
+    return reports.in_rank_order(top)
 
 
 def citation_network_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,8 @@ def citation_network_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's ten most influential papers, straight from the table and without any report files."""
     papers = dump_papers(spark, data_dir)
-    return rank_papers(papers, CitationGraph.from_links(parsing.citation_edges(papers)))
+    graph = CitationGraph.from_links(parsing.citation_edges(papers))
+    return reports.in_rank_order(checkpoint(rank_papers(papers, graph)))
 
 
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:

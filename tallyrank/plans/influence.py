@@ -70,15 +70,13 @@ def rank_dropout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much rank each citing paper passes to each paper that it cites in the last step."""
-    return ranking.last_step_contributions(feed_graph(spark, data_dir))[1]
+    return ranking.last_step_contributions(feed_graph(spark, data_dir)).select("paper_id", "citing_id", "contribution")
 
 
 def top_paper_contributors(spark: SparkSession, data_dir: str, k: int = 10, contributors: int = 5) -> DataFrame:
     """The citing papers that give each of the ``k`` highest-ranked papers most of its rank."""
-    ranks, flows = ranking.last_step_contributions(feed_graph(spark, data_dir))
-    top = ranking.top_k_ranks(ranks, k).selectExpr("paper_id", "place AS paper_place")
-    into_top = flows.join(F.broadcast(top), "paper_id")
-    largest = top_rows(into_top, [highest_first("contribution"), "citing_id"], contributors, ["paper_id"])
+    flows = ranking.last_step_contributions(feed_graph(spark, data_dir), k).withColumnRenamed("place", "paper_place")
+    largest = top_rows(flows, [highest_first("contribution"), "citing_id"], contributors, ["paper_id"])
     return largest.selectExpr("paper_place AS place", "paper_id", "place AS citing_place", "citing_id", "contribution")
 
 

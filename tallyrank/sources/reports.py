@@ -29,12 +29,16 @@ def read_degree_distribution(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.csv(f"{out_dir}/indegreeDist", schema="in_degree bigint, fraction double")
 
 
+def in_rank_order(report: DataFrame) -> DataFrame:
+    """Sort by ``place``. A top paper may have any number of equal records, so they may span several partitions."""
+    return report.withColumn("_origin", F.spark_partition_id()).orderBy("place", "title", "_origin").drop("_origin")
+
+
 def write_top_papers(report: DataFrame, out_dir: str) -> None:
-    """Folder ``topten``: title, in-degree and rank, tab-separated, in one file so that it reads in rank order."""
+    """Folder ``topten``: title, in-degree and rank, tab-separated and in rank order."""
     quoted = F.format_string('"%s"', F.replace("title", F.lit('"'), F.lit('""')))
     title = F.when(F.col("title").rlike(_NEEDS_QUOTES), quoted).otherwise(F.col("title"))
-    ordered = report.repartition(1).sortWithinPartitions("place", "title")
-    ordered.select(F.concat_ws("\t", title, "in_degree", "page_rank")).write.text(f"{out_dir}/topten")
+    in_rank_order(report).select(F.concat_ws("\t", title, "in_degree", "page_rank")).write.text(f"{out_dir}/topten")
 
 
 def read_top_papers(spark: SparkSession, out_dir: str) -> DataFrame:

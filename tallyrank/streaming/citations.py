@@ -13,7 +13,7 @@ from tallyrank.operators.papers import citation_edges, parse_papers, split_entri
 from tallyrank.scratch import new_folder
 from tallyrank.sources.tables import BIB_UPDATES, CITATION_LINKS
 from tallyrank.sources.versioned import KeyedTable, VersionedTable
-from tallyrank.streaming.runner import StreamJob
+from tallyrank.streaming.runner import StreamJob, each_once
 
 
 class LinkLog(StreamJob):
@@ -27,7 +27,7 @@ class LinkLog(StreamJob):
         self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine", records)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.where("NOT withdrawn").select("update_id", "raw_text").dropDuplicates(["update_id"])
+        return each_once(source.where("NOT withdrawn").select("update_id", "raw_text"), "update_id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         papers = parse_papers(split_entries(batch))
@@ -55,7 +55,7 @@ class PaperVersions(StreamJob):
 
         # Each delivery gives a row per record, and after those one row without a version per distinct paper.
         # Counting the latter counts the delivery once, however many records of the paper it holds.
-        deliveries = source.dropDuplicates(["update_id"]).withColumn("records", bibliography.records("raw_text"))
+        deliveries = each_once(source, "update_id").withColumn("records", bibliography.records("raw_text"))
         lists = deliveries.select(
             F.transform("records", bibliography.paper_id).alias("ids"),
             F.transform("records", version).alias("versions"),
@@ -82,7 +82,7 @@ class CitationCounts(StreamJob):
         self._histogram = VersionedTable(spark, f"{out_dir}/histogram", histogram)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return degrees(valid_links(source).drop("reported_at").dropDuplicates(["notice_id"])).drop("out_degree")
+        return degrees(each_once(valid_links(source).drop("reported_at"), "notice_id")).drop("out_degree")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.in_degrees.upsert(batch, batch_no)
@@ -107,7 +107,7 @@ class DailyTopCited(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         dated = valid_links(source).where("reported_at IS NOT NULL")
         notices = dated.selectExpr("notice_id", "date(reported_at) AS report_day", "cited_id")
-        per_day = notices.dropDuplicates(["notice_id"]).groupBy("report_day", "cited_id")
+        per_day = each_once(notices, "notice_id").groupBy("report_day", "cited_id")
         return per_day.agg(F.expr("count(*) AS n_citations"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

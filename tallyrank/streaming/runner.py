@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -92,6 +94,21 @@ def read_arrivals(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
+def each_once(stream: DataFrame, id_column: str) -> DataFrame:
+    """The first row with each id, however late its copies come.
+
+    Streaming deduplication shuffles every row, so each task first drops the copies that it can see
+    itself. Otherwise a row that is sent over and over would flood the task that owns its id.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first)
+
+    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([id_column])
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the options that the session leaves unset, for as long as it takes a query to copy them."""

@@ -24,7 +24,7 @@ from tallyrank.scratch import new_folder
 from tallyrank.sources.tables import NEW_VOTES, PREDICTION_LOG, VOTE_LINES
 from tallyrank.sources.versioned import KeyedTable, VersionedTable
 from tallyrank.sources.vote_files import LINE_END, as_file_lines
-from tallyrank.streaming.runner import StreamJob
+from tallyrank.streaming.runner import StreamJob, each_once
 
 
 class VoteIntake(StreamJob):
@@ -62,7 +62,7 @@ class SheetScoring(StreamJob):
         self._search = NeighborSearch.over(training)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["sheet_id"])
+        return each_once(source, "sheet_id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.quarantine.write(batch.where(~has_valid_votes()), batch_no)
@@ -86,7 +86,7 @@ class ModelQuality(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         scores = source.where(IS_SCORED).withColumn("score_day", F.to_date("scored_at"))
         scores = scores.select("score_id", *self.days.keys, "actual", "predicted")
-        return binary_outcomes(scores.dropDuplicates(["score_id"]), POSITIVE, self.days.keys)
+        return binary_outcomes(each_once(scores, "score_id"), POSITIVE, self.days.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.days.upsert(batch.select("*", *rates("accuracy", "kappa")), batch_no)
