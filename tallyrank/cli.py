@@ -20,7 +20,9 @@ from tallyrank.plans import (
     updates,
     vote_data,
 )
+from tallyrank.plans.saved_models import classify_with_saved_model
 from tallyrank.session import build_session
+from tallyrank.sources.tables import NEW_VOTES
 from tallyrank.sources.versioned import VersionedFolder
 from tallyrank.streaming import citations, votes
 
@@ -70,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_purpose(function), description=_purpose(function))
         command.add_argument("input_path", help="a text file, or a folder of them")
         command.add_argument("out_dir", help="the folder for the results")
+    classify = commands.add_parser("classify", help=_purpose(classify_with_saved_model))
+    classify.add_argument("model_path", help="the model folder that a fitting or tuning job wrote")
+    classify.add_argument("sheets_path", help="vote sheets in Parquet, with the columns of the new_votes table")
+    classify.add_argument("out_dir", help="a new folder for the predictions")
     run = commands.add_parser("run", help="Run one job on a folder of tables and store its result.")
     run.add_argument("job", choices=table_jobs(), metavar="job", help="a name that the list command shows")
     run.add_argument("data_dir", help="the folder of the input tables")
@@ -78,21 +84,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_table_job(name: str, data_dir: str, out_dir: str) -> str:
+    """Store a job's result as the next version in ``result``, and return that version's folder."""
+    spark, job = build_session(), table_jobs()[name]
+    options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+    results = VersionedFolder(spark, f"{out_dir}/result")
+    return results.commit(results.next_version(), job(spark, data_dir, **options).write.parquet)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Missing arguments end in a usage message before Spark is started."""
     arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, job in table_jobs().items():
-            print(f"{name:<32}{_purpose(job)}")
-        return
-
-    spark = build_session()
-    if arguments.command in _FILE_COMMANDS:
-        _FILE_COMMANDS[arguments.command](spark, arguments.input_path, arguments.out_dir).show(truncate=60)
-        return
-
-    job = table_jobs()[arguments.job]
-    options = {"out_dir": arguments.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, arguments.data_dir, **options)
-    results = VersionedFolder(spark, f"{arguments.out_dir}/result")
-    print(results.commit(results.next_version(), result.write.parquet))
+    match arguments.command:
+        case "list":
+            for name, job in table_jobs().items():
+                print(f"{name:<32}{_purpose(job)}")
+        case "run":
+            print(_run_table_job(arguments.job, arguments.data_dir, arguments.out_dir))
+        case "classify":
+            spark = build_session()
+            sheets = spark.read.schema(NEW_VOTES.schema).parquet(arguments.sheets_path)
+            classify_with_saved_model(spark, arguments.model_path, sheets).write.parquet(arguments.out_dir)
+        case command:
+            _FILE_COMMANDS[command](build_session(), arguments.input_path, arguments.out_dir).show(truncate=60)

@@ -18,6 +18,8 @@ from tallyrank.functions.beta import beta_quantile
 
 # Gains, ratios, costs and weights that differ by less than this count as equal.
 TOLERANCE = 1e-9
+# Keeps the logarithm for an empty cell finite; it is multiplied by zero.
+ABOVE_MINUS_ONE = -1 + 2**-53
 
 _NO_SPLIT = -1
 
@@ -96,8 +98,18 @@ def _feature_weights(
     return sums.reshape(n_nodes, 2, n_features)
 
 
-def _x_log_x(x: np.ndarray) -> np.ndarray:
-    return x * np.log2(np.maximum(x, 1e-300))
+def _information(on: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gain and the entropy in bits of splits with these class weights on their two sides.
+
+    Each cell is measured against what independence expects of it, which stays exact when one side is huge.
+    """
+    (a, b), (c, d) = on.T, off.T
+    n_on, n_off, excess = a + b, c + d, a * d - b * c
+    cells = (a, n_on * (a + c)), (b, -n_on * (b + d)), (c, -n_off * (a + c)), (d, n_off * (b + d))
+    gain = sum(cell * np.log1p(np.maximum(excess / margins, ABOVE_MINUS_ONE)) for cell, margins in cells)
+    entropy = n_on * np.log1p(n_off / n_on) + n_off * np.log1p(n_on / n_off)
+    scale = (n_on + n_off) * np.log(2)
+    return gain / scale, entropy / scale
 
 
 def _best_splits(totals: np.ndarray, on: np.ndarray, may_split: np.ndarray, min_cases: float) -> np.ndarray:
@@ -105,18 +117,12 @@ def _best_splits(totals: np.ndarray, on: np.ndarray, may_split: np.ndarray, min_
     n_nodes, size, size_on = len(totals), totals.sum(axis=1), on[:, 0] + on[:, 1]
     least = max(min_cases - TOLERANCE, TOLERANCE)
     node, feature = np.nonzero((size_on > least) & (size_on < np.where(may_split, size - least, 0)[:, None]))
-
-    n, n_on = size[node], size_on[node, feature]
-    split_information = _x_log_x(size)[node] - _x_log_x(n_on) - _x_log_x(n - n_on)
-    information = split_information - _x_log_x(totals).sum(axis=1)[node]
-    for label in (0, 1):
-        cell = on[node, label, feature]
-        information += _x_log_x(cell) + _x_log_x(totals[node, label] - cell)
-    gain = information / n
+    one_side = on[node, :, feature]
+    gain, entropy = _information(one_side, totals[node] - one_side)
 
     useful = gain >= TOLERANCE
     mean_gain = np.bincount(node, gain * useful, n_nodes) / np.maximum(np.bincount(node, useful, n_nodes), 1)
-    ratio = np.where(useful & (gain > mean_gain[node] - TOLERANCE), information / split_information, -1)
+    ratio = np.where(useful & (gain > mean_gain[node] - TOLERANCE), gain / entropy, -1)
     best_ratio = np.zeros(n_nodes)
     np.maximum.at(best_ratio, node, ratio)
     is_best = ratio > best_ratio[node] - TOLERANCE

@@ -24,6 +24,7 @@ from tallyrank.operators.pattern_index import ALL_FEATURES, MAX_FEATURES, Patter
 from tallyrank.scratch import measure
 from tallyrank.settings import shuffle_partitions
 
+# The k of an untuned model.
 NEIGHBORS = 10
 
 
@@ -71,6 +72,8 @@ class NeighborSearch:
 
     def _pairs(self, queries: DataFrame) -> DataFrame:
         """Each query with every ``neighbor_pattern`` within its ``radius``, their ``dist2`` and its other columns."""
+        # Probes are small but slow, so they are spread over all tasks. With a plain alias for the key, Spark
+        # would skip this shuffle after a distinct and then coalesce the few bytes into a single task.
         probes = queries.selectExpr("*", f"{ALL_FEATURES}L AS mask", "pattern & mask AS value").drop("pattern")
         probes = probes.repartition(shuffle_partitions(queries.sparkSession), *self.index.by, "value")
         pairs = self.index.near(probes).selectExpr("*", "bit_count(pattern ^ value) AS dist2").drop("mask", "radius")

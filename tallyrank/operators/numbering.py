@@ -11,7 +11,7 @@ from tallyrank.operators.joins import Lookup
 from tallyrank.scratch import write_table
 from tallyrank.settings import shuffle_partitions
 
-_HISTOGRAM_BITS = 16
+_HISTOGRAM_BITS = 11
 # With this many hash chunks per group, the chunks' sizes can be broadcast for a few dozen groups.
 _MAX_CHUNK_BITS = 14
 
@@ -83,7 +83,7 @@ def random_parts(df: DataFrame, n_parts: int, seed: int, by: Sequence[str] = ())
 def kth_smallest(df: DataFrame, column: str, k: int, low: int, high: int) -> int:
     """The exact ``k``-th smallest integer in ``column``, whose values lie from ``low`` to ``high``, without a sort.
 
-    Each pass counts the values in at most 65,537 ranges and goes on in the one that holds the answer.
+    Each pass counts the values in about 2,000 ranges and goes on in the one that holds the answer.
     """
     while low < high:
         shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)

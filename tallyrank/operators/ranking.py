@@ -22,8 +22,10 @@ from tallyrank.operators.numbering import top_rows
 from tallyrank.scratch import checkpoint, measure
 from tallyrank.sources.versioned import VersionedTable
 
+# The standard ranking: its number of steps and its damping factor.
 STEPS = 10
 DAMPING = 0.85
+
 SAVED_RANKS_SCHEMA = "step_no int, paper_id string, page_rank double"
 
 _TOTAL_WEIGHT = "weight * n_links AS weight"

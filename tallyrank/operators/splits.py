@@ -7,14 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.functions.subtrees import TOLERANCE, TreeOptions
+from tallyrank.functions.subtrees import ABOVE_MINUS_ONE, TOLERANCE, TreeOptions
 from tallyrank.operators.training_sets import never_empty
 
 
-def _x_log_x(*terms: str) -> str:
-    return "(" + " + ".join(f"IF({x} > 0, ({x}) * log2({x}), 0D)" for x in terms) + ")"
-
-
 def _feature_counts(counts: DataFrame, n_features: int, by: Sequence[str]) -> DataFrame:
     """Per group and ``feature``: the class weights and patterns in all, and those with the feature on.
 
@@ -35,6 +31,35 @@ def _feature_counts(counts: DataFrame, n_features: int, by: Sequence[str]) -> Da
     )
 
 
+def _with_information(features: DataFrame) -> DataFrame:
+    """Add the sizes ``n_on`` and ``n_off`` of a feature's sides, its ``gain`` and its own ``entropy``, in bits.
+
+    Each cell is measured against what independence expects of it, which stays exact when one side is huge.
+    """
+    sides = features.selectExpr(
+        "*",
+        "negatives - on_negatives AS off_negatives",
+        "positives - on_positives AS off_positives",
+        "on_negatives + on_positives AS n_on",
+        "off_negatives + off_positives AS n_off",
+        "double(on_negatives) * off_positives - double(on_positives) * off_negatives AS excess",
+    )
+    cells = (("on", "negatives", 1), ("on", "positives", -1), ("off", "negatives", -1), ("off", "positives", 1))
+    gain = " + ".join(
+        f"{side}_{name} * log1p(greatest({sign} * excess / n_{side} / {name}, {ABOVE_MINUS_ONE}D))"
+        for side, name, sign in cells
+    )
+    entropy, scale = "n_on * log1p(n_off / n_on) + n_off * log1p(n_on / n_off)", "(n_on + n_off) * ln(2)"
+    measured = sides.selectExpr(
+        *features.columns,
+        "n_on",
+        "n_off",
+        f"IF(excess = 0, 0D, ({gain}) / ({scale})) AS gain",
+        f"IF(least(n_on, n_off) > 0, ({entropy}) / ({scale}), NULL) AS entropy",
+    )
+    return measured.withColumn("gain", F.expr(f"IF(gain >= {TOLERANCE}, gain, 0D)"))
+
+
 def split_scores(
     counts: DataFrame, n_features: int, by: Sequence[str] = (), min_cases: float = TreeOptions.min_cases
 ) -> DataFrame:
@@ -43,21 +68,14 @@ def split_scores(
     A candidate has positive gain and ``min_cases`` on both sides. Among the candidates of at least
     average gain, the highest ratio is chosen, and then the earliest feature.
     """
-    sized = _feature_counts(never_empty(counts, by), n_features, by).selectExpr(
-        "*", "negatives + positives AS n", "on_negatives + on_positives AS n_on"
-    )
-    split_information = f"({_x_log_x('n')} - {_x_log_x('n_on', 'n - n_on')})"
-    cells = _x_log_x("on_negatives", "on_positives", "negatives - on_negatives", "positives - on_positives")
-    gain = f"try_divide({split_information} - {_x_log_x('negatives', 'positives')} + {cells}, n)"
+    scored = _with_information(_feature_counts(never_empty(counts, by), n_features, by))
     group = f"OVER (PARTITION BY {', '.join(by)})" if by else "OVER ()"
-    scored = sized.selectExpr("*", f"{gain} AS raw_gain", f"try_divide({split_information}, n) AS entropy")
     for column in (
-        f"IF(raw_gain >= {TOLERANCE}, raw_gain, 0D) AS gain",
-        "IF(on_patterns IN (0, patterns), NULL, try_divide(gain, entropy)) AS gain_ratio",
-        f"IF(gain > 0 AND least(n_on, n - n_on) > {min_cases - TOLERANCE}D, gain, NULL) AS candidate_gain",
+        "gain / entropy AS gain_ratio",
+        f"IF(gain > 0 AND least(n_on, n_off) > {min_cases - TOLERANCE}D, gain, NULL) AS candidate_gain",
         f"IF(candidate_gain > avg(candidate_gain) {group} - {TOLERANCE}, gain_ratio, NULL) AS eligible_ratio",
         f"IF(eligible_ratio > max(eligible_ratio) {group} - {TOLERANCE}, feature, NULL) AS best_feature",
         f"feature <=> min(best_feature) {group} AS is_chosen",
     ):
         scored = scored.selectExpr("*", column)
-    return scored.drop("raw_gain", "entropy", "candidate_gain", "eligible_ratio", "best_feature")
+    return scored.drop("candidate_gain", "eligible_ratio", "best_feature")

@@ -15,6 +15,7 @@ from tallyrank.functions.subtrees import TOLERANCE
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
 from tallyrank.scratch import measure, write_table
+from tallyrank.settings import shuffle_partitions
 
 
 def _required_bits(features: Sequence[str], test: str, bit: int) -> str:
@@ -57,6 +58,11 @@ def voting_nodes(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return _as_conditions(voting.withColumnRenamed("leaf_party", "party"))
 
 
+def _match(conditions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Join conditions with the patterns that pass them. A model table is small, but the work that it causes is not."""
+    return PatternIndex.build(patterns).matches(conditions.repartition(shuffle_partitions(patterns.sparkSession)))
+
+
 def _elect(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of ``party``, ``total`` and ``n_votes``, the party with the largest total; the smaller wins a tie."""
     best = F.max("total").over(Window.partitionBy(*by))
@@ -67,7 +73,7 @@ def _elect(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def tree_predictions(nodes: DataFrame, patterns: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per distinct pattern and model, the party to which the reached nodes give the most trial weight."""
-    reached = PatternIndex.build(patterns).matches(voting_nodes(nodes, features))
+    reached = _match(voting_nodes(nodes, features), patterns)
     totals = reached.groupBy("pattern", "model_name", "party").agg(
         F.expr("sum(trial_weight) AS total"), F.expr("count(*) AS n_votes")
     )
@@ -86,7 +92,7 @@ def rule_predictions(rules: DataFrame, patterns: DataFrame, features: Sequence[s
     )
     voters = _as_conditions(rules.selectExpr("model_name", "party", "confidence", *required))
     abstainers = rules.select("model_name").distinct().selectExpr("*", "0L AS mask", "0L AS value")
-    matched = PatternIndex.build(patterns).matches(voters.unionByName(abstainers, allowMissingColumns=True))
+    matched = _match(voters.unionByName(abstainers, allowMissingColumns=True), patterns)
     tallies = matched.groupBy("pattern", "model_name", "party").agg(
         F.expr("count_if(mask <> 0) AS n_votes"),
         F.expr("sum(confidence) FILTER (WHERE mask <> 0) AS by_match"),
@@ -104,7 +110,7 @@ def prefix_hits(nodes: DataFrame, counts: DataFrame, features: Sequence[str], cl
     """
     voters = voting_nodes(nodes, features)
     parties = Lookup.of(voters.groupBy("model_name").agg(F.expr("collect_set(party) AS parties")))
-    reached = PatternIndex.build(counts).matches(parties.join_to(voters, ["model_name"]))
+    reached = _match(parties.join_to(voters, ["model_name"]), counts)
     case = ["model_name", "pattern", "negatives", "positives"]
     ballots = reached.selectExpr(*case, "trial_no", "trial_weight", "party AS choice", "explode(parties) AS party")
     per_case = f"PARTITION BY {', '.join(case)}"

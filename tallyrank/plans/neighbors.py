@@ -26,6 +26,7 @@ from tallyrank.scratch import checkpoint, measure
 from tallyrank.sources.grids import grid
 from tallyrank.sources.tables import NEW_VOTES
 
+# The numbers of neighbours that a default search tries.
 DEFAULT_KS = (5, 7, 9)
 
 # The quick accuracy estimate misses the truth by more than this margin with at most this probability.

@@ -37,6 +37,7 @@ def local_session(cores: int, memory: str = "12g", options: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(options={**local, **(options or {})})

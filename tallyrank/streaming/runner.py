@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyrank.scratch import checkpoint
+from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.tables import Table
 from tallyrank.sources.versioned import VersionedFolder
 
@@ -72,7 +73,7 @@ class StreamJob(ABC):
         """Copy ``rows`` to files in the job's ``inbox``, unless an earlier run has, and catch up on those."""
 
         def write(folder: str) -> None:
-            files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / BACKFILL_BATCHES)
+            files_per_batch = math.ceil(shuffle_partitions(self.spark) / BACKFILL_BATCHES)
             rows.repartition(files_per_batch * BACKFILL_BATCHES).write.save(folder, file_format, **options)
 
         inbox = VersionedFolder(self.spark, f"{self.out_dir}/inbox").commit(0, write)

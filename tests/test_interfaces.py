@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from tallyrank import cli
 from tallyrank.functions.votes import FEATURES, PARTIES
 from tallyrank.ml import GainRatioTreeClassifier, NearestNeighborClassifier
+from tallyrank.plans import inputs, studies, trees
 from tests import brute_force as slow
 from tests.handmade import SIX_PAPERS
 
@@ -39,6 +40,23 @@ def test_the_run_command_stores_the_result_and_side_outputs(spark, odd_dir, tmp_
     assert report.n_without_id == spark.read.parquet(str(tmp_path / "quarantine")).count()
 
 
+@pytest.mark.parametrize("kind", ["tree", "ensemble", "knn"])
+def test_the_classify_command_applies_any_saved_model(spark, odd_dir, tmp_path, kind):
+    members, sheets = slow.usable_members(odd_dir), slow.valid_sheets(odd_dir)
+    if kind == "tree":
+        trees.tree_holdout_predictions(spark, odd_dir, str(tmp_path))
+        expected = map(slow.fit_tree(slow.holdout(members)[0]).predict, sheets)
+    elif kind == "ensemble":
+        studies.tune(inputs.labelled_rows(spark, odd_dir), "tree", studies.CV, str(tmp_path))
+        expected = map(slow.fit_tree(members).predict, sheets)
+    else:
+        studies.tune(inputs.labelled_rows(spark, odd_dir), "knn", studies.HOLDOUT, str(tmp_path))
+        expected = (slow.majority(slow.neighbors(sheet, members)) for sheet in sheets)
+    cli.main(["classify", str(tmp_path / "model"), f"{odd_dir}/new_votes.parquet", str(tmp_path / "out")])
+    predictions = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert dict(predictions) == {sheet.row_id: party for sheet, party in zip(sheets, expected)}
+
+
 def _frame(spark, members):
     rows = [(member.row_id, PARTIES.index(member.party), *map(member.value, FEATURES)) for member in members]
     return spark.createDataFrame(rows, ["row_id", "label", *FEATURES])

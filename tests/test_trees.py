@@ -9,6 +9,7 @@ from tallyrank.functions.subtrees import TreeOptions
 from tallyrank.functions.votes import FEATURES, path_text
 from tallyrank.operators import boosting
 from tallyrank.operators.encoding import pattern_counts
+from tallyrank.operators.splits import split_scores
 from tallyrank.operators.trees import fit_trees
 from tallyrank.plans import inputs, trees, vote_data
 from tallyrank.settings import TASK_PATTERNS
@@ -81,6 +82,13 @@ def test_large_nodes_without_a_useful_split_are_leaves(spark, as_if_huge):
     assert_same_rows(nodes.collect(), expected)
 
 
+def test_mirrored_features_still_tie_next_to_a_huge_pattern(spark):
+    counts = spark.createDataFrame([(0b01, 987_654_321, 0), (0b10, 0, 3)], COUNTS)
+    scores = split_scores(counts, 2).select("feature", "gain_ratio", "is_chosen")
+    assert_same_rows(scores.collect(), [(0, 1.0, True), (1, 1.0, False)])
+    assert fit_trees(counts).where("mask = 0").first().split == 0
+
+
 def test_holdout_predictions_of_the_stored_tree(spark, odd_dir, members):
     training, tests = slow.holdout(members)
     tree = slow.fit_tree(training)
