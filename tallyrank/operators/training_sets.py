@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.subtrees import Cases
 from tallyrank.operators.joins import Lookup
-from tallyrank.scratch import checkpoint
+from tallyrank.scratch import checkpoint, write_table
 from tallyrank.settings import TASK_PATTERNS
 
 # Small groups are grown together up to about this many patterns, which spreads the cost of each array call.
@@ -34,28 +34,29 @@ class TrainingSets:
     sizes: Lookup
     by: tuple[str, ...]
     n_patterns: int
+    smallest_set: int
     largest_set: int
     n_features: int
 
     @classmethod
-    def of(
-        cls,
-        counts: DataFrame,
-        by: Sequence[str] = (),
-        trial_no: int = 1,
-        store: Callable[[DataFrame], DataFrame] = checkpoint,
-    ) -> TrainingSets:
+    def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> TrainingSets:
         """One set per group of ``counts``, which hold each pattern once. Patterns without weight play no part."""
         weights = ("double(negatives) AS negatives", "double(positives) AS positives")
-        cases = store(never_empty(counts, by).selectExpr(*by, f"{trial_no} AS trial_no", "pattern", *weights))
+        cases = checkpoint(never_empty(counts, by).selectExpr(*by, "1 AS trial_no", "pattern", *weights))
         sizes = Lookup.of(
             cases.groupBy(*by, "trial_no").agg(F.expr("count(*) AS patterns"), F.expr("max(pattern) AS highest")),
-            total="sum(patterns)",
-            largest="max(patterns)",
-            highest="max(highest)",
+            n_patterns="sum(patterns)",
+            smallest_set="min(patterns)",
+            largest_set="max(patterns)",
+            n_features="length(bin(max(highest)))",
         )
-        total, largest, highest = (sizes.measured[name] or 0 for name in ("total", "largest", "highest"))
-        return cls(cases, sizes, tuple(by), total, largest, highest.bit_length())
+        return cls(cases, sizes, tuple(by), **{name: value or 0 for name, value in sizes.measured.items()})
+
+    def next_trial(self, reweighted: DataFrame) -> TrainingSets:
+        """The sets that go on to the next trial, from their cases with new weights. The sizes still bound them."""
+        cases = write_table(reweighted.withColumn("trial_no", F.expr("trial_no + 1")).select(*self.cases.columns))
+        sizes = self.sizes.bounding(self.sizes.rows.withColumn("trial_no", F.expr("trial_no + 1")))
+        return replace(self, cases=cases, sizes=sizes)
 
     @property
     def keys(self) -> list[str]:

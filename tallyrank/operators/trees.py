@@ -84,12 +84,15 @@ def _split_large_nodes(
         "patterns": F.expr("IF(getbit(pattern, split) = 1, on_patterns, off_patterns)"),
     }
     levels, settled = [], []
-    cases = sets.sizes.join_to(cases, sets.keys)
+    if sets.smallest_set > limit:
+        cases = cases.withColumn("patterns", F.lit(sets.smallest_set))
+    else:
+        cases = sets.sizes.join_to(cases, sets.keys)
     while True:
         settled.append(cases.where(f"patterns <= {limit}").select(*columns))
         large = cases.where(f"patterns > {limit}").select(*columns)
         splits = _choose_splits(large, node, sets.n_features, options)
-        splits = Lookup.of(splits, largest_child="max(greatest(on_patterns, off_patterns))")
+        splits = Lookup.of(splits, largest_child="coalesce(max(greatest(on_patterns, off_patterns)), 0)")
         levels.append(splits.rows.drop("on_patterns", "off_patterns"))
         routes = splits.bounding(splits.rows.select(*node, "split", "on_patterns", "off_patterns"))
         cases = routes.join_to(large, node).withColumns(descend).select(*columns, "patterns")

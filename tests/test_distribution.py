@@ -1,17 +1,21 @@
 """How the work is spread: measured broadcasts, sliced hot keys, chunked numbering and the shared folder."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from tallyrank import scratch, settings
+from tallyrank.functions.subtrees import grow_subtrees
 from tallyrank.operators import ranking
 from tallyrank.operators.iteration import placed
 from tallyrank.operators.joins import Lookup, Salting
 from tallyrank.operators.numbering import kth_smallest, number_rows
-from tallyrank.plans import inputs, link_feed
+from tallyrank.plans import influence, influence_sql, inputs, link_feed
 from tallyrank.sources.vote_files import read_categorical_csv
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.sessions import configured
 
 
@@ -88,3 +92,20 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch.new_folder(named, "ranks").startswith("hdfs:///shared/ranks-")
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['tallyrank'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(grow_subtrees), check=True, timeout=120)
+
+
+def test_ranking_survives_the_loss_of_its_cached_links(spark, odd_dir, monkeypatch):
+    def checkpoint_and_lose_cache(df):
+        stored = scratch.checkpoint(df)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return stored
+
+    monkeypatch.setattr("tallyrank.operators.iteration.checkpoint", checkpoint_and_lose_cache)
+    with configured(spark, {settings.HOT_KEY_ROWS.key: 5}):
+        assert_matches_sql(influence.weighted_pagerank(spark, odd_dir), influence_sql.WEIGHTED_PAGERANK, odd_dir)
