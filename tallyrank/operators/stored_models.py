@@ -66,7 +66,7 @@ def _match(conditions: DataFrame, patterns: DataFrame) -> DataFrame:
 def _elect(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of ``party``, ``total`` and ``n_votes``, the party with the largest total; the smaller wins a tie."""
     best = F.max("total").over(Window.partitionBy(*by))
-    contenders = totals.withColumn("contender", F.when(best - F.col("total") <= TOLERANCE, F.struct("party", "total")))
+    contenders = totals.withColumn("contender", F.when(F.col("total") >= best - TOLERANCE, F.struct("party", "total")))
     elected = contenders.groupBy(*by).agg(F.expr("min(contender) AS winner"), F.expr("int(sum(n_votes)) AS n_votes"))
     return elected.selectExpr(*by, "winner.party AS predicted", "winner.total AS winning_weight", "n_votes")
 

@@ -11,7 +11,8 @@ from tests.sessions import configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, "6g", {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = local_session(4, "6g", {"spark.sql.warehouse.dir": warehouse, "spark.sql.shuffle.partitions": "2"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -43,6 +44,7 @@ def as_if_huge(spark):
         settings.HOT_KEY_ROWS.key: 5,
         settings.TASK_PATTERNS.key: 60,
         settings.BLOCK_PATTERNS.key: 20,
+        "spark.sql.shuffle.partitions": 4,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
