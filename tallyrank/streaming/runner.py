@@ -18,7 +18,9 @@ from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.tables import Table
 from tallyrank.sources.versioned import VersionedFolder
 
+# A backfill takes at least this many batches, and more if a stop would otherwise lose too much work.
 BACKFILL_BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 # State grows with the ids seen, so it lives on disk and each batch uploads only its changes.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -80,7 +82,8 @@ class StreamJob(ABC):
         self._catch_up_in_batches(inbox, rows.schema, file_format, **options)
 
     def _catch_up_in_batches(self, path: str, schema: StructType, file_format: str, **options: str) -> None:
-        per_batch = max(1, len(self.spark.read.load(path, file_format, schema).inputFiles()) // BACKFILL_BATCHES)
+        n_files = len(self.spark.read.load(path, file_format, schema).inputFiles())
+        per_batch = min(max(n_files // BACKFILL_BATCHES, 1), _MAX_FILES_PER_BATCH)
         self.catch_up(read_arrivals(self.spark, path, schema, file_format, maxFilesPerTrigger=per_batch, **options))
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
