@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import TrainValidationSplit
 
 from tallyrank import cli
 from tallyrank.functions.votes import FEATURES, PARTIES
 from tallyrank.ml import GainRatioTreeClassifier, NearestNeighborClassifier
-from tallyrank.plans import inputs, studies, trees
+from tallyrank.plans import inputs, studies, trees, vote_data
 from tests import brute_force as slow
 from tests.handmade import SIX_PAPERS
 
@@ -77,6 +79,21 @@ def test_estimators_fit_save_load_and_predict(spark, odd_dir, tmp_path, learner)
     assert [PARTIES[int(row.prediction)] for row in scored.orderBy("row_id").collect()] == expected
 
 
+def test_a_spark_validator_tunes_boosted_trees_and_rules_on_feature_arrays(spark, sample_dir):
+    records = vote_data.vote_feature_arrays(spark, sample_dir).selectExpr("*", "double(party = 'republican') AS label")
+    boosted = GainRatioTreeClassifier(trials=3)
+    tuned = TrainValidationSplit(
+        estimator=boosted,
+        estimatorParamMaps=[{boosted.rules: False}, {boosted.rules: True}],
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        seed=1,
+        collectSubModels=True,
+    ).fit(records)
+    assert min(tuned.validationMetrics) > 0.75
+    kinds = [set(model.table.select("model_kind", "trial_no").collect()) for model in tuned.subModels]
+    assert kinds == [{(kind, trial_no) for trial_no in (1, 2, 3)} for kind in ("tree", "rules")]
+
+
 @pytest.mark.parametrize("features", ["array(1, NULL)", "array(1, 2)", "array_repeat(1, 64)"])
 def test_features_that_are_not_bits_are_rejected(spark, features):
     with pytest.raises(Exception, match="must be 0 or 1|at most 63"):
