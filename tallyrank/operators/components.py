@@ -25,35 +25,44 @@ def _choose_leaders(edges: DataFrame, largest_degree: int, seed: int) -> Lookup:
         return Lookup.of(iterate(spread, themselves, STEPS_PER_CHECKPOINT))
 
 
-def _follow(leaders: Lookup, df: DataFrame, column: str) -> DataFrame:
-    """Replace the vertices in ``column`` by their leaders, where they have one."""
-    joined = leaders.bounding(leaders.rows.toDF(column, "_leader")).join_to(df, [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*df.columns)
+def _follow(leaders: Lookup, stored: DataFrame, *columns: str) -> DataFrame:
+    """Replace the vertices in ``columns`` by their leaders, where they have one."""
+    df = stored
+    for column in columns:
+        renamed = leaders.bounding(leaders.rows.toDF(column, "_leader"))
+        joined = renamed.join_to(df, [column], "left", stored.groupBy(column).count())
+        df = joined.withColumn(column, F.coalesce("_leader", column)).select(*stored.columns)
+    return df
 
 
-def connected_components(graph: CitationGraph) -> DataFrame:
-    """Each paper's ``component_id``, the smallest id linked to it by any chain, and ``component_size``.
+def component_roots(vertices: DataFrame, edges: DataFrame, largest_degree: int) -> DataFrame:
+    """Replace the vertex number in ``root`` by one that stands for its whole component.
 
-    Every pass merges each vertex into a nearby leader under a fresh random order. That removes a
-    constant share of the vertices whatever the graph's shape, so even a long chain takes
-    logarithmically many passes, each on a smaller table (Boegeholz et al. 2020).
+    ``edges`` link the vertices ``a`` and ``b``, none more than ``largest_degree`` times. Both tables
+    should be stored. Every pass merges each vertex into a nearby leader under a fresh random order.
+    That removes a constant share of the vertices whatever the graph's shape, so even a long chain
+    takes logarithmically many passes, each on a smaller table (Boegeholz et al. 2020).
     """
-    edges = graph.attach(graph.attach(graph.pairs, "citing_id", "vertex AS a"), "cited_id", "vertex AS b")
-    edges, largest_degree = checkpoint(edges.select("a", "b")), graph.max_in_degree + graph.max_out_degree
     merges: list[Lookup] = []
     while largest_degree:
-        leaders = _choose_leaders(edges, largest_degree, seed=len(merges))
-        merges.append(leaders)
-        between = _follow(leaders, _follow(leaders, edges, "a"), "b").where("a <> b")
+        merges.append(_choose_leaders(edges, largest_degree, seed=len(merges)))
+        between = _follow(merges[-1], edges, "a", "b").where("a <> b")
         distinct = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, seen = measure(distinct, write_table, n_edges="count(*)")
         largest_degree = seen["n_edges"]
+    if not merges:
+        return vertices
+    roots = merges.pop()
+    for earlier in reversed(merges):
+        roots = earlier.bounding(_follow(roots, earlier.rows, "leader"))
+    return checkpoint(_follow(roots, vertices, "root"))
+
 
+def connected_components(graph: CitationGraph) -> DataFrame:
+    """Each paper's ``component_id``, the smallest id linked to it by any chain, and ``component_size``."""
+    edges = graph.attach(graph.attach(graph.pairs, "citing_id", "vertex AS a"), "cited_id", "vertex AS b")
     papers = graph.papers.rows.selectExpr(*graph.by, "paper_id", "vertex AS root")
-    if merges:
-        roots = merges.pop()
-        for earlier in reversed(merges):
-            roots = earlier.bounding(_follow(roots, earlier.rows, "leader"))
-        papers = checkpoint(_follow(roots, papers, "root"))
+    papers = component_roots(papers, checkpoint(edges.select("a", "b")), graph.max_in_degree + graph.max_out_degree)
     sizes = papers.groupBy("root").agg(F.expr("min(paper_id) AS component_id"), F.expr("count(*) AS component_size"))
-    return graph.papers.bounding(sizes).join_to(papers, ["root"]).drop("root")
+    counts = papers.groupBy("root").count()
+    return graph.papers.bounding(sizes).join_to(papers, ["root"], key_counts=counts).drop("root")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tallyrank.scratch import checkpoint, measure
+from tallyrank.scratch import Store, checkpoint, measure
 from tallyrank.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the rows.
@@ -56,6 +56,14 @@ class Salting:
         return keyed.join(F.broadcast(self.hot_keys), "_key", "left").fillna({"_slices": 1})
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], key_counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that slices the hot keys of ``facts``, whose ``count`` of rows ``key_counts`` bounds."""
+    salting = Salting.from_counts(key_counts, on)
+    return salting.scatter(facts).join(salting.replicate(table).hint("merge"), salting.keys, how).drop("_salt")
+
+
 def _size_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that ``value`` takes in a row."""
     if isinstance(data_type, StructType):
@@ -81,7 +89,7 @@ class Lookup:
     measured: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str) -> Lookup:
+    def of(cls, df: DataFrame, store: Store = checkpoint, **aggregates: str) -> Lookup:
         """Store and measure ``df``. Further SQL ``aggregates`` end up in ``measured``."""
         size = f"coalesce(sum({_size_sql('', df.schema)}), 0)"
         rows, seen = measure(df, store, _rows="count(*)", _bytes=size, **aggregates)
@@ -111,5 +119,4 @@ class Lookup:
         """
         if self.is_small:
             return facts.join(self.join_side, list(on), how)
-        salting = Salting.from_counts(facts.groupBy(*on).count() if key_counts is None else key_counts, on)
-        return salting.scatter(facts).join(salting.replicate(self.rows).hint("merge"), salting.keys, how).drop("_salt")
+        return salted_join(facts, self.rows, on, facts.groupBy(*on).count() if key_counts is None else key_counts, how)

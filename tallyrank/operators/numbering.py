@@ -46,6 +46,18 @@ def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     return number_chunked_rows(ordered.withColumn("_chunk", F.spark_partition_id()), ["_chunk"], by)
 
 
+def running_offsets(df: DataFrame, order: Sequence[str], size: str) -> DataFrame:
+    """Add ``start``, the sum of the ``size`` column over all rows that come earlier in ``order``.
+
+    ``df`` is read twice, to choose the ranges and to fill them, so it should be stored.
+    """
+    rows = write_table(df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
+    chunks = chunk_offsets(rows.groupBy("_chunk").agg(F.sum(size).alias("_size")), ["_chunk"])
+    so_far = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.col("_before") + F.sum(size).over(so_far) - F.col(size)
+    return rows.join(Lookup.of(chunks).join_side, "_chunk").select(*df.columns, start.alias("start"))
+
+
 def _in_random_chunks(df: DataFrame, seed: int, by: Sequence[str]) -> DataFrame:
     """Add a random ``_draw`` and the `chunk_offsets` of its leading bits, which cut each group into even chunks."""
     chunk_bits = min((16 * shuffle_partitions(df.sparkSession)).bit_length(), _MAX_CHUNK_BITS)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.session import session_defaults
+
+# Computes a DataFrame, keeps its rows and returns them without their lineage.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -48,9 +54,23 @@ def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def measure(
-    df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str
-) -> tuple[DataFrame, dict[str, Any]]:
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Store the steps of one job as tables in a new folder, which is removed when the block ends.
+
+    A stored step no longer needs its shuffle files, so Spark is told to drop them. The disks then
+    hold one step's shuffles at a time. Results must be stored elsewhere before the block ends.
+    """
+    folder = new_folder(spark, "work")
+    try:
+        with session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda df: write_table(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def measure(df: DataFrame, store: Store = checkpoint, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Store ``df`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
     stored = store(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))

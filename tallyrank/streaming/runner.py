@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyrank.scratch import checkpoint
+from tallyrank.session import session_defaults
 from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.tables import Table
 from tallyrank.sources.versioned import VersionedFolder
@@ -56,7 +56,7 @@ class StreamJob(ABC):
         """Follow ``source``; ``trigger`` is passed on to `DataStreamWriter.trigger`."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.out_dir}/progress")
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with session_defaults(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> None:
@@ -111,16 +111,3 @@ def each_once(stream: DataFrame, id_column: str) -> DataFrame:
             yield batch.take(first)
 
     return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([id_column])
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the options that the session leaves unset, for as long as it takes a query to copy them."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
