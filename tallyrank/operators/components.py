@@ -64,5 +64,4 @@ def connected_components(graph: CitationGraph) -> DataFrame:
     papers = graph.papers.rows.selectExpr(*graph.by, "paper_id", "vertex AS root")
     papers = component_roots(papers, checkpoint(edges.select("a", "b")), graph.max_in_degree + graph.max_out_degree)
     sizes = papers.groupBy("root").agg(F.expr("min(paper_id) AS component_id"), F.expr("count(*) AS component_size"))
-    counts = papers.groupBy("root").count()
-    return graph.papers.bounding(sizes).join_to(papers, ["root"], key_counts=counts).drop("root")
+    return graph.papers.bounding(sizes).join_to_stored(papers, ["root"]).drop("root")

@@ -114,9 +114,15 @@ class Lookup:
     ) -> DataFrame:
         """``facts.join(rows, on, how)``, for ``how`` inner or left.
 
-        To find the hot keys, a shuffle join first counts those of ``facts``, unless ``key_counts``
-        already has the ``on`` columns with an upper bound of each key's ``count``.
+        A shuffle join has to know the hot keys. Unless ``key_counts`` has the ``on`` columns with an
+        upper bound of each key's ``count``, the facts are stored and counted, and so computed once.
         """
         if self.is_small:
             return facts.join(self.join_side, list(on), how)
-        return salted_join(facts, self.rows, on, facts.groupBy(*on).count() if key_counts is None else key_counts, how)
+        if key_counts is None:
+            return self.join_to_stored(checkpoint(facts), on, how)
+        return salted_join(facts, self.rows, on, key_counts, how)
+
+    def join_to_stored(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`join_to` for facts that are stored already, so that counting their keys is a mere scan."""
+        return self.join_to(facts, on, how, None if self.is_small else facts.groupBy(*on).count())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.joins import Lookup
 from tallyrank.scratch import write_table
-from tallyrank.settings import shuffle_partitions
+from tallyrank.settings import HOT_KEY_ROWS, shuffle_partitions
 
 _HISTOGRAM_BITS = 11
 # With this many hash chunks per group, the chunks' sizes can be broadcast for a few dozen groups.
@@ -58,6 +58,18 @@ def running_offsets(df: DataFrame, order: Sequence[str], size: str) -> DataFrame
     return rows.join(Lookup.of(chunks).join_side, "_chunk").select(*df.columns, start.alias("start"))
 
 
+def repeat_rows(df: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, from 1 to ``most``, with a ``copy_no`` from 0.
+
+    The copies of a much-repeated row are made in slices, by many tasks.
+    """
+    size = HOT_KEY_ROWS.of(df.sparkSession)
+    slices = df.selectExpr("*", f"explode(sequence(0L, {times} - 1, {size})) AS _first")
+    if most > size:
+        slices = slices.repartition(shuffle_partitions(df.sparkSession))
+    return slices.selectExpr(*df.columns, f"explode(sequence(_first, least(_first + {size}, {times}) - 1)) AS copy_no")
+
+
 def _in_random_chunks(df: DataFrame, seed: int, by: Sequence[str]) -> DataFrame:
     """Add a random ``_draw`` and the `chunk_offsets` of its leading bits, which cut each group into even chunks."""
     chunk_bits = min((16 * shuffle_partitions(df.sparkSession)).bit_length(), _MAX_CHUNK_BITS)

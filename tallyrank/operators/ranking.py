@@ -68,7 +68,7 @@ def _as_page_ranks(graph: CitationGraph, ranks: DataFrame) -> DataFrame:
     named = ranks.join(papers.rows, "vertex")
     if graph.by:
         sizes = papers.rows.groupBy(*graph.by).agg(F.expr("count(*) AS n_papers"))
-        named = papers.bounding(sizes).join_to(named, graph.by)
+        named = Lookup.of(sizes).join_to(named, graph.by, key_counts=sizes.withColumnRenamed("n_papers", "count"))
     else:
         named = named.withColumn("n_papers", F.lit(papers.n_rows))
     return named.withColumn("page_rank", F.expr("rank / n_papers")).drop("vertex", "rank", "n_papers")
@@ -116,7 +116,7 @@ def last_step_contributions(
             targets = Lookup.of(top_k_ranks(_as_page_ranks(graph, ranks), top).select("target", "paper_id", "place"))
         flows = checkpoint(targets.join_to(rank_contributions(links, before), ["target"]))
     sources = papers.bounding(papers.rows.selectExpr("vertex AS source", "paper_id AS citing_id"))
-    named = sources.join_to(flows, ["source"]).drop("source", "target")
+    named = sources.join_to_stored(flows, ["source"]).drop("source", "target")
     return named.withColumn("contribution", F.col("contribution") / papers.n_rows)
 
 

@@ -20,7 +20,7 @@ _Predictor = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 def _classify_sheets(sheets: DataFrame, models: DataFrame, predict: _Predictor) -> DataFrame:
     valid = checkpoint(sheet_patterns(sheets))
     predictions = predict(models, valid.select("pattern").distinct(), FEATURES)
-    return Lookup.of(predictions).join_to(valid, ["pattern"]).drop("pattern")
+    return Lookup.of(predictions).join_to_stored(valid, ["pattern"]).drop("pattern")
 
 
 def stored_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

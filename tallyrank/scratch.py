@@ -42,12 +42,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return it as read back.
+def fresh_checkpoint(df: DataFrame) -> DataFrame:
+    """A `checkpoint` for the small tables that a loop derives from its own state and joins back in.
 
-    A checkpoint inherits the size estimate of the plan behind it, and in a loop of self-joins that
-    estimate compounds until planning stalls. A written table starts again from its true size.
+    A plain one inherits the size estimate of the plan behind it, and in such a loop that estimate
+    compounds until planning stalls. This one has none, and unlike a written table Spark clears it itself.
     """
+    spark, stored = df.sparkSession, checkpoint(df)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
+def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return it as read back, with its true size and prunable columns."""
     spark = df.sparkSession
     path = path or new_folder(spark, "table")
     df.write.parquet(path)

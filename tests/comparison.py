@@ -18,7 +18,8 @@ def run_sql(statement, data_dir):
     """The column names and types, and the rows, of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(statement)
         return [(column[0], _spark_type(str(column[1]))) for column in result.description], result.fetchall()
 

@@ -1,4 +1,4 @@
-"""Changing the shared session's configuration for the length of a test."""
+"""Changing the shared session's configuration for the length of a test, and looking at what a query does."""
 
 from contextlib import contextmanager
 
@@ -16,3 +16,16 @@ def configured(spark, options):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df):
+    """Run a query, and count the rows that its file scans let through."""
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.metrics().contains("numFiles"))
