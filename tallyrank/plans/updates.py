@@ -1,10 +1,13 @@
 """Jobs that bring stored papers, citation counts and the top ten up to date with later deliveries.
 
 Each can be run again on the same ``out_dir``, after a failure or when more deliveries have come.
+It then parses only the files that it has not seen.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,51 +16,66 @@ from tallyrank.operators.merging import CitationStore, PaperStore, delivered_ver
 from tallyrank.operators.papers import citation_edges
 from tallyrank.operators.ranking import top_k_ranks, weighted_pagerank
 from tallyrank.scratch import checkpoint, new_folder
+from tallyrank.sources.ledger import FileLedger
 from tallyrank.sources.reports import write_top_papers
 from tallyrank.sources.tables import BIB_DUMP, BIB_UPDATES
-from tallyrank.sources.versioned import VersionedFolder
+from tallyrank.sources.versioned import VersionedFolder, VersionedTable
 
 _DUMP_VERSION = 0
+_RANKED_PAPERS = "paper_id string, title string, in_degree bigint, page_rank double"
 
 
-def _merge_all(store: PaperStore | CitationStore, spark: SparkSession, data_dir: str) -> None:
-    store.merge(dump_versions(BIB_DUMP.read(spark, data_dir)))
-    store.merge(delivered_versions(BIB_UPDATES.read(spark, data_dir)))
+def _merge_new(store: PaperStore | CitationStore, spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    dump, deliveries = (FileLedger(spark, f"{out_dir}/taken/{table.name}", table) for table in (BIB_DUMP, BIB_UPDATES))
+    dump.take_new(data_dir, lambda entries, _: store.merge(dump_versions(entries)))
+    deliveries.take_new(data_dir, lambda updates, _: store.merge(delivered_versions(updates)))
 
 
 def paper_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per paper of the dump, merge the deliveries into it, and return the papers that remain."""
-    store = PaperStore(spark, f"{out_dir or new_folder(spark, 'paper-store')}/papers")
-    _merge_all(store, spark, data_dir)
+    out_dir = out_dir or new_folder(spark, "paper-store")
+    store = PaperStore(spark, f"{out_dir}/papers")
+    _merge_new(store, spark, data_dir, out_dir)
     return store.papers().selectExpr("paper_id", "title", "array_join(refs, ',') AS paper_references", "update_id")
 
 
 def in_degree_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dump's links and citation counts, apply the deliveries, and return the counts that they changed."""
-    store = CitationStore(spark, out_dir or new_folder(spark, "citation-store"))
-    _merge_all(store, spark, data_dir)
+    out_dir = out_dir or new_folder(spark, "citation-store")
+    store = CitationStore(spark, out_dir)
+    _merge_new(store, spark, data_dir, out_dir)
     return store.changed_since(_DUMP_VERSION)
 
 
+def _rank_versions(store: PaperStore, versions: set[int], ranked: VersionedTable) -> None:
+    """Store the ranked papers of each version of the papers, all in the same joins, unless they are stored already."""
+    if missing := sorted(versions - set(ranked.versions(versions))):
+        papers = reduce(DataFrame.union, (store.papers(no).withColumn("version", F.lit(no)) for no in missing))
+        ranks = weighted_pagerank(CitationGraph.from_links(citation_edges(papers, ["version"]), ["version"]))
+        titled = checkpoint(ranks.join(papers.select("version", "paper_id", "title"), ["version", "paper_id"]))
+        for version in missing:
+            ranked.write(titled.where(f"version = {version}"), version)
+
+
 def top_papers_after_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """The top ``k`` after the deliveries, next to where each paper stood before them.
 
-    The report is published as the next version in ``reports``, which takes the place of the one before.
+    Each version of the papers is ranked and reported once. ``reports/CURRENT`` names the latest report.
     """
     out_dir = out_dir or new_folder(spark, "top-after-updates")
     store = PaperStore(spark, f"{out_dir}/papers")
-    _merge_all(store, spark, data_dir)
-    old, new = store.papers(_DUMP_VERSION), store.papers()
-    papers = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))
-    ranks = checkpoint(weighted_pagerank(CitationGraph.from_links(citation_edges(papers, ["is_new"]), ["is_new"])))
-    top = checkpoint(papers.join(F.broadcast(top_k_ranks(ranks, k, ["is_new"])), ["is_new", "paper_id"]).drop("refs"))
-    old_top, new_top = top.where("NOT is_new"), top.where("is_new")
+    _merge_new(store, spark, data_dir, out_dir)
+    (latest,) = store.table.changes.latest()
+    ranked = VersionedTable(spark, f"{out_dir}/ranks", _RANKED_PAPERS)
+    _rank_versions(store, {_DUMP_VERSION, latest}, ranked)
+    old_top, new_top = (checkpoint(top_k_ranks(ranked.read(version), k)) for version in (_DUMP_VERSION, latest))
 
     published = VersionedFolder(spark, f"{out_dir}/reports")
     published.commit(_DUMP_VERSION, lambda folder: write_top_papers(old_top, folder))
-    published.commit(published.next_version(), lambda folder: write_top_papers(new_top, folder))
+    published.commit(latest, lambda folder: write_top_papers(new_top, folder))
+    published.point_to_latest()
 
-    old_ranks = ranks.where("NOT is_new").join(F.broadcast(new_top), "paper_id", "left_semi")
+    old_ranks = ranked.read(_DUMP_VERSION).join(F.broadcast(new_top), "paper_id", "left_semi")
     return (
         new_top.join(F.broadcast(old_top.selectExpr("paper_id", "place AS old_place")), "paper_id", "left")
         .join(F.broadcast(old_ranks.selectExpr("paper_id", "page_rank AS old_rank")), "paper_id", "left")

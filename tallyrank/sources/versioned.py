@@ -1,7 +1,7 @@
 """Stored results that can be added to, and that a stopped job never leaves half changed.
 
 Every write goes to a new folder and counts only once a marker file says that it is finished.
-Nothing is renamed, overwritten or removed, so this is safe on object stores as well.
+No version is ever renamed, overwritten or removed, so this is safe on object stores as well.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,15 @@ from pyspark.sql.types import StructType
 from tallyrank.operators.joins import Lookup
 
 _MARKER = "_FINISHED"
+_POINTER = "CURRENT"
+_KEY_BUCKETS = 16_384
 
 
-def _literally(path: str) -> str:
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs have written the same version."""
+
+
+def literally(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -36,9 +43,12 @@ class VersionedFolder:
     def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
         """The folder of every finished version, oldest first; with ``among``, only of those that it names."""
         prefix = "" if among is None else "{" + ",".join(f"{version:010d}" for version in among) + "}-"
-        markers = self._files.globStatus(self._hadoop_path(f"{_literally(self.path)}/{prefix}*/{_MARKER}")) or []
+        markers = self._files.globStatus(self._hadoop_path(f"{literally(self.path)}/{prefix}*/{_MARKER}")) or []
         folders = sorted(marker.getPath().getParent().toString() for marker in markers)
-        return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+        versions = {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+        if len(versions) < len(folders):
+            raise ConcurrentWriteError(f"{self.path} holds a version twice")
+        return versions
 
     def latest(self, as_of: int | None = None) -> dict[int, str]:
         """Like `versions`, with just the last version up to ``as_of``, if there is one."""
@@ -52,14 +62,22 @@ class VersionedFolder:
         return max(self.versions(), default=-1) + 1
 
     def commit(self, version: int, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill the folder of ``version``, unless that version is finished already."""
+        """Let ``write`` fill the folder of ``version``, unless that is finished. Of two writers, the later fails."""
         folder = self.versions([version]).get(version)
         if folder is None:
             folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
             write(folder)
+            if self.versions([version]):
+                raise ConcurrentWriteError(f"another job has finished version {version} of {self.path}")
             self._files.create(self._hadoop_path(f"{folder}/{_MARKER}")).close()
         return folder
 
+    def point_to_latest(self) -> None:
+        """Write the name of the last version's folder to the file ``CURRENT``, a fixed address for other programs."""
+        (folder,) = self.latest().values()
+        with closing(self._files.create(self._hadoop_path(f"{self.path}/{_POINTER}"))) as pointer:
+            pointer.write(folder.rsplit("/", 1)[1].encode())
+
 
 class VersionedTable(VersionedFolder):
     """Versions in Parquet, read one at a time as snapshots or all together as an append-only log."""
@@ -82,32 +100,45 @@ class VersionedTable(VersionedFolder):
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows of the given version folders."""
-        return self.spark.read.schema(self.schema).parquet(*map(_literally, folders))
+        return self.spark.read.schema(self.schema).parquet(*map(literally, folders))
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
     Readers keep each key's latest row. A full snapshot every ``snapshot_every`` versions bounds
-    the number of change sets that they have to merge.
+    the number of change sets that they have to merge. Rows are stored in the order of a hash bucket
+    of their key, so a read of a few keys skips the row groups and pages of all other buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
         self.keys = list(keys)
-        self.changes = VersionedTable(spark, f"{path}/changes", f"{schema}, _version bigint")
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", f"{schema}, _version bigint")
+        self.changes = VersionedTable(spark, f"{path}/changes", f"{schema}, _version bigint, _bucket int")
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", f"{schema}, _version bigint, _bucket int")
         self._snapshot_every = snapshot_every
+        self._bucket = f"int(pmod(xxhash64({', '.join(keys)}), {_KEY_BUCKETS}))"
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert or replace ``rows``, which hold each key at most once, and return them as stored."""
-        stored = self.changes.write(rows.withColumn("_version", F.expr(f"{version}L")), version)
+        stored = self.changes.write(self._in_buckets(rows.withColumn("_version", F.expr(f"{version}L"))), version)
         if (version + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self._latest_rows(version, None), version)
-        return stored.drop("_version")
+            self._snapshots.write(self._in_buckets(self._latest_rows(version, None)), version)
+        return stored.drop("_version", "_bucket")
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table after version ``as_of``; with ``matching``, only the keys that occur there."""
-        return self._latest_rows(as_of, matching).drop("_version")
+        return self._latest_rows(as_of, matching).drop("_version", "_bucket")
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.expr(self._bucket)).repartition("_bucket").sortWithinPartitions("_bucket")
+
+    def _only_keys(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        keys = matching.select(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+        wanted = Lookup.of(keys, buckets=f"concat_ws(',', collect_set({self._bucket}))")
+        buckets = wanted.measured["buckets"]
+        if buckets.count(",") < _KEY_BUCKETS // 4:
+            rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
+        return rows.join(wanted.join_side, self.keys, "left_semi")
 
     def _latest_rows(self, as_of: int | None, matching: DataFrame | None) -> DataFrame:
         last = max(self.changes.latest(as_of), default=-1)
@@ -116,7 +147,7 @@ class KeyedTable:
         folders = [*snapshot.values(), *later.values()]
         rows = self.changes.scan(folders)
         if folders and matching is not None:
-            rows = rows.join(Lookup.of(matching.select(*self.keys)).join_side, self.keys, "left_semi")
+            rows = self._only_keys(rows, matching)
         if len(folders) > 1:
             values = F.struct(*(name for name in rows.columns if name not in self.keys))
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("latest"))
