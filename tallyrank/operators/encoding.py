@@ -39,6 +39,11 @@ def has_text() -> Column:
     return ~F.col("line_text").isin("", "\r")
 
 
+def is_valid_line() -> Column:
+    """Whether ``line_text`` is a party and a value for every vote."""
+    return F.col("line_text").rlike(_VALID_LINE)
+
+
 def line_fields() -> Column:
     """``line_text`` cut at every comma, without a final carriage return or the quotes that enclose a field."""
     pieces = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",")
@@ -52,14 +57,14 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     is trimmed or case-folded.
     """
     fields = F.split(F.translate("line_text", '"\r', ""), ",")
-    valid = lines.where(F.col("line_text").rlike(_VALID_LINE)).withColumn("fields", fields)
+    valid = lines.where(is_valid_line()).withColumn("fields", fields)
     named = (f"fields[{position}] AS {name}" for position, name in enumerate(VOTE_FILE_FIELDS))
     return valid.selectExpr("*", *named).drop("line_text", "fields")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty nor valid, each with its first ``fault`` and where it lies."""
-    faulty = lines.where(has_text() & ~F.col("line_text").rlike(_VALID_LINE)).withColumn("fields", line_fields())
+    faulty = lines.where(has_text() & ~is_valid_line()).withColumn("fields", line_fields())
     verdicts = F.transform(
         "fields", lambda field, i: F.when(i == 0, field.isin(*PARTIES)).otherwise(field.isin(*VOTE_LEVELS))
     )

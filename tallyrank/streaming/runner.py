@@ -1,26 +1,17 @@
-"""Running a streaming job exactly once per row, and feeding it from a stored table."""
+"""Running a streaming job exactly once per row."""
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyrank.scratch import checkpoint
 from tallyrank.session import session_defaults
-from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.tables import Table
-from tallyrank.sources.versioned import VersionedFolder
-
-# A backfill takes at least this many batches, and more if a stop would otherwise lose too much work.
-BACKFILL_BATCHES = 3
-_MAX_FILES_PER_BATCH = 10_000
+from tallyrank.streaming.inbox import Inbox
 
 # State grows with the ids seen, so it lives on disk and each batch uploads only its changes.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -39,6 +30,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    inbox_type = Inbox
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -64,27 +56,10 @@ class StreamJob(ABC):
         self.start(source, availableNow=True).awaitTermination()
 
     def backfill(self, table: Table, data_dir: str) -> None:
-        """Catch up on a stored table in several batches. It is copied only if it has too few files for that."""
-        stored = table.read(self.spark, data_dir)
-        if len(stored.inputFiles()) < BACKFILL_BATCHES:
-            self.replay(stored)
-        else:
-            self._catch_up_in_batches(table.path(data_dir), stored.schema, "parquet")
-
-    def replay(self, rows: DataFrame, file_format: str = "parquet", **options: str) -> None:
-        """Copy ``rows`` to files in the job's ``inbox``, unless an earlier run has, and catch up on those."""
-
-        def write(folder: str) -> None:
-            files_per_batch = math.ceil(shuffle_partitions(self.spark) / BACKFILL_BATCHES)
-            rows.repartition(files_per_batch * BACKFILL_BATCHES).write.save(folder, file_format, **options)
-
-        inbox = VersionedFolder(self.spark, f"{self.out_dir}/inbox").commit(0, write)
-        self._catch_up_in_batches(inbox, rows.schema, file_format, **options)
-
-    def _catch_up_in_batches(self, path: str, schema: StructType, file_format: str, **options: str) -> None:
-        n_files = len(self.spark.read.load(path, file_format, schema).inputFiles())
-        per_batch = min(max(n_files // BACKFILL_BATCHES, 1), _MAX_FILES_PER_BATCH)
-        self.catch_up(read_arrivals(self.spark, path, schema, file_format, maxFilesPerTrigger=per_batch, **options))
+        """Catch up, in several batches, on the rows that a stored table has gained since the last backfill."""
+        inbox = self.inbox_type(self.spark, f"{self.out_dir}/inbox", table)
+        inbox.deliver(data_dir)
+        self.catch_up(inbox.stream())
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
         # Computing a batch advances the state. That must happen once, however many outputs read it or exist already.
@@ -99,15 +74,5 @@ def read_arrivals(
 
 
 def each_once(stream: DataFrame, id_column: str) -> DataFrame:
-    """The first row with each id, however late its copies come.
-
-    Streaming deduplication shuffles every row, so each task first drops the copies that it can see
-    itself. Otherwise a row that is sent over and over would flood the task that owns its id.
-    """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first)
-
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([id_column])
+    """The first row with each id, however late its copies come."""
+    return stream.dropDuplicates([id_column])

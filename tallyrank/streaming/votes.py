@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.rates import rates
 from tallyrank.functions.votes import FEATURES, VOTES, has_valid_votes, vote_pattern
-from tallyrank.operators.encoding import (
-    TALLIES,
-    accepted_lines,
-    dummy_code,
-    pattern_counts,
-    rejected_lines,
-    vote_tallies,
-)
+from tallyrank.operators.encoding import TALLIES, accepted_lines, dummy_code, pattern_counts, vote_tallies
 from tallyrank.operators.metrics import binary_outcomes
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.plans.evaluation import IS_SCORED, MODEL, POSITIVE
@@ -23,28 +16,35 @@ from tallyrank.plans.neighbors import classify_sheets
 from tallyrank.scratch import new_folder
 from tallyrank.sources.tables import NEW_VOTES, PREDICTION_LOG, VOTE_LINES
 from tallyrank.sources.versioned import KeyedTable, VersionedTable
-from tallyrank.sources.vote_files import LINE_END, as_file_lines
+from tallyrank.sources.vote_files import faulty_lines, located_lines
+from tallyrank.streaming.inbox import LineInbox
 from tallyrank.streaming.runner import StreamJob, each_once
 
 
 class VoteIntake(StreamJob):
     """Sorts the lines of arriving text files into ``features`` and ``quarantine``, and keeps running ``tallies``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    inbox_type = LineInbox
+
+    def __init__(self, spark: SparkSession, out_dir: str, is_export: bool = False):
+        """With ``is_export`` the files were made from a table, and the quarantine gets the table's own text."""
         super().__init__(spark, out_dir)
+        self.is_export = is_export
         features = ", ".join(["party string", *(f"{name} int" for name in FEATURES)])
-        faults = "line_text string, n_fields int, fault string, field_no int, bad_value string"
+        faults = (
+            "file string, line_no bigint, line_text string, n_fields int, fault string, field_no int, bad_value string"
+        )
         tallies = ", ".join(["party string, vote_name string", *(f"{name} bigint" for name in TALLIES)])
         self.features = VersionedTable(spark, f"{out_dir}/features", features)
         self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine", faults)
         self.tallies = VersionedTable(spark, f"{out_dir}/tallies", tallies)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.selectExpr("value AS line_text")
+        return located_lines(source)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         records = accepted_lines(batch)
-        self.quarantine.write(rejected_lines(batch), batch_no)
+        self.quarantine.write(faulty_lines(batch, self.is_export, per_file=True), batch_no)
         self.features.write(dummy_code(records, VOTES), batch_no)
         tallies = self.tallies.read(batch_no - 1).unionByName(vote_tallies(records)).groupBy("party", "vote_name")
         self.tallies.write(tallies.agg(*(F.sum(name).alias(name) for name in TALLIES)), batch_no)
@@ -94,8 +94,8 @@ class ModelQuality(StreamJob):
 
 def stream_vote_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill a `VoteIntake` from the stored lines, and return its tallies."""
-    job = VoteIntake(spark, out_dir or new_folder(spark, "vote-intake"))
-    job.replay(as_file_lines(VOTE_LINES.read(spark, data_dir)), "text", lineSep=LINE_END)
+    job = VoteIntake(spark, out_dir or new_folder(spark, "vote-intake"), is_export=True)
+    job.backfill(VOTE_LINES, data_dir)
     return job.tallies.read()
 
 

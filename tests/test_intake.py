@@ -1,6 +1,8 @@
 """What imports and streams keep beside their result. The invalid rows here are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 from tallyrank.functions.votes import FEATURES
 from tallyrank.operators.encoding import pattern_counts
@@ -9,8 +11,8 @@ from tallyrank.sources.tables import BIB_UPDATES, NEW_VOTES
 from tallyrank.sources.vote_files import LINE_END
 from tallyrank.streaming.citations import LinkLog
 from tallyrank.streaming.runner import read_arrivals
-from tallyrank.streaming.votes import SheetScoring, VoteIntake
-from tests.handmade import ODD_TABLES, write_rows
+from tallyrank.streaming.votes import SheetScoring, VoteIntake, stream_vote_tallies
+from tests.handmade import ODD_TABLES, write_rows, write_tables
 
 
 def _in_three_files(folder, table):
@@ -24,11 +26,34 @@ def _in_three_files(folder, table):
 def test_an_import_quarantines_exactly_the_faulty_lines(spark, odd_dir, tmp_path):
     vote_data.vote_file_import(spark, odd_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
-    faults = ("n_fields", "fault", "field_no")
+    faults = ("n_fields", "fault", "field_no", "bad_value")
     expected = vote_data.vote_file_validation(spark, odd_dir).select(*faults)
     assert Counter(quarantined.select(*faults).collect()) == Counter(expected.collect())
 
 
+def test_the_quarantine_of_a_table_holds_the_true_lines_and_their_positions(spark, tmp_path):
+    valid = "democrat" + ",y" * 16
+    lines = [f"\N{BYTE ORDER MARK}{valid}", valid, None, f"{valid[:-1]}<NA>", valid, f"{valid[:-1]}a\n<LF>"]
+    expected = [(1, lines[0], "\N{BYTE ORDER MARK}democrat"), (4, lines[3], "<NA>"), (6, lines[5], "a\n<LF>")]
+    data_dir = write_tables(tmp_path, vote_lines=list(enumerate(lines))[::-1])
+    vote_data.vote_file_import(spark, data_dir, str(tmp_path / "batch"))
+    imported = spark.read.parquet(str(tmp_path / "batch/quarantine"))
+    assert sorted(imported.select("line_no", "line_text", "bad_value").collect()) == expected
+
+    stream_vote_tallies(spark, data_dir, str(tmp_path / "stream"))
+    streamed = VoteIntake(spark, str(tmp_path / "stream")).quarantine.read_all().collect()
+    assert sorted((row.line_text, row.bad_value) for row in streamed) == sorted(row[1:] for row in expected)
+    for row in streamed:
+        assert "<" in Path(urlparse(row.file).path).read_text().split("\n")[row.line_no - 1]
+
+
+def test_the_lines_of_a_users_own_file_are_quarantined_as_they_stand(spark, tmp_path):
+    (tmp_path / "votes.csv").write_text("\n<LT><LF>\n")
+    vote_data.import_votes(spark, str(tmp_path / "votes.csv"), str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert quarantined.select("line_no", "line_text").collect() == [(2, "<LT><LF>")]
+
+
 def test_the_level_table_explains_the_codes(spark, odd_dir, tmp_path):
     vote_data.vote_factor_codes(spark, odd_dir, str(tmp_path))
     levels = spark.read.parquet(str(tmp_path / "levels")).where("column = 'party'").select("code", "level")

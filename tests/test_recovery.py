@@ -10,11 +10,12 @@ from tallyrank.operators.merging import CitationStore, PaperStore, delivered_ver
 from tallyrank.plans import updates, updates_sql
 from tallyrank.sources.reports import read_top_papers
 from tallyrank.sources.tables import BIB_DUMP, BIB_UPDATES, CITATION_LINKS
-from tallyrank.sources.versioned import KeyedTable, VersionedFolder
+from tallyrank.sources.versioned import ConcurrentWriteError, KeyedTable, VersionedFolder
 from tallyrank.streaming import citations, votes
 from tallyrank.streaming.runner import read_arrivals
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.handmade import day, write_rows
+from tests.handmade import ODD_TABLES, day, write_rows, write_tables
+from tests.sessions import rows_scanned
 from tests.stated_results import STATED_RESULTS
 
 
@@ -79,8 +80,77 @@ def test_counts_catch_up_with_links_after_a_stop(spark, odd_dir, tmp_path):
 
 def test_the_new_top_ten_becomes_the_current_report(spark, odd_dir, tmp_path):
     top = updates.top_papers_after_updates(spark, odd_dir, str(tmp_path)).orderBy("place")
-    *_, current = VersionedFolder(spark, str(tmp_path / "reports")).versions().values()
-    assert read_top_papers(spark, current).collect() == top.select("title", "in_degree", "page_rank").collect()
+    current = tmp_path / "reports" / (tmp_path / "reports" / "CURRENT").read_text()
+    assert read_top_papers(spark, str(current)).collect() == top.select("title", "in_degree", "page_rank").collect()
+
+    written = set(tmp_path.rglob("*"))
+    assert updates.top_papers_after_updates(spark, odd_dir, str(tmp_path)).orderBy("place").collect() == top.collect()
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_refresh_parses_only_the_new_deliveries(spark, odd_dir, tmp_path, monkeypatch):
+    data_dir, deliveries = write_tables(tmp_path, bib_dump=ODD_TABLES["bib_dump"]), tmp_path / "bib_updates.parquet"
+    deliveries.mkdir()
+    write_rows(deliveries / "early.parquet", "bib_updates", ODD_TABLES["bib_updates"][:7])
+    updates.in_degree_refresh(spark, data_dir, str(tmp_path / "out"))
+
+    parsed = []
+    monkeypatch.delattr(updates, "dump_versions")
+    monkeypatch.setattr(updates, "delivered_versions", lambda df: parsed.append(df.count()) or delivered_versions(df))
+    write_rows(deliveries / "late.parquet", "bib_updates", ODD_TABLES["bib_updates"][7:])
+    changed = updates.in_degree_refresh(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(changed, updates_sql.CHANGED_IN_DEGREES, odd_dir)
+    assert parsed == [len(ODD_TABLES["bib_updates"]) - 7]
+
+
+def test_a_few_keys_are_read_from_their_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, twice bigint", ["id"])
+    table.upsert(spark.range(1_000_000).selectExpr("id", "2 * id AS twice"), 0)
+    found = table.read(matching=spark.createDataFrame([(7,), (123_456,), (-1,)], "id int"))
+    assert 0 < rows_scanned(found) < 150_000
+    assert dict(found.collect()) == {7: 14, 123_456: 246_912}
+
+
+def test_the_second_of_two_writers_of_a_version_fails(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(ConcurrentWriteError):
+        folder.commit(0, lambda _: folder.commit(0, lambda _: None))
+    assert list(folder.versions()) == [0]
+    (tmp_path / "0000000000-rival").mkdir()
+    (tmp_path / "0000000000-rival" / "_FINISHED").touch()
+    with pytest.raises(ConcurrentWriteError):
+        folder.versions()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (citations.stream_update_links, "bib_updates"),
+        (citations.stream_paper_versions, "bib_updates"),
+        (citations.stream_in_degree_distribution, "citation_links"),
+        (citations.stream_daily_top_cited, "citation_links"),
+        (votes.stream_vote_tallies, "vote_lines"),
+        (votes.stream_knn_scoring, "new_votes"),
+        (votes.stream_model_quality, "prediction_log"),
+    ],
+)
+def test_a_resumed_stream_takes_in_each_file_that_its_table_gains(spark, tmp_path, job, table):
+    data_dir = write_tables(tmp_path, vote_records=ODD_TABLES["vote_records"])
+    (tmp_path / f"{table}.parquet").mkdir()
+    for number in range(3):
+        write_rows(tmp_path / f"{table}.parquet" / f"part [{number}].parquet", table, ODD_TABLES[table][number::3])
+        assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), STATED_RESULTS[job], data_dir)
+        assert (tmp_path / "out/progress/commits/1").exists()
+
+
+def test_a_table_that_is_written_anew_with_more_lines_doubles_none(spark, tmp_path):
+    job, out_dir = votes.stream_vote_tallies, str(tmp_path / "out")
+    job(spark, write_tables(tmp_path, vote_lines=ODD_TABLES["vote_lines"][:40]), out_dir)
+    data_dir = write_tables(tmp_path, vote_lines=ODD_TABLES["vote_lines"])
+    with stopped_while_writing("deliveries", 1):
+        job(spark, data_dir, out_dir)
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, out_dir), STATED_RESULTS[job], data_dir)
 
 
 @pytest.mark.parametrize(
