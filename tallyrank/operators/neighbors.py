@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour search and classification on pattern counts.
+"""Exact k-nearest-neighbour search and classification on pattern counts, and a cheaper approximate search.
 
 On 0/1 features the squared Euclidean distance is the number of differing bits. Every training row
 as near as the k-th nearest is a neighbour, votes are unweighted, and the negative class wins a tie.
@@ -10,23 +10,30 @@ needs, so one search serves every ``k`` up to its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import random
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.encoding import pattern_counts
+from tallyrank.operators.hamming import HammingIndex
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
-from tallyrank.operators.pattern_index import ALL_FEATURES, MAX_FEATURES, PatternIndex
-from tallyrank.scratch import measure
+from tallyrank.operators.pattern_index import ALL_FEATURES, MAX_FEATURES
+from tallyrank.scratch import checkpoint, measure
 from tallyrank.settings import shuffle_partitions
 
 # The k of an untuned model.
 NEIGHBORS = 10
 
+_RADII = (2, 4, 8, 16, MAX_FEATURES)
+# The approximate search looks for rows that agree on one of these random thirds of the features, or on none.
+_FEATURE_SUBSETS = (0, *(sum(1 << bit for bit in random.Random(n).sample(range(MAX_FEATURES), 21)) for n in range(8)))
+
 
 def _balls(pairs: DataFrame, query: Sequence[str], k: int) -> DataFrame:
     """Sum up a query's near patterns by distance. ``n_nearer`` is the size of the next smaller ball, if any."""
@@ -43,6 +50,17 @@ def _balls(pairs: DataFrame, query: Sequence[str], k: int) -> DataFrame:
     return balls.where(f"coalesce(n_nearer, 0) < {k}")
 
 
+def _nearest(pairs: DataFrame, query: Sequence[str], k: int) -> DataFrame:
+    """A query's near patterns out to the distance of its ``k``-th row, with the rows ``n_found`` in all."""
+    outwards = f"PARTITION BY {', '.join(query)} ORDER BY dist2 RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    counted = pairs.selectExpr(
+        "*",
+        f"sum(negatives + positives) OVER ({outwards} 1 PRECEDING) AS n_nearer",
+        f"sum(negatives + positives) OVER ({outwards} UNBOUNDED FOLLOWING) AS n_found",
+    )
+    return counted.where(f"coalesce(n_nearer, 0) < {k}").drop("n_nearer")
+
+
 def vote(balls: DataFrame) -> DataFrame:
     """Keep the smallest ball with as many rows as the column ``k`` asks for, and add what it ``predicted``."""
     needed = "least(k, n_found)"
@@ -50,54 +68,52 @@ def vote(balls: DataFrame) -> DataFrame:
     return deciding.drop("n_nearer", "n_found").selectExpr("*", "int(positive_votes > negative_votes) AS predicted")
 
 
+class Step(NamedTuple):
+    """What one radius found for the queries that are ``finished`` with it, and for those still ``short``."""
+
+    finished: DataFrame
+    short: DataFrame
+
+
 @dataclass(frozen=True)
 class NeighborSearch:
     """Indexed training patterns, which are all that a nearest-neighbour model consists of."""
 
-    index: PatternIndex
-    n_patterns: int
-    n_rows: int
+    index: HammingIndex
 
     @classmethod
     def over(cls, training: DataFrame, by: Sequence[str] = ()) -> NeighborSearch:
         """Prepare to search pattern counts, each group of ``by`` on its own."""
-        index = PatternIndex.build(training, by, n_patterns="1", n_rows="negatives + positives")
-        return cls(index, **index.blocks.measured)
-
-    def _radii(self, k: int) -> list[int]:
-        """Growing search radii. The more the training patterns repeat, the nearer the neighbours are."""
-        repeats = self.n_rows / max(self.n_patterns, 1)
-        first = 0 if repeats >= 10 * k else 2 if repeats >= 3 else 4
-        return [radius for radius in (0, 2, 4, 8, MAX_FEATURES) if radius >= first]
-
-    def _pairs(self, queries: DataFrame) -> DataFrame:
-        """Each query with every ``neighbor_pattern`` within its ``radius``, their ``dist2`` and its other columns."""
-        # Probes are small but slow, so they are spread over all tasks. With a plain alias for the key, Spark
-        # would skip this shuffle after a distinct and then coalesce the few bytes into a single task.
-        probes = queries.selectExpr("*", f"{ALL_FEATURES}L AS mask", "pattern & mask AS value").drop("pattern")
-        probes = probes.repartition(shuffle_partitions(queries.sparkSession), *self.index.by, "value")
-        pairs = self.index.near(probes).selectExpr("*", "bit_count(pattern ^ value) AS dist2").drop("mask", "radius")
-        return pairs.withColumnRenamed("pattern", "neighbor_pattern").withColumnRenamed("value", "pattern")
-
-    def balls(self, queries: DataFrame, k: int) -> DataFrame:
-        """The balls of distinct query patterns, out to ``k`` rows. Without training rows a query has one empty ball.
-
-        The radius grows only for queries that have not found ``k`` rows yet, so no query looks much
-        farther than its own neighbours lie.
-        """
-        keys = [*self.index.by, "pattern"]
-        pending, finished = queries, []
-        for radius in self._radii(k):
-            found = _balls(self._pairs(pending.selectExpr(*keys, f"{radius} AS radius")), keys, k)
-            searched = pending.join(found.hint("merge"), keys, "left")
-            searched = searched.fillna(0, ["negative_votes", "positive_votes", "n_found"])
-            is_short = f"n_found < {k} AND {radius} < {MAX_FEATURES}"
+        return cls(HammingIndex.build(training, by, n_rows="coalesce(sum(negatives + positives), 0)"))
+
+    @property
+    def n_rows(self) -> int:
+        """The training rows of all groups."""
+        return self.index.patterns.measured["n_rows"]
+
+    def widen(self, queries: DataFrame, k: int, summarise: Callable[..., DataFrame] = _nearest) -> Iterator[Step]:
+        """Search ever wider, but only for the distinct query patterns that have not found ``k`` rows yet."""
+        by, pending = self.index.by, queries
+        # Where patterns repeat a lot, most queries need nothing but their own.
+        is_crowded = self.n_rows >= 10 * k * self.index.patterns.n_rows
+        for radius in (0, *_RADII) if is_crowded else _RADII:
+            # Probes are small but slow, so they are spread over all tasks. With a plain alias for the key, Spark
+            # would skip this shuffle after a distinct and then coalesce the few bytes into a single task.
+            probes = pending.selectExpr(*by, f"pattern & {ALL_FEATURES}L AS pattern")
+            probes = probes.repartition(shuffle_partitions(queries.sparkSession), *probes.columns)
+            found = summarise(self.index.within(probes, radius), probes.columns, k)
+            searched = pending.join(found.hint("merge"), probes.columns, "left").fillna({"n_found": 0})
+            is_short = f"n_found < {min(k, self.n_rows)} AND {radius} < {MAX_FEATURES}"
             searched, seen = measure(searched, n_short=f"count_if({is_short})")
-            finished.append(searched.where(f"NOT ({is_short})"))
+            yield Step(searched.where(f"NOT ({is_short})"), searched.where(is_short))
             if not seen["n_short"]:
-                break
-            pending = searched.where(f"{is_short} AND n_nearer IS NULL").select(*queries.columns)
-        return reduce(DataFrame.union, finished)
+                return
+            pending = searched.where(is_short).select(*queries.columns).distinct()
+
+    def balls(self, queries: DataFrame, k: int) -> DataFrame:
+        """The balls of distinct query patterns, out to ``k`` rows. Without training rows a query has one empty ball."""
+        found = reduce(DataFrame.union, (step.finished for step in self.widen(queries, k, _balls)))
+        return found.fillna(0, ["negative_votes", "positive_votes"])
 
     def classify(self, queries: DataFrame, ks: Sequence[int] = (NEIGHBORS,)) -> DataFrame:
         """Each distinct query pattern once per ``k``, with the columns of `vote`."""
@@ -105,8 +121,8 @@ class NeighborSearch:
 
     def neighbors(self, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         """Each distinct query pattern with every ``neighbor_pattern``, their ``dist2`` and its other columns."""
-        radii = self.classify(queries, [k]).where("radius IS NOT NULL")
-        return self._pairs(radii.select(*queries.columns, "radius"))
+        found = reduce(DataFrame.union, (step.finished for step in self.widen(queries, k)))
+        return found.where("n_found > 0").drop("n_found")
 
     def leave_one_out(self, counts: DataFrame, ks: Sequence[int]) -> DataFrame:
         """Predict training rows, given as pattern ``counts``, from all the other training rows.
@@ -126,20 +142,15 @@ class NeighborSearch:
         return vote(without_self.withColumn("k", F.explode(F.lit(list(ks)))))
 
 
-def _by_pattern(counts: DataFrame, resample: Sequence[str], test_columns: Sequence[str]) -> DataFrame:
-    """Split counts as one row per pattern: its weights in all resamples, and its ``tests`` by ``slot`` there."""
+def _by_pattern(counts: DataFrame, resample: Sequence[str]) -> DataFrame:
+    """Split counts as one row per pattern: its ``entries`` in all resamples, and the ``slots`` that test it."""
     entry = F.struct(*resample, "negatives", "positives", "test_negatives", "test_positives")
     entries = counts.groupBy("pattern").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("avg(negatives + positives) AS mean_weight")
-    )
-    test = f"struct(slot AS slot, {', '.join(f'entry.{name} AS {name}' for name in test_columns)})"
-    return entries.selectExpr(
-        "pattern",
-        "greatest(bigint(rint(mean_weight)), 1) AS typical_weight",
-        "entries.negatives AS all_negatives",
-        "entries.positives AS all_positives",
-        f"filter(transform(entries, (entry, slot) -> {test}), t -> t.test_negatives + t.test_positives > 0) AS tests",
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        F.expr("greatest(bigint(rint(avg(negatives + positives))), 1) AS typical_weight"),
     )
+    tested = "transform(entries, (entry, slot) -> IF(entry.test_negatives + entry.test_positives > 0, slot, NULL))"
+    return entries.selectExpr("*", f"array_compact({tested}) AS slots")
 
 
 def resampled_balls(counts: DataFrame, resample: Sequence[str], k: int, margin: int = 4) -> DataFrame:
@@ -149,34 +160,63 @@ def resampled_balls(counts: DataFrame, resample: Sequence[str], k: int, margin:
     ``k`` rows, and then counted under each resample's weights. Wherever that leaves fewer than
     ``k``, the search is repeated more widely; the result is exact.
     """
-    test_columns = [*resample, "test_negatives", "test_positives"]
-    table = Lookup.of(_by_pattern(counts, resample, test_columns))
-    weights = table.bounding(table.rows.selectExpr("pattern AS neighbor_pattern", "all_negatives", "all_positives"))
-    search = NeighborSearch.over(table.rows.selectExpr("pattern", "typical_weight AS negatives", "0L AS positives"))
-    own_weights = {name: F.expr(f"all_{name}[slot]") for name in ("negatives", "positives")}
+    table = checkpoint(_by_pattern(counts, resample))
+    classes = ("negatives", "positives")
+    weights = Lookup.of(table.selectExpr("pattern AS neighbor_pattern", *(f"entries.{c} AS all_{c}" for c in classes)))
+    search = NeighborSearch.over(table.selectExpr("pattern", "typical_weight AS negatives", "0L AS positives"))
 
-    pending, wanted, finished = table.rows.where("size(tests) > 0").select("pattern", "tests"), margin * k, []
+    pending, wanted, finished = table.where("size(slots) > 0").select("pattern", "slots"), margin * k, []
     while True:
-        pairs = weights.join_to(search.neighbors(pending, wanted), ["neighbor_pattern"])
-        pairs = pairs.selectExpr("*", "inline(tests)").withColumns(own_weights)
+        pairs = search.neighbors(pending.select("pattern"), wanted).drop(*classes)
+        with_slots, on = pairs.join(pending.hint("merge"), "pattern"), ["neighbor_pattern"]
+        weighted = weights.join_to(with_slots, on, key_counts=pairs.groupBy(*on).count())
+        cases = weighted.selectExpr("*", "explode(slots) AS slot")
+        cases = cases.withColumns({name: F.expr(f"all_{name}[slot]") for name in classes})
         is_short = f"n_found < {k} AND {wanted} < {search.n_rows}"
-        balls, seen = measure(_balls(pairs, ["pattern", "slot", *test_columns], k), n_short=f"count_if({is_short})")
-        finished.append(balls.where(f"NOT ({is_short})").drop("slot"))
+        balls, seen = measure(_balls(cases, ["pattern", "slot"], k), n_short=f"count_if({is_short})")
+        finished.append(balls.where(f"NOT ({is_short})"))
         if not seen["n_short"]:
-            return reduce(DataFrame.union, finished)
-        short = balls.where(f"{is_short} AND n_nearer IS NULL").groupBy("pattern")
-        pending, wanted = short.agg(F.collect_list(F.struct("slot", *test_columns)).alias("tests")), 4 * wanted
+            break
+        pending, wanted = balls.where(is_short).groupBy("pattern").agg(F.expr("collect_set(slot) AS slots")), 4 * wanted
+
+    tests = table.selectExpr("pattern", "inline(transform(slots, slot -> struct(slot, entries[slot] AS entry)))")
+    tests = tests.select("pattern", "slot", "entry.*").drop(*classes)
+    return tests.hint("merge").join(reduce(DataFrame.union, finished), ["pattern", "slot"]).drop("slot")
+
+
+def _bucket_mates(training: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
+    """For each pattern, ``k`` training rows from each bucket of rows that agree with it on a subset of the features."""
+    subsets = ", ".join(f"struct({mask}L AS subset, pattern & {mask}L AS bucket)" for mask in _FEATURE_SUBSETS)
+    buckets = f"inline(array({subsets}))"
+    members = training.selectExpr("row_id AS neighbor_id", "pattern AS neighbor_pattern", buckets)
+    mates = Lookup.of(top_rows(members, ["neighbor_id"], k, ["subset", "bucket"]))
+    pairs = mates.join_to(patterns.selectExpr("pattern", buckets), ["subset", "bucket"])
+    return pairs.selectExpr("pattern", "bit_count(pattern ^ neighbor_pattern) AS dist2", "neighbor_id")
 
 
-def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """Exactly ``k`` nearest training rows (``neighbor_id``, ``dist2``) for each query row, cutting ties by id.
+def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS, min_hits: float = 1.0) -> DataFrame:
+    """Exactly ``k`` different training rows (``neighbor_id``, ``dist2``) for each of the stored query rows.
 
-    A pattern can supply at most ``k`` neighbours, so only its first ``k`` rows go past the scan,
-    and the result has a fixed size per query however many rows tie.
+    At least the share ``min_hits`` of all pairs is as near as the query's true ``k``-th neighbour. The
+    exact search stops as soon as it has found that many, which spares it the isolated queries that
+    cost the most. Those fill up their lists from hashed buckets. A pattern can supply at most ``k``
+    neighbours, so only its first ``k`` rows go past the scan.
     """
-    representatives = top_rows(training, ["row_id"], k, ["pattern"])
+    representatives = checkpoint(top_rows(training, ["row_id"], k, ["pattern"]))
     search = NeighborSearch.over(pattern_counts(representatives, row_ids="collect_list(row_id)"))
-    candidates = search.neighbors(queries.select("pattern").distinct(), k)
-    candidates = candidates.selectExpr("pattern", "dist2", "explode(row_ids) AS neighbor_id")
-    chosen = top_rows(candidates, ["dist2", "neighbor_id"], k, ["pattern"]).drop("place")
-    return Lookup.of(chosen).join_to(queries, ["pattern"])
+    patterns, seen = measure(queries.groupBy("pattern").count(), n_queries="coalesce(sum(count), 0)")
+    wanted = min(k, search.n_rows)
+
+    def rows_of(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("pattern", "dist2", "explode(row_ids) AS neighbor_id")
+
+    found = []
+    for step in search.widen(patterns, k):
+        found.append(rows_of(step.finished))
+        short = step.short.select("pattern", "count", "n_found").distinct()
+        n_missing = short.selectExpr(f"coalesce(sum(count * ({wanted} - n_found)), 0)").first()[0]
+        if 0 < n_missing <= (1 - min_hits) * wanted * seen["n_queries"]:
+            found.append(rows_of(step.short).union(_bucket_mates(representatives, short, k)).distinct())
+            break
+    chosen = top_rows(reduce(DataFrame.union, found), ["dist2", "neighbor_id"], k, ["pattern"]).drop("place")
+    return Lookup.of(chosen).join_to_stored(queries, ["pattern"])

@@ -17,7 +17,7 @@ from tallyrank.functions.votes import PARTIES, party_name
 from tallyrank.operators import resampling
 from tallyrank.operators.encoding import pattern_counts, sheet_patterns
 from tallyrank.operators.joins import Lookup
-from tallyrank.operators.metrics import outcome_cells, pattern_outcomes
+from tallyrank.operators.metrics import mark_best, outcome_cells, pattern_outcomes
 from tallyrank.operators.neighbors import NeighborSearch, nearest_rows
 from tallyrank.operators.resampling import held_out_side, training_side
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
@@ -44,7 +44,7 @@ def _party_votes() -> list[Column]:
 def classify_sheets(search: NeighborSearch, sheets: DataFrame) -> DataFrame:
     """The party that the ten nearest training records give each row of ``sheet_id`` and ``pattern``."""
     votes = search.classify(sheets.select("pattern").distinct()).select("pattern", *_party_votes())
-    return Lookup.of(votes).join_to(sheets, ["pattern"]).drop("pattern")
+    return Lookup.of(votes).join_to_stored(sheets, ["pattern"]).drop("pattern")
 
 
 def _classify_held_out(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,20 +59,21 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     training = pattern_counts(rows.where("NOT is_test"), neighbor_id="min(row_id)")
     pairs = NeighborSearch.over(training).neighbors(tests.select("pattern").distinct())
     pairs = pairs.selectExpr("pattern", "neighbor_id", "negatives + positives AS n_neighbors", "dist2")
-    return Lookup.of(pairs).join_to(tests, ["pattern"]).select("row_id", "neighbor_id", "n_neighbors", "dist2")
+    return Lookup.of(pairs).join_to_stored(tests.select("row_id", "pattern"), ["pattern"]).drop("pattern")
 
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Just ten near training records for each holdout record, where listing every tie would cost too much."""
+    """Ten near training records for each holdout record, nine tenths of them true neighbours, at less cost."""
     rows = holdout_rows(spark, data_dir)
-    return nearest_rows(rows.where("NOT is_test"), rows.where("is_test")).select("row_id", "neighbor_id", "dist2")
+    pairs = nearest_rows(rows.where("NOT is_test"), rows.where("is_test"), min_hits=0.9)
+    return pairs.select("row_id", "neighbor_id", "dist2")
 
 
 def knn_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party that the ten nearest training records give each holdout record, and how they voted."""
     rows = holdout_rows(spark, data_dir)
     votes = _classify_held_out(checkpoint(resampling.split_counts(rows, "NOT is_test", "is_test")))
-    scored = Lookup.of(votes).join_to(rows.where("is_test"), ["pattern"])
+    scored = Lookup.of(votes).join_to_stored(rows.where("is_test"), ["pattern"])
     return scored.select("row_id", party_name("label").alias("actual"), *_party_votes(), "radius")
 
 
@@ -86,7 +87,7 @@ def cross_validate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's prediction by its ten nearest neighbours in the other nine folds."""
     folds = checkpoint(resampling.stratified_folds(labelled_rows(spark, data_dir)))
     votes = _classify_held_out(checkpoint(resampling.fold_counts(folds)), ["fold"])
-    scored = Lookup.of(votes).join_to(folds, ["fold", "pattern"])
+    scored = Lookup.of(votes).join_to_stored(folds, ["fold", "pattern"])
     return scored.select("row_id", "fold", party_name("label").alias("actual"), *_party_votes())
 
 
@@ -130,5 +131,6 @@ def knn_refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose ``k`` on the holdout, refit on all records, and count the final model's hits and misses on them."""
     candidates = dict.fromkeys((Scheme.HOLDOUT, Scheme.ALL_ROWS), [NeighborSetting(k) for k in DEFAULT_KS])
     search = search_neighbors(Resamples.draw(holdout_rows(spark, data_dir), candidates), candidates)
-    _, outcomes = search.refit_best(search.summary(Scheme.HOLDOUT, "accuracy"))
+    scores = search.scores_of(Scheme.HOLDOUT).selectExpr("k", "tp + tn AS n_correct")
+    _, outcomes = search.refit_best(mark_best(scores, "n_correct", ["k"]))
     return outcome_cells(outcomes, PARTIES, ["k"]).withColumnRenamed("n", "n_rows")

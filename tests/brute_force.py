@@ -2,13 +2,14 @@
 
 import math
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
 import pyarrow.parquet as pq
 
 from tallyrank.functions.votes import FEATURES, PARTIES, VOTES
 
 EPSILON = 1e-9
+_MEANINGS = {f"{vote}_{suffix}": (i, suffix[0]) for i, vote in enumerate(VOTES) for suffix in ("yes", "no")}
 
 
 @dataclass(frozen=True)
@@ -19,8 +20,12 @@ class Member:
     chamber: str | None = None
 
     def value(self, feature):
-        vote, suffix = feature.rsplit("_", 1)
-        return int(self.votes[VOTES.index(vote)] == suffix[0])
+        position, level = _MEANINGS[feature]
+        return int(self.votes[position] == level)
+
+    @cached_property
+    def pattern(self):
+        return sum(self.value(feature) << bit for bit, feature in enumerate(FEATURES))
 
     def passes(self, tests):
         return all(self.value(feature) == value for feature, value in tests)
@@ -90,10 +95,10 @@ def _entropy(counts):
     return -sum(count / sum(counts) * math.log2(count / sum(counts)) for count in counts if count)
 
 
-def split_scores(members):
+def split_scores(members, features=FEATURES):
     """Per feature its number of ones, gain and gain ratio; and the chosen feature."""
     scores = {}
-    for feature in FEATURES:
+    for feature in features:
         sides = [[member for member in members if member.value(feature) == value] for value in (0, 1)]
         gain = _entropy(party_counts(members)) - sum(len(s) / len(members) * _entropy(party_counts(s)) for s in sides)
         gain = gain if gain >= EPSILON else 0.0
@@ -144,13 +149,13 @@ class Node:
         return [(show_tests(n.tests), n.split, *party_counts(n.members), majority(n.members)) for n in self.walk()]
 
 
-def fit_tree(members, tests=(), prune=True, max_depth=len(FEATURES)):
+def fit_tree(members, tests=(), prune=True, max_depth=len(FEATURES), features=FEATURES):
     leaf = Node(tests, members, len(members) * rate_with_tail(min(party_counts(members)), len(members), 0.25))
-    split = split_scores(members)[1] if len(tests) < max_depth and min(party_counts(members)) else None
+    split = split_scores(members, features)[1] if len(tests) < max_depth and min(party_counts(members)) else None
     if split is None:
         return leaf
     children = [
-        fit_tree([m for m in members if m.value(split) == value], (*tests, (split, value)), prune, max_depth)
+        fit_tree([m for m in members if m.value(split) == value], (*tests, (split, value)), prune, max_depth, features)
         for value in (0, 1)
     ]
     cost = sum(child.cost for child in children)
@@ -164,10 +169,10 @@ def rule_statistics(tests, party, members):
     return len(covered), correct, (correct + 1) / (len(covered) + 2)
 
 
-def fit_rules(members):
+def fit_rules(members, features=FEATURES):
     """The distinct pairs of tests and party that the tree's leaves simplify to."""
     rules = set()
-    for leaf in fit_tree(members).leaves():
+    for leaf in fit_tree(members, features=features).leaves():
         tests, party = sorted(leaf.tests, key=lambda test: FEATURES.index(test[0])), majority(leaf.members)
         while True:
             options = [[test for test in tests if test != dropped] for dropped in tests] + [tests]
@@ -177,3 +182,42 @@ def fit_rules(members):
             tests = best
         rules.add((tuple(tests), party))
     return rules
+
+
+def rule_classifier(members, features=FEATURES):
+    """A function that lets the rules of `fit_rules` vote on a member by their confidence."""
+    rules = [(*rule, rule_statistics(*rule, members)[2]) for rule in fit_rules(members, features)]
+
+    def predict(member):
+        votes = [say if party == "republican" else -say for tests, party, say in rules if member.passes(tests)]
+        return PARTIES[sum(votes) > EPSILON] if votes else majority(members)
+
+    return predict
+
+
+def halves_of(split_counts):
+    """The fitted and the checking members that rows of split counts stand for."""
+    halves = [], []
+    for row in split_counts:
+        votes = tuple("?yn"[row.pattern >> 2 * position & 3] for position in range(len(VOTES)))
+        for half, counts in zip(halves, ((row.negatives, row.positives), (row.test_negatives, row.test_positives))):
+            half += [Member(0, party, votes) for party, count in zip(PARTIES, counts) for _ in range(count)]
+    return halves
+
+
+def winnow(fitted, checks):
+    """The features that a tree of the fitted members uses, and that do no harm on the others."""
+    tree = fit_tree(fitted)
+    errors = {node.split: sum(tree.predict(m, node.split) != m.party for m in checks) for node in tree.walk()}
+    return [feature for feature in FEATURES if errors.get(feature, -1) >= errors[None]]
+
+
+def stored_model_share(model, member):
+    """The republicans' share of the vote of a saved ensemble, given as its rows."""
+    matching, in_favor, total = [row for row in model if member.pattern & row.mask == row.value], 0, 0
+    for trial_no in sorted({row.trial_no for row in model}):
+        own = [row for row in matching if row.trial_no == trial_no]
+        voters = [row for row in own if row.confidence] or own
+        in_favor += own[0].trial_weight * (sum((2 * r.label - 1) * (r.confidence or 1) for r in voters) > EPSILON)
+        total += own[0].trial_weight
+    return in_favor / total

@@ -1,9 +1,13 @@
-"""The pattern index, and the nearest-neighbour jobs that SQL cannot state."""
+"""The pattern indexes, and the nearest-neighbour jobs that SQL cannot state."""
 
 import random
 
+import numpy as np
+import pytest
+
 from tallyrank.operators import resampling
-from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
+from tallyrank.operators.hamming import HammingIndex
+from tallyrank.operators.neighbors import NeighborSearch, nearest_rows, resampled_balls, vote
 from tallyrank.operators.pattern_index import PatternIndex
 from tallyrank.plans import inputs, neighbors, vote_data
 from tallyrank.scratch import checkpoint
@@ -90,3 +94,66 @@ def test_the_accuracy_estimate_of_a_small_table_is_exact(spark, odd_dir):
 
     expected = [(k, len(members), accuracy(k)) for k in range(2, 9)]
     assert_same_rows(neighbors.approx_knn_accuracy(spark, odd_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("radius", [0, 2, 3])
+def test_the_hamming_join_finds_exactly_the_near_patterns(spark, either_size, radius):
+    draw = random.Random(radius)
+    rows = sorted({(draw.choice("aab"), draw.getrandbits(4) << 6 | draw.getrandbits(4) << 21) for _ in range(300)})
+    probes = sorted({(draw.choice("abc"), pattern ^ draw.choice([0, 1, 1 << 62])) for _, pattern in rows[::5]})
+    index = HammingIndex.build(spark.createDataFrame(rows, "name string, pattern bigint"), ["name"])
+    found = index.within(spark.createDataFrame(probes, "name string, pattern bigint"), radius)
+    pairs = [(name, a, b, (a ^ b).bit_count()) for name, a in probes for group, b in rows if group == name]
+    columns = "name", "pattern", "neighbor_pattern", "dist2"
+    assert_same_rows(found.select(*columns).collect(), [pair for pair in pairs if pair[3] <= radius])
+
+
+@pytest.fixture
+def measured_pairs(monkeypatch):
+    """Gets the number of pairs whose distance each step of a search measures."""
+    counts, candidates = [], HammingIndex.candidates
+
+    def counting(index, probes, radius):
+        counts.append(candidates(index, probes, radius).count())
+        return candidates(index, probes, radius)
+
+    monkeypatch.setattr(HammingIndex, "candidates", counting)
+    return counts
+
+
+def test_the_pairs_of_a_search_grow_little_faster_than_the_patterns(spark, generated_tables, measured_pairs):
+    sizes = []
+    for scale in ("sf0.01", "sf0.1"):
+        measured_pairs.clear()
+        neighbors.knn_leave_one_out_sweep(spark, str(generated_tables / scale), [10])
+        n_patterns = inputs.labelled_rows(spark, str(generated_tables / scale)).select("pattern").distinct().count()
+        sizes.append((n_patterns, sum(measured_pairs)))
+    more_patterns, more_pairs = np.divide(sizes[1], sizes[0])
+    assert more_patterns > 4 and more_pairs < more_patterns**1.5
+    assert sizes[1][1] < 0.1 * sizes[1][0] ** 2
+
+
+def test_approximate_neighbors_are_mostly_true_ones_at_a_fraction_of_the_work(spark, generated_tables, measured_pairs):
+    data_dir = str(generated_tables / "sf0.1")
+    training, tests = ({m.row_id: m.pattern for m in part} for part in slow.holdout(slow.usable_members(data_dir)))
+    stored = np.array(list(training.values()))
+    tenth = {pattern: np.partition(np.bitwise_count(stored ^ pattern), 9)[9] for pattern in set(tests.values())}
+
+    def hits_and_work(pairs):
+        work, pairs = sum(measured_pairs), pairs.select("row_id", "neighbor_id", "dist2").distinct().collect()
+        measured_pairs.clear()
+        assert sorted(pair.row_id for pair in pairs) == sorted([*tests] * 10)
+        assert all((tests[row_id] ^ training[other]).bit_count() == dist2 for row_id, other, dist2 in pairs)
+        return np.mean([dist2 <= tenth[tests[row_id]] for row_id, _, dist2 in pairs]), work
+
+    rows = inputs.holdout_rows(spark, data_dir)
+    exact_hits, exact_work = hits_and_work(nearest_rows(rows.where("NOT is_test"), rows.where("is_test")))
+    hits, work = hits_and_work(neighbors.approx_knn_neighbors(spark, data_dir))
+    assert exact_hits == 1 and hits >= 0.9 and work < exact_work / 2
+
+
+def test_the_accuracy_estimate_of_a_large_table_is_sampled_but_close(spark, generated_tables):
+    data_dir = str(generated_tables / "sf0.1")
+    exact = dict(neighbors.knn_leave_one_out_sweep(spark, data_dir, range(2, 9)).select("k", "accuracy").collect())
+    for k, n_rows, estimate in neighbors.approx_knn_accuracy(spark, data_dir).collect():
+        assert n_rows > 25_000 and 0 < abs(estimate - exact[k]) < 0.02
