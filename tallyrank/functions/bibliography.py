@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 RECORD_TAG = "#*"
 ID_TAG = "#index"
 REFERENCE_TAG = "#%"
+AUTHORS_TAG = "#@"
+VENUE_TAG = "#c"
 ID_CHARACTER = "[a-zA-Z0-9]"
 
 _SPACE_AND_CONTROLS = "".join(chr(code) for code in range(ord(" ") + 1))
@@ -36,6 +38,24 @@ def references(record: Column | str) -> Column:
     return F.regexp_extract_all(record, F.lit(f"{REFERENCE_TAG}({ID_CHARACTER}+)"), 1)
 
 
+def _tag_value(record: Column | str, tag: str) -> Column:
+    return F.regexp_extract(record, f"{tag}([^#]*)", 1)
+
+
+def _names(values: Column) -> Column:
+    return F.array_remove(F.transform(values, lambda name: F.btrim(name, F.lit(_SPACE_AND_CONTROLS))), "")
+
+
+def authors(record: Column | str) -> Column:
+    """The trimmed, non-empty names between the commas after the first authors tag."""
+    return _names(F.split(_tag_value(record, AUTHORS_TAG), ","))
+
+
+def venues(record: Column | str) -> Column:
+    """The trimmed name after the first venue tag, as a list that is empty without one."""
+    return _names(F.array(_tag_value(record, VENUE_TAG)))
+
+
 def id_tag_count(record: Column | str) -> Column:
     """How many id tags a record holds; all but the first are ignored when it is parsed."""
     return F.regexp_count(record, F.lit(ID_TAG))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators import papers as parsing
+from tallyrank.operators.credit import credited_names, influence_of_names
 from tallyrank.operators.graph import CitationGraph, degrees
 from tallyrank.operators.graph_statistics import in_degree_distribution
 from tallyrank.operators.ranking import top_k_ranks, weighted_pagerank
@@ -51,6 +52,13 @@ def top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.in_rank_order(checkpoint(rank_papers(papers, graph)))
 
 
+def author_venue_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers, citations, h-index and total weighted PageRank of every author and venue of the dump."""
+    parsed = dump_papers(spark, data_dir).select("paper_id", "refs", credited_names("record").alias("names"))
+    papers = write_table(parsed)
+    return influence_of_names(papers, CitationGraph.from_links(parsing.citation_edges(papers)))
+
+
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text of every record, as the file reader cuts the dump."""
     return parsing.drop_empty_records(read_records(spark, dump_files(spark, data_dir)))

@@ -44,3 +44,17 @@ DUPLICATE_PAPER_IDS = f"""{_DUMP}
 UNRESOLVED_REFERENCES = f"""{_DUMP}
     SELECT cited_id, count(*) AS in_degree, count(DISTINCT citing_id) AS n_citing_papers
     FROM links ANTI JOIN papers ON cited_id = paper_id GROUP BY cited_id"""
+
+AUTHOR_VENUE_INFLUENCE = rf"""{_DUMP}, {graph_tables()}, {rank_tables()},
+    tagged AS (
+        SELECT paper_id, 'author' AS kind, unnest(string_split(split_part(split_part(record, '#@', 2), '#', 1), ','))
+        FROM papers UNION ALL SELECT paper_id, 'venue', split_part(split_part(record, '#c', 2), '#', 1) FROM papers),
+    credited AS (
+        SELECT DISTINCT paper_id, kind, regexp_replace(raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name
+        FROM tagged t(paper_id, kind, raw) WHERE paper_id IS NOT NULL AND name <> ''),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY kind, name ORDER BY in_degree DESC NULLS LAST) AS place
+        FROM credited LEFT JOIN links_degrees USING (paper_id) LEFT JOIN ranks10 USING (paper_id))
+    SELECT kind, name, count(*) AS n_papers, coalesce(sum(in_degree), 0)::BIGINT AS n_citations,
+           count(*) FILTER (in_degree >= place) AS h_index, coalesce(sum(page_rank), 0) AS total_rank
+    FROM placed GROUP BY kind, name"""

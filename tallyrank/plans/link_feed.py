@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import graph as graphs
 from tallyrank.operators import graph_statistics as statistics
+from tallyrank.operators.co_citation import most_co_cited
 from tallyrank.operators.components import connected_components
-from tallyrank.operators.numbering import top_rows
+from tallyrank.operators.cycles import cycle_groups
+from tallyrank.operators.numbering import repeat_rows, top_rows
 from tallyrank.operators.papers import last_per_paper
 from tallyrank.plans.inputs import dump_papers, feed_graph, feed_links
 from tallyrank.scratch import checkpoint
@@ -81,9 +83,9 @@ def target_degree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept link, repeats included, with its weight."""
-    links = feed_links(spark, data_dir).selectExpr("citing_id", "cited_id", "1L AS n_links")
-    weights = graphs.edge_weights(graphs.CitationGraph.from_pairs(links))
-    return weights.select("citing_id", "cited_id", "cited_in", "cited_out", "weight")
+    graph = feed_graph(spark, data_dir)
+    links = repeat_rows(graphs.edge_weights(graph), "n_links", min(graph.max_in_degree, graph.max_out_degree))
+    return links.select("citing_id", "cited_id", "cited_in", "cited_out", "weight")
 
 
 def weighted_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,16 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(feed_graph(spark, data_dir))
 
 
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of papers that cite each other in cycles, where rank circulates, with the links of each."""
+    return cycle_groups(feed_graph(spark, data_dir))
+
+
+def co_cited_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each paper's ``k`` most closely related papers, by how often the two are cited together."""
+    return most_co_cited(feed_links(spark, data_dir), k)
+
+
 def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's growth by month, with distinct counts estimated to about one percent."""
     return statistics.monthly_growth(feed_links(spark, data_dir))

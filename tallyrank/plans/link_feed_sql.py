@@ -67,3 +67,16 @@ MOST_CITED_PAPERS = f"""{_GRAPH}, {parsed("papers", "bib_dump")},
                QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY entry_no DESC, record_no DESC) = 1)
     SELECT row_number() OVER (ORDER BY in_degree DESC, paper_id)::INT AS place, paper_id, title, in_degree
     FROM links_degrees LEFT JOIN titles USING (paper_id) WHERE in_degree > 0 QUALIFY place <= 100"""
+
+CO_CITED_PAPERS = f"""WITH {LINKS},
+    cites AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY cited_id) AS n_citers
+        FROM (SELECT DISTINCT citing_id, cited_id FROM links WHERE citing_id <> cited_id)),
+    related AS (
+        SELECT a.cited_id AS paper_id, b.cited_id AS related_id, count(*) AS n_shared,
+               count(*) / (a.n_citers + b.n_citers - count(*)) AS similarity
+        FROM cites a JOIN cites b ON a.citing_id = b.citing_id AND a.cited_id <> b.cited_id
+        GROUP BY a.cited_id, b.cited_id, a.n_citers, b.n_citers HAVING n_shared >= 2)
+    SELECT paper_id, row_number() OVER (PARTITION BY paper_id ORDER BY similarity DESC, related_id)::INT AS place,
+           related_id, n_shared, similarity
+    FROM related QUALIFY place <= 10"""

@@ -2,7 +2,9 @@
 
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import cloudpickle
@@ -10,17 +12,14 @@ from pyspark import cloudpickle
 from tallyrank import scratch, settings
 from tallyrank.functions.subtrees import grow_subtrees
 from tallyrank.operators import ranking
+from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.iteration import placed
 from tallyrank.operators.joins import Lookup, Salting
-from tallyrank.operators.numbering import kth_smallest, number_rows
+from tallyrank.operators.numbering import kth_smallest, number_rows, repeat_rows, running_offsets
 from tallyrank.plans import influence, influence_sql, inputs, link_feed
 from tallyrank.sources.vote_files import read_categorical_csv
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.sessions import configured
-
-
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.sessions import configured, plan_of
 
 
 @pytest.fixture
@@ -32,9 +31,9 @@ def skewed(spark):
 def test_only_a_table_measured_as_small_is_broadcast(spark, skewed):
     table = Lookup.of(spark.range(100).selectExpr("id AS key", "array(repeat('x', 1000)) AS texts"))
     assert 100_000 < table.n_bytes < 120_000
-    assert "BroadcastHashJoin" in _plan(table.join_to(skewed, ["key"]))
+    assert "BroadcastHashJoin" in plan_of(table.join_to(skewed, ["key"]))
     with configured(spark, {settings.BROADCAST_BYTES.key: 100_000}):
-        assert "Broadcast" not in _plan(table.join_to(skewed, ["key"]))
+        assert "Broadcast" not in plan_of(table.join_to(skewed, ["key"]))
 
 
 def test_hot_keys_are_cut_into_even_slices(spark, skewed):
@@ -76,12 +75,12 @@ def test_ranking_steps_do_not_shuffle_the_links_again(spark, odd_dir):
     graph = inputs.feed_graph(spark, odd_dir)
     with placed(scratch.checkpoint(ranking.weighted_links(graph)), graph.max_out_degree) as links:
         ranks = graph.papers.rows.selectExpr("vertex", "1D AS rank")
-        plan = _plan(ranking.pagerank_step(links, ranks, {"rank": 0.85}))
+        plan = plan_of(ranking.pagerank_step(links, ranks, {"rank": 0.85}))
     assert plan.count("ENSURE_REQUIREMENTS") == 2
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, odd_dir):
-    plan = _plan(link_feed.paper_degrees(spark, odd_dir))
+    plan = plan_of(link_feed.paper_degrees(spark, odd_dir))
     assert "ReadSchema: struct<citing_id:string,cited_id:string>" in plan
     assert "PushedFilters: [IsNotNull(citing_id)" in plan
 
@@ -109,3 +108,50 @@ def test_ranking_survives_the_loss_of_its_cached_links(spark, odd_dir, monkeypat
     monkeypatch.setattr("tallyrank.operators.iteration.checkpoint", checkpoint_and_lose_cache)
     with configured(spark, {settings.HOT_KEY_ROWS.key: 5}):
         assert_matches_sql(influence.weighted_pagerank(spark, odd_dir), influence_sql.WEIGHTED_PAGERANK, odd_dir)
+
+
+def test_a_shuffle_join_computes_its_facts_once(spark, skewed, as_if_huge):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    Lookup.of(spark.range(9).toDF("key")).join_to(skewed.mapInArrow(counting, skewed.schema), ["key"]).collect()
+    assert computed.value == 3000
+
+
+def test_the_sizes_of_graphs_are_broadcast_where_their_papers_are_not(spark, odd_dir):
+    links = inputs.feed_links(spark, odd_dir).selectExpr("*", "notice_id % 2 AS half")
+    with configured(spark, {settings.BROADCAST_BYTES.key: 200, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        graph = CitationGraph.from_links(links, ["half"])
+        plan = plan_of(ranking.weighted_pagerank(graph, steps=1))
+        assert not graph.papers.is_small
+    assert "BroadcastHashJoin [half" in plan and "SortMergeJoin [half" not in plan
+
+
+def test_link_weights_store_each_distinct_link_once(spark, odd_dir, as_if_huge, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tallyrank.operators.graph.checkpoint", lambda df: stored.append(df.count()) or df)
+    link_feed.link_weights(spark, odd_dir)
+    assert max(stored) == inputs.feed_links(spark, odd_dir).select("citing_id", "cited_id").distinct().count()
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, as_if_huge):
+    copies = repeat_rows(spark.createDataFrame([(101,)], "n bigint"), "n", most=101)
+    numbers, tasks = zip(*copies.selectExpr("copy_no", "spark_partition_id()").collect())
+    assert sorted(numbers) == list(range(101)) and len(set(tasks)) == 4
+
+
+def test_offsets_run_on_across_chunks(spark, as_if_huge):
+    offsets = running_offsets(spark.range(500).selectExpr("-id AS key", "id % 7 AS size"), ["key"], "size")
+    assert sorted(offsets.collect()) == sorted((-i, i % 7, sum(j % 7 for j in range(i + 1, 500))) for i in range(500))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with scratch.workspace(spark) as store:
+        step = store(spark.range(3))
+        step_file, result = Path(urlparse(step.inputFiles()[0]).path), scratch.write_table(step)
+        assert step_file.exists()
+    assert not step_file.exists() and result.count() == 3
