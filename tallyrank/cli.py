@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from tallyrank.plans import (
     influence,
     link_feed,
     neighbors,
+    selection,
     stored_models,
     studies,
     trees,
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     stored_models,
     evaluation,
     studies,
+    selection,
     citations,
     votes,
 )
@@ -48,11 +51,11 @@ _FILE_COMMANDS = {
 }
 
 
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
+def table_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a folder of tables, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -84,9 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_table_job(name: str, data_dir: str, out_dir: str) -> str:
+def run_table_job(job: Callable[..., DataFrame], data_dir: str, out_dir: str) -> str:
     """Store a job's result as the next version in ``result``, and return that version's folder."""
-    spark, job = build_session(), table_jobs()[name]
+    spark = build_session()
     options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
     results = VersionedFolder(spark, f"{out_dir}/result")
     return results.commit(results.next_version(), job(spark, data_dir, **options).write.parquet)
@@ -100,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             for name, job in table_jobs().items():
                 print(f"{name:<32}{_purpose(job)}")
         case "run":
-            print(_run_table_job(arguments.job, arguments.data_dir, arguments.out_dir))
+            print(run_table_job(table_jobs()[arguments.job], arguments.data_dir, arguments.out_dir))
         case "classify":
             spark = build_session()
             sheets = spark.read.schema(NEW_VOTES.schema).parquet(arguments.sheets_path)

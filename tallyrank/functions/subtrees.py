@@ -22,15 +22,31 @@ TOLERANCE = 1e-9
 ABOVE_MINUS_ONE = -1 + 2**-53
 
 _NO_SPLIT = -1
+_PRIME = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class TreeOptions:
-    """The weight needed on each side of a split, the pruning confidence (None: no pruning) and the depth limit."""
+    """The weight needed on each side of a split, the pruning confidence (None: no pruning) and the depth limit.
+
+    With ``features_per_split``, each node chooses among that many of the features that could split
+    it. They are drawn at random, by the number in the grouping column ``seed_column``.
+    """
 
     min_cases: float = 2
     confidence: float | None = 0.25
     max_depth: int = 63
+    features_per_split: int | None = None
+    seed_column: str = "tree_seed"
+
+
+def feature_draw[Numbers](seed: Numbers, mask: Numbers, value: Numbers, feature: Numbers) -> Numbers:
+    """A node's own random order of the features. Plain arithmetic gives the same on arrays and on Spark columns."""
+    state = seed % _PRIME
+    for part in (mask, value, feature):
+        state = (state * 48_271 + part % _PRIME * 69_621 + 1) % _PRIME
+        state = (state * state % _PRIME * state + state) % _PRIME
+    return state * 64 + feature
 
 
 class Cases(NamedTuple):
@@ -112,11 +128,16 @@ def _information(on: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return gain / scale, entropy / scale
 
 
-def _best_splits(totals: np.ndarray, on: np.ndarray, may_split: np.ndarray, min_cases: float) -> np.ndarray:
+def _best_splits(totals: np.ndarray, on: np.ndarray, places: np.ndarray, options: TreeOptions) -> np.ndarray:
     """Each node's split feature: the best gain ratio among its splits of at least average gain."""
     n_nodes, size, size_on = len(totals), totals.sum(axis=1), on[:, 0] + on[:, 1]
-    least = max(min_cases - TOLERANCE, TOLERANCE)
+    may_split = (totals.min(axis=1) > 0) & (np.bitwise_count(places[:, 1]) < options.max_depth)
+    least = max(options.min_cases - TOLERANCE, TOLERANCE)
     node, feature = np.nonzero((size_on > least) & (size_on < np.where(may_split, size - least, 0)[:, None]))
+    if options.features_per_split:
+        shuffled = np.argsort(node << 37 | feature_draw(*places[node].T, feature))
+        drawn = np.sort(shuffled[np.arange(len(node)) - np.searchsorted(node, node) < options.features_per_split])
+        node, feature = node[drawn], feature[drawn]
     one_side = on[node, :, feature]
     gain, entropy = _information(one_side, totals[node] - one_side)
 
@@ -132,18 +153,17 @@ def _best_splits(totals: np.ndarray, on: np.ndarray, may_split: np.ndarray, min_
     return split
 
 
-def _grow(cases: Cases, depth: np.ndarray, options: TreeOptions) -> tuple[list[_Level], np.ndarray]:
+def _grow(cases: Cases, places: np.ndarray, options: TreeOptions) -> tuple[list[_Level], np.ndarray]:
     """The unpruned levels, and each case's leaf as a position among the nodes of all levels."""
     n_features = feature_count(cases.patterns)
     case, label = np.nonzero(cases.weights)
     node, pattern, weight = cases.roots[case], cases.patterns[case], cases.weights[case, label]
-    on = _feature_weights(node, label, pattern, weight, len(depth), n_features)
+    on = _feature_weights(node, label, pattern, weight, len(places), n_features)
     levels, leaf_of_case = [], cases.roots.copy()
     while True:
         leaf_of_case[case] = sum(len(level.split) for level in levels) + node
-        totals = np.bincount(2 * node + label, weight, 2 * len(depth)).astype(float).reshape(-1, 2)
-        may_split = (totals.min(axis=1) > 0) & (depth < options.max_depth)
-        split = _best_splits(totals, on, may_split, options.min_cases)
+        totals = np.bincount(2 * node + label, weight, 2 * len(places)).astype(float).reshape(-1, 2)
+        split = _best_splits(totals, on, places, options)
         levels.append(_Level(totals, split))
         is_parent = split != _NO_SPLIT
         if not is_parent.any():
@@ -153,15 +173,17 @@ def _grow(cases: Cases, depth: np.ndarray, options: TreeOptions) -> tuple[list[_
         case, label, node, pattern, weight = (column[going_on] for column in (case, label, node, pattern, weight))
         parent = (np.cumsum(is_parent) - 1)[node]
         node = 2 * parent + ((pattern >> split[node]) & 1)
-        depth = np.repeat(depth[is_parent] + 1, 2)
+        places = np.repeat(places[is_parent], 2, axis=0)
+        places[:, 1] |= np.repeat(1 << split[is_parent], 2)
+        places[1::2, 2] |= 1 << split[is_parent]
 
         # Only the smaller child is counted; its sibling is what remains of the parent.
         on_parent = on[is_parent]
-        sizes = np.bincount(node, minlength=len(depth)).reshape(-1, 2)
+        sizes = np.bincount(node, minlength=len(places)).reshape(-1, 2)
         smaller = 2 * np.arange(len(sizes)) + sizes.argmin(axis=1)
         counted = np.flatnonzero(smaller[parent] == node)
         on_smaller = _feature_weights(*(c[counted] for c in (parent, label, pattern, weight)), len(sizes), n_features)
-        on = np.empty((len(depth), 2, n_features))
+        on = np.empty((len(places), 2, n_features))
         on[smaller], on[smaller ^ 1] = on_smaller, on_parent - on_smaller
 
 
@@ -213,13 +235,14 @@ def _remaining_nodes(levels: list[_Level], root: np.ndarray) -> tuple[pa.Table,
     return pa.table(nodes), np.concatenate(labels)
 
 
-def grow_subtrees(cases: Cases, root_depths: np.ndarray, options: TreeOptions) -> tuple[pa.Table, np.ndarray]:
+def grow_subtrees(cases: Cases, root_places: np.ndarray, options: TreeOptions) -> tuple[pa.Table, np.ndarray]:
     """Grow and prune a subtree below each root that has cases; return the nodes and each case's prediction.
 
-    The nodes come level by level. Their ``mask``, ``value`` and ``path`` hold only the tests below their ``root``.
+    A root's place is a row of its tree's seed and its own mask and value. The nodes come level by
+    level. Their ``mask``, ``value`` and ``path`` hold only the tests below their ``root``.
     """
     roots, positions = np.unique(cases.roots, return_inverse=True)
-    levels, leaf_of_case = _grow(cases._replace(roots=positions), root_depths[roots], options)
+    levels, leaf_of_case = _grow(cases._replace(roots=positions), root_places[roots], options)
     _prune(levels, options)
     nodes, labels = _remaining_nodes(levels, roots)
     return nodes, labels[leaf_of_case]

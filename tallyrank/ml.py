@@ -10,6 +10,7 @@ from abc import abstractmethod
 from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -29,8 +30,10 @@ from tallyrank.functions.subtrees import TreeOptions
 from tallyrank.operators import boosting
 from tallyrank.operators.encoding import pattern_counts
 from tallyrank.operators.joins import Lookup
+from tallyrank.operators.metrics import cohen_kappa
 from tallyrank.operators.neighbors import NEIGHBORS, NeighborSearch
 from tallyrank.operators.pattern_index import MAX_FEATURES
+from tallyrank.operators.winnowing import kept_features, restrict_features
 from tallyrank.scratch import checkpoint
 from tallyrank.sources.models import load_model, save_model
 
@@ -64,14 +67,15 @@ class _NeighborParams(_Columns):
 class _TreeParams(_Columns):
     trials = Param(Params._dummy(), "trials", "the most trees to boost; 1 gives a single tree", TypeConverters.toInt)
     rules = Param(Params._dummy(), "rules", "whether each tree is turned into a rule set", TypeConverters.toBoolean)
+    winnow = Param(Params._dummy(), "winnow", "whether unhelpful features are dropped first", TypeConverters.toBoolean)
     minCases = Param(Params._dummy(), "minCases", "the rows needed on each side of a split", TypeConverters.toFloat)
     confidence = Param(Params._dummy(), "confidence", "pruning confidence; less prunes more", TypeConverters.toFloat)
 
     def __init__(self, **params: Any):
         super().__init__()
         defaults = TreeOptions()
-        self._setDefault(trials=1, rules=False, minCases=defaults.min_cases, confidence=defaults.confidence)
-        self._set(**params)
+        self._setDefault(minCases=defaults.min_cases, confidence=defaults.confidence)
+        self._setDefault(trials=1, rules=False, winnow=False)._set(**params)
 
 
 class _TableWriter(DefaultParamsWriter):
@@ -134,11 +138,30 @@ class NearestNeighborClassifier(_NeighborParams, Estimator, DefaultParamsReadabl
 
 
 class GainRatioTreeClassifier(_TreeParams, Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Pruned gain-ratio trees or their rule sets, single or boosted."""
+    """Pruned gain-ratio trees or their rule sets, single or boosted. Winnowing sees only the rows of each fit."""
 
     def _fit(self, dataset: DataFrame) -> GainRatioTreeModel:
-        trials, rules, *options = map(self.getOrDefault, ("trials", "rules", "minCases", "confidence"))
-        ensemble = boosting.fit_ensembles(self._counts(dataset), (), trials, rules, TreeOptions(*options))
+        trials, rules, winnow, *limits = map(self.getOrDefault, ("trials", "rules", "winnow", "minCases", "confidence"))
+        counts, options = self._counts(dataset), TreeOptions(*limits)
+        if winnow:
+            counts, by = checkpoint(counts.withColumn("fit_no", F.lit(1))), ["fit_no"]
+            counts = restrict_features(counts, kept_features(counts, MAX_FEATURES, by, options), by)
+        boosted = boosting.boost(counts, trials=trials, options=options)
         model = self._copyValues(GainRatioTreeModel())
-        model.table = ensemble.where(F.col("model_kind") == ("rules" if rules else "tree"))
+        model.table = boosted.rule_sets() if rules else boosted.trees
         return model
+
+
+class KappaEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Cohen's kappa for any number of classes, by which Spark's validators can select any classifier.
+
+    Where kappa is undefined, as with a single class, the score is 0: no better than chance.
+    """
+
+    def __init__(self, **params: Any):
+        super().__init__()
+        self._set(**params)
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        scored = dataset.select(*(F.col(name).cast("double") for name in (self.getLabelCol(), self.getPredictionCol())))
+        return cohen_kappa(scored.toDF("actual", "predicted").dropna()).first().kappa or 0.0

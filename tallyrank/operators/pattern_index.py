@@ -1,9 +1,10 @@
-"""A similarity join on bit patterns that never compares everything with everything.
+"""Joining the conditions of leaves and rules with the bit patterns that pass them, or nearly do.
 
-Neighbour search, tree and rule scoring, and rule simplification all ask the same question: which
-patterns differ from ``value`` in at most ``radius`` of the bits in ``mask``? The patterns are sorted
-and cut into bounded blocks, and the blocks into small boxes. Sorted neighbours share most of their
-bits, so the shared bits rule out whole blocks and boxes before any pattern is looked at.
+Tree and rule scoring and rule simplification all ask the same question: which patterns differ from
+``value`` in at most ``radius`` of the bits in ``mask``? The patterns are sorted and cut into bounded
+blocks, and the blocks into boxes of sixteen. The bits that a block's or a box's patterns share can
+rule it out as a whole. A condition still tests every box of the blocks that it reaches, so this
+suits models, whose conditions are few. Neighbour search uses `tallyrank.operators.hamming`.
 """
 
 from __future__ import annotations
@@ -39,11 +40,8 @@ class PatternIndex:
     by: tuple[str, ...]
 
     @classmethod
-    def build(cls, rows: DataFrame, by: Sequence[str] = (), **totals: str) -> PatternIndex:
-        """Index ``rows``, which hold each pattern at most once per group. Their other columns come along.
-
-        The named SQL values in ``totals`` are summed over the rows on the way, into ``blocks.measured``.
-        """
+    def build(cls, rows: DataFrame, by: Sequence[str] = ()) -> PatternIndex:
+        """Index ``rows``, which hold each pattern at most once per group. Their other columns come along."""
         spark = rows.sparkSession
         member = ", ".join(["pattern", *(name for name in rows.columns if name not in (*by, "pattern"))])
         order = [*by, "_section", "pattern"]
@@ -54,27 +52,32 @@ class PatternIndex:
             F.expr("bit_and(pattern) AS _all"),
             F.expr("bit_or(pattern) AS _any"),
             F.expr(f"collect_list(struct({member})) AS members"),
-            *(F.expr(f"sum({sql}) AS _{name}") for name, sql in totals.items()),
         )
         runs = f"transform(sequence(1, size(members), {_BOX_PATTERNS}), i -> slice(members, i, {_BOX_PATTERNS}))"
         box = """struct(aggregate(run, -1L, (bits, m) -> bits & m.pattern) AS _all,
                         aggregate(run, 0L, (bits, m) -> bits | m.pattern) AS _any, run AS _members)"""
         boxed = packed.withColumn("_boxes", F.expr(f"transform({runs}, run -> {box})")).drop("members")
-        blocks = Lookup.of(boxed, **{name: f"coalesce(sum(_{name}), 0)" for name in totals})
+        blocks = Lookup.of(boxed)
         bounds = blocks.rows.select(*by, "_section", "_block", "_all", "_any")
         return cls(blocks, None if blocks.is_small else Lookup.of(bounds), tuple(by))
 
-    def near(self, probes: DataFrame) -> DataFrame:
-        """Join ``probes`` (``mask``, ``value``, ``radius``) with the near rows of their own group."""
+    def near(self, probes: DataFrame, probes_are_small: bool = False) -> DataFrame:
+        """Join ``probes`` (``mask``, ``value``, ``radius``) with the near rows of their own group.
+
+        Blocks that are too large to broadcast stay in place if the probes were measured to be small.
+        """
         keys = [*self.by, "_section"]
         in_section = _reaches("_section", f"_section | ~{_SECTION_BITS}L")
         routed = probes.selectExpr("*", f"explode(sequence(0L, {_SECTION_BITS}L)) AS _section").where(in_section)
         reached = _reaches("_all", "_any")
-        if self.directory is not None:
-            # Blocks too large to broadcast: shuffle each probe only to the blocks that it can reach.
+        if self.directory is None:
+            blocks = self.blocks.join_to(routed, keys).where(reached)
+        elif probes_are_small:
+            blocks = self.blocks.rows.join(F.broadcast(routed), keys).where(reached)
+        else:
+            # Each probe is shuffled only to the blocks that it can reach.
             routed = self.directory.join_to(routed, keys).where(reached).drop("_all", "_any")
-            keys.append("_block")
-        blocks = self.blocks.join_to(routed, keys).where(reached)
+            blocks = self.blocks.join_to(routed, [*keys, "_block"])
         boxes = blocks.selectExpr(*probes.columns, "inline(_boxes)").where(reached)
         members = boxes.selectExpr(*probes.columns, "inline(_members)")
         return members.where("bit_count((pattern ^ value) & mask) <= radius")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.joins import Lookup
-from tallyrank.operators.numbering import kth_smallest, number_rows, random_parts, shuffle_rows
+from tallyrank.operators.numbering import kth_smallest, number_rows, random_parts, repeat_rows, shuffle_rows
 from tallyrank.scratch import measure
 
 # The study's design: 335 of every 435 records train, and each scheme has its own seed.
@@ -104,6 +104,14 @@ def random_halves(rows: DataFrame, seed: int = HALVES_SEED) -> DataFrame:
     return random_parts(rows, 2, seed).selectExpr(*rows.columns, "part = 0 AS is_check")
 
 
+def halve_counts(counts: DataFrame, by: Sequence[str] = (), seed: int = HALVES_SEED) -> DataFrame:
+    """Split counts in which a random ``floor(n / 2)`` rows of each group of stored pattern counts train."""
+    classes = counts.selectExpr(*by, "pattern", "stack(2, 0, negatives, 1, positives) AS (label, n)").where("n > 0")
+    copies = repeat_rows(classes, "n", most=classes.agg(F.max("n")).first()[0] or 0)
+    rows = copies.selectExpr(*by, "pattern", "label", "xxhash64(pattern, label, copy_no) AS row_id")
+    return split_counts(random_parts(rows, 2, seed, by), "part = 1", "part = 0", by)
+
+
 def split_counts(rows: DataFrame, train: str, test: str, by: Sequence[str] = ()) -> DataFrame:
     """Split counts of rows that train ``train`` times and test ``test`` times, both given as SQL."""
     return rows.groupBy(*by, "pattern").agg(

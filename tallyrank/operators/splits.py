@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.subtrees import ABOVE_MINUS_ONE, TOLERANCE, TreeOptions
+from tallyrank.functions.subtrees import ABOVE_MINUS_ONE, TOLERANCE, TreeOptions, feature_draw
 from tallyrank.operators.training_sets import never_empty
 
 
@@ -61,7 +61,7 @@ def _with_information(features: DataFrame) -> DataFrame:
 
 
 def split_scores(
-    counts: DataFrame, n_features: int, by: Sequence[str] = (), min_cases: float = TreeOptions.min_cases
+    counts: DataFrame, n_features: int, by: Sequence[str] = (), options: TreeOptions = TreeOptions()
 ) -> DataFrame:
     """One row per group of pattern counts and ``feature``, with ``gain``, ``gain_ratio`` and ``is_chosen``.
 
@@ -70,9 +70,14 @@ def split_scores(
     """
     scored = _with_information(_feature_counts(never_empty(counts, by), n_features, by))
     group = f"OVER (PARTITION BY {', '.join(by)})" if by else "OVER ()"
+    is_offered = F.least("n_on", "n_off") > max(options.min_cases - TOLERANCE, TOLERANCE)
+    if options.features_per_split:
+        draw = feature_draw(*(F.col(name).cast("bigint") for name in (options.seed_column, "mask", "value", "feature")))
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(~is_offered, draw))
+        is_offered &= place <= options.features_per_split
+    scored = scored.withColumn("candidate_gain", F.when((F.col("gain") > 0) & is_offered, F.col("gain")))
     for column in (
         "gain / entropy AS gain_ratio",
-        f"IF(gain > 0 AND least(n_on, n_off) > {min_cases - TOLERANCE}D, gain, NULL) AS candidate_gain",
         f"IF(candidate_gain > avg(candidate_gain) {group} - {TOLERANCE}, gain_ratio, NULL) AS eligible_ratio",
         f"IF(eligible_ratio > max(eligible_ratio) {group} - {TOLERANCE}, feature, NULL) AS best_feature",
         f"feature <=> min(best_feature) {group} AS is_chosen",

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.subtrees import Cases
 from tallyrank.operators.joins import Lookup
-from tallyrank.scratch import checkpoint, write_table
+from tallyrank.scratch import checkpoint
 from tallyrank.settings import TASK_PATTERNS
 
 # Small groups are grown together up to about this many patterns, which spreads the cost of each array call.
 _PATTERNS_PER_CALL = 32_768
+# A node of at most this many patterns is never worth another pass of the cluster.
+_SMALLEST_TASK_LIMIT = 8192
 
 
 def never_empty(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,7 +30,10 @@ def never_empty(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSets:
-    """Stored pattern counts, one set per value of ``by`` and boosting ``trial_no``, and the sets' sizes."""
+    """Stored pattern counts, one set per value of ``by`` and boosting ``trial_no``, and the sets' sizes.
+
+    After the first trial, the same cases are also at hand as ``packed`` by the trial before.
+    """
 
     cases: DataFrame
     sizes: Lookup
@@ -37,37 +42,44 @@ class TrainingSets:
     smallest_set: int
     largest_set: int
     n_features: int
+    packed: DataFrame | None = None
 
     @classmethod
     def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> TrainingSets:
         """One set per group of ``counts``, which hold each pattern once. Patterns without weight play no part."""
         weights = ("double(negatives) AS negatives", "double(positives) AS positives")
         cases = checkpoint(never_empty(counts, by).selectExpr(*by, "1 AS trial_no", "pattern", *weights))
+        has_weight = "negatives + positives > 0"
+        measures = F.expr(f"count_if({has_weight}) AS patterns"), F.expr("max(pattern) AS highest")
         sizes = Lookup.of(
-            cases.groupBy(*by, "trial_no").agg(F.expr("count(*) AS patterns"), F.expr("max(pattern) AS highest")),
+            cases.groupBy(*by, "trial_no").agg(*measures),
             n_patterns="sum(patterns)",
             smallest_set="min(patterns)",
             largest_set="max(patterns)",
             n_features="length(bin(max(highest)))",
         )
+        cases = cases.where(has_weight)
+        if not sizes.measured["smallest_set"]:
+            cases = cases.union(sizes.rows.where("patterns = 0").selectExpr(*by, "trial_no", "0L", "0D", "0D"))
         return cls(cases, sizes, tuple(by), **{name: value or 0 for name, value in sizes.measured.items()})
 
     def next_trial(self, reweighted: DataFrame) -> TrainingSets:
-        """The sets that go on to the next trial, from their cases with new weights. The sizes still bound them."""
-        cases = write_table(reweighted.withColumn("trial_no", F.expr("trial_no + 1")).select(*self.cases.columns))
+        """The sets that go on, from rows of their packed ``cases`` with new weights. The sizes still bound them."""
+        packed = reweighted.selectExpr(*self.by, "trial_no + 1 AS trial_no", "cases")
         sizes = self.sizes.bounding(self.sizes.rows.withColumn("trial_no", F.expr("trial_no + 1")))
-        return replace(self, cases=cases, sizes=sizes)
+        return replace(self, cases=packed.selectExpr(*self.keys, "inline(cases)"), sizes=sizes, packed=packed)
 
     @property
     def keys(self) -> list[str]:
         """The columns that name one set, and so one tree."""
         return [*self.by, "trial_no"]
 
-    def task_limit(self, at_least: int) -> int:
+    @property
+    def task_limit(self) -> int:
         """The most patterns that one task may take: its fair share of the job, within a fixed memory bound."""
         spark = self.cases.sparkSession
         fair_share = self.n_patterns // spark.sparkContext.defaultParallelism
-        return min(TASK_PATTERNS.of(spark), max(fair_share, at_least))
+        return min(TASK_PATTERNS.of(spark), max(fair_share, _SMALLEST_TASK_LIMIT))
 
     def pack(self, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row of ``cases`` per group, dealt out evenly. The caller has checked the groups against `task_limit`."""

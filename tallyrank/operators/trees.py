@@ -12,7 +12,7 @@ a leaf), ``negatives`` and ``positives`` are its training weights, and ``label``
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -26,29 +26,26 @@ from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
 from tallyrank.operators.splits import split_scores
 from tallyrank.operators.training_sets import TrainingSets, unpack
-from tallyrank.scratch import checkpoint, write_table
+from tallyrank.scratch import checkpoint, fresh_checkpoint
 
+_ROOT = ("0L AS mask", "0L AS value")
 _NODE_SCHEMA = "mask bigint, value bigint, path array<int>, split int, negatives double, positives double, label int"
 _NODE_COLUMNS = ("mask", "value", "path", "split", "negatives", "positives", "label")
 _CASE_SCHEMA = "pattern bigint, negatives double, positives double, predicted int"
 _CASE_COLUMNS = ("pattern", "negatives", "positives", "predicted")
 
-# A node of at most this many patterns is never worth another pass of the cluster.
-_SMALLEST_PIECE_LIMIT = 8192
-
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """The ``nodes`` of pruned trees, and their training ``cases`` with what the tree ``predicted`` for each."""
+    """The ``nodes`` of pruned trees, and their ``pieces``, whose packed ``cases`` say what the tree ``predicted``."""
 
     nodes: DataFrame
-    cases: DataFrame
+    pieces: DataFrame
 
 
 def fit_trees(counts: DataFrame, by: Sequence[str] = (), options: TreeOptions = TreeOptions()) -> DataFrame:
     """The node table of one pruned tree per group of pattern counts."""
-    sets = TrainingSets.of(counts, by)
-    return grow_trees(sets, options, sets.task_limit(_SMALLEST_PIECE_LIMIT)).nodes.drop("trial_no")
+    return grow_trees(TrainingSets.of(counts, by), options).nodes.drop("trial_no")
 
 
 def reach_leaves(nodes: DataFrame, patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,48 +54,46 @@ def reach_leaves(nodes: DataFrame, patterns: DataFrame, by: Sequence[str] = ())
     return PatternIndex.build(patterns, by).matches(leaves)
 
 
-def grow_trees(sets: TrainingSets, options: TreeOptions, piece_limit: int) -> FittedTrees:
-    """Fit one tree per training set, with at most ``piece_limit`` patterns in any piece."""
+def grow_trees(sets: TrainingSets, options: TreeOptions) -> FittedTrees:
+    """Fit one tree per training set, with no more patterns in any piece than one task may take."""
     node = [*sets.keys, "mask", "value"]
-    cases = sets.cases.selectExpr(*sets.keys, "0L AS mask", "0L AS value", "pattern", "negatives", "positives")
-    if sets.largest_set <= piece_limit:
-        pieces = _grow_pieces(sets.pack(cases, node), options)
-        return FittedTrees(*(pieces.selectExpr(*sets.keys, f"inline({part})") for part in ("nodes", "cases")))
+    if sets.largest_set <= sets.task_limit:
+        # No tree has a crown, so the pieces of one boosting trial are those of the next, and stay where they are.
+        packed = sets.pack(sets.cases, sets.keys) if sets.packed is None else sets.packed
+        pieces = _grow_pieces(packed.selectExpr("*", *_ROOT), options)
+        return FittedTrees(pieces.selectExpr(*sets.keys, "inline(nodes)"), pieces.select(*sets.keys, "cases"))
 
-    splits, cases = _split_large_nodes(sets, cases, options, piece_limit)
+    splits, cases = _split_large_nodes(sets, options)
     pieces = _grow_pieces(sets.pack(cases, node), options)
     weights = "nodes[0].negatives AS negatives", "nodes[0].positives AS positives"
     stubs = pieces.where("mask <> 0").selectExpr(*node, *weights, "cost")
     crown = _prune_crowns(splits.unionByName(stubs, allowMissingColumns=True), sets.keys, options)
-    return _attach_pieces(Lookup.of(crown), pieces, sets.keys)
-
-
-def _split_large_nodes(
-    sets: TrainingSets, cases: DataFrame, options: TreeOptions, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """The crown's nodes with their splits, and every case with the piece that it falls into."""
-    node, columns = [*sets.keys, "mask", "value"], cases.columns
-    descend = {
-        "mask": F.expr("mask | shiftleft(1L, split)"),
-        "value": F.expr("value | (pattern & shiftleft(1L, split))"),
-        "patterns": F.expr("IF(getbit(pattern, split) = 1, on_patterns, off_patterns)"),
-    }
-    levels, settled = [], []
-    if sets.smallest_set > limit:
-        cases = cases.withColumn("patterns", F.lit(sets.smallest_set))
-    else:
-        cases = sets.sizes.join_to(cases, sets.keys)
+    return _attach_pieces(Lookup.of(crown, fresh_checkpoint), pieces, sets.keys)
+
+
+def _split_large_nodes(sets: TrainingSets, options: TreeOptions) -> tuple[DataFrame, DataFrame]:
+    """The crown's nodes with their splits, and every case with the piece that it falls into.
+
+    The cases are never rewritten. For each level they look up their node in the small table of open nodes.
+    """
+    node, limit = [*sets.keys, "mask", "value"], sets.task_limit
+    sides = "stack(2, value, off_patterns, value | shiftleft(1L, split), on_patterns) AS (value, patterns)"
+
+    def cases_in(nodes: DataFrame, measured: Lookup) -> DataFrame:
+        sizes = sets.sizes.rows.withColumnRenamed("patterns", "count")
+        joined = measured.bounding(nodes.select(*node)).join_to(sets.cases, sets.keys, key_counts=sizes)
+        return joined.where("pattern & mask = value")
+
+    levels, small, nodes, measured = [], [], sets.sizes.rows.selectExpr(*sets.keys, *_ROOT, "patterns"), sets.sizes
     while True:
-        settled.append(cases.where(f"patterns <= {limit}").select(*columns))
-        large = cases.where(f"patterns > {limit}").select(*columns)
-        splits = _choose_splits(large, node, sets.n_features, options)
-        splits = Lookup.of(splits, largest_child="coalesce(max(greatest(on_patterns, off_patterns)), 0)")
+        small.append(nodes.where(f"patterns <= {limit}"))
+        splits = _choose_splits(cases_in(nodes.where(f"patterns > {limit}"), measured), node, sets.n_features, options)
+        splits = Lookup.of(splits, fresh_checkpoint, n_large=f"count_if(greatest(on_patterns, off_patterns) > {limit})")
         levels.append(splits.rows.drop("on_patterns", "off_patterns"))
-        routes = splits.bounding(splits.rows.select(*node, "split", "on_patterns", "off_patterns"))
-        cases = routes.join_to(large, node).withColumns(descend).select(*columns, "patterns")
-        if splits.measured["largest_child"] <= limit:
-            return reduce(DataFrame.union, levels), reduce(DataFrame.union, settled, cases.select(*columns))
-        cases = write_table(cases)
+        nodes = splits.rows.selectExpr(*sets.keys, "mask | shiftleft(1L, split) AS mask", sides)
+        measured = replace(measured, n_bytes=measured.n_bytes + 2 * splits.n_bytes)
+        if not splits.measured["n_large"]:
+            return reduce(DataFrame.union, levels), cases_in(reduce(DataFrame.union, small, nodes), measured)
 
 
 def _choose_splits(cases: DataFrame, node: Sequence[str], n_features: int, options: TreeOptions) -> DataFrame:
@@ -107,7 +102,7 @@ def _choose_splits(cases: DataFrame, node: Sequence[str], n_features: int, optio
     A large node without a valid split is still cut, along its most even feature, so that no task
     gets all of it. Such a cut is not ``is_chosen``, and pruning always takes it back.
     """
-    scores = split_scores(cases, n_features, node, options.min_cases)
+    scores = split_scores(cases, n_features, node, options)
     scores = scores.selectExpr("*", "feature AS split", "patterns - on_patterns AS off_patterns")
     details = F.struct("split", "is_chosen", "negatives", "positives", "on_patterns", "off_patterns")
     preference = F.expr("struct(is_chosen, least(on_patterns, off_patterns), -feature)")
@@ -125,7 +120,8 @@ def _grow_pieces(packed: DataFrame, options: TreeOptions) -> DataFrame:
 
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces, cases in unpack(batches):
-            nodes, predicted = grow_subtrees(cases, np.bitwise_count(pieces["mask"].to_numpy()), options)
+            seeds = pieces[options.seed_column] if options.features_per_split else np.zeros(len(pieces), np.int64)
+            nodes, predicted = grow_subtrees(cases, np.column_stack([seeds, pieces["mask"], pieces["value"]]), options)
             scored = pa.table([cases.roots, cases.patterns, *cases.weights.T, predicted], ["root", *_CASE_COLUMNS])
             by_piece = nodes.select(["root", *_NODE_COLUMNS]).sort_by("root")
             yield (
@@ -187,6 +183,6 @@ def _attach_pieces(crown: Lookup, pieces: DataFrame, keys: Sequence[str]) -> Fit
     }
     lower = pieces.where("pruned_to IS NULL").selectExpr("*", "inline(nodes)").withColumns(from_the_top)
     upper = crown.rows.where("remains AND NOT is_piece")
-    cases = pieces.selectExpr("*", "inline(cases)").withColumn("predicted", F.coalesce("pruned_to", "predicted"))
     nodes = upper.select(*keys, *_NODE_COLUMNS).union(lower.select(*keys, *_NODE_COLUMNS))
-    return FittedTrees(nodes, cases.select(*keys, *_CASE_COLUMNS))
+    cases = F.transform("cases", lambda case: case.withField("predicted", F.coalesce("pruned_to", case["predicted"])))
+    return FittedTrees(nodes, pieces.select(*keys, cases.alias("cases")))

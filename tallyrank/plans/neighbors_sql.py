@@ -26,10 +26,6 @@ NEIGHBOR_PATTERNS = f"""{_HOLDOUT_PAIRS}
     FROM pairs JOIN usable ON pairs.neighbor_id = usable.row_id WHERE nearness <= 10
     GROUP BY test_id, dist2, {", ".join(VOTES)}"""
 
-TEN_NEAREST_ROWS = f"""{_HOLDOUT_PAIRS}
-    SELECT test_id AS row_id, neighbor_id, dist2 FROM pairs
-    QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY dist2, neighbor_id) <= 10"""
-
 HOLDOUT_PREDICTIONS = f"""{_HOLDOUT_PAIRS}
     SELECT row_id, party AS actual, {NEIGHBOR_VOTE}, max(dist2) AS radius
     FROM holdout LEFT JOIN pairs ON test_id = row_id AND nearness <= 10 WHERE is_test GROUP BY row_id, party"""

@@ -8,23 +8,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.functions.votes import (
-    FEATURES,
-    PARTIES,
-    condition_text,
-    feature_name,
-    has_valid_votes,
-    party_name,
-    path_text,
-)
-from tallyrank.operators import boosting, resampling, splits, winnowing
-from tallyrank.operators.encoding import pattern_counts, sheet_patterns
+from tallyrank.functions.rates import rates
+from tallyrank.functions.votes import FEATURES, PARTIES, condition_text, feature_name, party_name, path_text
+from tallyrank.operators import boosting, forests, metrics, resampling, splits, winnowing
+from tallyrank.operators.encoding import pattern_counts
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.pattern_index import PatternIndex
 from tallyrank.operators.resampling import held_out_side
 from tallyrank.operators.rules import confidence_sql, simplify_rules
 from tallyrank.operators.trees import fit_trees, reach_leaves
 from tallyrank.plans.inputs import chamber_rows, holdout_rows, labelled_rows
+from tallyrank.plans.saved_models import Sheets
 from tallyrank.scratch import checkpoint, measure, new_folder, write_table
 from tallyrank.sources.models import load_model, save_model
 from tallyrank.sources.tables import NEW_VOTES
@@ -42,7 +36,7 @@ def _readable_nodes(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _predict_rows(nodes: DataFrame, counts: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Send the tested patterns of split ``counts`` down their trees, and give each of ``rows`` its pattern's leaf."""
     leaves = reach_leaves(nodes.withColumn("path", path_text()), held_out_side(counts, by), by)
-    scored = Lookup.of(leaves.select(*by, "pattern", "predicted", "path")).join_to(rows, [*by, "pattern"])
+    scored = Lookup.of(leaves.select(*by, "pattern", "predicted", "path")).join_to_stored(rows, [*by, "pattern"])
     parties = party_name("label").alias("actual"), party_name("predicted").alias("predicted")
     return scored.select("row_id", *by, *parties, F.col("path").alias("node_path"))
 
@@ -99,22 +93,11 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaves.join(sizes, leaf).select("trial_no", *names, *_party_counts(), "weighted_error", "trial_weight")
 
 
-def score_sheets(ensemble: DataFrame, sheets: DataFrame, trials: int = boosting.TRIALS) -> DataFrame:
-    """Classify each vote sheet once with an ensemble. An invalid sheet is marked and gets no prediction."""
-    valid = checkpoint(sheet_patterns(sheets))
-    scores = boosting.predict(ensemble, valid.select("pattern").distinct(), [trials])
-    share = F.expr("positive_share AS republican_share")
-    scores = scores.select("pattern", party_name("predicted").alias("predicted"), share)
-    scored = Lookup.of(scores).join_to(valid.selectExpr("*", "true AS is_valid"), ["pattern"], "left").drop("pattern")
-    invalid = sheets.where(~has_valid_votes()).select("sheet_id").distinct().selectExpr("*", "false AS is_valid")
-    return scored.unionByName(invalid, allowMissingColumns=True)
-
-
 def boosted_new_vote_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boost trees on all records, store them as ``model``, and write ``predictions`` for the unlabelled sheets."""
     out_dir = out_dir or new_folder(spark, "sheet-scoring")
     save_model(boosting.fit_ensembles(pattern_counts(labelled_rows(spark, data_dir))), f"{out_dir}/model")
-    scored = score_sheets(load_model(spark, f"{out_dir}/model"), NEW_VOTES.read(spark, data_dir))
+    scored = Sheets.of(NEW_VOTES.read(spark, data_dir)).score(load_model(spark, f"{out_dir}/model"))
     return write_table(scored, f"{out_dir}/predictions")
 
 
@@ -137,12 +120,16 @@ def fit_boosted_rule_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fit up to ten boosted rule sets, store them as ``model``, and list every trial's rules.
 
     Coverage and confidence are in the trial's case weights. Each trial has one default rule, without
-    conditions or confidence, which decides where none of its other rules matches.
+    conditions or confidence, which decides where none of its other rules matches. ``rule_error`` is
+    the weighted error of the trial's rules. ``tree_error`` is that of the tree they were made from,
+    which sets the trial's weight and the next trial's case weights.
     """
     path = f"{out_dir or new_folder(spark, 'boosted-rules')}/model"
-    ensemble = boosting.fit_ensembles(pattern_counts(labelled_rows(spark, data_dir)), with_rules=True)
-    save_model(ensemble.where("model_kind = 'rules'"), path)
-    return load_model(spark, path).select(
+    boosted = boosting.boost(pattern_counts(labelled_rows(spark, data_dir)))
+    save_model(boosted.rule_sets(), path)
+    rules = load_model(spark, path)
+    rated = Lookup.of(boosted.rule_errors(rules)).join_to_stored(rules, ["trial_no"])
+    return rated.select(
         "trial_no",
         condition_text().alias("conditions"),
         party_name("label").alias("party"),
@@ -150,7 +137,8 @@ def fit_boosted_rule_sets(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.expr("negatives + positives AS covered_weight"),
         F.expr("IF(label = 1, positives, negatives) AS correct_weight"),
         "confidence",
-        "weighted_error",
+        "rule_error",
+        F.col("weighted_error").alias("tree_error"),
         "trial_weight",
     )
 
@@ -169,3 +157,28 @@ def winnow_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "errors_without",
         "kept",
     )
+
+
+def random_forest_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_trees: int = forests.TREES, seed: int = 350
+) -> DataFrame:
+    """Fit a random forest on the training records, and predict those out of bag and the holdout with all trees.
+
+    Writes the forest as ``model``, the ``predictions``, and the counts, accuracy and kappa of both parts as ``scores``.
+    """
+    out_dir = out_dir or new_folder(spark, "random-forest")
+    rows = holdout_rows(spark, data_dir)
+    draws = resampling.bootstrap_splits(rows.where("NOT is_test").drop("is_test"), n_trees, seed)
+    save_model(forests.fit_forest(draws, n_trees, seed), f"{out_dir}/model")
+
+    votes = forests.ForestVotes.of(load_model(spark, f"{out_dir}/model"), rows.select("pattern").distinct())
+    unseen = votes.of_all_trees(rows.where("is_test"))
+    counted = unseen.unionByName(votes.out_of_bag(draws).withColumn("is_test", F.lit(False)))
+    parties = party_name("label").alias("actual"), party_name("predicted").alias("predicted")
+    predictions = counted.select("row_id", "is_test", *parties, "n_voters", F.col("n_positive").alias("n_republican"))
+    predictions = write_table(predictions, f"{out_dir}/predictions")
+
+    voted = predictions.where("n_voters > 0").selectExpr("*", "IF(is_test, 'holdout', 'out_of_bag') AS evaluation")
+    outcomes = metrics.binary_outcomes(voted, PARTIES[1], ["evaluation"])
+    outcomes.select("*", *rates("accuracy", "kappa")).write.parquet(f"{out_dir}/scores")
+    return predictions

@@ -8,7 +8,9 @@ from pyspark.ml.tuning import TrainValidationSplit
 
 from tallyrank import cli
 from tallyrank.functions.votes import FEATURES, PARTIES
-from tallyrank.ml import GainRatioTreeClassifier, NearestNeighborClassifier
+from tallyrank.ml import GainRatioTreeClassifier, KappaEvaluator, NearestNeighborClassifier
+from tallyrank.operators.encoding import pattern_counts
+from tallyrank.operators.resampling import halve_counts
 from tallyrank.plans import inputs, studies, trees, vote_data
 from tests import brute_force as slow
 from tests.handmade import SIX_PAPERS
@@ -98,3 +100,27 @@ def test_a_spark_validator_tunes_boosted_trees_and_rules_on_feature_arrays(spark
 def test_features_that_are_not_bits_are_rejected(spark, features):
     with pytest.raises(Exception, match="must be 0 or 1|at most 63"):
         NearestNeighborClassifier().fit(spark.range(1).selectExpr(f"{features} AS features", "0 AS label"))
+
+
+def test_kappa_scores_predictions_and_lets_a_spark_validator_select(spark, sample_dir):
+    cells = [(0, 0.0)] * 20 + [(0, 1.0)] * 5 + [(1, 0.0)] * 10 + [(1, 1.0)] * 15
+    evaluator = KappaEvaluator(labelCol="truth")
+    assert evaluator.evaluate(spark.createDataFrame(cells, "truth int, prediction double")) == pytest.approx(0.4)
+    assert evaluator.evaluate(spark.createDataFrame(cells[:20], "truth int, prediction double")) == 0
+
+    records = vote_data.vote_feature_arrays(spark, sample_dir).selectExpr("*", "double(party = 'republican') AS label")
+    knn = NearestNeighborClassifier()
+    grid, kappa = [{knn.k: 10_000}, {knn.k: 5}], KappaEvaluator()
+    tuned = TrainValidationSplit(estimator=knn, estimatorParamMaps=grid, evaluator=kappa, seed=1).fit(records)
+    assert tuned.validationMetrics[0] == 0 and tuned.bestModel.getOrDefault("k") == 5
+
+
+def test_the_tree_estimator_winnows_on_its_own_rows(spark, odd_dir):
+    training, tests = slow.holdout(slow.usable_members(odd_dir))
+    rows = inputs.holdout_rows(spark, odd_dir).where("NOT is_test").selectExpr("*", "1 AS fit_no")
+    kept = slow.winnow(*slow.halves_of(halve_counts(pattern_counts(rows, ["fit_no"]), ["fit_no"]).collect()))
+    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), GainRatioTreeClassifier(winnow=True)]
+    scored = Pipeline(stages=stages).fit(_frame(spark, training)).transform(_frame(spark, tests))
+    predicted = [PARTIES[int(row.prediction)] for row in scored.orderBy("row_id").collect()]
+    assert predicted == list(map(slow.fit_tree(training, features=kept).predict, tests))
+    assert predicted != list(map(slow.fit_tree(training).predict, tests))

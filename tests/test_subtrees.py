@@ -4,8 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyrank.functions.rule_pruning import drop_needless_tests
-from tallyrank.functions.subtrees import Cases, TreeOptions, grow_subtrees
+from tallyrank.functions.subtrees import Cases, TreeOptions, feature_draw, grow_subtrees
 from tallyrank.functions.votes import FEATURES, PARTIES
 from tests import brute_force as slow
 
@@ -37,7 +36,7 @@ def _cases(sets):
 @given(st.lists(_MEMBERS, min_size=1, max_size=3))
 def test_trees_grown_together_equal_trees_grown_alone(sets):
     cases, trees = _cases(sets), list(map(slow.fit_tree, sets))
-    nodes, predicted = grow_subtrees(cases, np.zeros(len(sets)), TreeOptions())
+    nodes, predicted = grow_subtrees(cases, np.zeros((len(sets), 3), int), TreeOptions())
     grown = zip(*nodes.select(["root", "mask", "value", "negatives", "positives"]).to_pydict().values())
     expected = [(i, *_bits(n.tests), *slow.party_counts(n.members)) for i, t in enumerate(trees) for n in t.walk()]
     assert sorted(grown) == sorted(expected)
@@ -46,14 +45,8 @@ def test_trees_grown_together_equal_trees_grown_alone(sets):
     assert [PARTIES[label] for label in predicted] == [parties[key] for key in zip(cases.roots, cases.patterns)]
 
 
-@settings(deadline=None, derandomize=True, database=None, max_examples=60)
-@given(_MEMBERS)
-def test_rules_equal_those_simplified_row_by_row(members):
-    cases, leaves = _cases([members]), slow.fit_tree(members).leaves()
-    starts = np.array([(*_bits(leaf.tests), PARTIES.index(slow.majority(leaf.members))) for leaf in leaves])
-    rules, covered = drop_needless_tests(starts, cases.patterns, cases.weights)
-    expected = {
-        (*_bits(tests), PARTIES.index(party)): slow.rule_statistics(tests, party, members)[0]
-        for tests, party in slow.fit_rules(members)
-    }
-    assert dict(zip(map(tuple, rules), covered.sum(axis=1))) == expected
+def test_every_feature_is_drawn_about_equally_often():
+    seeds, masks = np.meshgrid(np.arange(100), 1 << np.arange(32))
+    draws = feature_draw(seeds.reshape(-1, 1), masks.reshape(-1, 1), np.zeros(1, int), np.arange(32))
+    counts = np.bincount(np.argsort(draws)[:, :5].ravel())
+    assert 420 < counts.min() and counts.max() < 580

@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 
 from tallyrank.functions.subtrees import TreeOptions
-from tallyrank.functions.votes import FEATURES, path_text
-from tallyrank.operators import boosting
+from tallyrank.functions.votes import FEATURES, PARTIES, path_text
+from tallyrank.operators import boosting, forests, resampling
 from tallyrank.operators.encoding import pattern_counts
 from tallyrank.operators.splits import split_scores
 from tallyrank.operators.trees import fit_trees
@@ -176,10 +176,10 @@ def test_boosting_stops_at_a_perfect_or_useless_tree(spark, either_size):
 
 def test_boosting_gives_the_same_trees_and_rules_however_it_is_distributed(spark, odd_dir):
     counts = pattern_counts(inputs.labelled_rows(spark, odd_dir))
-    within_a_task = boosting.fit_ensembles(counts, trials=3, with_rules=True)
+    in_one_piece = boosting.fit_ensembles(counts, trials=3, with_rules=True)
     with configured(spark, {TASK_PATTERNS.key: 80}):
-        across_tasks = boosting.fit_ensembles(counts, trials=3, with_rules=True)
-    assert sorted(map(repr, across_tasks.collect())) == sorted(map(repr, within_a_task.collect()))
+        in_many_pieces = boosting.fit_ensembles(counts, trials=3, with_rules=True)
+    assert sorted(map(repr, in_many_pieces.collect())) == sorted(map(repr, in_one_piece.collect()))
 
 
 def test_sheets_are_scored_by_the_stored_ensemble(spark, odd_dir, trials):
@@ -193,6 +193,9 @@ def test_boosted_rule_sets_vote_by_confidence_and_then_by_trial_weight(spark, od
     rules = trees.fit_boosted_rule_sets(spark, odd_dir, str(tmp_path)).collect()
     first = {(slow.parse_tests(r.conditions), r.party) for r in rules if r.trial_no == 1 and not r.is_default}
     assert first == slow.fit_rules(members)
+    learners = slow.rule_classifier(members), slow.fit_tree(members).predict
+    errors = [sum(predict(member) != member.party for member in members) / len(members) for predict in learners]
+    assert_same_rows({(r.rule_error, r.tree_error) for r in rules if r.trial_no == 1}, [errors])
 
     def share(member):
         matching = [rule for rule in rules if member.passes(slow.parse_tests(rule.conditions))]
@@ -207,3 +210,36 @@ def test_boosted_rule_sets_vote_by_confidence_and_then_by_trial_weight(spark, od
     scored = boosting.predict(spark.read.parquet(str(tmp_path / "model")), rows.select("pattern").distinct(), [10])
     shares = rows.join(scored, "pattern").select("row_id", "positive_share")
     assert_same_rows(shares.collect(), [(member.row_id, share(member)) for member in members])
+
+
+def test_a_forest_votes_out_of_bag_on_training_rows_and_in_full_on_the_holdout(spark, odd_dir, members, tmp_path):
+    result = trees.random_forest_job(spark, odd_dir, str(tmp_path), n_trees=70, seed=1).collect()
+    training = inputs.holdout_rows(spark, odd_dir).where("NOT is_test").drop("is_test")
+    draws = resampling.bootstrap_splits(training, 70, 1).collect()
+    in_bag = {(row.resample_no, row.row_id) for row in draws if row.n_draws}
+    leaves = spark.read.parquet(str(tmp_path / "model")).where("split IS NULL").collect()
+    expected, tests = [], slow.holdout(members)[1]
+    for m in members:
+        reached = (leaf for leaf in leaves if m.pattern & leaf.mask == leaf.value)
+        votes = [leaf.label for leaf in reached if (leaf.tree_no, m.row_id) not in in_bag]
+        expected.append((m.row_id, m in tests, m.party, PARTIES[2 * sum(votes) > len(votes)], len(votes), sum(votes)))
+    assert_same_rows(result, expected)
+    assert {row.n_voters for row in result if row.is_test} == {70}
+    assert len({leaf.path[0] for leaf in leaves}) > 12
+
+    single_tree = slow.accuracy_and_kappa(*slow.outcomes(tests, slow.fit_tree(slow.holdout(members)[0]).predict))[0]
+    scores = dict(spark.read.parquet(str(tmp_path / "scores")).select("evaluation", "accuracy").collect())
+    assert scores["holdout"] >= single_tree and scores["out_of_bag"] > 0.7
+
+
+def test_a_forest_draws_the_same_features_however_it_is_distributed(spark, odd_dir):
+    draws = resampling.bootstrap_splits(inputs.labelled_rows(spark, odd_dir), 3)
+    in_one_piece = forests.fit_forest(draws, 3, seed=5).collect()
+    with configured(spark, {TASK_PATTERNS.key: 40}):
+        assert_same_rows(forests.fit_forest(draws, 3, seed=5).collect(), in_one_piece)
+
+
+def test_a_row_that_every_tree_drew_has_no_voters(spark, tmp_path):
+    data_dir = write_tables(tmp_path, vote_records=[(row_id, None, "republican", *"y" * 16) for row_id in (1, 2)])
+    expected = [(1, False, "republican", None, 0, 0), (2, True, "republican", "republican", 500, 500)]
+    assert_same_rows(trees.random_forest_job(spark, data_dir).collect(), expected)
