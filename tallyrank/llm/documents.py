@@ -1,4 +1,4 @@
-"""Telling documents apart, and drawing the samples that classifiers learn from."""
+"""Telling documents apart, fetching a few of them again, and drawing the samples that classifiers learn from."""
 
 from __future__ import annotations
 
@@ -18,6 +18,17 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("doc"), F.struct("*").alias("row"))
 
 
+def fetch_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add its ``text`` among `keyed` rows to each row of the stored table ``wanted``, which holds each ``doc`` once.
+
+    As long as the hashes of the wanted keys are few enough to broadcast, no other text is shuffled.
+    """
+    texts, hashes = rows.select("doc", "row.text"), Lookup.of(wanted.select(F.xxhash64("doc").alias("hashed")))
+    if hashes.is_small:
+        texts = texts.join(hashes.join_side, F.xxhash64("doc") == F.col("hashed"), "left_semi")
+    return texts.dropDuplicates(["doc"]).join(wanted.hint("merge"), "doc")
+
+
 def balanced_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of the ``rows``, with an equal share for each non-null ``label``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.llm.batches import map_batches, text_portions
-from tallyrank.llm.documents import keyed
+from tallyrank.llm.documents import fetch_texts, keyed
 from tallyrank.llm.line_variants import variant_hashes, within_edits
 from tallyrank.operators.joins import salted_join
 from tallyrank.scratch import Store, workspace, write_table
@@ -69,9 +69,9 @@ def _suspects(rows: DataFrame, distinct: DataFrame, max_edits: int, store: Store
     ranked = places.orderBy("doc", "line_no").withColumn("rank", F.monotonically_increasing_id())
     wanted = ranked.groupBy("doc").agg(F.expr("collect_list(struct(line_no, rank, fixed_start, fixed_end)) AS wanted"))
 
-    lines = rows.join(store(wanted), "doc").selectExpr("doc", "wanted", f"{_LINES} AS lines")
+    lines = fetch_texts(rows, store(wanted)).selectExpr("doc", "wanted", r"split(text, '\n') AS lines")
     picked = "inline(transform(wanted, one -> struct(one, lines[one.line_no]))) AS (one, line)"
-    return store(lines.selectExpr("doc", picked).select("doc", "one.*", "line").dropDuplicates(["rank"]))
+    return store(lines.selectExpr("doc", picked).select("doc", "one.*", "line"))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
