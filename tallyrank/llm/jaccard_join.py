@@ -1,7 +1,8 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning of the candidates.
 
 1. Documents with the same shingles are copies, and are searched as one *text*.
-2. Texts that agree on a band of their MinHash signatures share a *bucket*, and are candidates.
+2. Texts that agree on a band of their MinHash signatures share a *bucket*. Two texts are
+   candidates in the first bucket that they share.
 3. Their signatures are compared a few values at a time. A pair is dropped as soon as its posterior
    probability of reaching the threshold is under the tolerance.
 4. Only texts with a surviving partner are read again. The surviving pairs are verified exactly.
@@ -73,12 +74,12 @@ class _Search:
         n_bytes, n_bands = width * SIGNATURE_TYPE.itemsize, self.similarity.n_hashes // width
         bands = self.texts.selectExpr("node", "signature", f"explode(sequence(0, {n_bands - 1})) AS band")
         key = f"xxhash64(band, substring(signature, band * {n_bytes} + 1, {n_bytes}))"
-        entries = bands.selectExpr("node", f"{key} AS bucket")
+        entries = bands.selectExpr("node", "band", f"{key} AS bucket")
         buckets = entries.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("min(node) AS leader"))
         shared = self.store(buckets.where("count > 1"))
 
         # Texts whose buckets have the same leader are likely partners, so they get the same home.
-        listed = F.expr(f"collect_list(struct(bucket, ceil(count / {self.tile_texts}) AS n_parts)) AS buckets")
+        listed = F.expr(f"collect_list(struct(band, bucket, ceil(count / {self.tile_texts}) AS n_parts)) AS buckets")
         members = salted_join(entries, shared, ["bucket"], shared).groupBy("node")
         members = members.agg(listed, F.expr("min(leader) AS home")).hint("merge")
         members = self.store(members.join(self.texts.select("node", "n_shingles", "signature"), "node"))
@@ -93,17 +94,18 @@ class _Search:
 
         def blocks_to_meet(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
             node, block = rows["node"].to_numpy(), rows["block"].to_numpy()
-            for left, right in plausible_pairs(rows, bounds, similarity):
+            for left, right in plausible_pairs(rows, bounds, similarity, rows["band"].to_numpy()):
                 own, partner = np.concatenate([left, right]), np.concatenate([right, left])
                 meetings = pa.table({"node": node[own], "block": block[own], "other": block[partner]})
-                yield from meetings.group_by(meetings.column_names, use_threads=False).aggregate([]).to_batches()
+                lists = meetings.group_by(["node", "block"], use_threads=False).aggregate([("other", "distinct")])
+                yield from lists.rename_columns({"other_distinct": "others"}).to_batches()
 
         entries = self._candidates().selectExpr("node", "block", "n_shingles", "signature", "inline(buckets)")
-        parts = ("pmod(xxhash64(bucket, node), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other")
-        rows = entries.selectExpr("*", *parts).selectExpr("bucket", "block", *_TILE)
-        schema = "node bigint, block bigint, other bigint"
+        parts = ("pmod(xxhash64(node), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other")
+        rows = entries.selectExpr("*", *parts).selectExpr("band", "bucket", "block", *_TILE)
+        schema = "node bigint, block bigint, others array<bigint>"
         meetings = map_groups(rows, ["bucket", "low", "high"], blocks_to_meet, schema, ["part"])
-        return meetings.groupBy("node", "block").agg(F.expr("collect_set(other) AS others"))
+        return meetings.groupBy("node", "block").agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
 
     def _block_tiles(self) -> DataFrame:
         """The rows of one tile for every two blocks that have to meet, now with their ``shingles``."""

@@ -60,6 +60,12 @@ class Similarity:
             looks.append((values, int(posterior_at_least(self.threshold, values.stop).searchsorted(self.tolerance))))
         return looks
 
+    def band_keys(self, signatures: np.ndarray) -> np.ndarray:
+        """For each signature, a 64-bit hash of each of its bands."""
+        width = self.band_width
+        bands = signatures[:, : self.n_hashes // width * width].reshape(len(signatures), -1, width)
+        return bands @ mix(np.arange(1, width + 1, dtype=np.uint64))
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of MinHash values per set. Just 16 bits of each are kept, which can only raise a count of equals."""
         multipliers = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1

@@ -22,8 +22,13 @@ _CELLS_AT_ONCE = 1 << 21
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def plausible_pairs(rows: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Iterator[Pairs]:
-    """The pairs that neither their sizes nor their signatures rule out, in portions of whole tiles."""
+def plausible_pairs(
+    rows: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity, band: np.ndarray | None = None
+) -> Iterator[Pairs]:
+    """The pairs that neither their sizes nor their signatures rule out, in portions of whole tiles.
+
+    Where each row was brought by a ``band``, pairs that agree on an earlier one are left to that band's tile.
+    """
     signatures = from_bytes(rows["signature"])[0].view(SIGNATURE_TYPE).reshape(len(rows), -1)
     part, low, high, size = (rows[name].to_numpy() for name in ("part", "low", "high", "n_shingles"))
     tile = owners(np.diff(bounds))
@@ -31,11 +36,13 @@ def plausible_pairs(rows: pa.RecordBatch, bounds: np.ndarray, similarity: Simila
     first_partner = np.where(low == high, np.arange(len(rows)) + 1, first_high[tile])
     n_partners = (bounds[tile + 1] - first_partner) * (part == low)
 
-    looks = similarity.looks()
+    looks, band_keys = similarity.looks(), similarity.band_keys(signatures)
     for tiles in portions(np.add.reduceat(n_partners, bounds[:-1]), _PAIRS_AT_ONCE):
         own = slice(bounds[tiles.start], bounds[tiles.stop])
         left, right = own.start + owners(n_partners[own]), ranges(first_partner[own], n_partners[own])
         fits = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= similarity.threshold
+        if band is not None:
+            fits &= (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
         yield prune(signatures, left[fits], right[fits], looks)
 
 
