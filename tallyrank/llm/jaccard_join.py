@@ -162,12 +162,13 @@ class _Search:
         firsts = linked.groupBy("root").agg(F.expr("min(doc) AS first"), F.expr("count(*) AS count"))
         linked = salted_join(linked, firsts, ["root"], firsts).select("digest", "first", "n_linked")
         texts = self.texts.join(linked.hint("merge"), "digest", "left")
-        return self.for_rows(texts, "coalesce(first, doc) AS first", "n_copies - 1 + coalesce(n_linked, 0) AS n_links")
+        results = "coalesce(first, doc) AS first", "n_copies - 1 + coalesce(n_linked, 0) AS n_links"
+        return self.for_rows(self.store(texts.selectExpr("digest", *results)))
 
-    def for_rows(self, texts: DataFrame, *columns: str) -> DataFrame:
-        """Each row's ``doc`` key with some SQL ``columns`` of its text."""
+    def for_rows(self, texts: DataFrame) -> DataFrame:
+        """Join each row's ``doc`` key with the stored row of its text's ``digest``."""
         counts = self.texts.selectExpr("digest", "n_copies AS count")
-        return salted_join(self.rows.select("doc", "digest"), texts.selectExpr("digest", *columns), ["digest"], counts)
+        return salted_join(self.rows.select("doc", "digest"), texts, ["digest"], counts)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -178,8 +179,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with workspace(docs.sparkSession) as store:
         search = _Search(docs, similarity, store)
-        members = search.for_rows(search.texts, "doc.doc_id AS text_id").select("doc.doc_id", "text_id")
-        return write_table(search.pairs()), write_table(members)
+        members = search.for_rows(search.texts.selectExpr("digest", "doc.doc_id AS text_id"))
+        return write_table(search.pairs()), write_table(members.select("doc.doc_id", "text_id"))
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
