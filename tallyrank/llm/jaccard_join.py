@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.arrays import bounds_of, to_bytes, to_lists
 from tallyrank.llm.batches import map_groups, struct_column, text_function
-from tallyrank.llm.documents import keyed
+from tallyrank.llm.documents import fetch_texts, keyed
 from tallyrank.llm.minhash import SIGNATURE_TYPE, Similarity
 from tallyrank.llm.shingles import shingle_sets
 from tallyrank.llm.tiles import plausible_pairs, smallest_connected, verified_pairs
@@ -46,7 +46,7 @@ class _Search:
     """The stored steps of one join. ``rows`` has every input row, and ``texts`` one ``node`` per distinct text."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, store: Store):
-        self.docs = keyed(docs).select("doc", "row.text")
+        self.docs = keyed(docs)
         self.similarity, self.store = similarity, store
         self.tile_texts = TILE_TEXTS.of(docs.sparkSession)
         self.rows = store(self._signed())
@@ -65,7 +65,7 @@ class _Search:
                 signature=to_bytes(similarity.signatures(sets), np.arange(len(sets) + 1) * similarity.n_hashes),
             )
 
-        signed = text_function(sign, "digest binary, n_shingles bigint, signature binary")("text")
+        signed = text_function(sign, "digest binary, n_shingles bigint, signature binary")("row.text")
         return self.docs.select("doc", signed.alias("signed")).select("doc", "signed.*")
 
     def _candidates(self) -> DataFrame:
@@ -116,7 +116,7 @@ class _Search:
             return to_lists(np.concatenate(sets), bounds_of([len(shingles) for shingles in sets]))
 
         wanted = self.store(self.texts.drop("digest").join(self._meetings().hint("merge"), "node"))
-        fetched = self.docs.join(wanted, "doc").dropDuplicates(["doc"])
+        fetched = fetch_texts(self.docs, wanted)
         sets = fetched.withColumn("shingles", text_function(shingle, "array<bigint>")("text"))
         rows = sets.selectExpr("*", "block AS part", "explode(others) AS other")
         return rows.selectExpr(*_TILE, "doc.doc_id", "n_copies", "shingles")
