@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.arrays import from_bytes, to_lists
-from tallyrank.llm.batches import limit_batches, struct_column, text_function, text_portions
+from tallyrank.llm.batches import PORTION_BYTES, limit_batches, struct_column, text_function, text_portions
 from tallyrank.llm.documents import balanced_sample
 from tallyrank.scratch import measure, workspace
 
@@ -52,6 +52,16 @@ def make_codewords(n_languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
 
+def _ngram_cells(letters: np.ndarray, rows: np.ndarray, n_starts: int) -> Iterator[np.ndarray]:
+    """For each length, the row and bucket of the n-grams that start in the first ``n_starts`` letters."""
+    ngrams = np.zeros(len(letters) + 1, np.uint32)
+    for last in range(_LONGEST_NGRAM):
+        ngrams = (ngrams[:-1] + letters[last:] + 1) * np.uint32(0x9E3779B1)
+        ngrams ^= ngrams >> 15
+        within_text = (rows[: len(ngrams)] == rows[last:])[:n_starts]
+        yield (rows[last:] | ngrams >> (32 - _BUCKET_BITS))[:n_starts][within_text]
+
+
 def _ngram_profiles(texts: pa.Array) -> np.ndarray:
     """Unit vectors of the square roots of each text's counts of byte n-grams.
 
@@ -62,16 +72,13 @@ def _ngram_profiles(texts: pa.Array) -> np.ndarray:
     is_kept = (letters | np.roll(letters, 1)) > 0
     is_kept[bounds[:-1]] = True
     sizes = np.add.reduceat(is_kept, bounds[:-1], dtype=np.int64)
-    letters = letters[is_kept].astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _BUCKET_BITS, sizes)
+    letters, rows = letters[is_kept], np.repeat(np.arange(len(texts), dtype=np.uint32) << _BUCKET_BITS, sizes)
 
-    cells, ngrams = [], np.zeros(len(letters) + 1, np.uint32)
-    for last in range(_LONGEST_NGRAM):
-        ngrams = (ngrams[:-1] + letters[last:] + 1) * np.uint32(0x9E3779B1)
-        ngrams ^= ngrams >> 15
-        within_text = rows[: len(ngrams)] == rows[last:]
-        cells.append((rows[last:] | ngrams >> (32 - _BUCKET_BITS))[within_text])
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _BUCKETS).astype(np.float32)
+    counts = np.zeros(len(texts) * _BUCKETS, np.float32)
+    for start in range(0, len(letters), 2 * PORTION_BYTES):
+        stretch = slice(start, start + 2 * PORTION_BYTES + _LONGEST_NGRAM - 1)
+        cells = np.concatenate(list(_ngram_cells(letters[stretch], rows[stretch], 2 * PORTION_BYTES)))
+        counts += np.bincount(cells, minlength=len(counts))
     counts = counts.reshape(len(texts), _BUCKETS)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
