@@ -42,6 +42,11 @@ TILE_TEXTS = Setting("spark.tallyrank.tileTexts", 256)
 _TILE = ("least(part, other) AS low", "greatest(part, other) AS high", "part", "node", "n_shingles", "signature")
 
 
+def _share_of(n_shares: str) -> str:
+    """SQL for a node's even share of the hash range. A part of a bucket thus overlaps few blocks of each home."""
+    return f"(xxhash64(node) >>> 33) * {n_shares} >> 31"
+
+
 class _Search:
     """The stored steps of one join. ``rows`` has every input row, and ``texts`` one ``node`` per distinct text."""
 
@@ -86,7 +91,7 @@ class _Search:
         n_blocks = F.expr(f"ceil(sum(ceil(n_shingles / 1000)) / {self.tile_texts}) AS n_blocks")
         crowded = Lookup.of(members.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
         members = crowded.join_to(members, ["home"], "left", members.groupBy("home").count())
-        return members.withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(node), coalesce(n_blocks, 1)))"))
+        return members.withColumn("block", F.expr(f"xxhash64(home, {_share_of('coalesce(n_blocks, 1)')})"))
 
     def _meetings(self) -> DataFrame:
         """Each ``node`` that has a plausible partner, with its ``block`` and the ``others`` of its partners."""
@@ -101,7 +106,7 @@ class _Search:
                 yield from lists.rename_columns({"other_distinct": "others"}).to_batches()
 
         entries = self._candidates().selectExpr("node", "block", "n_shingles", "signature", "inline(buckets)")
-        parts = ("pmod(xxhash64(node), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other")
+        parts = (f"{_share_of('n_parts')} AS part", "explode(sequence(0L, n_parts - 1)) AS other")
         rows = entries.selectExpr("*", *parts).selectExpr("band", "bucket", "block", *_TILE)
         schema = "node bigint, block bigint, others array<bigint>"
         meetings = map_groups(rows, ["bucket", "low", "high"], blocks_to_meet, schema, ["part"])
