@@ -13,16 +13,16 @@ from pyspark.sql.types import StructType
 
 from tallyrank.llm.arrays import portions, run_starts
 
-PORTION_BYTES = 1 << 20
-PORTION_ROWS = 512
+PORTION_BYTES = 1 << 19
+PORTION_ROWS = 256
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send batches of 8 MB, unless the session names a size. Each is copied several times on its way."""
+    """Have Spark send batches of 2 MB, unless the session names a size. Each is copied several times on its way."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def text_portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
@@ -31,15 +31,29 @@ def text_portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[s
     return portions(np.maximum(sizes, PORTION_BYTES // PORTION_ROWS), max_bytes)
 
 
+def gathered[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], min_bytes: int) -> Iterator[list[Rows]]:
+    """Runs of batches that hold at least ``min_bytes``, but for the last."""
+    run: list[Rows] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(rows.nbytes for rows in run) >= min_bytes:
+            yield run
+            run = []
+    if run:
+        yield run
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to portions of whole texts, with null as the empty text."""
     limit_batches(SparkSession.active())
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        return pa.concat_arrays([compute(texts[part]) for part in text_portions(texts, max_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for run in gathered(batches, max_bytes // 2):
+            texts = pa.concat_arrays(run).cast(pa.string()).fill_null("")
+            yield from (compute(texts[part]) for part in text_portions(texts, max_bytes))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, returns)
 
@@ -50,11 +64,20 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def map_batches(
-    df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    min_bytes: int = 0,
 ) -> DataFrame:
-    """Replace each batch of rows by those that ``compute`` makes of it."""
+    """Replace each batch of rows, of ``min_bytes`` where the task has that many, by what ``compute`` makes of it."""
     limit_batches(df.sparkSession)
-    return df.mapInArrow(lambda batches: (made for batch in batches for made in compute(batch)), schema)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in gathered(batches, min_bytes):
+            yield from compute(pa.concat_batches(run))
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(over_batches, schema)
 
 
 def map_groups(

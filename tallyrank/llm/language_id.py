@@ -30,6 +30,7 @@ _BUCKET_BITS = 13
 _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_NGRAM = 4
 _SHARD_ROWS = 512
+_COLUMNS_AT_ONCE = 512
 _RIDGE = 0.1
 _LOSS_STEEPNESS = 2.0
 _MODEL_SCHEMA = (
@@ -135,6 +136,12 @@ class LanguageModel:
         return cls(tuple(languages), *map(np.array, matrices))
 
 
+def _by_columns(profiles: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The profiles of all texts in double precision, a few columns at a time."""
+    for start in range(0, _BUCKETS, _COLUMNS_AT_ONCE):
+        yield np.concatenate([rows[:, start : start + _COLUMNS_AT_ONCE] for rows in profiles], dtype=np.float64)
+
+
 def _fit_bits(sample: DataFrame, n_rows: int, codewords: np.ndarray) -> np.ndarray:
     """Least-squares classifiers for all bits, fitted on shards of the sample and averaged (Zhang et al. 2015)."""
 
@@ -143,9 +150,9 @@ def _fit_bits(sample: DataFrame, n_rows: int, codewords: np.ndarray) -> np.ndarr
         for batch in batches:
             profiles += [_ngram_profiles(batch["text"][part]) for part in text_portions(batch["text"])]
             bits.append(codewords[batch["language_no"].to_numpy()])
-        features = np.concatenate(profiles, dtype=np.float64)
-        kernel = features @ features.T + _RIDGE * np.eye(len(features))
-        weights = features.T @ np.linalg.solve(kernel, np.concatenate(bits))
+        kernel = sum(features @ features.T for features in _by_columns(profiles))
+        per_text = np.linalg.solve(kernel + _RIDGE * np.eye(len(kernel)), np.concatenate(bits))
+        weights = np.concatenate([features.T @ per_text for features in _by_columns(profiles)])
         yield pa.record_batch({"weights": [weights.tobytes()]})
 
     limit_batches(sample.sparkSession)

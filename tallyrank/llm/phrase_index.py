@@ -77,7 +77,8 @@ def postings_of(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
         for part in portions(pc.binary_length(texts).to_numpy(), segment_bytes):
             yield _invert(batch["doc_id"][part], texts[part])
 
-    rows = map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), invert, f"row_no bigint, {_LISTS}")
+    documents = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    rows = map_batches(documents, invert, f"row_no bigint, {_LISTS}", min_bytes=segment_bytes // 2)
     return rows.selectExpr("monotonically_increasing_id() - row_no AS segment", "term", "positions", "doc_ids")
 
 

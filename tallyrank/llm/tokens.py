@@ -20,7 +20,8 @@ from tallyrank.llm.batches import text_function
 
 _PORTION_BYTES = 6 << 20
 _REMEMBERED_BYTES = 24 << 20
-_BYTES_PER_CALL = 1 << 15
+_BYTES_PER_CALL = 1 << 14
+_IDS_AT_ONCE = 1 << 16
 
 # What a character is known to be. A cut needs one of these, or a higher one, in front of it.
 _VISIBLE, _ALPHANUMERIC, _NOTHING = 1, 2, 3
@@ -78,7 +79,8 @@ class Encoder:
         entries = self._entries(words.dictionary)
         starts, which = self._bounds[entries], words.indices.to_numpy()
         sizes = (self._bounds[entries + 1] - starts)[which]
-        return self._ids[ranges(starts[which], sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        ids = [self._ids[ranges(starts[which[part]], sizes[part])] for part in portions(sizes, _IDS_AT_ONCE)]
+        return np.concatenate([self._ids[:0], *ids]), bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _forget(self) -> None:
         self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, np.int32), bounds_of([])
