@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, iterate, placed
 from tallyrank.operators.joins import Lookup
-from tallyrank.scratch import checkpoint, measure, write_table
+from tallyrank.scratch import checkpoint, measure, workspace
 
 
 def _choose_leaders(edges: DataFrame, largest_degree: int, seed: int) -> Lookup:
@@ -44,12 +44,13 @@ def component_roots(vertices: DataFrame, edges: DataFrame, largest_degree: int)
     takes logarithmically many passes, each on a smaller table (Boegeholz et al. 2020).
     """
     merges: list[Lookup] = []
-    while largest_degree:
-        merges.append(_choose_leaders(edges, largest_degree, seed=len(merges)))
-        between = _follow(merges[-1], edges, "a", "b").where("a <> b")
-        distinct = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, seen = measure(distinct, write_table, n_edges="count(*)")
-        largest_degree = seen["n_edges"]
+    with workspace(edges.sparkSession) as store:
+        while largest_degree:
+            merges.append(_choose_leaders(edges, largest_degree, seed=len(merges)))
+            between = _follow(merges[-1], edges, "a", "b").where("a <> b")
+            distinct = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges, seen = measure(distinct, store, n_edges="count(*)")
+            largest_degree = seen["n_edges"]
     if not merges:
         return vertices
     roots = merges.pop()

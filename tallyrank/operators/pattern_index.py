@@ -1,6 +1,6 @@
 """Joining the conditions of leaves and rules with the bit patterns that pass them, or nearly do.
 
-Tree and rule scoring and rule simplification all ask the same question: which patterns differ from
+Scoring with a tree and with a rule set asks the same question: which patterns differ from
 ``value`` in at most ``radius`` of the bits in ``mask``? The patterns are sorted and cut into bounded
 blocks, and the blocks into boxes of sixteen. The bits that a block's or a box's patterns share can
 rule it out as a whole. A condition still tests every box of the blocks that it reaches, so this
@@ -61,23 +61,17 @@ class PatternIndex:
         bounds = blocks.rows.select(*by, "_section", "_block", "_all", "_any")
         return cls(blocks, None if blocks.is_small else Lookup.of(bounds), tuple(by))
 
-    def near(self, probes: DataFrame, probes_are_small: bool = False) -> DataFrame:
-        """Join ``probes`` (``mask``, ``value``, ``radius``) with the near rows of their own group.
-
-        Blocks that are too large to broadcast stay in place if the probes were measured to be small.
-        """
+    def near(self, probes: DataFrame) -> DataFrame:
+        """Join ``probes`` (``mask``, ``value``, ``radius``) with the near rows of their own group."""
         keys = [*self.by, "_section"]
         in_section = _reaches("_section", f"_section | ~{_SECTION_BITS}L")
         routed = probes.selectExpr("*", f"explode(sequence(0L, {_SECTION_BITS}L)) AS _section").where(in_section)
         reached = _reaches("_all", "_any")
-        if self.directory is None:
-            blocks = self.blocks.join_to(routed, keys).where(reached)
-        elif probes_are_small:
-            blocks = self.blocks.rows.join(F.broadcast(routed), keys).where(reached)
-        else:
-            # Each probe is shuffled only to the blocks that it can reach.
+        if self.directory is not None:
+            # Blocks too large to broadcast: shuffle each probe only to the blocks that it can reach.
             routed = self.directory.join_to(routed, keys).where(reached).drop("_all", "_any")
-            blocks = self.blocks.join_to(routed, [*keys, "_block"])
+            keys.append("_block")
+        blocks = self.blocks.join_to(routed, keys).where(reached)
         boxes = blocks.selectExpr(*probes.columns, "inline(_boxes)").where(reached)
         members = boxes.selectExpr(*probes.columns, "inline(_members)")
         return members.where("bit_count((pattern ^ value) & mask) <= radius")

@@ -103,14 +103,14 @@ def boosted_new_vote_scoring(spark: SparkSession, data_dir: str, out_dir: str |
 
 def fit_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned tree's leaves as simplified if-then rules, with their coverage and confidence."""
-    counts = pattern_counts(labelled_rows(spark, data_dir))
+    counts, by = pattern_counts(labelled_rows(spark, data_dir)).withColumn("fit_no", F.lit(1)), ["fit_no"]
     counts, seen = measure(counts, majority="int(coalesce(sum(positives - negatives), 0) > 0)")
-    rules = simplify_rules(fit_trees(counts).where("split IS NULL"), counts)
+    rules = simplify_rules(fit_trees(counts, by).where("split IS NULL"), counts, by)
     return rules.select(
         condition_text().alias("conditions"),
         party_name("label").alias("party"),
-        F.expr("negatives + positives AS n_covered"),
-        F.expr("IF(label = 1, positives, negatives) AS n_correct"),
+        F.expr("bigint(negatives + positives) AS n_covered"),
+        F.expr("bigint(IF(label = 1, positives, negatives)) AS n_correct"),
         F.expr(f"{confidence_sql()} AS confidence"),
         F.lit(PARTIES[seen["majority"]]).alias("default_party"),
     )

@@ -25,10 +25,10 @@ BROADCAST_BYTES = Setting("spark.tallyrank.broadcastBytes", 32 * 1024 * 1024)
 # A join key with more rows than this is cut into slices of about this size.
 HOT_KEY_ROWS = Setting("spark.tallyrank.hotKeyRows", 500_000)
 
-# The most distinct feature patterns that one task may grow a subtree from.
+# The most distinct feature patterns that one task may grow a subtree from, or count rules over.
 TASK_PATTERNS = Setting("spark.tallyrank.taskPatterns", 250_000)
 
-# The most distinct feature patterns in one block of a pattern index.
+# The most distinct feature patterns in one block of a pattern index, and about the most rules in a block of rules.
 BLOCK_PATTERNS = Setting("spark.tallyrank.blockPatterns", 8192)
 
 

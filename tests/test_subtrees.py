@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyrank.functions.rule_counts import count_near_misses, needless_tests
 from tallyrank.functions.subtrees import Cases, TreeOptions, feature_draw, grow_subtrees
 from tallyrank.functions.votes import FEATURES, PARTIES
 from tests import brute_force as slow
@@ -50,3 +51,20 @@ def test_every_feature_is_drawn_about_equally_often():
     draws = feature_draw(seeds.reshape(-1, 1), masks.reshape(-1, 1), np.zeros(1, int), np.arange(32))
     counts = np.bincount(np.argsort(draws)[:, :5].ravel())
     assert 420 < counts.min() and counts.max() < 580
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=60)
+@given(_MEMBERS)
+def test_counts_added_over_blocks_give_the_rules_simplified_row_by_row(members):
+    cases, leaves = _cases([members]), slow.fit_tree(members).leaves()
+    rules = np.array([(*_bits(leaf.tests), PARTIES.index(slow.majority(leaf.members))) for leaf in leaves])
+    blocks = [cases.where(slice(first, None, 2)) for first in (0, 1)]
+    for _ in range(max(len(leaf.tests) for leaf in leaves) + 1):
+        counts = sum(count_near_misses(rules, block.patterns, block.weights.T) for block in blocks)
+        needless, covered = needless_tests(rules, counts)
+        rules[:, :2] &= ~needless[:, None]
+    expected = {
+        (*_bits(tests), PARTIES.index(party)): slow.rule_statistics(tests, party, members)[0]
+        for tests, party in slow.fit_rules(members)
+    }
+    assert dict(zip(map(tuple, rules), covered.sum(axis=0))) == expected
