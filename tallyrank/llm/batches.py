@@ -43,17 +43,13 @@ def gathered[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], min_byte
         yield run
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = PORTION_BYTES
-) -> Callable[[Column | str], Column]:
+def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to portions of whole texts, with null as the empty text."""
     limit_batches(SparkSession.active())
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for run in gathered(batches, max_bytes // 2):
-            texts = pa.concat_arrays(run).cast(pa.string()).fill_null("")
-            yield from (compute(texts[part]) for part in text_portions(texts, max_bytes))
-        pa.default_memory_pool().release_unused()
+    def over_texts(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string()).fill_null("")
+        return pa.concat_arrays([compute(texts[part]) for part in text_portions(texts)])
 
     return F.arrow_udf(over_texts, returns)
 

@@ -6,17 +6,18 @@ import itertools
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyrank.llm.arrays import bounds_of, from_bytes, portions, ranges, to_bytes
-from tallyrank.llm.batches import text_function
+from tallyrank.llm.batches import gathered, limit_batches, text_portions
 
 _PORTION_BYTES = 6 << 20
 _REMEMBERED_BYTES = 24 << 20
@@ -57,6 +58,12 @@ def _cut_needs(definition: dict) -> bytes:
     return _byte_table(_NOTHING, {" \t\r\n": _VISIBLE, string.punctuation: _ALPHANUMERIC, in_added_tokens: _NOTHING})
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(itertools.chain(ids, (token["id"] for token in definition.get("added_tokens") or [])))
+
+
 class Encoder:
     """Gives the tokenizer's own ids, several times faster: it asks once for each distinct word, and remembers it."""
 
@@ -122,7 +129,8 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        self.largest_id = max(end_id, _largest_id(json.loads(definition)))
+        limit_batches(spark)
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def function(
@@ -131,12 +139,16 @@ class SharedTokenizer:
         """A column function that encodes whole texts and gives ``compute`` their ids and bounds. Null is empty."""
         shared, end_id = self._shared, self.end_id
 
-        def over_ids(texts: pa.Array) -> pa.Array:
+        def over_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # A worker keeps a broadcast value between tasks, and with it the words that its encoder has met.
             state = shared.value
             if "encoder" not in state:
                 state["encoder"] = Encoder(state["definition"])
-            ids, bounds = state["encoder"].encode(texts)
-            return compute(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
-
-        return text_function(over_ids, returns, _PORTION_BYTES)
+            for run in gathered(batches, _PORTION_BYTES // 2):
+                texts = pa.concat_arrays(run).cast(pa.string()).fill_null("")
+                for part in text_portions(texts, _PORTION_BYTES):
+                    ids, bounds = state["encoder"].encode(texts[part])
+                    yield compute(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            pa.default_memory_pool().release_unused()
+
+        return F.arrow_udf(over_ids, returns)
