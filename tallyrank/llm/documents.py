@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.joins import Lookup
+from tallyrank.operators.numbering import number_rows
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def balanced_sample(rows: DataFrame, size: int) -> DataFrame:
     if counts.n_rows > size:
         raise ValueError(f"a sample of {size} rows cannot hold all {counts.n_rows} labels")
     share = size // max(counts.n_rows, 1)
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    thinned = labelled.join(counts.join_side, "label").where(draw * F.col("count") <= 1.1 * share + 50)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, F.xxhash64(*rows.columns)))
-    weight = F.greatest(F.col("count") / share, F.lit(1.0))
-    return thinned.select(*rows.columns, place.alias("place"), weight.alias("weight")).where(f"place <= {share}")
+    drawn = labelled.withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5).join(counts.join_side, "label")
+    thinned = drawn.where(f"draw * count <= {1.1 * share + 50}").withColumn("tie", F.xxhash64(*rows.columns))
+    first = number_rows(thinned, ["draw", "tie"], ["label"]).where(f"row_no <= {share}")
+    return first.selectExpr(*rows.columns, "row_no AS place", f"greatest(count / {share}, 1D) AS weight")
