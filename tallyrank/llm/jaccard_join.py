@@ -164,7 +164,7 @@ class _Search:
         bridges = links.join(linked, "node").where("hub <> root").selectExpr("hub AS a", "root AS b").distinct()
         bridges, seen = measure(bridges, self.store, n_edges="count(*)")
         linked = component_roots(linked, bridges, seen["n_edges"])
-        firsts = linked.groupBy("root").agg(F.expr("min(doc) AS first"), F.expr("count(*) AS count"))
+        firsts = self.store(linked.groupBy("root").agg(F.expr("min(doc) AS first"), F.expr("count(*) AS count")))
         linked = salted_join(linked, firsts, ["root"], firsts).select("digest", "first", "n_linked")
         texts = self.texts.join(linked.hint("merge"), "digest", "left")
         results = "coalesce(first, doc) AS first", "n_copies - 1 + coalesce(n_linked, 0) AS n_links"
