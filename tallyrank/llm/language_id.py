@@ -169,8 +169,10 @@ def _bit_reliability(sample: DataFrame, codewords: np.ndarray, weights: np.ndarr
         return to_lists(is_set.ravel(), np.arange(len(texts) + 1) * weights.shape[1])
 
     predicted = sample.select("language_no", text_function(predict_bits, "array<boolean>")("text").alias("bits"))
-    cells = predicted.selectExpr("language_no", "posexplode(bits) AS (bit, is_set)").groupBy("language_no", "bit")
-    rates = sorted(cells.agg(F.expr("(count_if(is_set) + 1) / (count(*) + 2) AS share")).collect())
+    # A plain explode would add a filter on the bits, for which a second worker would predict them again.
+    cells = predicted.selectExpr("language_no", "posexplode_outer(bits) AS (bit, is_set)")
+    share = F.expr("(count_if(is_set) + 1) / (count(*) + 2) AS share")
+    rates = sorted(cells.groupBy("language_no", "bit").agg(share).collect())
     share_set = np.reshape([row.share for row in rates], codewords.shape)
     return np.where(codewords > 0, share_set, 1 - share_set)
 
