@@ -86,8 +86,9 @@ class TrainingSets:
         spark = cases.sparkSession
         per_task = max(min(self.largest_set, TASK_PATTERNS.of(spark)), _PATTERNS_PER_CALL)
         n_tasks = max(spark.sparkContext.defaultParallelism, self.n_patterns // per_task)
-        packed = cases.groupBy(*keys).agg(F.expr("collect_list(struct(pattern, negatives, positives)) AS cases"))
-        return packed.repartition(n_tasks)
+        # Spark deals rows out by their bytes, so a repeated task must build the same lists.
+        in_order = F.expr("sort_array(collect_list(struct(pattern, negatives, positives))) AS cases")
+        return cases.groupBy(*keys).agg(in_order).repartition(n_tasks)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Cases]]:
@@ -99,5 +100,4 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             rows = batch.slice(start, end - start)
             patterns, negatives, positives = (field.to_numpy() for field in rows["cases"].flatten().flatten())
             roots = np.repeat(np.arange(len(rows)), sizes[start:end])
-            cases = Cases(roots, patterns, np.column_stack([negatives, positives]))
-            yield rows.drop_columns("cases"), cases.where(np.lexsort((patterns, roots)))
+            yield rows.drop_columns("cases"), Cases(roots, patterns, np.column_stack([negatives, positives]))
