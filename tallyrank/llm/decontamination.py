@@ -56,8 +56,14 @@ def drop_contaminated(
     slop: int = 0,
     min_hit_percent: float = MIN_HIT_PERCENT,
 ) -> DataFrame:
-    """``docs`` without those that `contamination` marks. Rows that share an id, or all lack one, go together."""
+    """``docs`` without those that `contamination` marks.
+
+    Rows are told apart by a hash of id and text, so a clean one stays even if it lacks an id or shares
+    it with a contaminated one. Repeated rows stay or go together, and texts without words stay.
+    """
+    key = F.xxhash64(docs["doc_id"], docs["text"])
     with workspace(docs.sparkSession) as store:
-        report = contamination(PhraseIndex(store(postings_of(docs))), benchmark, window_words, slop, min_hit_percent)
-        marked = write_table(report.where("contaminated").select("doc_id"))
-    return docs.join(marked, docs["doc_id"].eqNullSafe(marked["doc_id"]), "left_anti")
+        index = PhraseIndex(store(postings_of(docs.select(key.alias("doc_id"), "text"))))
+        report = contamination(index, benchmark, window_words, slop, min_hit_percent)
+        marked = write_table(report.where("contaminated").select("doc_id").distinct())
+    return docs.join(marked, key == marked["doc_id"], "left_anti")

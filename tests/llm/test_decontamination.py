@@ -61,6 +61,14 @@ def test_a_twentieth_of_the_words_is_enough_and_slop_sees_through_insertions(spa
     assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark, slop=1).collect()) == [2, 4]
 
 
+def test_a_clean_row_stays_when_it_shares_an_id_or_lacks_one(spark, either_size):
+    item = prose("item", 20)
+    clean = [(1, prose(1, 30)), (None, prose(2, 30)), (None, prose(2, 30)), (None, None)]
+    docs = corpus(spark, [*clean, (1, item), (1, item), (None, item)])
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], ITEMS))
+    assert unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(corpus(spark, []), corpus(spark, [(1, "word")], ITEMS)).collect() == []
     report = contamination(PhraseIndex.build(corpus(spark, [(1, "word")])), corpus(spark, [], ITEMS))
