@@ -9,7 +9,10 @@
 
 Pairs are never shuffled. Each text belongs to a *block* of bounded size, mostly with its likely
 partners, and step 3 tells it only which other blocks to meet. Large buckets and pairs of blocks
-are compared in `tiles`, so a huge group of near copies is spread over the whole cluster.
+are compared in `tiles`, so the work on a large group is spread over the whole cluster.
+
+A crowd of near copies that fills more than a block is first measured against its common shingles.
+The texts that these `cores` prove to be linked are *settled*, and meet only those outside their core.
 
 Null is the empty text, and texts without words are copies of each other. A text that is shorter
 than a shingle is one shingle. Every row counts as a document, also a repeated one or one without an id.
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.arrays import bounds_of, to_bytes, to_lists
 from tallyrank.llm.batches import map_groups, struct_column, text_function
+from tallyrank.llm.cores import Settle, all_connected, all_linked, deviations, majority_cores
 from tallyrank.llm.documents import fetch_texts, keyed
 from tallyrank.llm.minhash import SIGNATURE_TYPE, Similarity
 from tallyrank.llm.shingles import shingle_sets
@@ -39,18 +43,24 @@ from tallyrank.settings import Setting
 # About the most texts in one part of a tile. A long text counts once for every thousand shingles.
 TILE_TEXTS = Setting("spark.tallyrank.tileTexts", 256)
 
-_TILE = ("least(part, other) AS low", "greatest(part, other) AS high", "part", "node", "n_shingles", "signature")
+_TEXT = ("node", "core_id", "n_shingles", "signature")
+_TILE = ("least(part, other) AS low", "greatest(part, other) AS high", "part", *_TEXT)
 
 
 def _share_of(n_shares: str) -> str:
     """SQL for a node's even share of the hash range. A part of a bucket thus overlaps few blocks of each home."""
-    return f"(xxhash64(node) >>> 33) * {n_shares} >> 31"
+    return f"((xxhash64(node) >>> 33) * {n_shares} >> 31)"
 
 
 class _Search:
-    """The stored steps of one join. ``rows`` has every input row, and ``texts`` one ``node`` per distinct text."""
+    """The stored steps of one join.
+
+    ``rows`` has every input row, and ``texts`` one ``node`` per distinct text. ``buckets`` counts the texts of
+    each shared bucket, and ``members`` lists each text's shared buckets and its ``home``. ``crowded`` has the
+    homes that need several blocks, and ``settled`` those of their texts that ``settle`` picks, if there are any.
+    """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, store: Store):
+    def __init__(self, docs: DataFrame, similarity: Similarity, store: Store, settle: Settle | None = None):
         self.docs = keyed(docs)
         self.similarity, self.store = similarity, store
         self.tile_texts = TILE_TEXTS.of(docs.sparkSession)
@@ -58,6 +68,11 @@ class _Search:
         alike = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
         texts = self.rows.groupBy("digest").agg(F.expr("min(doc) AS doc"), F.expr("count(*) AS n_copies"), *alike)
         self.texts = store(texts.withColumn("node", F.monotonically_increasing_id()))
+        self.buckets, self.members = self._bucketed()
+        n_blocks = F.expr(f"ceil(sum(ceil(n_shingles / 1000)) / {self.tile_texts}) AS n_blocks")
+        homes = self.members.groupBy("home").agg(n_blocks, F.expr("count(*) AS count"))
+        self.crowded = Lookup.of(homes.where("n_blocks > 1"))
+        self.settled = self._settled(settle) if settle and self.crowded.n_rows else None
 
     def _signed(self) -> DataFrame:
         similarity = self.similarity
@@ -73,8 +88,7 @@ class _Search:
         signed = text_function(sign, "digest binary, n_shingles bigint, signature binary")("row.text")
         return self.docs.select("doc", signed.alias("signed")).select("doc", "signed.*")
 
-    def _candidates(self) -> DataFrame:
-        """The texts that share a bucket, with those ``buckets`` and their own ``block``."""
+    def _bucketed(self) -> tuple[DataFrame, DataFrame]:
         width = self.similarity.band_width
         n_bytes, n_bands = width * SIGNATURE_TYPE.itemsize, self.similarity.n_hashes // width
         bands = self.texts.selectExpr("node", "signature", f"explode(sequence(0, {n_bands - 1})) AS band")
@@ -84,46 +98,93 @@ class _Search:
         shared = self.store(buckets.where("count > 1"))
 
         # Texts whose buckets have the same leader are likely partners, so they get the same home.
-        listed = F.expr(f"collect_list(struct(band, bucket, ceil(count / {self.tile_texts}) AS n_parts)) AS buckets")
+        listed = F.expr("collect_list(struct(band, bucket, count)) AS buckets")
         members = salted_join(entries, shared, ["bucket"], shared).groupBy("node")
         members = members.agg(listed, F.expr("min(leader) AS home")).hint("merge")
-        members = self.store(members.join(self.texts.select("node", "n_shingles", "signature"), "node"))
-        n_blocks = F.expr(f"ceil(sum(ceil(n_shingles / 1000)) / {self.tile_texts}) AS n_blocks")
-        crowded = Lookup.of(members.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
-        members = crowded.join_to(members, ["home"], "left", members.groupBy("home").count())
-        return members.withColumn("block", F.expr(f"xxhash64(home, {_share_of('coalesce(n_blocks, 1)')})"))
+        return shared, self.store(members.join(self.texts.drop("digest"), "node"))
+
+    def _with_shingles(self, wanted: DataFrame) -> DataFrame:
+        """Add their ``shingles`` to stored rows of texts, which name their first ``doc``."""
+        width = self.similarity.shingle_words
+
+        def shingle(texts: pa.Array) -> pa.Array:
+            sets = shingle_sets(texts, width)
+            return to_lists(np.concatenate(sets), bounds_of([len(shingles) for shingles in sets]))
+
+        shingles = text_function(shingle, "array<bigint>")("text")
+        return fetch_texts(self.docs, wanted).withColumn("shingles", shingles).drop("text")
+
+    def _in_blocks(self, how: str) -> DataFrame:
+        """The members with their ``block_no`` within their home: all for ``how`` left, the crowded for inner."""
+        sizes = self.crowded.bounding(self.crowded.rows.drop("count"))
+        members = sizes.join_to(self.members, ["home"], how, self.crowded.rows)
+        return members.withColumn("block_no", F.expr(_share_of("coalesce(n_blocks, 1)")))
+
+    def _settled(self, settle: Settle) -> DataFrame | None:
+        """The ``node``, ``n_copies`` and ``core_id`` of the settled texts. A crowd's first block chooses its core."""
+        threshold = self.similarity.threshold
+        crowds = self.store(self._in_blocks("inner").select("node", "doc", "n_copies", "home", "block_no"))
+        sample = crowds.where("block_no = 0")
+        sizes = self.crowded.bounding(sample.groupBy("home").agg(F.expr("count(*) AS n_texts")))
+        cores = Lookup.of(majority_cores(self._with_shingles(sample).join(sizes.join_side, "home")))
+        if not cores.n_rows:
+            return None
+        beside_cores = cores.join_to(self._with_shingles(crowds), ["home"], key_counts=self.crowded.rows)
+        measured = self.store(deviations(beside_cores, threshold).select("node", "n_copies", "core_id", "deviation"))
+        settled, seen = measure(settle(measured, threshold).drop("deviation"), self.store, n_texts="count(*)")
+        return settled if seen["n_texts"] else None
+
+    def _candidates(self) -> DataFrame:
+        """The members with their ``block`` and ``core_id``. That of a text that is not settled is its own node."""
+        members = self._in_blocks("left").withColumn("block", F.xxhash64("home", "block_no"))
+        if self.settled is None:
+            return members.withColumn("core_id", F.col("node"))
+        members = members.join(self.settled.select("node", "core_id").hint("merge"), "node", "left")
+        return self.store(members.withColumn("core_id", F.coalesce("core_id", "node")))
+
+    def bucket_tiles(self) -> DataFrame:
+        """The rows of one tile for every two parts of a bucket that have to meet.
+
+        The texts of a bucket's largest core get *inner* parts of their own, which meet only the outer ones.
+        """
+        entries = self._candidates().selectExpr("block", *_TEXT, "inline(buckets)")
+        if self.settled is None:
+            entries = entries.selectExpr("*", "0L AS n_inside", "bigint(NULL) AS inner_core")
+        else:
+            sizes = entries.where("core_id < 0").groupBy("bucket", "core_id").agg(F.expr("count(*) AS n_inside"))
+            largest = sizes.groupBy("bucket").agg(F.expr("max(struct(n_inside, core_id AS inner_core)) AS largest"))
+            largest = Lookup.of(largest.select("bucket", "largest.*"))
+            entries = largest.join_to(entries, ["bucket"], "left", self.buckets).fillna({"n_inside": 0})
+        parts = entries.selectExpr(
+            "*",
+            "core_id <=> inner_core AS is_inside",
+            f"ceil((count - n_inside) / {self.tile_texts}) AS n_outer",
+            f"ceil(n_inside / {self.tile_texts}) AS n_inner",
+            f"IF(is_inside, n_outer + {_share_of('n_inner')}, {_share_of('n_outer')}) AS part",
+        )
+        others = "explode(sequence(0L, n_outer + IF(is_inside, 0, n_inner) - 1)) AS other"
+        return parts.where("n_outer > 0").selectExpr("*", others).selectExpr("band", "bucket", "block", *_TILE)
 
     def _meetings(self) -> DataFrame:
-        """Each ``node`` that has a plausible partner, with its ``block`` and the ``others`` of its partners."""
-        similarity = self.similarity
+        """Each ``node`` that has a plausible partner, with its ``core_id``, its ``block`` and its partners' ``others``."""
+        similarity, keys = self.similarity, ["node", "core_id", "block"]
 
         def blocks_to_meet(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-            node, block = rows["node"].to_numpy(), rows["block"].to_numpy()
+            texts, block = pa.table(rows.select(keys)), rows["block"]
             for left, right in plausible_pairs(rows, bounds, similarity, rows["band"].to_numpy()):
                 own, partner = np.concatenate([left, right]), np.concatenate([right, left])
-                meetings = pa.table({"node": node[own], "block": block[own], "other": block[partner]})
-                lists = meetings.group_by(["node", "block"], use_threads=False).aggregate([("other", "distinct")])
+                meetings = texts.take(own).append_column("other", block.take(partner))
+                lists = meetings.group_by(keys, use_threads=False).aggregate([("other", "distinct")])
                 yield from lists.rename_columns({"other_distinct": "others"}).to_batches()
 
-        entries = self._candidates().selectExpr("node", "block", "n_shingles", "signature", "inline(buckets)")
-        parts = (f"{_share_of('n_parts')} AS part", "explode(sequence(0L, n_parts - 1)) AS other")
-        rows = entries.selectExpr("*", *parts).selectExpr("band", "bucket", "block", *_TILE)
-        schema = "node bigint, block bigint, others array<bigint>"
-        meetings = map_groups(rows, ["bucket", "low", "high"], blocks_to_meet, schema, ["part"])
-        return meetings.groupBy("node", "block").agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
+        schema = "node bigint, core_id bigint, block bigint, others array<bigint>"
+        meetings = map_groups(self.bucket_tiles(), ["bucket", "low", "high"], blocks_to_meet, schema, ["part"])
+        return meetings.groupBy(*keys).agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
 
     def _block_tiles(self) -> DataFrame:
         """The rows of one tile for every two blocks that have to meet, now with their ``shingles``."""
-        width = self.similarity.shingle_words
-
-        def shingle(texts: pa.Array) -> pa.Array:
-            sets = shingle_sets(texts, width)
-            return to_lists(np.concatenate(sets), bounds_of([len(shingles) for shingles in sets]))
-
         wanted = self.store(self.texts.drop("digest").join(self._meetings().hint("merge"), "node"))
-        fetched = fetch_texts(self.docs, wanted)
-        sets = fetched.withColumn("shingles", text_function(shingle, "array<bigint>")("text"))
-        rows = sets.selectExpr("*", "block AS part", "explode(others) AS other")
+        rows = self._with_shingles(wanted).selectExpr("*", "block AS part", "explode(others) AS other")
         return rows.selectExpr(*_TILE, "doc.doc_id", "n_copies", "shingles")
 
     def pairs(self) -> DataFrame:
@@ -155,9 +216,19 @@ class _Search:
         schema = "node bigint, hub bigint, n_linked bigint"
         return map_groups(self._block_tiles(), ["low", "high"], summarise, schema, ["part"])
 
+    def _settled_links(self) -> DataFrame:
+        """The links within each core, in the form of `_link_summaries` and with the core as their hub."""
+        totals = Lookup.of(self.settled.groupBy("core_id").agg(F.expr("sum(n_copies) AS n_documents")))
+        members = totals.join_to_stored(self.settled, ["core_id"])
+        return members.selectExpr("node", "core_id AS hub", "n_documents - n_copies AS n_linked")
+
     def classes(self) -> DataFrame:
-        """Each row's ``doc`` key, the key of the ``first`` document of its class, and its ``n_links``."""
-        links = self.store(self._link_summaries())
+        """Each row's ``doc`` key, the key of the ``first`` document of its class, and its ``n_links``.
+
+        Where texts were settled as merely `all_connected`, the classes are exact but ``n_links`` is an upper bound.
+        """
+        links = self._link_summaries()
+        links = self.store(links if self.settled is None else links.union(self._settled_links()))
         linked = links.groupBy("node").agg(F.expr("sum(n_linked) AS n_linked"), F.expr("min(hub) AS root"))
         linked = self.store(self.texts.select("node", "digest", "doc").join(linked, "node"))
         # Most classes have one hub. Only a text that has several leaves anything to connect.
@@ -191,12 +262,13 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, its ``n_links`` to other rows, and as ``class_id`` the smallest id that links lead to."""
     with workspace(docs.sparkSession) as store:
-        classes = _Search(docs, similarity, store).classes()
+        classes = _Search(docs, similarity, store, all_linked).classes()
         return write_table(classes.selectExpr("doc.doc_id", "first.doc_id AS class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class: that with the smallest id, where null comes first."""
     with workspace(docs.sparkSession) as store:
-        later = write_table(_Search(docs, similarity, store).classes().where("doc <> first").select("doc"))
+        classes = _Search(docs, similarity, store, all_connected).classes()
+        later = write_table(classes.where("doc <> first").select("doc"))
     return keyed(docs).dropDuplicates(["doc"]).join(later, "doc", "left_anti").select("row.*")

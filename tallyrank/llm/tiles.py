@@ -27,10 +27,11 @@ def plausible_pairs(
 ) -> Iterator[Pairs]:
     """The pairs that neither their sizes nor their signatures rule out, in portions of whole tiles.
 
+    Texts with the same ``core_id`` are settled already, and are not paired.
     Where each row was brought by a ``band``, pairs that agree on an earlier one are left to that band's tile.
     """
     signatures = from_bytes(rows["signature"])[0].view(SIGNATURE_TYPE).reshape(len(rows), -1)
-    part, low, high, size = (rows[name].to_numpy() for name in ("part", "low", "high", "n_shingles"))
+    part, low, high, size, core = (rows[name].to_numpy() for name in ("part", "low", "high", "n_shingles", "core_id"))
     tile = owners(np.diff(bounds))
     first_high = bounds[:-1] + np.add.reduceat(part == low, bounds[:-1], dtype=np.int64)
     first_partner = np.where(low == high, np.arange(len(rows)) + 1, first_high[tile])
@@ -41,6 +42,7 @@ def plausible_pairs(
         own = slice(bounds[tiles.start], bounds[tiles.stop])
         left, right = own.start + owners(n_partners[own]), ranges(first_partner[own], n_partners[own])
         fits = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= similarity.threshold
+        fits &= core[left] != core[right]
         if band is not None:
             fits &= (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
         yield prune(signatures, left[fits], right[fits], looks)

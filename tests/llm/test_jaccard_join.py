@@ -9,9 +9,11 @@ import pytest
 
 from tallyrank.functions.beta import beta_cdf
 from tallyrank.llm import jobs
-from tallyrank.llm.jaccard_join import TILE_TEXTS, drop_near_duplicates, similar_pairs, similarity_classes
+from tallyrank.llm.cores import all_connected, all_linked
+from tallyrank.llm.jaccard_join import TILE_TEXTS, _Search, drop_near_duplicates, similar_pairs, similarity_classes
 from tallyrank.llm.minhash import Similarity, posterior_at_least, prune
 from tallyrank.llm.shingles import shingle_sets
+from tallyrank.scratch import workspace
 from tests.llm import brute_force as slow
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_extra_columns_kept, corpus, prose, stored_rows, unordered
 from tests.sessions import configured
@@ -28,6 +30,13 @@ def crowded():
     return list(zip(draw.sample(range(10_000), len(texts)), texts))
 
 
+def _near_copies(n_texts, n_edits, seed=0):
+    """Versions of one text of 200 words, each with a number of words from ``n_edits`` replaced."""
+    draw, original = random.Random(seed), prose(f"original {seed}", 200).split()
+    places = (set(draw.sample(range(200), draw.choice(n_edits))) for _ in range(n_texts))
+    return [" ".join(f"new{i}" if at in own else w for at, w in enumerate(original)) for i, own in enumerate(places)]
+
+
 def test_the_posterior_is_the_upper_tail_of_a_beta_distribution():
     equal = np.arange(49.0)
     assert posterior_at_least(0.8, 48) == pytest.approx(1 - beta_cdf(np.full(49, 0.8), equal + 1, 49 - equal), abs=1e-9)
@@ -48,6 +57,25 @@ def test_classes_and_link_counts_are_exact_when_groups_span_many_tiles(spark, cr
     assert unordered(classes.collect()) == unordered(slow.similarity_classes(crowded))
 
 
+def test_settled_and_compared_texts_of_a_crowd_give_exact_results(spark):
+    texts = _near_copies(120, range(1, 8)) + _near_copies(50, (2, 3), seed=1)
+    rows = list(enumerate(texts + texts[:30]))
+    expected = slow.similarity_classes(rows)
+    with configured(spark, {TILE_TEXTS.key: 16}):
+        classes, kept = similarity_classes(corpus(spark, rows)), drop_near_duplicates(corpus(spark, rows))
+    assert unordered(classes.collect()) == unordered(expected)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, _ in expected})
+
+
+@pytest.mark.parametrize(("settle", "n_edits"), [(all_linked, (1, 2)), (all_connected, (1, 2, 3))])
+def test_a_crowd_of_close_copies_costs_a_few_rows_per_text(spark, settle, n_edits):
+    rows = list(enumerate(_near_copies(2000, n_edits) + _near_copies(5, (8,))))
+    with configured(spark, {TILE_TEXTS.key: 32}), workspace(spark) as store:
+        n_rows = _Search(corpus(spark, rows), Similarity(), store, settle).bucket_tiles().count()
+    # Tiling all pairs would take about 40 rows per text and band.
+    assert n_rows <= 1.2 * len(rows) * Similarity().n_hashes // Similarity().band_width
+
+
 def test_pairs_and_members_at_another_threshold(spark, crowded):
     pairs, members = similar_pairs(corpus(spark, crowded), Similarity(threshold=0.5, shingle_words=3))
     first = {slow.shingles(text, 3): doc_id for doc_id, text in sorted(crowded, reverse=True)}
