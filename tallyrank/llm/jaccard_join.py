@@ -11,6 +11,7 @@ Pairs are never shuffled. Each text belongs to a *block* of bounded size, mostly
 partners, and step 3 tells it only which other blocks to meet. Large buckets and pairs of blocks
 are compared in `tiles`, so the work on a large group is spread over the whole cluster.
 
+Texts that share a large bucket only because of a common passage leave it, and meet through their `rare_shingles`.
 A crowd of near copies that fills more than a block is first measured against its common shingles.
 The texts that these `cores` prove to be linked are *settled*, and meet only those outside their core.
 
@@ -33,6 +34,7 @@ from tallyrank.llm.batches import map_groups, struct_column, text_function
 from tallyrank.llm.cores import Settle, all_connected, all_linked, deviations, majority_cores
 from tallyrank.llm.documents import fetch_texts, keyed
 from tallyrank.llm.minhash import SIGNATURE_TYPE, Similarity
+from tallyrank.llm.rare_shingles import leading_buckets, thin_buckets
 from tallyrank.llm.shingles import shingle_sets
 from tallyrank.llm.tiles import plausible_pairs, smallest_connected, verified_pairs
 from tallyrank.operators.components import component_roots
@@ -93,16 +95,28 @@ class _Search:
         n_bytes, n_bands = width * SIGNATURE_TYPE.itemsize, self.similarity.n_hashes // width
         bands = self.texts.selectExpr("node", "signature", f"explode(sequence(0, {n_bands - 1})) AS band")
         key = f"xxhash64(band, substring(signature, band * {n_bytes} + 1, {n_bytes}))"
-        entries = bands.selectExpr("node", "band", f"{key} AS bucket")
-        buckets = entries.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("min(node) AS leader"))
-        shared = self.store(buckets.where("count > 1"))
+        shared, entries, largest = self._shared(bands.selectExpr("node", "band", f"{key} AS bucket"))
+        if largest > self.tile_texts:
+            shared, entries, _ = self._shared(self._thinned(self.store(entries)))
 
         # Texts whose buckets have the same leader are likely partners, so they get the same home.
         listed = F.expr("collect_list(struct(band, bucket, count)) AS buckets")
-        members = salted_join(entries, shared, ["bucket"], shared).groupBy("node")
-        members = members.agg(listed, F.expr("min(leader) AS home")).hint("merge")
+        members = entries.groupBy("node").agg(listed, F.expr("min(leader) AS home")).hint("merge")
         return shared, self.store(members.join(self.texts.drop("digest"), "node"))
 
+    def _shared(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The ``count`` and ``leader`` of each bucket of several texts, its entries with both, and the top count."""
+        buckets = entries.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("min(node) AS leader"))
+        shared, seen = measure(buckets.where("count > 1"), self.store, largest="coalesce(max(count), 0)")
+        return shared, salted_join(entries, shared, ["bucket"], shared), seen["largest"]
+
+    def _thinned(self, entries: DataFrame) -> DataFrame:
+        """Apply `thin_buckets` to stored entries. Only the texts of buckets that overflow a tile are read for it."""
+        in_large = entries.where(f"count > {self.tile_texts}").select("node").distinct().hint("merge")
+        wanted = self.store(self.texts.select("node", "doc", "n_shingles").join(in_large, "node"))
+        leading = leading_buckets(self._with_shingles(wanted), self.similarity.threshold, self.store)
+        return self.store(thin_buckets(entries, leading, self.tile_texts))
+
     def _with_shingles(self, wanted: DataFrame) -> DataFrame:
         """Add their ``shingles`` to stored rows of texts, which name their first ``doc``."""
         width = self.similarity.shingle_words

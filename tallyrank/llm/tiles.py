@@ -15,6 +15,7 @@ import pyarrow as pa
 
 from tallyrank.llm.arrays import from_bytes, from_lists, owners, portions, ranges, run_starts
 from tallyrank.llm.minhash import SIGNATURE_TYPE, Similarity, prune
+from tallyrank.llm.rare_shingles import NO_BAND
 
 _PAIRS_AT_ONCE = 1 << 15
 _CELLS_AT_ONCE = 1 << 21
@@ -44,7 +45,8 @@ def plausible_pairs(
         fits = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= similarity.threshold
         fits &= core[left] != core[right]
         if band is not None:
-            fits &= (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
+            first_shared = (band_keys[left] == band_keys[right]).argmax(axis=1)
+            fits &= (band[left] == first_shared) | (band[left] == NO_BAND)
         yield prune(signatures, left[fits], right[fits], looks)
 
 

@@ -12,6 +12,7 @@ from tallyrank.llm import jobs
 from tallyrank.llm.cores import all_connected, all_linked
 from tallyrank.llm.jaccard_join import TILE_TEXTS, _Search, drop_near_duplicates, similar_pairs, similarity_classes
 from tallyrank.llm.minhash import Similarity, posterior_at_least, prune
+from tallyrank.llm.rare_shingles import leading_buckets, thin_buckets
 from tallyrank.llm.shingles import shingle_sets
 from tallyrank.scratch import workspace
 from tests.llm import brute_force as slow
@@ -76,6 +77,40 @@ def test_a_crowd_of_close_copies_costs_a_few_rows_per_text(spark, settle, n_edit
     assert n_rows <= 1.2 * len(rows) * Similarity().n_hashes // Similarity().band_width
 
 
+def test_texts_that_share_only_a_passage_leave_its_buckets(spark):
+    rows = [(i, f"{prose('passage', 100)} {prose(i, 50)}") for i in range(3000)]
+    with configured(spark, {TILE_TEXTS.key: 32}), workspace(spark) as store:
+        n_rows = _Search(corpus(spark, rows), Similarity(), store).bucket_tiles().count()
+    # Only buckets that fit one tile are left, at most one per band.
+    assert n_rows <= 32 * Similarity().n_hashes // Similarity().band_width
+
+
+def test_thinned_buckets_still_hold_every_linked_pair(spark):
+    draw = random.Random(0)
+    sets = [frozenset(range(40)) | frozenset(draw.sample(range(40, 90), draw.randint(0, 4))) for _ in range(40)]
+    for family in range(1, 20):
+        own = range(100 * family, 100 * family + 30)
+        sets += [frozenset(range(40)) | frozenset(own[:size]) for size in (draw.randint(0, 30), 8, 10, 11, 20)]
+    rows = [(node, len(own), sorted(own)) for node, own in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "node bigint, n_shingles bigint, shingles array<bigint>")
+    with workspace(spark) as store:
+        one_bucket = texts.selectExpr("node", "0 AS band", "0L AS bucket", f"{len(sets)} AS count")
+        entries = thin_buckets(one_bucket, leading_buckets(texts, 0.8, store), 10).collect()
+    buckets = [{entry.bucket for entry in entries if entry.node == node} for node in range(len(sets))]
+    linked = [(a, b) for a, b in combinations(range(len(sets)), 2) if slow.jaccard(sets[a], sets[b]) >= 0.8]
+    assert [0 in own for own in buckets] == [len(own) <= 50 for own in sets]
+    assert {(0 in buckets[a]) + (0 in buckets[b]) for a, b in linked} == {0, 1, 2}
+    assert all(buckets[a] & buckets[b] for a, b in linked)
+
+
+def test_near_copies_around_a_common_passage_give_exact_results(spark):
+    endings = [prose(family, n_words) for family in range(40) for n_words in (10, 24, 25, 36, 60, 62)]
+    rows = list(enumerate(f"{prose('passage', 100)} {ending}" for ending in endings))
+    with configured(spark, {TILE_TEXTS.key: 8}):
+        classes = similarity_classes(corpus(spark, rows))
+    assert unordered(classes.collect()) == unordered(slow.similarity_classes(rows))
+
+
 def test_pairs_and_members_at_another_threshold(spark, crowded):
     pairs, members = similar_pairs(corpus(spark, crowded), Similarity(threshold=0.5, shingle_words=3))
     first = {slow.shingles(text, 3): doc_id for doc_id, text in sorted(crowded, reverse=True)}
