@@ -101,7 +101,7 @@ def strong_secrets(text):
         "hex": ("[0-9a-f]+", 0, 24),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, min_chars) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars

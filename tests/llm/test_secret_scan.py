@@ -42,11 +42,17 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_paragraph(spa
         "Server=db.test:14;Uid=ann;Pwd=x!z": [("host", "db.test:14"), ("login", "ann"), ("passphrase", "x!z")],
         "db://ann:pw@db.test/x": [("url_user", "ann"), ("url_password", "pw"), ("url_host", "db.test")],
         "https://docs.example.test/page": [],
-        "login: ann password: madeup1": [("login", "ann"), ("assign", "madeup1")],
+        "login: ann password: madeup1": [("login", "ann"), ("assign", "password: madeup1")],
     }
     assert _reported(spark, list(cases)) == list(cases.values())
 
 
+def test_an_assignment_spans_its_whole_match_but_needs_a_long_value(spark):
+    texts = [f'\N{GRINNING FACE} "API_key": "{HEX}"', "password = short", "my_token=madeup"]
+    expected = [[("assign", f'API_key": "{HEX}'), ("hex", HEX)], [], [("assign", "token=madeup")]]
+    assert _reported(spark, texts) == expected
+
+
 def test_spans_name_the_parts_that_they_are_linked_with(spark):
     (row,) = find_secrets(corpus(spark, [(1, "db://ann:pw@db.test")])).collect()
     assert [(span.start, span.linked_starts) for span in row.spans] == [(5, [9]), (9, [5, 12]), (12, [9])]
