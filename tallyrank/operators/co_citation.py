@@ -1,46 +1,64 @@
-"""Related papers by co-citation (Small 1973), without pairing up the references of the longest lists.
+"""Related papers by co-citation (Small 1973), without shuffling the pairs of references.
 
-Two papers are related if at least two others cite both. So each paper can hold back its *last*
-citer, the one with the most references: a related pair still meets through another one, and the
-last is looked up afterwards. Papers with the same citers are equally related to everything, so
-only the first few of them can make anybody's list.
+Two papers are related if at least two others cite both. Nearly all pairs of references meet only
+once, so reference lists travel instead: the papers are dealt into buckets, and each bucket counts
+the pairs whose less cited paper it holds. Papers with the same citers are equally related to
+everything, so only the first few of them can make anybody's list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.graph import CitationGraph
-from tallyrank.operators.joins import Lookup, Salting
-from tallyrank.operators.numbering import top_rows
-from tallyrank.scratch import checkpoint
-from tallyrank.settings import shuffle_partitions
-
-
-def _describe(cites: DataFrame, k: int) -> Lookup:
-    """Each ``paper`` with several citers: its id, ``n_citers``, ``last`` citer, and whether it ``may_be_listed``."""
-    citers = ", ".join(f"bit_xor(xxhash64({seed}, citer))" for seed in (1, 2))
-    described = cites.groupBy("paper", "cited_id").agg(
-        F.expr("count(*) AS n_citers"),
-        F.expr("max(struct(n_references, citer)) AS last"),
-        F.expr(f"struct({citers}) AS citers"),
-    )
-    described = checkpoint(described.where("n_citers >= 2"))
-    firsts = top_rows(described, ["cited_id"], k + 1, ["citers"]).selectExpr("paper", "true AS may_be_listed")
-    return Lookup.of(described.drop("citers").join(firsts.hint("merge"), "paper", "left"))
-
-
-def _meetings(cites: DataFrame) -> DataFrame:
-    """For each ``paper``, the ``other`` papers that it meets in the reference lists of ``n_met`` citers."""
-    sizes = cites.groupBy("citer").agg(F.expr("count(*) * count(may_be_listed) AS count"))
-    salting = Salting.from_counts(sizes, ["citer"])
-    others = salting.replicate(cites.where("may_be_listed").selectExpr("citer", "paper AS other"))
-    # The join makes far more rows than it reads, so its partitions must not be merged by their size.
-    own = salting.scatter(cites.select("citer", "paper"))
-    own = own.repartition(shuffle_partitions(cites.sparkSession), *salting.keys)
-    pairs = own.join(others.hint("merge"), salting.keys).where("paper <> other")
-    return pairs.groupBy("paper", "other").agg(F.expr("count(*) AS n_met"))
+from tallyrank.functions.shared_lists import count_shared
+from tallyrank.operators.joins import Lookup
+from tallyrank.operators.numbering import number_rows, top_rows
+from tallyrank.scratch import Store, workspace, write_table
+from tallyrank.settings import HOT_KEY_ROWS
+
+
+def _describe(cites: DataFrame, k: int, store: Store) -> Lookup:
+    """Each ``cited_id`` with several citers, their ``count``, and a number ``paper`` that is all a ranking needs.
+
+    Divided by the number of papers, its size gives the count, and leaves the position of the id
+    among all ids. It is negative for a paper that cannot make any list.
+    """
+    citers = ", ".join(f"bit_xor(xxhash64({seed}, citing_id))" for seed in (1, 2))
+    described = cites.groupBy("cited_id").agg(F.expr("count(*) AS count"), F.expr(f"struct({citers}) AS citers"))
+    numbered = number_rows(store(described.where("count >= 2")), ["cited_id"])
+    firsts = top_rows(numbered, ["row_no"], k + 1, ["citers"]).selectExpr("row_no", "1 AS sign")
+    paper = "coalesce(sign, -1) * (count * n_rows + row_no - 1) AS paper"
+    papers = numbered.join(firsts.hint("merge"), "row_no", "left").selectExpr("cited_id", "count", paper)
+    return Lookup.of(papers, store, n_cites="coalesce(sum(count), 0)")
+
+
+def _deal_lists(cites: DataFrame, n_buckets: int) -> DataFrame:
+    """Each citer's ascending ``papers`` once per ``bucket`` that holds some of them, from the first of those on."""
+    lists = cites.groupBy("citing_id").agg(F.expr("sort_array(collect_list(paper)) AS papers"))
+    lists = lists.selectExpr("papers", f"transform(papers, paper -> pmod(paper, {n_buckets})) AS buckets")
+    dealt = lists.selectExpr("*", "explode(array_distinct(slice(buckets, 1, size(buckets) - 1))) AS bucket")
+    rest = "slice(papers, int(array_position(buckets, bucket)), size(papers)) AS papers"
+    dealt = dealt.selectExpr("int(bucket) AS bucket", f"{n_buckets} AS n_buckets", rest)
+    return dealt.repartitionById(n_buckets, "bucket")
+
+
+def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        lists = pa.Table.from_batches(batches)
+        papers = lists["papers"].combine_chunks()
+        members = papers.flatten().to_numpy()
+        is_own = members % lists["n_buckets"][0].as_py() == lists["bucket"][0].as_py()
+        for columns in count_shared(members, papers.value_lengths().to_numpy(), is_own):
+            yield pa.record_batch(columns, names=["paper", "other", "n_shared"])
+
+
+def _meetings(lists: DataFrame) -> DataFrame:
+    """Each related ``paper`` and ``other`` once, with their ``n_shared`` citers, from one bucket per partition."""
+    return lists.mapInArrow(_count_bucket, "paper bigint, other bigint, n_shared bigint")
 
 
 def most_co_cited(links: DataFrame, k: int = 10) -> DataFrame:
@@ -49,31 +67,20 @@ def most_co_cited(links: DataFrame, k: int = 10) -> DataFrame:
     The similarity is ``n_shared``, the citers of both papers, over the citers of either. Repeated
     links and self-citations do not count.
     """
-    distinct = links.where("citing_id <> cited_id").select("citing_id", "cited_id").distinct()
-    graph = CitationGraph.from_pairs(distinct.withColumn("n_links", F.expr("1L")))
-    cites = graph.attach(graph.pairs, "citing_id", "vertex AS citer", "out_degree AS n_references")
-    cites = checkpoint(graph.attach(cites, "cited_id", "vertex AS paper").drop("citing_id", "n_links"))
-    papers = _describe(cites, k)
-    cites = papers.join_to_stored(cites.select("citer", "paper"), ["paper"])
-    cites = Lookup.of(cites.selectExpr("citer", "paper", "may_be_listed", "citer = last.citer AS is_last"))
-
-    pairs = _meetings(cites.rows.where("NOT is_last"))
-    for end in ("paper", "other"):
-        details = papers.rows.selectExpr(f"paper AS {end}", f"struct(cited_id, n_citers, last) AS of_{end}")
-        pairs = papers.bounding(details).join_to(pairs, [end])
-    # Of the two last citers, only the earlier can cite both papers.
-    pairs = pairs.selectExpr(
-        "of_paper.cited_id AS paper_id",
-        "of_other.cited_id AS related_id",
-        "n_met",
-        "of_paper.n_citers + of_other.n_citers AS n_both",
-        "least(of_paper.last, of_other.last).citer AS citer",
-        "IF(of_paper.last < of_other.last, other, paper) AS paper",
-    )
-    counted = cites.join_to(pairs, ["citer", "paper"], "left")
-    counted = counted.selectExpr("*", "n_met + int(is_last IS NOT NULL) AS n_shared")
-    related = counted.where("n_shared >= 2").selectExpr(
-        "paper_id", "related_id", "n_shared", "n_shared / (n_both - n_shared) AS similarity"
-    )
-    listed = top_rows(related, [F.desc("similarity"), "related_id"], k, ["paper_id"])
-    return listed.select("paper_id", "place", "related_id", "n_shared", "similarity")
+    spark = links.sparkSession
+    with workspace(spark) as store:
+        cites = store(links.where("citing_id <> cited_id").select("citing_id", "cited_id").distinct())
+        papers = _describe(cites, k, store)
+        n_buckets = max(spark.sparkContext.defaultParallelism, papers.measured["n_cites"] // HOT_KEY_ROWS.of(spark))
+        pairs = _meetings(_deal_lists(papers.join_to(cites, ["cited_id"], key_counts=papers.rows), n_buckets))
+
+        n_papers = max(papers.n_rows, 1)
+        similarity = f"n_shared / (abs(paper) DIV {n_papers} + other DIV {n_papers} - n_shared) AS similarity"
+        related = pairs.selectExpr("stack(2, paper, other, other, paper) AS (paper, other)", "n_shared")
+        related = related.where("other > 0").selectExpr("*", similarity)
+        listed = store(top_rows(related, [F.desc("similarity"), F.col("other") % n_papers], k, ["paper"]))
+        named = listed
+        for end, name in (("other", "related_id"), ("paper", "paper_id")):
+            ids = papers.bounding(papers.rows.selectExpr(f"paper AS {end}", f"cited_id AS {name}"))
+            named = ids.join_to(named, [end], key_counts=listed.groupBy(end).count())
+        return write_table(named.select("paper_id", "place", "related_id", "n_shared", "similarity"))
