@@ -3,19 +3,28 @@
 For a small radius, every pattern that could be near is listed and looked up. For a larger one that
 list would be too long, so it is built byte by byte along a trie, from only those beginnings that
 some stored pattern has. Either way, a probe's work is bounded by the size of its ball.
+
+Those joins suit one small set of patterns, which is broadcast. Otherwise they would shuffle hundreds
+of rows per probe, so probes and patterns meet in bounded tiles, and the lists are made there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.operators.joins import Lookup
+from tallyrank.operators.tiling import tiled_join
+from tallyrank.scratch import checkpoint, write_table
 
 # Within this distance of 32 features lie 529 patterns.
 LISTED_RADIUS = 2
@@ -28,16 +37,27 @@ def _node(pattern: str, n_bits: int | str) -> str:
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Stored rows that hold each ``neighbor_pattern`` at most once per group of ``by``."""
+    """Stored rows that hold each ``neighbor_pattern`` at most once per group of ``by``.
+
+    A probe may stop short of its radius, at the distance within which it has found ``enough`` training
+    rows. Only for that do the stored rows need their counts of ``negatives`` and ``positives``.
+    """
 
     patterns: Lookup
     by: tuple[str, ...]
+    enough: float = math.inf
 
     @classmethod
     def build(cls, rows: DataFrame, by: Sequence[str] = (), **aggregates: str) -> HammingIndex:
         """Index rows with a ``pattern``. The SQL ``aggregates`` end up in ``patterns.measured``."""
         stored = rows.withColumnRenamed("pattern", "neighbor_pattern")
-        return cls(Lookup.of(stored, used_bits="coalesce(bit_or(neighbor_pattern), 0)", **aggregates), tuple(by))
+        used_bits = "coalesce(bit_or(neighbor_pattern), 0)"
+        return cls(Lookup.of(stored, write_table if by else checkpoint, used_bits=used_bits, **aggregates), tuple(by))
+
+    @property
+    def is_tiled(self) -> bool:
+        """Whether probes meet the patterns in tiles instead of broadcast joins."""
+        return bool(self.by) or not self.patterns.is_small
 
     def within(self, probes: DataFrame, radius: int) -> DataFrame:
         """Join each probe's ``pattern`` with the rows of its group that differ in ``dist2 <= radius`` bits."""
@@ -46,6 +66,8 @@ class HammingIndex:
 
     def candidates(self, probes: DataFrame, radius: int) -> DataFrame:
         """The pairs whose distance `within` has to measure."""
+        if self.is_tiled:
+            return self._tiled(probes, radius)
         return self._listed(probes, radius) if radius <= LISTED_RADIUS else self._descended(probes, radius)
 
     @property
@@ -64,6 +86,16 @@ class HammingIndex:
         nodes = levels.groupBy(*self.by, F.expr(f"{_node('neighbor_pattern', 'n_bits')} AS _node"))
         return Lookup.of(nodes.agg(F.expr("collect_set(shiftright(neighbor_pattern, n_bits) & 255) AS _bytes_below")))
 
+    def _tiled(self, probes: DataFrame, radius: int) -> DataFrame:
+        enough = self.enough
+        counts = () if enough == math.inf else ("negatives", "positives")
+
+        def pair_up(own: pa.Table, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            weights = sum((rows[name].to_numpy() for name in counts), np.zeros(len(rows)))
+            return close_pairs(own["pattern"].to_numpy(), rows["neighbor_pattern"].to_numpy(), radius, weights, enough)
+
+        return tiled_join(probes, self.patterns.rows, self.by, ("pattern", "neighbor_pattern"), pair_up)
+
     def _listed(self, probes: DataFrame, radius: int) -> DataFrame:
         bits = [1 << bit for bit in range(self._used_bits.bit_length()) if self._used_bits >> bit & 1]
         flips = ",".join(str(sum(chosen)) for n_flips in range(radius + 1) for chosen in combinations(bits, n_flips))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from tallyrank.operators.hamming import HammingIndex
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
 from tallyrank.operators.pattern_index import ALL_FEATURES, MAX_FEATURES
-from tallyrank.scratch import checkpoint, measure
+from tallyrank.scratch import checkpoint, measure, write_table
 from tallyrank.settings import shuffle_partitions
 
 # The k of an untuned model.
@@ -91,20 +91,27 @@ class NeighborSearch:
         """The training rows of all groups."""
         return self.index.patterns.measured["n_rows"]
 
-    def widen(self, queries: DataFrame, k: int, summarise: Callable[..., DataFrame] = _nearest) -> Iterator[Step]:
-        """Search ever wider, but only for the distinct query patterns that have not found ``k`` rows yet."""
-        by, pending = self.index.by, queries
+    def widen(
+        self, queries: DataFrame, k: int, summarise: Callable[..., DataFrame] = _nearest, gradually: bool = False
+    ) -> Iterator[Step]:
+        """Search ever wider, but only for the distinct query patterns that have not found ``k`` rows yet.
+
+        Tiles widen by themselves, so they need a single step unless the caller wants to go ``gradually``.
+        """
+        index, pending = replace(self.index, enough=k), queries
         # Where patterns repeat a lot, most queries need nothing but their own.
         is_crowded = self.n_rows >= 10 * k * self.index.patterns.n_rows
-        for radius in (0, *_RADII) if is_crowded else _RADII:
+        radii = (0, *_RADII) if is_crowded else _RADII
+        for radius in radii[-1:] if index.is_tiled and not gradually else radii:
             # Probes are small but slow, so they are spread over all tasks. With a plain alias for the key, Spark
             # would skip this shuffle after a distinct and then coalesce the few bytes into a single task.
-            probes = pending.selectExpr(*by, f"pattern & {ALL_FEATURES}L AS pattern")
-            probes = probes.repartition(shuffle_partitions(queries.sparkSession), *probes.columns)
-            found = summarise(self.index.within(probes, radius), probes.columns, k)
+            probes = pending.selectExpr(*index.by, f"pattern & {ALL_FEATURES}L AS pattern")
+            if not index.is_tiled:
+                probes = probes.repartition(shuffle_partitions(queries.sparkSession), *probes.columns)
+            found = summarise(index.within(probes, radius), probes.columns, k)
             searched = pending.join(found.hint("merge"), probes.columns, "left").fillna({"n_found": 0})
             is_short = f"n_found < {min(k, self.n_rows)} AND {radius} < {MAX_FEATURES}"
-            searched, seen = measure(searched, n_short=f"count_if({is_short})")
+            searched, seen = measure(searched, write_table if index.by else checkpoint, n_short=f"count_if({is_short})")
             yield Step(searched.where(f"NOT ({is_short})"), searched.where(is_short))
             if not seen["n_short"]:
                 return
@@ -211,7 +218,7 @@ def nearest_rows(training: DataFrame, queries: DataFrame, k: int = NEIGHBORS, mi
         return pairs.selectExpr("pattern", "dist2", "explode(row_ids) AS neighbor_id")
 
     found = []
-    for step in search.widen(patterns, k):
+    for step in search.widen(patterns, k, gradually=True):
         found.append(rows_of(step.finished))
         short = step.short.select("pattern", "count", "n_found").distinct()
         n_missing = short.selectExpr(f"coalesce(sum(count * ({wanted} - n_found)), 0)").first()[0]

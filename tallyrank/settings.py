@@ -25,7 +25,7 @@ BROADCAST_BYTES = Setting("spark.tallyrank.broadcastBytes", 32 * 1024 * 1024)
 # A join key with more rows than this is cut into slices of about this size.
 HOT_KEY_ROWS = Setting("spark.tallyrank.hotKeyRows", 500_000)
 
-# The most distinct feature patterns that one task may grow a subtree from, or count rules over.
+# The most distinct feature patterns that one task may grow a subtree from.
 TASK_PATTERNS = Setting("spark.tallyrank.taskPatterns", 250_000)
 
 # The most distinct feature patterns in one block of a pattern index, and about the most rules in a block of rules.
@@ -35,3 +35,8 @@ BLOCK_PATTERNS = Setting("spark.tallyrank.blockPatterns", 8192)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width. Naming it keeps a stage wide whose work is far larger than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tile_rows(spark: SparkSession) -> int:
+    """The most patterns that one task may search or match. That takes far less memory each than growing a tree."""
+    return 4 * TASK_PATTERNS.of(spark)

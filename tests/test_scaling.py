@@ -5,10 +5,17 @@ from collections import Counter
 from datetime import datetime
 from itertools import combinations
 
-from tallyrank.operators import co_citation
+import numpy as np
+import pytest
+
+from tallyrank.functions.close_pairs import close_pairs
+from tallyrank.operators import co_citation, hamming
+from tallyrank.operators.resampling import split_counts
 from tallyrank.plans import link_feed, link_feed_sql
+from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql
 from tests.handmade import write_tables
+from tests.sessions import plan_of
 
 
 def _feed(folder, pairs, n_quarters=1):
@@ -16,6 +23,11 @@ def _feed(folder, pairs, n_quarters=1):
     return write_tables(folder, citation_links=[(i, *pair, dates[i % n_quarters]) for i, pair in enumerate(pairs)])
 
 
+def _noisy_rows(spark, n_rows=600):
+    rows = spark.range(n_rows).selectExpr("id AS row_id", "xxhash64(id) & 511 AS pattern")
+    return checkpoint(rows.selectExpr("*", "int(bit_count(pattern) + pmod(xxhash64(1, row_id), 4) > 6) AS label"))
+
+
 def test_references_that_meet_only_once_never_leave_their_task(spark, tmp_path, monkeypatch):
     draw = random.Random(0)
     lists = [sorted(draw.sample(range(300), 60)) for _ in range(12)]
@@ -25,3 +37,20 @@ def test_references_that_meet_only_once_never_leave_their_task(spark, tmp_path,
     data_dir = _feed(tmp_path, [(f"c{i}", f"p{paper}") for i, cited in enumerate(lists) for paper in cited])
     assert_matches_sql(link_feed.co_cited_papers(spark, data_dir), link_feed_sql.CO_CITED_PAPERS, data_dir)
     assert n_met == [n_related]
+
+
+@pytest.mark.parametrize("n_patterns", [3, 4000])
+def test_a_probe_stops_at_the_distance_where_it_has_enough(n_patterns):
+    draw = np.random.default_rng(0)
+    patterns, probes = draw.choice(1 << 18, n_patterns, replace=False) << 45, draw.integers(1 << 18, size=200) << 45
+    weights, apart = draw.integers(3, size=n_patterns), np.bitwise_count(probes[:, None] ^ patterns)
+    nearer = np.stack([(apart < distance) @ weights for distance in range(19)], axis=1)
+    found = np.concatenate(list(close_pairs(probes, patterns, 63, weights, 15)), axis=1)
+    assert sorted(found.T.tolist()) == np.argwhere(np.take_along_axis(nearer, apart, axis=1) < 15).tolist()
+
+
+def test_the_patterns_of_folds_are_not_broadcast(spark):
+    counts = split_counts(_noisy_rows(spark).selectExpr("*", "row_id % 3 AS fold"), "1", "0", ["fold"])
+    pairs = hamming.HammingIndex.build(counts, ["fold"]).within(counts.select("fold", "pattern"), 4)
+    joins = [line for line in plan_of(pairs).splitlines() if "BroadcastHashJoin" in line]
+    assert not any("pattern" in join or "_node" in join for join in joins)
