@@ -11,13 +11,20 @@ import pytest
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.operators import co_citation, hamming
 from tallyrank.operators.resampling import split_counts
-from tallyrank.plans import link_feed, link_feed_sql
+from tallyrank.plans import link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql
 from tests.handmade import write_tables
 from tests.sessions import plan_of
 
 
+def _calls(monkeypatch, module, name):
+    """Gets the arguments of each call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: calls.append(args) or function(*args))
+    return calls
+
+
 def _feed(folder, pairs, n_quarters=1):
     dates = [datetime(2020 + quarter // 4, 1 + quarter % 4 * 3, 5) for quarter in range(n_quarters)]
     return write_tables(folder, citation_links=[(i, *pair, dates[i % n_quarters]) for i, pair in enumerate(pairs)])
@@ -54,3 +61,10 @@ def test_the_patterns_of_folds_are_not_broadcast(spark):
     pairs = hamming.HammingIndex.build(counts, ["fold"]).within(counts.select("fold", "pattern"), 4)
     joins = [line for line in plan_of(pairs).splitlines() if "BroadcastHashJoin" in line]
     assert not any("pattern" in join or "_node" in join for join in joins)
+
+
+def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_dir, monkeypatch):
+    steps = _calls(monkeypatch, hamming.HammingIndex, "candidates")
+    scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
+    assert_matches_sql(scores, neighbors_sql.HOLDOUT_SCORES_BY_CHAMBER, odd_dir)
+    assert [radius > hamming.LISTED_RADIUS for _, _, radius in steps] == [True]
