@@ -8,14 +8,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.operators import co_citation, hamming
+from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.operators.resampling import split_counts
 from tallyrank.plans import link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.handmade import write_tables
-from tests.sessions import plan_of
+from tests.sessions import configured, plan_of
 
 
 def _calls(monkeypatch, module, name):
@@ -68,3 +70,11 @@ def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_d
     scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
     assert_matches_sql(scores, neighbors_sql.HOLDOUT_SCORES_BY_CHAMBER, odd_dir)
     assert [radius > hamming.LISTED_RADIUS for _, _, radius in steps] == [True]
+
+
+def test_patterns_too_many_to_broadcast_give_the_same_votes_from_several_blocks(spark, monkeypatch):
+    counts, joins = split_counts(_noisy_rows(spark), "1", "0"), _calls(monkeypatch, hamming, "tiled_join")
+    broadcast = NeighborSearch.over(counts).classify(counts.select("pattern"), [5, 9]).collect()
+    with configured(spark, {settings.BROADCAST_BYTES.key: 1000, settings.TASK_PATTERNS.key: 25}):
+        assert_same_rows(NeighborSearch.over(counts).classify(counts.select("pattern"), [5, 9]).collect(), broadcast)
+    assert len(joins) == 1
