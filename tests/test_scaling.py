@@ -13,6 +13,7 @@ from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.operators import co_citation, hamming
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.operators.resampling import split_counts
+from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
 from tallyrank.plans import link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -78,3 +79,9 @@ def test_patterns_too_many_to_broadcast_give_the_same_votes_from_several_blocks(
     with configured(spark, {settings.BROADCAST_BYTES.key: 1000, settings.TASK_PATTERNS.key: 25}):
         assert_same_rows(NeighborSearch.over(counts).classify(counts.select("pattern"), [5, 9]).collect(), broadcast)
     assert len(joins) == 1
+
+
+def test_ten_folds_are_searched_in_one_step(spark, monkeypatch):
+    steps, candidates = _calls(monkeypatch, hamming.HammingIndex, "candidates"), {Scheme.CV: [NeighborSetting(10)]}
+    search = search_neighbors(Resamples.draw(_noisy_rows(spark, 60), candidates), candidates)
+    assert search.scores.selectExpr("sum(tp + fp + fn + tn)").first()[0] == 60 and len(steps) == 1
