@@ -10,7 +10,8 @@ import pytest
 
 from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
-from tallyrank.operators import co_citation, hamming
+from tallyrank.functions.matching import near_pairs
+from tallyrank.operators import boosting, co_citation, hamming
 from tallyrank.operators.neighbors import NeighborSearch
 from tallyrank.operators.resampling import split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
@@ -66,6 +67,25 @@ def test_the_patterns_of_folds_are_not_broadcast(spark):
     assert not any("pattern" in join or "_node" in join for join in joins)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2])
+def test_conditions_find_their_patterns_across_sections(radius):
+    draw = np.random.default_rng(radius)
+    patterns, (masks, values) = draw.choice(1 << 20, 20_000, replace=False) << 43, draw.integers(1 << 63, size=(2, 400))
+    found = np.concatenate(list(near_pairs(masks >> 43 << 43, values, patterns, radius)), axis=1)
+    misses = np.bitwise_count(((patterns ^ values[:, None]) & masks[:, None]) >> 43)
+    assert sorted(found.T.tolist()) == np.argwhere(misses <= radius).tolist()
+
+
+def test_sets_larger_than_a_task_are_boosted_in_packed_blocks(spark):
+    counts = split_counts(_noisy_rows(spark), "1", "0")
+    whole = boosting.boost(counts, trials=2)
+    with configured(spark, {settings.TASK_PATTERNS.key: 150}):
+        cut = boosting.boost(counts, trials=2)
+    assert cut.blocks.selectExpr("max(n_cases)").first()[0] <= 150
+    assert sorted(cut.trees.drop("confidence").collect()) == sorted(whole.trees.drop("confidence").collect())
+    assert sorted(cut.cases.collect()) == sorted(whole.cases.collect())
+
+
 def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_dir, monkeypatch):
     steps = _calls(monkeypatch, hamming.HammingIndex, "candidates")
     scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
