@@ -12,8 +12,8 @@ from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.operators import boosting, co_citation, hamming
-from tallyrank.operators.neighbors import NeighborSearch
-from tallyrank.operators.resampling import split_counts
+from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
+from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
 from tallyrank.plans import link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
@@ -86,6 +86,16 @@ def test_sets_larger_than_a_task_are_boosted_in_packed_blocks(spark):
     assert sorted(cut.cases.collect()) == sorted(whole.cases.collect())
 
 
+def test_resamples_too_large_to_broadcast_are_searched_in_their_own_tiles(spark, monkeypatch):
+    by, joins = ["resample_no"], _calls(monkeypatch, hamming, "tiled_join")
+    counts = checkpoint(split_counts(bootstrap_splits(_noisy_rows(spark), 3), "n_draws", "is_test", by))
+    shared = vote(resampled_balls(counts, by, 5).selectExpr("*", "5 AS k"))
+    with configured(spark, {settings.BROADCAST_BYTES.key: 1000}):
+        tiled = vote(resampled_balls(counts, by, 5).selectExpr("*", "5 AS k"))
+    assert_same_rows(tiled.select(*shared.columns).collect(), shared.collect())
+    assert [list(call[2]) for call in joins] == [by]
+
+
 def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_dir, monkeypatch):
     steps = _calls(monkeypatch, hamming.HammingIndex, "candidates")
     scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
