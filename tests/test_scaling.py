@@ -11,7 +11,8 @@ import pytest
 from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
-from tallyrank.operators import boosting, co_citation, hamming
+from tallyrank.functions.rule_counts import count_near_misses, recount
+from tallyrank.operators import boosting, co_citation, hamming, rules
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
@@ -96,6 +97,26 @@ def test_resamples_too_large_to_broadcast_are_searched_in_their_own_tiles(spark,
     assert [list(call[2]) for call in joins] == [by]
 
 
+def test_a_recount_equals_a_fresh_count_of_the_shorter_rules():
+    draw = np.random.default_rng(0)
+    patterns, weights = draw.choice(1 << 20, 20_000, replace=False), draw.integers(5, size=(2, 20_000))
+    masks, values = draw.integers(1 << 20, size=(2, 600))
+    dropped = masks & 1 << draw.integers(20, size=600)
+    longer, shorter = (np.column_stack([own, values & own, masks % 2]) for own in (masks, masks ^ dropped))
+    recounted = recount(longer, count_near_misses(longer, patterns, weights), dropped, patterns, weights)
+    assert np.array_equal(recounted, count_near_misses(shorter[dropped != 0], patterns, weights))
+
+
+def test_rules_simplified_in_one_tile_equal_those_simplified_in_passes(spark, monkeypatch):
+    boosted = boosting.boost(split_counts(_noisy_rows(spark), "1", "0"), trials=1)
+    passes = _calls(monkeypatch, rules, "_simplify_in_passes")
+    at_once = rules.simplify_rules(boosted.trees, boosted.blocks, ["trial_no"]).collect()
+    assert not passes
+    with configured(spark, {settings.TASK_PATTERNS.key: 50, settings.BLOCK_PATTERNS.key: 10}):
+        assert_same_rows(rules.simplify_rules(boosted.trees, boosted.cases, ["trial_no"]).collect(), at_once)
+    assert passes
+
+
 def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_dir, monkeypatch):
     steps = _calls(monkeypatch, hamming.HammingIndex, "candidates")
     scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
