@@ -10,6 +10,7 @@ The loops work on ``rank``, which is the PageRank times the number of papers ``N
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallyrank.operators.graph import CitationGraph, attach_target_degrees, edge
 from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, PlacedLinks, iterate, placed
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
-from tallyrank.scratch import checkpoint, measure
+from tallyrank.scratch import checkpoint, fresh_checkpoint, measure
 from tallyrank.sources.versioned import VersionedTable
 
 # The standard ranking: its number of steps and its damping factor.
@@ -172,20 +173,26 @@ def converged_pagerank(
     The fixed point is the base rank ``1 - damping`` pushed along all walks, and the remaining error
     is the last change pushed along them. So once no change exceeds ``tolerance`` times the base
     rank, no error exceeds ``tolerance`` times the true rank.
+
+    A step's changes follow from those of the step before, so only they travel, and a paper that has
+    settled sends nothing. All that is held back this way stays far below a hundredth of the tolerance.
     """
-    updated = F.expr(f"{1 - damping}D + {damping}D * sum(weight * rank) AS rank")
-    previous = F.expr("max(IF(source = target, rank, NULL)) AS previous")
-    # The second term allows for floating-point noise in the sums of very highly ranked papers.
-    moving = f"count_if(abs(rank - previous) > {0.99 * tolerance * (1 - damping)}D + 1e-12 * rank)"
-    weights = weighted_links(graph, keep_dead_ends=True)
-    with placed(_with_placeholders(graph, weights), graph.max_out_degree) as links:
-        ranks = initial_ranks(links)
-        for done in range(0, max_steps, STEPS_PER_CHECKPOINT):
-            for _ in range(min(STEPS_PER_CHECKPOINT, max_steps - done)):
-                ranks = links.join(ranks).groupBy(F.expr("target AS vertex")).agg(updated, previous)
-            ranks, seen = measure(ranks, n_moving=moving)
-            if not seen["n_moving"]:
-                return _as_page_ranks(graph, ranks.drop("previous"))
+    allowed = tolerance * (1 - damping)
+    moving = f"count_if(abs(rank) > {0.99 * allowed}D)"
+    matters = f"abs(rank) > {1e-4 * allowed / max(max_steps, 1)}D"
+    change = F.expr(f"{damping}D * sum(contribution) AS rank")
+    with placed(weighted_links(graph, keep_dead_ends=True), graph.max_out_degree) as links:
+        terms = [graph.papers.rows.selectExpr("vertex", "1D AS rank")]
+        # From ranks of 1, the first change is the damped difference between a paper's incoming weight and 1.
+        flows = links.links.selectExpr("target", "weight AS contribution").union(terms[0].selectExpr("vertex", "-rank"))
+        for step_no in range(1, max_steps + 1):
+            changes = flows.groupBy(F.expr("target AS vertex")).agg(change).where(matters)
+            changes, seen = measure(changes, fresh_checkpoint, n_moving=moving)
+            terms.append(changes)
+            if not seen["n_moving"] and (step_no % STEPS_PER_CHECKPOINT == 0 or step_no == max_steps):
+                ranks = reduce(DataFrame.union, terms).groupBy("vertex").agg(F.expr("sum(rank) AS rank"))
+                return _as_page_ranks(graph, ranks)
+            flows = rank_contributions(links, changes)
     raise NotConvergedError(f"the ranks did not settle within {max_steps} steps")
 
 

@@ -12,7 +12,8 @@ from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
-from tallyrank.operators import boosting, co_citation, hamming, rules
+from tallyrank.operators import boosting, co_citation, hamming, ranking, rules
+from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
@@ -124,6 +125,15 @@ def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_d
     assert [radius > hamming.LISTED_RADIUS for _, _, radius in steps] == [True]
 
 
+def test_settled_papers_send_nothing_while_a_cycle_settles(spark, monkeypatch):
+    pairs = [(f"p{i}", "a") for i in range(200)] + [("a", "b"), ("b", "a")]
+    steps = _calls(monkeypatch, ranking, "rank_contributions")
+    graph = CitationGraph.from_links(spark.createDataFrame(pairs, "citing_id string, cited_id string"))
+    ranks = dict(ranking.converged_pagerank(graph, damping=0.1).selectExpr("paper_id", "202 * page_rank").collect())
+    assert [ranks[paper] for paper in ("p0", "a")] == pytest.approx([0.9, (0.99 + 18) / 0.99], rel=1e-4)
+    assert steps[1][1].count() <= 2
+
+
 def test_patterns_too_many_to_broadcast_give_the_same_votes_from_several_blocks(spark, monkeypatch):
     counts, joins = split_counts(_noisy_rows(spark), "1", "0"), _calls(monkeypatch, hamming, "tiled_join")
     broadcast = NeighborSearch.over(counts).classify(counts.select("pattern"), [5, 9]).collect()
