@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.ordering import highest_first
 from tallyrank.operators.graph import CitationGraph, attach_target_degrees, edge_weights
+from tallyrank.operators.graph_versions import GraphVersions
 from tallyrank.operators.iteration import STEPS_PER_CHECKPOINT, PlacedLinks, iterate, placed
 from tallyrank.operators.joins import Lookup
 from tallyrank.operators.numbering import top_rows
@@ -52,9 +53,15 @@ def rank_contributions(links: PlacedLinks, ranks: DataFrame) -> DataFrame:
     return links.join(ranks).selectExpr("source", "target", "weight * rank AS contribution")
 
 
-def pagerank_step(links: PlacedLinks, ranks: DataFrame, dampings: Mapping[str, float]) -> DataFrame:
-    """One step for each rank column in ``dampings``. Only papers that receive something stay ranked."""
-    updated = (F.expr(f"{1 - d}D + {d}D * sum(weight * {column}) AS {column}") for column, d in dampings.items())
+def pagerank_step(
+    links: PlacedLinks, ranks: DataFrame, dampings: Mapping[str, float], weights: Sequence[str] | None = None
+) -> DataFrame:
+    """One step for each rank column in ``dampings``. Only papers that receive something stay ranked.
+
+    ``weights`` may name a column of the links for each of them, in place of ``weight``.
+    """
+    columns = zip(dampings.items(), weights or ["weight"] * len(dampings), strict=True)
+    updated = (F.expr(f"{1 - d}D + {d}D * sum({weight} * {rank}) AS {rank}") for (rank, d), weight in columns)
     return links.join(ranks).groupBy(F.expr("target AS vertex")).agg(*updated)
 
 
@@ -80,8 +87,25 @@ def _require_single(graph: CitationGraph) -> None:
         raise ValueError(f"expected a single graph, not one per {', '.join(graph.by)}")
 
 
-def weighted_pagerank(graph: CitationGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def _rank_versions(versions: GraphVersions, steps: int, damping: float) -> DataFrame:
+    """Rank all versions in the same joins. A paper's rank is null in those in which it has dropped out."""
+    papers, dampings = versions.graph.papers, dict.fromkeys(versions.each("rank_{i}"), damping)
+    weights, starts = versions.each("weight_{i}"), versions.each("max(IF(weight_{i} IS NULL, NULL, 1D)) AS rank_{i}")
+    with placed(versions.weighted_links(), versions.graph.max_out_degree) as links:
+        start = links.links.groupBy(F.expr("source AS vertex")).agg(*map(F.expr, starts))
+        wide = checkpoint(iterate(lambda ranks: pagerank_step(links, ranks, dampings, weights), start, steps))
+    rows = [
+        f"{name}, in_{i}, out_{i}, try_divide(rank_{i}, {papers.measured[f'n_papers_{i}']})"
+        for i, name in enumerate(versions.names)
+    ]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({versions.by}, in_degree, out_degree, page_rank)"
+    return wide.join(papers.rows, "vertex").selectExpr("paper_id", stacked).where("page_rank IS NOT NULL")
+
+
+def weighted_pagerank(graph: CitationGraph | GraphVersions, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The papers still ranked after ``steps`` steps, with ``page_rank`` and both degrees."""
+    if isinstance(graph, GraphVersions):
+        return _rank_versions(graph, steps, damping)
     with placed(weighted_links(graph), graph.max_out_degree) as links:
         return _as_page_ranks(graph, _run_steps(links, {"rank": damping}, steps))
 

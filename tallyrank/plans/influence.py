@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.ordering import highest_first
 from tallyrank.operators import ranking
 from tallyrank.operators.graph import CitationGraph, count_pairs
+from tallyrank.operators.graph_versions import VERSIONS_AT_ONCE, GraphVersions
 from tallyrank.operators.numbering import top_rows
 from tallyrank.plans.inputs import feed_graph, feed_links
 from tallyrank.scratch import new_folder
@@ -117,8 +121,10 @@ def quarterly_top_papers(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """The top ``k`` of the graph as it stood at the end of each quarter in which a link was reported."""
     dated = feed_links(spark, data_dir).where("reported_at IS NOT NULL")
     dated = dated.selectExpr("citing_id", "cited_id", "unix_date(trunc(date(reported_at), 'quarter')) AS reported")
-    quarters = dated.agg(F.collect_set("reported")).first()[0]
-    snapshots = dated.withColumn("quarter", F.explode(F.lit(quarters).cast("array<int>"))).where("reported <= quarter")
-    ranks = ranking.weighted_pagerank(CitationGraph.from_links(snapshots, ["quarter"]))
-    top = ranking.top_k_ranks(ranks, k, ["quarter"])
+    quarters, tops = sorted(dated.agg(F.collect_set("reported")).first()[0]), []
+    for some in batched(quarters or [0], VERSIONS_AT_ONCE):
+        n_links = {quarter: f"count_if(reported <= {quarter})" for quarter in some}
+        snapshots = GraphVersions.from_links(dated.where(f"reported <= {some[-1]}"), "quarter", n_links)
+        tops.append(ranking.top_k_ranks(ranking.weighted_pagerank(snapshots), k, ["quarter"]))
+    top = reduce(DataFrame.union, tops)
     return top.selectExpr("date_from_unix_date(quarter) AS quarter_start", "place", "paper_id", "page_rank")

@@ -17,7 +17,7 @@ from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
-from tallyrank.plans import link_feed, link_feed_sql, neighbors, neighbors_sql
+from tallyrank.plans import influence, influence_sql, link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.handmade import write_tables
@@ -36,6 +36,11 @@ def _feed(folder, pairs, n_quarters=1):
     return write_tables(folder, citation_links=[(i, *pair, dates[i % n_quarters]) for i, pair in enumerate(pairs)])
 
 
+def _random_links(n_papers, n_links):
+    draw = random.Random(0)
+    return [(f"p{draw.randrange(n_papers)}", f"p{draw.randrange(n_papers + 5)}") for _ in range(n_links)]
+
+
 def _noisy_rows(spark, n_rows=600):
     rows = spark.range(n_rows).selectExpr("id AS row_id", "xxhash64(id) & 511 AS pattern")
     return checkpoint(rows.selectExpr("*", "int(bit_count(pattern) + pmod(xxhash64(1, row_id), 4) > 6) AS label"))
@@ -142,6 +147,13 @@ def test_patterns_too_many_to_broadcast_give_the_same_votes_from_several_blocks(
     assert len(joins) == 1
 
 
+def test_many_quarters_share_the_rows_of_their_links(spark, tmp_path, monkeypatch):
+    pairs, placings = _random_links(30, 200), _calls(monkeypatch, ranking, "placed")
+    data_dir = _feed(tmp_path, pairs, n_quarters=10)
+    assert_matches_sql(influence.quarterly_top_papers(spark, data_dir), influence_sql.QUARTERLY_TOP_PAPERS, data_dir)
+    assert sum(links.count() for links, _ in placings) <= 2 * len(set(pairs))
+
+
 def test_ten_folds_are_searched_in_one_step(spark, monkeypatch):
     steps, candidates = _calls(monkeypatch, hamming.HammingIndex, "candidates"), {Scheme.CV: [NeighborSetting(10)]}
     search = search_neighbors(Resamples.draw(_noisy_rows(spark, 60), candidates), candidates)
