@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.ordering import highest_first
 from tallyrank.operators import ranking
-from tallyrank.operators.graph import CitationGraph, count_pairs
 from tallyrank.operators.graph_versions import VERSIONS_AT_ONCE, GraphVersions
 from tallyrank.operators.numbering import top_rows
 from tallyrank.plans.inputs import feed_graph, feed_links
@@ -104,10 +103,8 @@ def damping_sweep_top_papers(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def cleaned_graph_top_papers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked papers without self-citations and repeated links, next to their rank with them."""
-    variants = count_pairs(feed_links(spark, data_dir)).selectExpr(
-        "citing_id", "cited_id", "stack(2, false, n_links, true, 1L) AS (is_clean, n_links)"
-    )
-    graphs = CitationGraph.from_pairs(variants.where("NOT is_clean OR citing_id <> cited_id"), ["is_clean"])
+    n_links = {False: "count(*)", True: "citing_id <> cited_id"}
+    graphs = GraphVersions.from_links(feed_links(spark, data_dir), "is_clean", n_links)
     ranks = ranking.weighted_pagerank(graphs).groupBy("paper_id")
     both = ranks.agg(
         F.expr("max(page_rank) FILTER (WHERE is_clean) AS clean_rank"),

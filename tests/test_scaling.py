@@ -154,6 +154,14 @@ def test_many_quarters_share_the_rows_of_their_links(spark, tmp_path, monkeypatc
     assert sum(links.count() for links, _ in placings) <= 2 * len(set(pairs))
 
 
+def test_the_raw_and_the_clean_graph_share_the_rows_of_their_links(spark, tmp_path, monkeypatch):
+    pairs, placings = _random_links(30, 200), _calls(monkeypatch, ranking, "placed")
+    data_dir = _feed(tmp_path, pairs)
+    top = influence.cleaned_graph_top_papers(spark, data_dir)
+    assert_matches_sql(top, influence_sql.CLEANED_GRAPH_TOP_PAPERS, data_dir)
+    assert placings[0][0].count() <= len(set(pairs))
+
+
 def test_ten_folds_are_searched_in_one_step(spark, monkeypatch):
     steps, candidates = _calls(monkeypatch, hamming.HammingIndex, "candidates"), {Scheme.CV: [NeighborSetting(10)]}
     search = search_neighbors(Resamples.draw(_noisy_rows(spark, 60), candidates), candidates)
