@@ -12,11 +12,12 @@ from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
-from tallyrank.operators import boosting, co_citation, hamming, ranking, rules
+from tallyrank.operators import boosting, co_citation, hamming, pattern_index, ranking, rules
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
+from tallyrank.operators.winnowing import winnow_features
 from tallyrank.plans import influence, influence_sql, link_feed, link_feed_sql, neighbors, neighbors_sql
 from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -166,3 +167,11 @@ def test_ten_folds_are_searched_in_one_step(spark, monkeypatch):
     steps, candidates = _calls(monkeypatch, hamming.HammingIndex, "candidates"), {Scheme.CV: [NeighborSetting(10)]}
     search = search_neighbors(Resamples.draw(_noisy_rows(spark, 60), candidates), candidates)
     assert search.scores.selectExpr("sum(tp + fp + fn + tn)").first()[0] == 60 and len(steps) == 1
+
+
+def test_a_large_tree_winnows_in_tiles_as_a_small_one_does_in_boxes(spark, monkeypatch):
+    halves = checkpoint(split_counts(_noisy_rows(spark), "row_id % 2", "1 - row_id % 2"))
+    joins, in_boxes = _calls(monkeypatch, pattern_index, "tiled_join"), winnow_features(halves, 9).collect()
+    with configured(spark, {settings.BLOCK_PATTERNS.key: 5}):
+        assert_same_rows(winnow_features(halves, 9).collect(), in_boxes)
+    assert len(joins) == 1
