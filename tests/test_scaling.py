@@ -155,6 +155,12 @@ def test_many_quarters_share_the_rows_of_their_links(spark, tmp_path, monkeypatc
     assert sum(links.count() for links, _ in placings) <= 2 * len(set(pairs))
 
 
+def test_the_draws_of_a_pattern_lie_together(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        draws = bootstrap_splits(_noisy_rows(spark, 5000), times=3)
+        assert draws.selectExpr("pattern", "spark_partition_id()").distinct().count() < 520
+
+
 def test_the_raw_and_the_clean_graph_share_the_rows_of_their_links(spark, tmp_path, monkeypatch):
     pairs, placings = _random_links(30, 200), _calls(monkeypatch, ranking, "placed")
     data_dir = _feed(tmp_path, pairs)
