@@ -124,6 +124,15 @@ def test_rules_simplified_in_one_tile_equal_those_simplified_in_passes(spark, mo
     assert passes
 
 
+def test_large_ensembles_score_in_tiles_as_small_ones_do_in_boxes(spark, monkeypatch):
+    counts, joins = split_counts(_noisy_rows(spark), "1", "0"), _calls(monkeypatch, pattern_index, "tiled_join")
+    ensembles = boosting.fit_ensembles(counts, trials=3, with_rules=True)
+    in_boxes = boosting.predict(ensembles, counts.select("pattern"), [1, 3]).collect()
+    with configured(spark, {settings.TASK_PATTERNS.key: 40, settings.BLOCK_PATTERNS.key: 10}):
+        assert_same_rows(boosting.predict(ensembles, counts.select("pattern"), [1, 3]).collect(), in_boxes)
+    assert len(joins) == 1
+
+
 def test_chambers_are_searched_in_one_step_without_listing_patterns(spark, odd_dir, monkeypatch):
     steps = _calls(monkeypatch, hamming.HammingIndex, "candidates")
     scores = neighbors.knn_holdout_by_chamber(spark, odd_dir)
