@@ -12,7 +12,7 @@ from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
-from tallyrank.operators import boosting, co_citation, hamming, pattern_index, ranking, rules
+from tallyrank.operators import boosting, co_citation, cycles, hamming, pattern_index, ranking, rules
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
@@ -104,6 +104,14 @@ def test_resamples_too_large_to_broadcast_are_searched_in_their_own_tiles(spark,
     assert [list(call[2]) for call in joins] == [by]
 
 
+def test_small_shards_are_finished_without_another_pass(spark, monkeypatch):
+    passes = _calls(monkeypatch, cycles, "_first_ancestors")
+    beads = spark.range(60).selectExpr("id AS a", "explode(array(id + 1, id - id % 3)) AS b")
+    roots = dict(cycles.strong_roots(beads, 5).collect())
+    assert all(roots[i] == roots[i - i % 3] and roots[i] // 3 == i // 3 for i in range(60))
+    assert len(passes) == 1
+
+
 def test_a_recount_equals_a_fresh_count_of_the_shorter_rules():
     draw = np.random.default_rng(0)
     patterns, weights = draw.choice(1 << 20, 20_000, replace=False), draw.integers(5, size=(2, 20_000))
