@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.graph import IS_LINK, count_pairs
 from tallyrank.scratch import measure
+from tallyrank.settings import HOT_KEY_ROWS, shuffle_partitions
 
 # 2^14 registers give a standard error under 1%.
 _SKETCH_BITS = 14
@@ -20,10 +21,13 @@ _SKETCH_GROUPS = 1024
 
 
 def summarize_graph(notices: DataFrame) -> DataFrame:
-    """One row of exact counts of rows, links and papers, from a single scan."""
+    """One row of exact counts of rows, links and papers, from a single scan of the ids."""
     # Rows that are not links gather under the null id, where they are counted and nothing more.
     ids = notices.selectExpr(*(f"IF({IS_LINK}, {end}, NULL) AS {end}" for end in ("citing_id", "cited_id")))
-    ends = count_pairs(ids).selectExpr(
+    # Few links repeat, so a task holds about as many pairs as it gets rows. Their number sets that of the tasks.
+    spark = notices.sparkSession
+    n_tasks = max(shuffle_partitions(spark), notices.count() // HOT_KEY_ROWS.of(spark) + 1)
+    ends = count_pairs(ids.repartition(n_tasks, "citing_id", "cited_id")).selectExpr(
         "n_links", "citing_id = cited_id AS is_self", "stack(2, cited_id, true, citing_id, false) AS (paper_id, cited)"
     )
     papers = ends.groupBy("paper_id").agg(

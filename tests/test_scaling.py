@@ -12,7 +12,7 @@ from tallyrank import settings
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
-from tallyrank.operators import boosting, co_citation, cycles, hamming, pattern_index, ranking, rules
+from tallyrank.operators import boosting, co_citation, cycles, graph_statistics, hamming, pattern_index, ranking, rules
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
@@ -178,6 +178,13 @@ def test_the_draws_of_a_pattern_lie_together(spark):
         assert draws.selectExpr("pattern", "spark_partition_id()").distinct().count() < 520
 
 
+def test_more_links_are_summarised_by_more_tasks(spark, tmp_path, monkeypatch):
+    counted, data_dir = _calls(monkeypatch, graph_statistics, "count_pairs"), _feed(tmp_path, _random_links(90, 1000))
+    with configured(spark, {settings.HOT_KEY_ROWS.key: 100}):
+        assert_matches_sql(link_feed.graph_summary(spark, data_dir), link_feed_sql.GRAPH_SUMMARY, data_dir)
+    assert max(Counter(counted[0][0].selectExpr("spark_partition_id()").collect()).values()) < 150
+
+
 def test_the_raw_and_the_clean_graph_share_the_rows_of_their_links(spark, tmp_path, monkeypatch):
     pairs, placings = _random_links(30, 200), _calls(monkeypatch, ranking, "placed")
     data_dir = _feed(tmp_path, pairs)
