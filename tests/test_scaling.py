@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tallyrank import settings
+from tallyrank.functions import matching
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
@@ -32,6 +33,13 @@ def _calls(monkeypatch, module, name):
     return calls
 
 
+def _results(monkeypatch, module, name):
+    """Gets what each call of a module's function returns."""
+    results, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: results.append(function(*args)) or results[-1])
+    return results
+
+
 def _feed(folder, pairs, n_quarters=1):
     dates = [datetime(2020 + quarter // 4, 1 + quarter % 4 * 3, 5) for quarter in range(n_quarters)]
     return write_tables(folder, citation_links=[(i, *pair, dates[i % n_quarters]) for i, pair in enumerate(pairs)])
@@ -205,3 +213,30 @@ def test_a_large_tree_winnows_in_tiles_as_a_small_one_does_in_boxes(spark, monke
     with configured(spark, {settings.BLOCK_PATTERNS.key: 5}):
         assert_same_rows(winnow_features(halves, 9).collect(), in_boxes)
     assert len(joins) == 1
+
+
+def test_the_votes_of_overlapping_rules_are_added_up_in_their_tile(spark, monkeypatch):
+    broad = spark.range(300).selectExpr("id", "id % 3 + 1 AS trial_no", "xxhash64(id) & xxhash64(1, id) & 511 AS mask")
+    broad = broad.selectExpr("*", "id & mask AS value", "int(id % 2) AS label", "1D / (id + 2) AS confidence")
+    ensemble = broad.selectExpr("*", "'rules' AS model_kind", "1D / trial_no AS trial_weight")
+    patterns, joined = spark.range(512).toDF("pattern"), _results(monkeypatch, pattern_index, "tiled_join")
+    in_boxes = boosting.predict(ensemble, patterns, [1, 3]).collect()
+    with configured(spark, {settings.BLOCK_PATTERNS.key: 10}):
+        assert_same_rows(boosting.predict(ensemble, patterns, [1, 3]).collect(), in_boxes)
+    assert [tiles.count() for tiles in joined] == [512]
+
+
+def test_all_passes_over_the_rules_of_a_tile_share_their_bit_sets(spark, monkeypatch):
+    boosted = boosting.boost(split_counts(_noisy_rows(spark), "1", "0"), trials=1)
+    leaves, blocks = boosted.trees.toArrow(), boosted.blocks.toArrow()
+    passes, made = _calls(monkeypatch, rules, "recount"), _calls(monkeypatch, matching, "_failures")
+    rules._simplify_tile(leaves, blocks)
+    assert len(passes) > 1 and len(made) == 1
+
+
+def test_neighbors_at_one_distance_leave_their_tile_as_one_row(spark, monkeypatch):
+    training = spark.range(40).selectExpr("0 AS fold", "1L << int(id) AS pattern", "1L AS negatives", "id AS positives")
+    query, joined = spark.sql("SELECT 0 AS fold, 0L AS pattern"), _results(monkeypatch, hamming, "tiled_join")
+    voted = NeighborSearch.over(training, ["fold"]).classify(query)
+    assert_same_rows(voted.select("radius", "negative_votes", "positive_votes").collect(), [(1, 40, 780)])
+    assert [tiles.count() for tiles in joined] == [1]
