@@ -13,13 +13,23 @@ from tallyrank.functions import matching
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
-from tallyrank.operators import boosting, co_citation, cycles, graph_statistics, hamming, pattern_index, ranking, rules
+from tallyrank.operators import (
+    boosting,
+    co_citation,
+    cycles,
+    graph_statistics,
+    hamming,
+    pattern_index,
+    ranking,
+    rules,
+    trees,
+)
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
 from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
 from tallyrank.operators.winnowing import winnow_features
-from tallyrank.plans import influence, influence_sql, link_feed, link_feed_sql, neighbors, neighbors_sql
+from tallyrank.plans import influence, influence_sql, link_feed, link_feed_sql, neighbors, neighbors_sql, selection
 from tallyrank.scratch import checkpoint
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.handmade import write_tables
@@ -240,3 +250,22 @@ def test_neighbors_at_one_distance_leave_their_tile_as_one_row(spark, monkeypatc
     voted = NeighborSearch.over(training, ["fold"]).classify(query)
     assert_same_rows(voted.select("radius", "negative_votes", "positive_votes").collect(), [(1, 40, 780)])
     assert [tiles.count() for tiles in joined] == [1]
+
+
+def test_the_folds_and_the_refit_of_a_selection_share_one_run_of_boosting(spark, tmp_path, monkeypatch):
+    members = [(i, "upper", ("democrat", "republican")[i % 2], *"yn"[i % 2] * 16) for i in range(87)]
+    runs, data_dir = _calls(monkeypatch, boosting, "boost"), write_tables(tmp_path, vote_records=members)
+    scores = selection.model_selection_job(spark, data_dir).select("n_train", "n_resamples", "tp", "fp", "fn", "tn")
+    assert_same_rows(scores.collect(), [(67, 15, 10, 0, 0, 10)] * 13)
+    assert len(runs) == 1
+
+
+def test_small_sets_are_not_shuffled_with_a_large_one_in_every_trial(spark, monkeypatch):
+    rows = _noisy_rows(spark).selectExpr("*", "least(row_id DIV 60, 2) AS part")
+    counts = split_counts(rows, "1", "0", ["part"])
+    whole, fits = boosting.boost(counts, ["part"], trials=2), _calls(monkeypatch, trees, "_split_large_nodes")
+    with configured(spark, {settings.TASK_PATTERNS.key: 200}):
+        mixed = boosting.boost(counts, ["part"], trials=2)
+    assert sorted(mixed.trees.drop("confidence").collect()) == sorted(whole.trees.drop("confidence").collect())
+    assert sorted(mixed.cases.collect()) == sorted(whole.cases.collect())
+    assert [{row.part for row in sets.packed.collect()} for sets, _ in fits] == [{2}, {2}]
