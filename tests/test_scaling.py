@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyrank import settings
-from tallyrank.functions import matching
+from tallyrank.functions import matching, subtrees
 from tallyrank.functions.close_pairs import close_pairs
 from tallyrank.functions.matching import near_pairs
 from tallyrank.functions.rule_counts import count_near_misses, recount
@@ -22,6 +22,7 @@ from tallyrank.operators import (
     pattern_index,
     ranking,
     rules,
+    tiling,
     trees,
 )
 from tallyrank.operators.graph import CitationGraph
@@ -269,3 +270,53 @@ def test_small_sets_are_not_shuffled_with_a_large_one_in_every_trial(spark, monk
     assert sorted(mixed.trees.drop("confidence").collect()) == sorted(whole.trees.drop("confidence").collect())
     assert sorted(mixed.cases.collect()) == sorted(whole.cases.collect())
     assert [{row.part for row in sets.packed.collect()} for sets, _ in fits] == [{2}, {2}]
+
+
+def test_equal_tiles_get_a_task_each(spark):
+    n_groups = 2 * spark.sparkContext.defaultParallelism
+    probes = spark.range(10 * n_groups).selectExpr(f"id % {n_groups} AS fold", "id AS probe")
+    rows, keys = probes.withColumnRenamed("probe", "row"), ("probe", "row")
+    tiles = tiling.tiled_join(probes, rows, ["fold"], keys, lambda own, _: [own], probes.schema)
+    assert list(Counter(tiles.selectExpr("spark_partition_id()").collect()).values()) == [10] * n_groups
+
+
+def test_the_pieces_of_large_trees_fill_their_tasks_evenly(spark):
+    rows = _noisy_rows(spark, 2400).selectExpr("*", "row_id % 4 AS fold")
+    counts = split_counts(rows, "1", "0", ["fold"])
+    with configured(spark, {settings.TASK_PATTERNS.key: 250}):
+        fitted = trees.grow_trees(trees.TrainingSets.of(counts, ["fold"]), subtrees.TreeOptions())
+    per_task = fitted.pieces.selectExpr("spark_partition_id() AS task", "n_cases").groupBy("task").sum("n_cases")
+    loads = [load for _, load in per_task.collect()]
+    assert max(loads) < 1.1 * sum(loads) / spark.sparkContext.defaultParallelism
+    assert sorted(fitted.nodes.drop("trial_no").collect()) == sorted(trees.fit_trees(counts, ["fold"]).collect())
+
+
+def test_the_rows_that_pass_a_node_are_counted_in_its_tile(spark, monkeypatch):
+    halves = checkpoint(split_counts(_noisy_rows(spark), "row_id % 2", "1 - row_id % 2"))
+    joined = _results(monkeypatch, pattern_index, "tiled_join")
+    with configured(spark, {settings.BLOCK_PATTERNS.key: 5}):
+        winnow_features(halves, 9)
+    assert [tiles.count() for tiles in joined] == [trees.fit_trees(halves).count()]
+
+
+def test_the_ballots_of_many_trials_leave_their_tile_as_bits(spark, monkeypatch):
+    stumps = spark.range(140).selectExpr("id DIV 2 + 1 AS trial_no", "1L << int(id DIV 2 % 6) AS mask", "id % 2 label")
+    stumps = stumps.selectExpr("*", "mask * label AS value", "'tree' AS model_kind", "double(NULL) AS confidence")
+    ensemble, patterns = stumps.selectExpr("*", "double(trial_no) AS trial_weight"), spark.range(64).toDF("pattern")
+    joined = _results(monkeypatch, pattern_index, "tiled_join")
+    with configured(spark, {settings.BLOCK_PATTERNS.key: 10}):
+        shares = boosting.predict(ensemble, patterns, [63, 70]).select("pattern", "trials", "positive_share").collect()
+
+    def share(pattern, n_trials):
+        return sum((t + 1) * (pattern >> t % 6 & 1) for t in range(n_trials)) / sum(range(n_trials + 1))
+
+    assert_same_rows(shares, [(pattern, n, share(pattern, n)) for pattern in range(64) for n in (63, 70)])
+    assert [len(tiles.columns) for tiles in joined] == [6]
+
+
+def test_nodes_of_equal_weights_share_the_work_on_their_cost(monkeypatch):
+    weights, options = np.array([[2.0, 5.0], [5.0, 2.0], [0.0, 3.0]]), subtrees.TreeOptions()
+    alone = [subtrees.leaf_costs(pair[None], options)[0] for pair in weights]
+    limits = _calls(monkeypatch, subtrees, "beta_quantile")
+    assert subtrees.leaf_costs(np.tile(weights, (100, 1)), options).tolist() == alone * 100
+    assert sum(len(wrong) for _, wrong, _ in limits) == 2
