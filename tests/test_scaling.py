@@ -23,12 +23,13 @@ from tallyrank.operators import (
     ranking,
     rules,
     tiling,
+    training_sets,
     trees,
 )
 from tallyrank.operators.graph import CitationGraph
 from tallyrank.operators.neighbors import NeighborSearch, resampled_balls, vote
 from tallyrank.operators.resampling import bootstrap_splits, split_counts
-from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, search_neighbors
+from tallyrank.operators.tuning import NeighborSetting, Resamples, Scheme, TreeSetting, search_neighbors, search_trees
 from tallyrank.operators.winnowing import winnow_features
 from tallyrank.plans import influence, influence_sql, link_feed, link_feed_sql, neighbors, neighbors_sql, selection
 from tallyrank.scratch import checkpoint
@@ -320,3 +321,35 @@ def test_nodes_of_equal_weights_share_the_work_on_their_cost(monkeypatch):
     limits = _calls(monkeypatch, subtrees, "beta_quantile")
     assert subtrees.leaf_costs(np.tile(weights, (100, 1)), options).tolist() == alone * 100
     assert sum(len(wrong) for _, wrong, _ in limits) == 2
+
+
+def test_a_search_among_trees_unpacks_only_the_leaves_that_are_read(spark, monkeypatch):
+    candidates = dict.fromkeys([Scheme.CV, Scheme.HOLDOUT], [TreeSetting(1), TreeSetting(3)])
+    resamples, stored = Resamples.draw(_noisy_rows(spark), candidates), _calls(monkeypatch, boosting, "write_table")
+    search, by = search_trees(resamples, candidates, 9), ["scheme", "resample_no", "winnow"]
+    model, _ = search.refit_best(search.summary(Scheme.CV, "kappa"), Scheme.HOLDOUT)
+    assert not stored and plan_of(model).count("MapInArrow") == 1
+
+    tested = checkpoint(search.predictions.select(*by, "pattern").distinct())
+    by_leaves = boosting.predict(checkpoint(search.models.where("trials = 3")), tested, [1, 3], by)
+    assert sorted(search.predictions.select(*by_leaves.columns).collect()) == sorted(by_leaves.collect())
+
+
+@pytest.mark.parametrize("max_depth", [1, 63])
+def test_the_pieces_of_trees_predict_in_many_tiles_what_their_leaves_do(spark, monkeypatch, max_depth):
+    counts, patterns = split_counts(_noisy_rows(spark), "1", "0"), spark.range(1024).toDF("pattern")
+    with configured(spark, {settings.TASK_PATTERNS.key: 120}):
+        boosted = boosting.boost(counts, trials=2, options=subtrees.TreeOptions(max_depth=max_depth))
+    monkeypatch.setattr(boosting, "_PIECES_PER_TILE", 3)
+    by_leaves = boosting.predict(boosted.trees, patterns, [1, 70])
+    assert sorted(boosted.predict(patterns, [1, 70]).collect()) == sorted(by_leaves.collect())
+
+
+def test_large_sets_are_boosted_side_by_side_in_lanes(spark, monkeypatch):
+    counts = split_counts(_noisy_rows(spark, 2400).selectExpr("*", "row_id % 4 AS fold"), "1", "0", ["fold"])
+    whole, runs = boosting.boost(counts, ["fold"], trials=2), _calls(monkeypatch, boosting, "_run_trials")
+    monkeypatch.setattr(training_sets, "_SMALLEST_TASK_LIMIT", 250)
+    with configured(spark, {settings.TASK_PATTERNS.key: 250}):
+        in_lanes = boosting.boost(counts, ["fold"], trials=2)
+    assert sorted(in_lanes.trees.drop("confidence").collect()) == sorted(whole.trees.drop("confidence").collect())
+    assert [sets.sizes.n_rows for sets, *_ in runs] == [2, 2]
